@@ -117,8 +117,9 @@ def approx_frequent_urls(
         .selectExpr("pageview_url", _MERGE_GROUP)
         .groupBy("merge_group")
         .agg(*named(urls=f"approx_top_k_accumulate(pageview_url, {URLS_TRACKED})", views="count(*)"))
+        # A constant group, because Spark cannot merge the zero sketches of an empty table.
+        .groupBy(named(whole_table="true"))
         .agg(*named(urls=merged, total_views="sum(views)"))
-        .where("total_views > 0")
         .selectExpr(
             f"inline(approx_top_k_estimate(urls, {URLS_TRACKED})) AS (pageview_url, views_estimate)",
             "total_views",

@@ -69,7 +69,7 @@ def funnel_strict(spark: SparkSession, source: StarSource) -> DataFrame:
 
 
 def _loose_funnel(star: Star, by: Sequence[str] = ()) -> DataFrame:
-    reached = (f"{page}_sessions" for page in star.rules.funnel_pages)
+    reached = (f"{page}_sessions" for page in star.rules.funnel_columns)
     counts = ["sessions", *reached, "converted_sessions"]
     return _stage_rows(answer(star, counts, by), counts, star.rules.stages, by)
 

@@ -1,5 +1,6 @@
 """The business definitions behind every label and report, as data that a shop can replace."""
 
+import re
 from dataclasses import dataclass
 from datetime import date
 
@@ -96,6 +97,11 @@ class Rules:
         """The page types of the funnel, in order."""
         return [page for page, _ in self.funnel]
 
+    @property
+    def funnel_columns(self) -> list[str]:
+        """Those page types as they appear in column names, such as ``reached_cart``."""
+        return [re.sub(r"\W", "_", page, flags=re.ASCII) for page in self.funnel_pages]
+
     @property
     def stages(self) -> list[str]:
         """The names of all funnel stages, in order."""

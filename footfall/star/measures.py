@@ -58,7 +58,7 @@ def measures(rules: Rules) -> dict[str, Field]:
         rate = percent(f"sum(orders) FILTER (WHERE {on_device})", f"count_if({on_device})")
         fields[f"{device}_sessions"] = _count(on_device)
         fields[f"{device}_cvr_pct"] = Field(rate, ("orders",))
-    for page in rules.funnel_pages:
+    for page in rules.funnel_columns:
         fields[f"{page}_sessions"] = _count(f"reached_{page}", f"reached_{page}")
     return fields
 

@@ -44,8 +44,8 @@ def view_figures(rules: Rules) -> dict[str, Figure]:
     All but ``pageviews`` are blind to copies, and so need no shuffle of single views.
     """
     reached = {
-        f"reached_{page}": Figure(f"any(page_type = {literal(page)})", "false")
-        for page in rules.funnel_pages
+        f"reached_{column}": Figure(f"any(page_type = {literal(page)})", "false")
+        for page, column in zip(rules.funnel_pages, rules.funnel_columns, strict=True)
     }
     return {
         "pageviews": Figure("count(DISTINCT website_pageview_id)", "0"),
@@ -93,7 +93,7 @@ def refunds_per(star: Star, key: str) -> DataFrame:
 def session_rollup(spark: SparkSession, source: StarSource) -> DataFrame:
     """Each session's source, length, landing page, funnel pages reached and orders."""
     star = open_star(spark, source)
-    reached = (f"reached_{page}" for page in star.rules.funnel_pages)
+    reached = (f"reached_{page}" for page in star.rules.funnel_columns)
     figures = ["pageviews", "landing_url", "session_seconds", *reached, "orders", "converted"]
     return roll_up(star, figures).selectExpr(SESSION_ID, "traffic_source_type", *figures)
 

@@ -80,21 +80,28 @@ def answer(
 
 def drill_through(star: Star, slicers: Slicers) -> Star:
     """The star with only the fact rows that the slicers select. Any report can be run on it."""
+    sessions = _sessions(star, (), (), slicers)
+    by_product = bool(slicers.picks.keys() & PRODUCT_DIMENSIONS)
 
     def open_table(name: str) -> DataFrame:
         rows = star.table(name)
-        if name in (model.FACT_SESSIONS, model.FACT_ORDERS):
-            return _belonging_to(rows, _sessions(star, (), (), slicers), SESSION_ID)
-        if name == model.FACT_PAGEVIEWS:
-            views = slicers.keep_picked(rows, PAGE_DIMENSIONS)
-            return _belonging_to(views, _sessions(star, (), (), slicers), SESSION_ID)
-        if name == model.FACT_ITEMS:
-            items = _picked_items(star, rows, slicers).select(rows.columns)
-            return _belonging_to(items, sliced.orders, "order_id")
-        if name == model.FACT_REFUNDS:
-            if slicers.picks.keys() & PRODUCT_DIMENSIONS:
+        match name:
+            case model.FACT_SESSIONS:
+                return _belonging_to(rows, sessions, SESSION_ID)
+            case model.FACT_PAGEVIEWS:
+                views = slicers.keep_picked(rows, PAGE_DIMENSIONS)
+                return _belonging_to(views, sessions, SESSION_ID)
+            case model.FACT_ORDERS:
+                if by_product:
+                    rows = _belonging_to(rows, _picked_items(star, star.items, slicers), "order_id")
+                return _belonging_to(rows, sessions, SESSION_ID)
+            case model.FACT_ITEMS:
+                items = _picked_items(star, rows, slicers).select(rows.columns)
+                return _belonging_to(items, sliced.orders, "order_id")
+            case model.FACT_REFUNDS if by_product:
                 return _belonging_to(rows, sliced.items, "order_item_id")
-            return _belonging_to(rows, sliced.orders, "order_id")
+            case model.FACT_REFUNDS:
+                return _belonging_to(rows, sliced.orders, "order_id")
         return rows
 
     sliced = Star(open_table, star.rules)

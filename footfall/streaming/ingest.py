@@ -12,14 +12,7 @@ from footfall.sources.layer import Layer
 from footfall.sources.schemas import LANDING, LANDING_SCHEMA, RAW_TABLES, SESSIONS
 from footfall.star.facts import session_facts
 from footfall.star.model import FACT_SESSIONS
-from footfall.streaming.runner import (
-    CATCH_UP,
-    Pace,
-    computed_once,
-    read_raw_stream,
-    read_stream,
-    run_stream,
-)
+from footfall.streaming.runner import CATCH_UP, Pace, read_raw_stream, read_stream, run_stream
 
 
 def stream_load_raw(
@@ -31,8 +24,11 @@ def stream_load_raw(
     """
 
     def append_lines(layer: Layer, batch: DataFrame) -> None:
-        with computed_once(batch) as lines:
-            concurrently(layer.spark, lambda entry: layer.append(*entry), sort_lines(lines).items())
+        tables = sort_lines(batch.persist())
+        try:
+            concurrently(layer.spark, lambda name: layer.append(name, tables[name]), tables)
+        finally:
+            batch.unpersist()
 
     lines = read_stream(spark, landing, LANDING, LANDING_SCHEMA, pace)
     layer = run_stream(lines, raw or scratch_folder(spark, "raw"), append_lines, pace, "append")

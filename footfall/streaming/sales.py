@@ -13,17 +13,11 @@ from footfall.session import concurrently
 from footfall.sources.layer import Layer
 from footfall.sources.schemas import ORDERS, REFUNDS, SESSIONS
 from footfall.star.facts import SESSION_ID, session_facts
-from footfall.streaming.runner import (
-    CATCH_UP,
-    Pace,
-    computed_once,
-    keep_current,
-    read_raw_stream,
-    run_stream,
-)
+from footfall.streaming.runner import CATCH_UP, Pace, keep_current, read_raw_stream, run_stream
 
 CREDITED_ORDERS = "credited_orders"
 WAITING_ORDERS = "waiting_orders"
+LATEST_UPDATES = "latest_updates"
 
 _ORDER = ["order_id", SESSION_ID, "ordered_at", "order_revenue_usd"]
 
@@ -104,24 +98,25 @@ def _orders_and_their_sessions(sessions: DataFrame, orders: DataFrame) -> DataFr
 
 
 def _credit(layer: Layer, batch: DataFrame) -> None:
-    with computed_once(batch) as updates:
-        orders = updates.where("order_id IS NOT NULL").selectExpr(*_ORDER, "false AS waited")
-        if WAITING_ORDERS in layer.tables:
-            waiting = layer.read(WAITING_ORDERS).selectExpr(*_ORDER, "true AS waited")
-            orders = orders.join(waiting, "order_id", "left_anti").unionByName(waiting)
-        sessions = updates.where("order_id IS NULL").selectExpr(
-            SESSION_ID, "visited_at", "traffic_source_type"
-        )
-        matched = join_parents(orders, sessions, SESSION_ID).selectExpr(
-            "*", "traffic_source_type IS NOT NULL AS found"
-        )
-        # New orders that found no session start to wait; waiting ones that found it stop.
-        turnover = matched.where(f"found = waited AND {SESSION_ID} IS NOT NULL")
-        upserts = [
-            (CREDITED_ORDERS, _credited(matched.where("found OR NOT waited")), ["order_id"]),
-            (WAITING_ORDERS, turnover.select(*_ORDER, "found"), ["order_id"], "found"),
-        ]
-        concurrently(layer.spark, lambda arguments: layer.upsert(*arguments), upserts)
+    layer.replace(LATEST_UPDATES, batch)
+    updates = layer.read(LATEST_UPDATES)
+    orders = updates.where("order_id IS NOT NULL").selectExpr(*_ORDER, "false AS waited")
+    if WAITING_ORDERS in layer.tables:
+        waiting = layer.read(WAITING_ORDERS).selectExpr(*_ORDER, "true AS waited")
+        orders = orders.join(waiting, "order_id", "left_anti").unionByName(waiting)
+    sessions = updates.where("order_id IS NULL").selectExpr(
+        SESSION_ID, "visited_at", "traffic_source_type"
+    )
+    matched = join_parents(orders, sessions, SESSION_ID).selectExpr(
+        "*", "traffic_source_type IS NOT NULL AS found"
+    )
+    # New orders that found no session start to wait; waiting ones that found it stop.
+    turnover = matched.where(f"found = waited AND {SESSION_ID} IS NOT NULL")
+    upserts = [
+        (CREDITED_ORDERS, _credited(matched.where("found OR NOT waited")), ["order_id"]),
+        (WAITING_ORDERS, turnover.select(*_ORDER, "found"), ["order_id"], "found"),
+    ]
+    concurrently(layer.spark, lambda arguments: layer.upsert(*arguments), upserts)
 
 
 def _credited(matched: DataFrame) -> DataFrame:
