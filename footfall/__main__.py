@@ -1,101 +1,8 @@
-"""The command line: ``python -m footfall JOB SOURCE [TARGET]``."""
+"""Lets ``python -m footfall`` and ``spark-submit`` start the command line."""
 
-import argparse
-import importlib
-import inspect
-import logging
-import pkgutil
 import sys
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import DataFrame
-
-import footfall
-from footfall.errors import CheckFailed
-from footfall.session import build_session
-
-_LOCATIONS = {"landing", "raw", "source", "uploads"}
-
-
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the library that turns a session and a location into a DataFrame."""
-    jobs = {}
-    for found in pkgutil.walk_packages(footfall.__path__, "footfall."):
-        module = importlib.import_module(found.name)
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            if function.__module__ == module.__name__ and _is_job(function):
-                jobs[name] = function
-    return dict(sorted(jobs.items()))
-
-
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job. The exit code is 1 if a data check failed."""
-    jobs = find_jobs()
-    parser = _parser(jobs)
-    arguments = parser.parse_args(argv)
-    job = jobs[arguments.job]
-    locations = [arguments.source]
-    if arguments.target:
-        if not _writes_tables(job):
-            parser.error(f"{arguments.job} writes no tables; use --output to keep its result")
-        locations.append(arguments.target)
-
-    logging.basicConfig(format="%(levelname)s %(message)s")
-    logging.getLogger("footfall").setLevel(logging.INFO)
-    spark = build_session(dict(arguments.conf))
-    try:
-        result = job(spark, *locations)
-    except CheckFailed as failure:
-        print(f"Check failed: {failure}", file=sys.stderr)
-        return 1
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.orderBy(result.columns[:2]).show(arguments.rows, truncate=60)
-    return int("passed" in result.columns and not result.where("NOT passed").isEmpty())
-
-
-def _is_job(function: Callable) -> bool:
-    signature = inspect.signature(function)
-    spark, location, *options = *signature.parameters.values(), None, None
-    return (
-        not function.__name__.startswith("_")
-        and signature.return_annotation is DataFrame
-        and location is not None
-        and spark.name == "spark"
-        and location.name in _LOCATIONS
-        and all(option is None or option.default is not option.empty for option in options)
-    )
-
-
-def _writes_tables(job: Callable) -> bool:
-    options = list(inspect.signature(job).parameters.values())[2:]
-    return bool(options) and options[0].annotation == str | None
-
-
-def _setting(text: str) -> tuple[str, str]:
-    name, value = text.split("=", 1)
-    return name, value
-
-
-def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
-    listing = (f"  {name:31}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
-    parser = argparse.ArgumentParser(
-        prog="python -m footfall",
-        description=footfall.__doc__,
-        epilog="jobs:\n" + "\n".join(listing).replace("%", "%%"),
-        formatter_class=argparse.RawDescriptionHelpFormatter,
-    )
-    parser.add_argument("job", choices=jobs, metavar="JOB", help="one of the jobs listed below")
-    parser.add_argument("source", metavar="SOURCE", help="the location to read")
-    parser.add_argument("target", metavar="TARGET", nargs="?", help="where the job keeps its tables")
-    parser.add_argument("--output", help="write the result to this new Parquet folder")
-    parser.add_argument("--rows", type=int, default=50, help="rows to print (default: 50)")
-    parser.add_argument(
-        "--conf", type=_setting, action="append", default=[], help="a Spark setting, NAME=VALUE"
-    )
-    return parser
 
+from footfall.command_line import main
 
 if __name__ == "__main__":
     sys.exit(main())

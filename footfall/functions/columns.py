@@ -1,6 +1,7 @@
 """From Python values and expression text to Spark columns."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,8 +12,16 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{text} AS `{name}`") for name, text in expressions.items()]
 
 
-def literal(value: str | int) -> str:
-    """A text or a whole number as a Spark SQL literal."""
+def one_of(column: str, values: Collection) -> Column:
+    """Whether a column holds one of the values. None among them matches null."""
+    listed = F.col(column).isin([value for value in values if value is not None])
+    return listed | F.isnull(column) if None in values else listed
+
+
+def literal(value: str | int | date) -> str:
+    """A text, a whole number or a date as a Spark SQL literal."""
+    if isinstance(value, date):
+        return f"DATE '{value.isoformat()}'"
     if isinstance(value, str):
         return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
     return str(value)

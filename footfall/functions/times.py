@@ -35,6 +35,11 @@ def seconds_between(start: str, end: str) -> str:
     return f"double(cast({end} - {start} AS decimal(18, 6)))"
 
 
-def earliest(value: str, moment: str, row_id: str) -> str:
-    """Aggregate: the value of the first row by time (undated rows last), then by id."""
-    return f"min_by({value}, struct({moment} IS NULL, {moment}, {row_id}))"
+def time_order(moment: str, row_id: str, column: str) -> str:
+    """A struct of three columns that sorts rows by time (undated rows last), then by id."""
+    return f"struct({moment} IS NULL AS undated, {moment}, {row_id}, {column})"
+
+
+def earliest(column: str, moment: str, row_id: str) -> str:
+    """Aggregate: a column's value in the row that comes first in ``time_order``."""
+    return f"min({time_order(moment, row_id, column)}).{column}"

@@ -1,45 +1,43 @@
 """A forecast of daily sessions per traffic source.
 
-Spark reduces the sessions to a count per source and day. What is left is bounded by the calendar
-and is decomposed here: the whole shop's traffic gives a linear trend and a factor for each weekday
-and month, and each source follows that shape at its own recent level. Peak days and outages say
-nothing about ordinary days and are left out of the fit.
+The whole shop's traffic gives a linear trend and a factor for each weekday and month, and each
+source follows that shape at its own recent level. Peak days and outages say nothing about ordinary
+days and are all but left out of the fit. The fit consists of windows over one row per source and
+day, so a source with most of the sessions costs no more than any other.
 """
 
 import logging
-from datetime import date, timedelta
+from datetime import date
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from footfall.functions.columns import named
-from footfall.operators.frames import small_frame
-from footfall.reports.traffic import SOURCE
-from footfall.scratch import scratch_folder
+from footfall.functions.columns import literal, named
+from footfall.scratch import scratch_folder, staged
 from footfall.sources.layer import Layer
+from footfall.star.facts import SOURCE
 from footfall.star.model import StarSource, open_star
-from footfall.star.rollup import roll_up
+from footfall.star.semantic import answer
 
 log = logging.getLogger(__name__)
 
 HISTORY_DAYS = 3_653
+MIN_TREND_DAYS = 28
 LEVEL_HALF_LIFE_DAYS = 14
 
-# A day is unusual if it is further from the days around it than both of these allow.
+# A day is unusual if it is further from the days around it than both a share and a number of
+# standard deviations allow. It then has this weight in the fit instead of 1.
 UNUSUAL_SHARE = 0.35
 UNUSUAL_DEVIATIONS = 3.0
+UNUSUAL_WEIGHT = 1e-6
 
 # A factor is drawn towards 1 as if this many sessions had shown no effect.
-PRIOR_SESSIONS = 100.0
+PRIOR_SESSIONS = 100
 
 FORECAST = "forecast"
 FORECAST_ERRORS = "forecast_errors"
 
-_FORECAST_SCHEMA = (
-    f"{SOURCE} string, forecast_date date, actual_sessions bigint,"
-    " forecast_sessions double, baseline_sessions bigint"
-)
+_SERIES = f"PARTITION BY {SOURCE}"
 
 
 def daily_sessions_forecast(
@@ -54,81 +52,90 @@ def daily_sessions_forecast(
     Only earlier sessions are learned from. The forecast is published at ``target``, with its mean
     absolute error and that of a baseline which repeats the last week before it.
     """
-    day = f"greatest(datediff(session_date, DATE '{first_day.isoformat()}'), {-HISTORY_DAYS - 1})"
-    counts = (
-        roll_up(open_star(spark, source))
-        .where(f"session_date < DATE '{(first_day + timedelta(days)).isoformat()}'")
-        .groupBy(SOURCE, *named(day=day))
-        .count()
-        .toArrow()
-        .to_pandas()
-    )
-    rows = _forecast_rows(counts, first_day, days)
+    layer = Layer(spark, target or scratch_folder(spark, FORECAST))
+    daily = answer(open_star(spark, source), ["sessions"], by=[SOURCE, "session_date"])
+    with staged(daily) as counts:
+        layer.replace(FORECAST, extend_counts(counts, first_day, days))
     errors = named(
         forecast="avg(abs(forecast_sessions - actual_sessions))",
         baseline="avg(abs(baseline_sessions - actual_sessions))",
     )
-    forecast = small_frame(spark, rows, _FORECAST_SCHEMA).coalesce(1)
-    layer = Layer(spark, target or scratch_folder(spark, FORECAST))
-    layer.replace_all({FORECAST: forecast, FORECAST_ERRORS: forecast.agg(*errors)})
+    layer.replace(FORECAST_ERRORS, layer.read(FORECAST).agg(*errors))
     layer.publish()
     log.info("Mean absolute errors: %s", layer.read(FORECAST_ERRORS).first().asDict())
     return layer.read(FORECAST).drop("baseline_sessions")
 
 
-def extend_counts(history: pd.DataFrame, days: int) -> pd.DataFrame:
-    """The expected counts on the days after a gapless daily history with one column per source."""
-    calendar = pd.date_range(history.index[0], periods=len(history) + days)
-    total = history.sum(axis=1)
-    ordinary = history.index[_is_ordinary(total)]
-    shape = _trend(total[ordinary], calendar)
-    for season in (calendar.weekday, calendar.month):
-        shape = shape * _factors(total[ordinary], shape, season)
-
-    recency = 0.5 ** ((ordinary[-1] - ordinary).days.to_numpy() / LEVEL_HALF_LIFE_DAYS)
-
-    def extend(counts: pd.Series) -> pd.Series:
-        own_shape = shape * _factors(counts[ordinary], shape, calendar.weekday)
-        return own_shape * (recency @ counts[ordinary]) / (recency @ own_shape[ordinary])
-
-    return pd.DataFrame({name: extend(counts) for name, counts in history.items()}).tail(days)
-
-
-def _forecast_rows(counts: pd.DataFrame, first_day: date, days: int) -> list[tuple]:
-    past = counts[counts["day"] < 0]
-    if past.empty:
-        return []
-    start = min(max(int(past["day"].min()), -HISTORY_DAYS), -7)
-    table = counts.pivot(index="day", columns=SOURCE, values="count")
-    table = table.reindex(index=range(start, days), columns=past[SOURCE].unique()).fillna(0)
-    history = table.loc[:-1].set_axis(pd.date_range(end=first_day - timedelta(1), periods=-start))
-    expected = extend_counts(history, days)
-    return [
-        (name, first_day + timedelta(n), int(true[n]), expected[name].iloc[n], int(true[n % 7 - 7]))
-        for name, true in table.items()
-        for n in range(days)
-    ]
-
-
-def _is_ordinary(total: pd.Series) -> pd.Series:
-    weekday = _factors(total, pd.Series(1.0, total.index), total.index.weekday)
-    usual = (total / weekday).rolling(15, center=True, min_periods=1).median() * weekday
-    allowed = np.maximum(UNUSUAL_SHARE * usual, UNUSUAL_DEVIATIONS * np.sqrt(usual + 1))
-    ordinary = (total - usual).abs() <= allowed
-    return ordinary if ordinary.any() else ~ordinary
-
-
-def _trend(total: pd.Series, calendar: pd.DatetimeIndex) -> pd.Series:
-    """The least-squares line over the calendar, kept above zero. It is flat for a short history."""
-    if len(total) < 28 or not total.any():
-        return pd.Series(1.0, calendar)
-    line = np.polynomial.Polynomial.fit((total.index - calendar[0]).days, total, 1)
-    return pd.Series(line(np.arange(len(calendar))), calendar).clip(lower=0.1 * total.mean())
-
-
-def _factors(counts: pd.Series, shape: pd.Series, season: pd.Index) -> pd.Series:
-    """For each day of the shape, how far the counts in its season lie above or below the shape."""
-    seasons = pd.Series(season, shape.index)
-    expected = shape[counts.index] * counts.sum() / shape[counts.index].sum()
-    seen, due = (part.groupby(seasons).sum() + PRIOR_SESSIONS for part in (counts, expected))
-    return seasons.map(seen / due).fillna(1.0)
+def extend_counts(counts: DataFrame, first_day: date, days: int) -> DataFrame:
+    """The forecast and the baseline from a frame of ``sessions`` by source and ``session_date``."""
+    series = _with_trend(_with_weights(_every_day(counts, first_day, days)))
+    for counted, season in (("total", "weekday"), ("total", "month"), ("sessions", "weekday")):
+        series = series.withColumn("shape", F.expr(f"shape * {_factor(counted, season)}"))
+
+    recent = f"weight * pow(2, least(day, 0) / {LEVEL_HALF_LIFE_DAYS})"
+    level = f"sum({recent} * sessions) OVER ({_SERIES}) / sum({recent} * shape) OVER ({_SERIES})"
+    last_week = f"sum(if(day BETWEEN -7 AND -1, sessions, 0)) OVER ({_SERIES}, weekday)"
+    return series.selectExpr(
+        SOURCE,
+        "session_date AS forecast_date",
+        "sessions AS actual_sessions",
+        f"shape * {level} AS forecast_sessions",
+        f"{last_week} AS baseline_sessions",
+    ).where(f"forecast_date >= {literal(first_day)}")
+
+
+def _every_day(counts: DataFrame, first_day: date, days: int) -> DataFrame:
+    """A gapless series for each source seen before the first day, which is ``day`` 0."""
+    first = literal(first_day)
+    start = f"least(greatest(datediff(min(session_date), {first}), {-HISTORY_DAYS}), -7)"
+    return (
+        counts.where(f"session_date < {first}")
+        .agg(*named(sources=f"collect_set({SOURCE})", start=start))
+        .selectExpr("sources", f"explode(sequence(start, {days - 1})) AS day")
+        .selectExpr(f"explode(sources) AS {SOURCE}", "day", f"{first} + day AS session_date")
+        .join(counts, [SOURCE, "session_date"], "left")
+        .fillna({"sessions": 0})
+        .selectExpr(
+            "*",
+            "sum(sessions) OVER (PARTITION BY day) AS total",
+            "weekday(session_date) AS weekday",
+            "month(session_date) AS month",
+        )
+        .repartition(SOURCE)
+    )
+
+
+def _with_weights(series: DataFrame) -> DataFrame:
+    """Add each day's ``weight`` in the fit: 1 if ordinary, tiny if unusual, 0 if still to come."""
+    nearby = f"{_SERIES} ORDER BY day ROWS BETWEEN 7 PRECEDING AND 7 FOLLOWING"
+    usual = f"shape * percentile(if(day < 0, total / shape, NULL), 0.5) OVER ({nearby})"
+    allowed = f"greatest({UNUSUAL_SHARE}D * usual, {UNUSUAL_DEVIATIONS}D * sqrt(usual + 1))"
+    weight = f"weight * if(abs(total - usual) <= {allowed}, 1, {UNUSUAL_WEIGHT}D)"
+    return (
+        series.selectExpr("*", "double(day < 0) AS weight", "1D AS shape")
+        .withColumn("shape", F.expr(_factor("total", "weekday")))
+        .withColumn("usual", F.expr(usual))
+        .withColumn("weight", F.expr(weight))
+    )
+
+
+def _with_trend(series: DataFrame) -> DataFrame:
+    """Set ``shape`` to the least-squares line, kept above zero. It is flat for a short history."""
+    ordinary = "if(weight = 1, total, NULL)"
+    fit = named(
+        fitted_days=f"count({ordinary}) OVER ({_SERIES})",
+        mean=f"avg({ordinary}) OVER ({_SERIES})",
+        intercept=f"regr_intercept({ordinary}, day) OVER ({_SERIES})",
+        slope=f"regr_slope({ordinary}, day) OVER ({_SERIES})",
+    )
+    line = "greatest(intercept + slope * day, mean / 10)"
+    shape = f"if(fitted_days >= {MIN_TREND_DAYS} AND mean > 0, {line}, 1)"
+    return series.select("*", *fit).withColumn("shape", F.expr(shape))
+
+
+def _factor(counted: str, season: str) -> str:
+    """How far the counts in a day's season lie above or below the shape."""
+    scale = f"sum(weight * {counted}) OVER ({_SERIES}) / sum(weight * shape) OVER ({_SERIES})"
+    seen = f"sum(weight * {counted}) OVER ({_SERIES}, {season})"
+    due = f"{scale} * sum(weight * shape) OVER ({_SERIES}, {season})"
+    return f"(({seen} + {PRIOR_SESSIONS}) / ({due} + {PRIOR_SESSIONS}))"

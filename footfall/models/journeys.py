@@ -8,10 +8,9 @@ from footfall.operators.absorption import absorption_chances, solve_dense
 from footfall.operators.frames import small_frame
 from footfall.operators.ordered import OrderedGroups, following
 from footfall.reports.navigation import session_views, with_next_view
-from footfall.reports.traffic import SOURCE
 from footfall.reports.users import HAS_USER_AND_TIME, user_sessions
 from footfall.scratch import materialize
-from footfall.star.facts import SESSION_ID
+from footfall.star.facts import SESSION_ID, SOURCE
 from footfall.star.model import StarSource, open_star
 from footfall.star.rollup import roll_up
 

@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.columns import named
+from footfall.functions.columns import literal, named
 from footfall.scratch import materialize, scratch_folder
 from footfall.sources.layer import Layer
 from footfall.star.facts import SESSION_ID
@@ -52,7 +52,7 @@ def conversion_propensity(
     """
     target = target or scratch_folder(spark, "propensity")
     visits = materialize(_visits(open_star(spark, source)), "visits")
-    is_past = f"session_date < DATE '{score_from.isoformat()}'"
+    is_past = f"session_date < {literal(score_from)}"
     # Sessions with equal features and outcome are one weighted row to the regression.
     training = materialize(
         visits.where(is_past)
@@ -70,7 +70,9 @@ def conversion_propensity(
 
     layer.replace(SCORES, _score(visits.where(f"NOT {is_past}"), layer, regression))
     losses = named(
-        sessions="count(*)", model=f"avg({_loss('probability')})", baseline=f"avg({_loss('baseline')})"
+        sessions="count(*)",
+        model=f"avg({_loss('probability')})",
+        baseline=f"avg({_loss('baseline')})",
     )
     layer.replace(LOG_LOSS, layer.read(SCORES).agg(*losses))
     layer.publish(regression=saved_as)
@@ -144,7 +146,9 @@ def _with_baseline(visits: DataFrame, rates: DataFrame) -> DataFrame:
     return visits.join(rates, F.expr("device_type <=> device"), "left").fillna({"baseline": 0.5})
 
 
-def _score(visits: DataFrame, layer: Layer, regression: LogisticRegressionModel | None) -> DataFrame:
+def _score(
+    visits: DataFrame, layer: Layer, regression: LogisticRegressionModel | None
+) -> DataFrame:
     visits = _with_baseline(visits, layer.read(DEVICE_RATES))
     chance = "baseline"
     if regression is not None:

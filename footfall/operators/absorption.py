@@ -120,7 +120,10 @@ def _bypass(chain: DataFrame, exits: DataFrame) -> DataFrame:
     """Send every move into a bypassed state on along that state's exits, in their proportions."""
     total = "sum(weight) OVER (PARTITION BY state)"
     onward = exits.selectExpr(
-        "state AS via", "target AS beyond", f"weight / {total} AS share", f"won / {total} AS win_share"
+        "state AS via",
+        "target AS beyond",
+        f"weight / {total} AS share",
+        f"won / {total} AS win_share",
     )
     redirected = (
         chain.join(exits, "state", "left_anti")
@@ -139,13 +142,14 @@ def _bypass(chain: DataFrame, exits: DataFrame) -> DataFrame:
 
 def _one_step(moves: DataFrame, known: DataFrame) -> DataFrame:
     """Each state's mean over its moves. Targets that are not known count as wholly undecided."""
+    undecided = "if(target IS NULL, 0, weight * coalesce(undecided, 1))"
     return (
         moves.join(known.withColumnRenamed("state", "target"), "target", "left")
         .groupBy("state")
         .agg(
             *named(
                 chance="sum(coalesce(weight * chance, won)) / sum(weight)",
-                undecided="sum(if(target IS NULL, 0, weight * coalesce(undecided, 1))) / sum(weight)",
+                undecided=f"sum({undecided}) / sum(weight)",
             )
         )
     )

@@ -3,14 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from footfall.operators.lookups import not_matching
+
 
 def as_changes(rows: DataFrame, version: int, remove: str | None = None) -> DataFrame:
-    """Stamp rows with a version. Those flagged in the column ``remove`` delete their key."""
-    columns = [name for name in rows.columns if name != remove]
-    return rows.selectExpr(*columns, f"{version}L AS _version", f"{remove or 'false'} AS _removed")
+    """Stamp rows with a version. Those that meet the condition ``remove`` delete their key."""
+    return rows.selectExpr("*", f"{version}L AS _version", f"{remove or 'false'} AS _removed")
 
 
 def change_schema(schema: StructType) -> StructType:
@@ -19,18 +19,16 @@ def change_schema(schema: StructType) -> StructType:
 
 
 def latest_changes(changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The change with the highest version for each key."""
-    latest = F.max_by(F.struct(*changes.columns), "_version").alias("change")
-    return changes.groupBy(*key).agg(latest).select("change.*")
+    """The change with the highest version for each key. A key has one change per set at most."""
+    age = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY _version DESC)"
+    return changes.selectExpr("*", f"{age} AS _age").where("_age = 1").drop("_age")
 
 
-def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows after all changes. Null is a key value like any other.
+def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str], sets: int) -> DataFrame:
+    """The rows after the changes of so many change sets. Null is a key value like any other.
 
-    Only the changes are grouped. While they are small, Spark broadcasts their keys and the stored
-    rows are not shuffled at all.
+    While the changes are small, Spark broadcasts their keys and the stored rows are not shuffled.
     """
-    changed_keys = changes.select([F.col(name).alias(f"_changed_{name}") for name in key])
-    same_key = [F.col(name).eqNullSafe(F.col(f"_changed_{name}")) for name in key]
-    new_rows = latest_changes(changes, key).where("NOT _removed").select(rows.columns)
-    return rows.join(changed_keys, same_key, "left_anti").unionByName(new_rows)
+    latest = changes if sets == 1 else latest_changes(changes, key)
+    new_rows = latest.where("NOT _removed").selectExpr(*rows.columns)
+    return not_matching(rows, changes, key).unionByName(new_rows)

@@ -25,18 +25,19 @@ def small_frame(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, with columns matched by name."""
-    return reduce(lambda first, second: first.unionByName(second), frames)
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """All rows of all frames, with columns matched by name and, if asked, missing ones null."""
+    return reduce(lambda first, second: first.unionByName(second, fill_missing), frames)
 
 
-def without_copies(rows: DataFrame) -> DataFrame:
+def without_copies(rows: DataFrame, *filtered: str) -> DataFrame:
     """One row per value of the first column, the primary key.
 
     Forced reloads repeat whole rows, so any copy will do. Grouping by the key alone lets Spark
     skip unused columns, drop copies before the shuffle and reuse that shuffle for a join on it.
+    Later filters reach the scan only if they test the key or one of the ``filtered`` columns.
     """
-    return rows.dropDuplicates(rows.columns[:1])
+    return rows.dropDuplicates([rows.columns[0], *filtered])
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int, rank: str) -> DataFrame:
@@ -47,7 +48,7 @@ def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int, rank: s
 
 def side_by_side(frames: Sequence[DataFrame]) -> DataFrame:
     """One row with the columns of several one-row frames, without a cross join."""
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    stacked = union_all(frames, fill_missing=True)
     return stacked.selectExpr(*(f"max({name}) AS {name}" for name in stacked.columns))
 
 

@@ -9,6 +9,7 @@ Lloyd's iterations over all points then run in Spark.
 from collections.abc import Sequence
 
 import numpy as np
+from numpy.random import Generator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,7 +42,7 @@ def fit_centres(points: DataFrame, axes: Sequence[str], k: int, seed: int = 0) -
 def nearest_centre(axes: Sequence[str], centres: np.ndarray) -> str:
     """The number, from 0, of the centre that is nearest to a row's point."""
     distances = ", ".join(
-        " + ".join(f"pow({axis} - ({value!r}D), 2)" for axis, value in zip(axes, centre, strict=True))
+        " + ".join(f"pow({axis} - ({at!r}D), 2)" for axis, at in zip(axes, centre, strict=True))
         for centre in centres.tolist()
     )
     return f"int(array_position(array({distances}), array_min(array({distances})))) - 1"
@@ -52,12 +53,12 @@ def _weighted_means(points: DataFrame, group: list, axes: Sequence[str]) -> Data
     return points.groupBy(group).agg(*named(**means, weight="sum(weight)")).select("weight", *axes)
 
 
-def _best_start(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+def _best_start(points: np.ndarray, weights: np.ndarray, k: int, random: Generator) -> np.ndarray:
     runs = (_lloyd(points, weights, _spread_out(points, weights, k, random)) for _ in range(STARTS))
     return min(runs, key=lambda centres: weights @ _squared_distances(points, centres).min(axis=1))
 
 
-def _spread_out(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+def _spread_out(points: np.ndarray, weights: np.ndarray, k: int, random: Generator) -> np.ndarray:
     """k-means++: each centre is drawn by weight times squared distance to the earlier ones."""
     chosen, odds = [], weights
     while len(chosen) < k and odds.sum() > 0:

@@ -8,21 +8,26 @@ Cuts follow the whole order, so a group splits evenly even if all its rows share
 The rows are shuffled once. Without a hot group the plan is just the plain window.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from footfall.operators.frames import small_frame
-from footfall.operators.skew import SAMPLES_PER_SLICE, copy_marker, hot_keys, join_hot_keys
+from footfall.operators.skew import SAMPLES_PER_SLICE, copy_marker, hot_keys, rows_of_hot_keys
 
 SLICE = "_slice"
 
 
 @dataclass(frozen=True)
 class WindowValue:
-    """A window function, in the four parts that it takes to compute it slice by slice."""
+    """A window function, in the four parts that it takes to compute it slice by slice.
+
+    The summary is an aggregate over a slice. It may use ``_place``, which sorts as the rows do.
+    """
 
     within_slice: Callable[[WindowSpec], Column]
     slice_summary: str
@@ -33,10 +38,7 @@ class WindowValue:
 def position() -> WindowValue:
     """The row's number in its group, from 1, as a bigint."""
     return WindowValue(
-        lambda window: F.row_number().over(window).cast("long"),
-        "count(*)",
-        _sum_of_earlier,
-        _add,
+        lambda window: F.row_number().over(window).cast("long"), "count(*)", _sum_of_earlier, _add
     )
 
 
@@ -48,24 +50,27 @@ def running_count(condition: str) -> WindowValue:
     )
 
 
-def running_max(value: str) -> WindowValue:
-    """The greatest value up to and including this row."""
+def greatest_before(value: str) -> WindowValue:
+    """The greatest value in the rows before this one; null in the first."""
     return WindowValue(
-        lambda window: F.expr(f"max({value})").over(_up_to(window, 0)),
+        lambda window: F.expr(f"max({value})").over(_up_to(window, -1)),
         f"max({value})",
         lambda summary, window: F.max(summary).over(_up_to(window, -1)),
         F.greatest,
     )
 
 
-def following(value: str) -> WindowValue:
-    """The first non-null value after this row. Wrap it in a struct to get that of the next row."""
-    return _neighbour(value, "lead", "min_by")
+def following(value: str, skip_nulls: bool = False) -> WindowValue:
+    """The value in the next row, or with ``skip_nulls`` in the next row that has one.
+
+    Without ``skip_nulls`` the value must never be null: wrap a nullable one in a struct.
+    """
+    return _neighbour(value, "lead", "min", skip_nulls)
 
 
-def preceding(value: str) -> WindowValue:
-    """The last non-null value before this row."""
-    return _neighbour(value, "lag", "max_by")
+def preceding(value: str, skip_nulls: bool = False) -> WindowValue:
+    """Like ``following``, but looking back."""
+    return _neighbour(value, "lag", "max", skip_nulls)
 
 
 class OrderedGroups:
@@ -97,77 +102,89 @@ class OrderedGroups:
         return Window.partitionBy(*self.slice_key).orderBy(*map(F.asc_nulls_last, self.order))
 
     def sliced(self, rows: DataFrame) -> DataFrame:
-        """The rows with the columns of ``slice_key``. Slice numbers rise with the order."""
-        return self._number_slices(rows, "left").drop("_place") if self.is_split else rows
+        """The rows with the columns of ``slice_key``.
+
+        A hot group's slices have numbers of their own that rise with its order. All other rows are
+        in slice 0. Rows that are sliced once can be annotated several times in a single shuffle.
+        """
+        if not self.is_split or SLICE in rows.columns:
+            return rows
+        kept = [*rows.columns, "_first_slice", "_cuts"]
+        search = (
+            rows.withColumn("_copy", copy_marker(rows))
+            .join(F.broadcast(self._cuts), F.expr(f"{self.key} <=> _key"), "left")
+            .selectExpr(
+                *kept, f"if(_cuts IS NULL, NULL, {self._place('_copy')}) AS _place", "0 AS _passed"
+            )
+        )
+        # A binary search for the number of cuts at or before the row, one projection per step.
+        most_cuts = max(hot.slices for hot in self._hot) - 1
+        for bit in reversed(range(most_cuts.bit_length())):
+            step = f"if(get(_cuts, _passed + {2**bit - 1}) <= _place, {2**bit}, 0)"
+            search = search.selectExpr(*kept, "_place", f"_passed + {step} AS _passed")
+        return search.selectExpr(*rows.columns, f"coalesce(_first_slice + _passed, 0) AS {SLICE}")
 
     def annotate(self, rows: DataFrame, **values: WindowValue) -> DataFrame:
         """The rows with one more column per value, as a window over each whole group gives it."""
-        window = self.window
-        local = self.sliced(rows).withColumns(
+        sliced, window = self.sliced(rows), self.window
+        local = sliced.withColumns(
             {name: value.within_slice(window) for name, value in values.items()}
         )
         if not self.is_split:
             return local
-        same_slice = F.expr(f"{self.key} <=> _key AND {SLICE} = _summarised_slice")
-        combined = [
-            value.combine(F.col(name), F.col(f"_other_{name}")).alias(name)
+        combined = {
+            name: value.combine(F.col(name), F.col(f"_other_{name}"))
             for name, value in values.items()
-        ]
+        }
         # The broadcast has one row per slice of a hot group: MAX_SLICES at most.
-        others = F.broadcast(self._from_other_slices(rows, values))
-        return local.join(others, same_slice, "left").select(*rows.columns, *combined)
+        others = F.broadcast(self._from_other_slices(sliced, values))
+        whole = local.join(others, SLICE, "left").withColumns(combined)
+        return whole.selectExpr(*rows.columns, *values)
 
-    def _with_place(self, rows: DataFrame) -> DataFrame:
-        """Add ``_place``, a struct that compares as the rows are ordered."""
-        parts = [part for name in self.order for part in (F.isnull(name), F.col(name))]
-        parts.append(copy_marker(rows))
-        fields = (part.alias(f"part_{number}") for number, part in enumerate(parts))
-        return rows.withColumn("_place", F.struct(*fields))
+    def _place(self, *tie_breaks: str) -> str:
+        """A struct that compares as the rows are ordered."""
+        parts = (f"{name} IS NULL AS no_{name}, {name}" for name in self.order)
+        return f"struct({', '.join([*parts, *tie_breaks])})"
 
     def _draw_cuts(self, rows: DataFrame) -> DataFrame:
-        """Each hot key with the sorted places at which its slices begin, after the first.
+        """Each hot key with the number of its first slice and the places where the others begin.
 
-        The sample has about SAMPLES_PER_SLICE rows per slice. The cuts are collected, and so fixed,
-        because the window and the summaries must see the same ones.
+        The sample has about SAMPLES_PER_SLICE rows per slice. It is collected, which fixes the
+        cuts: the window, the summaries and any retried task must all see the same ones.
         """
-        cuts = (
-            join_hot_keys(self._with_place(rows), self.key, self._hot, "inner")
-            .where(f"rand(1) * _rows < {SAMPLES_PER_SLICE} * _slices")
-            .groupBy(F.col(self.key).alias("_key"), "_slices")
-            .agg(F.expr("sort_array(collect_list(_place)) AS drawn"))
-            .selectExpr(
-                "_key",
-                "transform(sequence(1, _slices - 1), n -> drawn[int(n * size(drawn) DIV _slices)])"
-                " AS _cuts",
-            )
+        slice_rows = sum(hot.rows for hot in self._hot) / sum(hot.slices for hot in self._hot)
+        sample = (
+            rows_of_hot_keys(rows.withColumn("_copy", copy_marker(rows)), self.key, self._hot)
+            .sample(min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=1)
+            .selectExpr(f"{self.key} AS _key", f"{self._place('_copy')} AS _place")
         )
-        return small_frame(rows.sparkSession, cuts.collect(), cuts.schema)
-
-    def _number_slices(self, rows: DataFrame, how: str) -> DataFrame:
-        """Count the cuts at or before each row, by a binary search of one projection per step."""
-        rows = (
-            self._with_place(rows)
-            .join(F.broadcast(self._cuts), F.expr(f"{self.key} <=> _key"), how)
-            .withColumn(SLICE, F.lit(0))
-        )
-        most_cuts = max(key.slices for key in self._hot) - 1
-        for bit in reversed(range(most_cuts.bit_length())):
-            passed = f"get(_cuts, {SLICE} + {2**bit - 1}) <= _place"
-            rows = rows.withColumn(SLICE, F.expr(f"{SLICE} + if({passed}, {2**bit}, 0)"))
-        return rows.drop("_key", "_cuts")
-
-    def _from_other_slices(self, rows: DataFrame, values: dict[str, WindowValue]) -> DataFrame:
+        drawn = defaultdict(list)
+        for key, place in sample.collect():
+            drawn[key].append(tuple(place))
+
+        cuts, first_slice = [], 1
+        for hot in self._hot:
+            places = sorted(drawn[hot.value])
+            own = [places[n * len(places) // hot.slices] for n in range(1, hot.slices) if places]
+            cuts.append((hot.value, first_slice, own))
+            first_slice += hot.slices
+        key_type, place_type = (field.dataType for field in sample.schema)
+        schema = StructType().add("_key", key_type).add("_first_slice", "integer")
+        return small_frame(rows.sparkSession, cuts, schema.add("_cuts", ArrayType(place_type)))
+
+    def _from_other_slices(self, sliced: DataFrame, values: dict[str, WindowValue]) -> DataFrame:
         summaries = (
-            self._number_slices(rows, "inner")
-            .groupBy(F.col(self.key).alias("_key"), F.col(SLICE).alias("_summarised_slice"))
-            .agg(*(F.expr(value.slice_summary).alias(name) for name, value in values.items()))
+            rows_of_hot_keys(sliced, self.key, self._hot)
+            .selectExpr("*", f"{self._place()} AS _place")
+            .groupBy(self.slice_key)
+            .agg(*(F.expr(f"{value.slice_summary} AS {name}") for name, value in values.items()))
         )
-        slices = Window.partitionBy("_key").orderBy("_summarised_slice")
+        slices = Window.partitionBy(self.key).orderBy(SLICE)
         others = (
             value.from_other_slices(name, slices).alias(f"_other_{name}")
             for name, value in values.items()
         )
-        return summaries.select("_key", "_summarised_slice", *others)
+        return summaries.select(SLICE, *others)
 
 
 def _up_to(window: WindowSpec, offset: int) -> WindowSpec:
@@ -179,16 +196,16 @@ def _sum_of_earlier(summary: str, window: WindowSpec) -> Column:
 
 
 def _add(within_slice: Column, earlier: Column) -> Column:
-    return within_slice + F.coalesce(earlier, F.lit(0))
+    return within_slice + F.zeroifnull(earlier)
 
 
-def _neighbour(value: str, shift: str, pick: str) -> WindowValue:
+def _neighbour(value: str, shift: str, nearest_end: str, skip_nulls: bool) -> WindowValue:
     def nearest(column: str, window: WindowSpec) -> Column:
-        return F.expr(f"{shift}({column}) IGNORE NULLS").over(window)
+        return F.expr(f"{shift}({column}) {'IGNORE NULLS' if skip_nulls else ''}").over(window)
 
+    placed = f"struct(_place, {value} AS value)"
+    if skip_nulls:
+        placed = f"if({value} IS NULL, NULL, {placed})"
     return WindowValue(
-        lambda window: nearest(value, window),
-        f"{pick}({value}, if({value} IS NULL, NULL, _place))",
-        nearest,
-        F.coalesce,
+        lambda window: nearest(value, window), f"{nearest_end}({placed}).value", nearest, F.coalesce
     )

@@ -31,8 +31,5 @@ def compare_periods(monthly: DataFrame, measures: Sequence[str]) -> DataFrame:
         mom_pct=percent("measure_value - previous_month", "previous_month"),
         py_pct=percent("measure_value - prior_year", "prior_year"),
     )
-    return (
-        monthly.selectExpr("month_start", f"stack({len(measures)}, {pairs}) AS (measure, measure_value)")
-        .select("*", *bases)
-        .select("*", *changes)
-    )
+    per_measure = f"stack({len(measures)}, {pairs}) AS (measure, measure_value)"
+    return monthly.selectExpr("month_start", per_measure).select("*", *bases).select("*", *changes)

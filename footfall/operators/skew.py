@@ -6,6 +6,7 @@ every row is processed, and results are the same whatever it finds.
 """
 
 import math
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from footfall.functions.columns import one_of
 from footfall.operators.frames import small_frame
 
 MIN_SLICE_ROWS_SETTING = "spark.footfall.minSliceRows"
@@ -41,7 +43,7 @@ def hot_keys(rows: DataFrame, key: str) -> list[HotKey]:
     rate = min(1.0, SAMPLES_PER_SLICE / min_slice_rows)
     # The rollup's grand total sorts first. At most MAX_SLICES / 2 keys can fill two slices.
     largest = (
-        rows.select(key)
+        rows.selectExpr(key)
         .sample(rate, seed=0)
         .rollup(key)
         .agg(F.expr(f"bigint(count(*) / {rate}D) AS _rows"), F.expr("grouping_id() AS _is_total"))
@@ -62,11 +64,9 @@ def hot_keys(rows: DataFrame, key: str) -> list[HotKey]:
     ]
 
 
-def join_hot_keys(rows: DataFrame, key: str, hot: list[HotKey], how: str) -> DataFrame:
-    """Give the rows of hot keys their key's ``_rows`` and ``_slices``, without a shuffle."""
-    schema = StructType().add("_key", rows.schema[key].dataType)
-    sizes = small_frame(rows.sparkSession, hot, schema.add("_rows", "long").add("_slices", "long"))
-    return rows.join(F.broadcast(sizes), F.expr(f"{key} <=> _key"), how).drop("_key")
+def rows_of_hot_keys(rows: DataFrame, key: str, hot: Sequence[HotKey]) -> DataFrame:
+    """Only the rows of hot keys, by a filter that Spark pushes down to the scan."""
+    return rows.where(one_of(key, [found.value for found in hot]))
 
 
 def copy_marker(rows: DataFrame) -> Column:
@@ -78,7 +78,7 @@ def copy_marker(rows: DataFrame) -> Column:
     try:
         return rows.metadataColumn("_metadata")["row_index"]
     except AnalysisException:
-        return F.lit(0).cast("long")
+        return F.expr("0L")
 
 
 def join_parents(
@@ -90,22 +90,26 @@ def join_parents(
 ) -> DataFrame:
     """An inner, left, semi or anti join in which one parent may have most of the children.
 
-    The children of a hot key are salted over its slices, and only the parents of hot keys are
-    repeated. ``sample_from`` is a frame with about the same keys as ``children`` that is cheaper
-    to read, such as the table that they were derived from.
+    The children of a hot key are salted over its slices by a hash of all their columns, so they
+    should carry only the columns in use. Only the parents of hot keys are repeated. ``sample_from``
+    is a frame with about the same keys as ``children`` that is cheaper to read, such as the table
+    that they were derived from.
     """
     hot = hot_keys(children if sample_from is None else sample_from, key)
     if not hot:
         return children.join(parents, key, how)
-    spread = children.withColumn("_salt", F.xxhash64(*children.columns, copy_marker(children)))
-    salted = (
-        join_hot_keys(spread, key, hot, "left")
-        .withColumn("_salt", F.expr("pmod(_salt, coalesce(_slices, 1))"))
-        .drop("_rows", "_slices")
-    )
-    repeated = (
-        join_hot_keys(parents, key, hot, "left")
-        .withColumn("_salt", F.expr("explode(sequence(0L, coalesce(_slices, 1) - 1))"))
-        .drop("_rows", "_slices")
+
+    schema = StructType().add("_key", children.schema[key].dataType).add("_slices", "long")
+    slices = small_frame(children.sparkSession, [(k.value, k.slices) for k in hot], schema)
+
+    def salted(rows: DataFrame, salt: str) -> DataFrame:
+        with_slices = rows.join(F.broadcast(slices), F.expr(f"{key} <=> _key"), "left")
+        return with_slices.selectExpr("*", f"{salt} AS _salt").drop("_key", "_slices", "_copy")
+
+    row_hash = f"xxhash64({', '.join(children.columns)}, _copy)"
+    spread = salted(
+        children.withColumn("_copy", copy_marker(children)),
+        f"if(_slices IS NULL, 0, pmod({row_hash}, _slices))",
     )
-    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+    repeated = salted(parents, "explode(sequence(0L, coalesce(_slices, 1) - 1))")
+    return spread.join(repeated, [key, "_salt"], how).drop("_salt")

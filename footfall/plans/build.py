@@ -17,7 +17,7 @@ DAY_COLUMNS = {FACT_SESSIONS: ["session_date"], FACT_PAGEVIEWS: ["pageview_date_
 def build_star(
     spark: SparkSession,
     raw: str,
-    star: str | None = None,
+    target: str | None = None,
     rules: Rules = DEFAULT_RULES,
     partition_by_day: bool = False,
 ) -> DataFrame:
@@ -26,7 +26,7 @@ def build_star(
     ``partition_by_day`` files sessions and pageviews by day, so that date slicers skip the other
     days. It costs a shuffle, and pays once a day's rows fill whole files.
     """
-    layer = Layer(spark, star or scratch_folder(spark, "star"))
+    layer = Layer(spark, target or scratch_folder(spark, "star"))
     write_star_tables(RawTables(spark, raw), layer, rules, partition_by_day)
     layer.publish()
     return control_totals(Star(layer.read, rules))

@@ -1,4 +1,4 @@
-"""Cleaned and sampled copies of the raw tables. Every job and report can read them as raw tables."""
+"""Cleaned and sampled copies of the raw tables, which jobs and reports can read in their place."""
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
@@ -16,7 +16,7 @@ from footfall.star.model import open_star
 from footfall.star.rollup import roll_up
 
 _DEDUPE_REPORT = (
-    "table_name string, rows_before bigint, rows_after bigint, rows_removed bigint, max_copies bigint"
+    "table_name string, rows_before long, rows_after long, rows_removed long, max_copies long"
 )
 _HASH_RANGE = 2**32
 

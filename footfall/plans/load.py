@@ -1,29 +1,34 @@
 """Full reloads of the raw layer from uploaded CSV files."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.errors import require_equal
-from footfall.functions.columns import literals, named
+from footfall.functions.columns import first_match, literal, named
 from footfall.operators.frames import row_counts, union_all
-from footfall.scratch import scratch_folder
-from footfall.sources.csv_lines import QUARANTINE, parse_lines, sort_lines
+from footfall.scratch import scratch_folder, staged
+from footfall.sources.csv_lines import IS_EXPORT, QUARANTINE, good_rows, parse_uploads, sort_lines
 from footfall.sources.layer import Layer
-from footfall.sources.schemas import RAW_TABLES, RawTable
+from footfall.sources.schemas import RAW_TABLES
 from footfall.sources.tables import read_landing
 
+log = logging.getLogger(__name__)
+
 LOAD_REPORT = "load_report"
 FIRST_BAD_LINE = "first_bad_line"
 
-_IS_EXPORT = f"file_name IN ({literals(table.file_name for table in RAW_TABLES)})"
+_FILE = ["upload_id", "file_name"]
+_LOGGED_FILES = 5
 
 
-def load_raw(spark: SparkSession, landing: str, raw: str | None = None) -> DataFrame:
+def load_raw(spark: SparkSession, landing: str, target: str | None = None) -> DataFrame:
     """Replace the six raw tables with the uploads, and return a report on every file.
 
     A file with any bad line is aborted and adds nothing. The stored ``load_report`` table also
     gives the number, text and fault of each aborted file's first bad line.
     """
-    layer = Layer(spark, raw or scratch_folder(spark, "raw"))
+    layer = Layer(spark, target or scratch_folder(spark, "raw"))
     write_raw_tables(read_landing(spark, landing), layer)
     layer.publish()
     return layer.read(LOAD_REPORT).drop(FIRST_BAD_LINE)
@@ -31,44 +36,24 @@ def load_raw(spark: SparkSession, landing: str, raw: str | None = None) -> DataF
 
 def write_raw_tables(lines: DataFrame, layer: Layer) -> None:
     """Write the load report, then the rows of all files that it finds sound."""
-    layer.replace(LOAD_REPORT, file_report(lines))
-    aborted = layer.read(LOAD_REPORT).where("status = 'aborted'")
-    sound_lines = lines.join(aborted, ["upload_id", "file_name"], "left_anti")
-    layer.replace_all(
-        {table.name: parse_lines(sound_lines, table).select(table.columns) for table in RAW_TABLES}
-    )
-
+    with staged(parse_uploads(lines)) as parsed:
+        layer.replace(LOAD_REPORT, _file_report(lines, parsed))
+        aborted = layer.read(LOAD_REPORT).where("status = 'aborted'")
+        sound = parsed.join(aborted, _FILE, "left_anti")
+        layer.replace_all({table.name: good_rows(sound, table) for table in RAW_TABLES})
+    _log_latest(aborted)
 
-def file_report(lines: DataFrame) -> DataFrame:
-    """One row per uploaded file of a known table: its lines, its fate and its first bad line."""
-    headers = lines.where(f"{_IS_EXPORT} AND line_no = 1").select("upload_id", "file_name", "line_no")
-    verdicts = union_all(_verdicts(lines, table) for table in RAW_TABLES)
-    is_sound = "count(fault) = 0"
-    return (
-        verdicts.unionByName(headers, allowMissingColumns=True)
-        .groupBy("upload_id", "file_name")
-        .agg(
-            *named(
-                data_lines="count_if(line_no != 1)",
-                bad_lines="count(fault)",
-                status=f"if({is_sound}, 'loaded', 'aborted')",
-                rows_loaded=f"if({is_sound}, count_if(line_no != 1), 0)",
-                null_values=f"if({is_sound}, coalesce(sum(nulls), 0), 0)",
-                first_bad_line="min(fault)",
-            )
-        )
-    )
 
-
-def csv_quarantine(spark: SparkSession, landing: str, raw: str | None = None) -> DataFrame:
+def csv_quarantine(spark: SparkSession, landing: str, target: str | None = None) -> DataFrame:
     """Replace the six raw tables with all good lines, and store and return the bad ones."""
     lines = read_landing(spark, landing)
-    layer = Layer(spark, raw or scratch_folder(spark, "raw"))
-    tables = sort_lines(lines)
-    layer.replace_all(tables)
+    layer = Layer(spark, target or scratch_folder(spark, "raw"))
+    with staged(parse_uploads(lines)) as parsed:
+        tables = sort_lines(parsed)
+        layer.replace_all(tables)
 
     counted = {name: layer.read(name) for name in tables}
-    counted["data_lines"] = lines.where(f"{_IS_EXPORT} AND line_no != 1")
+    counted["data_lines"] = lines.where(f"{IS_EXPORT} AND line_no != 1")
     counts = dict(row_counts(counted).collect())
     data_lines = counts.pop("data_lines")
     require_equal("Loaded and quarantined lines", sum(counts.values()), data_lines)
@@ -76,11 +61,28 @@ def csv_quarantine(spark: SparkSession, landing: str, raw: str | None = None) ->
     return layer.read(QUARANTINE)
 
 
-def _verdicts(lines: DataFrame, table: RawTable) -> DataFrame:
-    return parse_lines(lines, table).selectExpr(
-        "upload_id",
-        "file_name",
-        "line_no",
-        " + ".join(f"int({column} IS NULL)" for column in table.columns) + " AS nulls",
-        "if(reason IS NULL, NULL, struct(line_no, reason, bad_column, line_text)) AS fault",
+def _file_report(lines: DataFrame, parsed: DataFrame) -> DataFrame:
+    """One row per uploaded file of a known table: its lines, its fate and its first bad line."""
+    columns = sorted({column for table in RAW_TABLES for column in table.columns})
+    filled = " + ".join(f"int({column} IS NOT NULL)" for column in columns)
+    width = first_match((f"file_name = {literal(t.file_name)}", len(t.columns)) for t in RAW_TABLES)
+    is_sound = "count(reason) = 0"
+    totals = named(
+        data_lines="count_if(line_no != 1)",
+        bad_lines="count(reason)",
+        status=f"if({is_sound}, 'loaded', 'aborted')",
+        rows_loaded=f"if({is_sound}, count_if(line_no != 1), 0)",
+        null_values=f"if({is_sound}, count_if(line_no != 1) * {width} - sum({filled}), 0)",
     )
+    headers = lines.where(f"{IS_EXPORT} AND line_no = 1")
+    files = union_all([parsed, headers], fill_missing=True).groupBy(_FILE).agg(*totals)
+    first_fault = named(**{FIRST_BAD_LINE: "min(struct(line_no, reason, bad_column, line_text))"})
+    faults = parsed.where("reason IS NOT NULL").groupBy(_FILE).agg(*first_fault)
+    return files.join(faults, _FILE, "left")
+
+
+def _log_latest(aborted: DataFrame) -> None:
+    latest = aborted.orderBy(_FILE, ascending=False).limit(_LOGGED_FILES)
+    fault = (f"{FIRST_BAD_LINE}.{part}" for part in ("line_no", "reason"))
+    for file in latest.selectExpr(*_FILE, *fault).collect():
+        log.warning("Upload %d, %s: aborted at line %d (%s); see %s", *file, LOAD_REPORT)

@@ -6,15 +6,16 @@ from pyspark.sql import functions as F
 from footfall.functions.columns import named
 from footfall.functions.numbers import money_total
 from footfall.functions.times import month_start
-from footfall.operators.frames import without_copies
+from footfall.operators.frames import union_all, without_copies
+from footfall.operators.lookups import id_ranges
 from footfall.operators.skew import join_parents
 from footfall.rules import DEFAULT_RULES, Rules
-from footfall.scratch import materialize, scratch_folder
+from footfall.scratch import scratch_folder, staged
 from footfall.sources.csv_lines import bad_lines, good_rows, parse_lines
 from footfall.sources.layer import Layer
 from footfall.sources.schemas import ORDERS, PAGEVIEWS, SESSIONS, RawTable
 from footfall.sources.tables import RawTables, read_landing
-from footfall.star.facts import SESSION_ID, number_pageviews, order_facts, pageview_facts
+from footfall.star.facts import SESSION_ID, VIEW_ID, number_pageviews, order_facts, pageview_facts
 from footfall.star.model import FACT_ORDERS, FACT_PAGEVIEWS
 
 IGNORED_LINES = "ignored_lines"
@@ -40,18 +41,16 @@ def upsert_sessions(
 
     stored, uploaded = layer.read(SESSIONS.name), layer.read(UPLOADED_ROWS)
     row = f"struct({', '.join(SESSIONS.columns)})"
-    replaced = _with_keys_of(stored, uploaded).selectExpr(SESSION_ID, f"{row} AS stored")
-    changes = materialize(
+    replaced = _replaced_by(stored, uploaded).selectExpr(SESSION_ID, f"{row} AS stored")
+    changes = (
         uploaded.join(replaced, SESSION_ID, "left")
         .where(f"NOT stored <=> {row}")
-        .selectExpr(*SESSIONS.columns, "if(stored IS NULL, 'inserted', 'updated') AS merge_result"),
-        "session-changes",
+        .selectExpr(*SESSIONS.columns, "if(stored IS NULL, 'inserted', 'updated') AS merge_result")
     )
-    if not changes.isEmpty():
-        layer.upsert(SESSIONS.name, changes.drop("merge_result"), [SESSION_ID])
+    changes = layer.upsert(SESSIONS.name, changes, [SESSION_ID])
     layer.publish()
     unchanged = stored.join(changes, SESSION_ID, "left_anti")
-    return unchanged.withColumn("merge_result", F.lit("unchanged")).unionByName(changes)
+    return unchanged.selectExpr("*", "'unchanged' AS merge_result").unionByName(changes)
 
 
 def restate_order_months(
@@ -68,61 +67,65 @@ def restate_order_months(
     if FACT_ORDERS not in layer.tables:
         history = order_facts(without_copies(RawTables(spark, raw)[ORDERS]))
         layer.replace_parts(FACT_ORDERS, history, _ORDER_MONTH, labels=[])
+    elif not layer.is_in_parts(FACT_ORDERS):
+        raise ValueError(f"The order fact at {target} is not stored by month")
 
     uploaded = order_facts(layer.read(UPLOADED_ROWS))
-    replaced = _with_keys_of(layer.read(FACT_ORDERS), uploaded)
+    replaced = _replaced_by(layer.read(FACT_ORDERS), uploaded)
     touched = replaced.unionByName(uploaded).selectExpr(_ORDER_MONTH).distinct()
     if months := [month for (month,) in touched.collect()]:
         kept = layer.read_parts(FACT_ORDERS, months).join(uploaded, ORDERS.key, "left_anti")
         layer.replace_parts(FACT_ORDERS, kept.unionByName(uploaded), _ORDER_MONTH, months)
     layer.publish()
 
+    totals = named(
+        orders="count(*)",
+        uploaded_orders="count(is_uploaded)",
+        revenue_usd=money_total("order_revenue_usd"),
+        profit_usd=money_total("order_profit_usd"),
+    )
     return (
         layer.read(FACT_ORDERS)
         .join(uploaded.selectExpr(ORDERS.key, "true AS is_uploaded"), ORDERS.key, "left")
         .groupBy(named(month_start=month_start("order_created_at")))
-        .agg(
-            *named(
-                orders="count(*)",
-                uploaded_orders="count(is_uploaded)",
-                revenue_usd=money_total("order_revenue_usd"),
-                profit_usd=money_total("order_profit_usd"),
-            )
-        )
+        .agg(*totals)
     )
 
 
+def add_pageviews(
+    spark: SparkSession, raw: str, target: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Merge the raw pageviews at a location into a stored pageview fact, and return the fact."""
+    batch = RawTables(spark, raw)[PAGEVIEWS]
+    return merge_pageviews(batch, target or scratch_folder(spark, "pageviews"), rules)
+
+
 def merge_pageviews(batch: DataFrame, target: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add raw pageviews to the pageview fact at a location, as if it had been rebuilt with them.
 
     A late view moves the later views of its session, so the sessions in the batch, and only those,
-    are numbered again; of their rows only the new and the moved ones are written. Views that are
-    already stored change nothing. Returns the fact with each view's ``previous_page_order``, which
-    is null for new views.
+    are numbered again; of their rows only the new and the moved ones are written. The fact holds
+    each view once, and views that it already has change nothing. Returns the fact with each view's
+    ``previous_page_order``, which is null for new views.
     """
     layer = Layer(batch.sparkSession, target)
     arriving = pageview_facts(batch, rules)
     if FACT_PAGEVIEWS not in layer.tables:
-        layer.replace(FACT_PAGEVIEWS, number_pageviews(without_copies(arriving), sample_from=arriving))
+        distinct = pageview_facts(without_copies(batch, SESSION_ID), rules)
+        layer.replace(FACT_PAGEVIEWS, number_pageviews(distinct, sample_from=arriving))
         layer.publish()
         return layer.read(FACT_PAGEVIEWS).selectExpr("*", "bigint(NULL) AS previous_page_order")
 
     stored = layer.read(FACT_PAGEVIEWS).selectExpr("*", "page_order AS previous_page_order")
-    # Inside a struct null equals null, so the views without a session are one session here too.
-    session = F.struct(SESSION_ID).alias("session")
-    touched = join_parents(
-        stored.select("*", session), arriving.select(session).distinct(), "session", "left_semi"
-    ).select(*arriving.columns, "previous_page_order")
-    together = touched.unionByName(arriving, allowMissingColumns=True)
-    views = together.groupBy(arriving.columns).agg(*named(previous_page_order="max(previous_page_order)"))
-    changes = materialize(
-        number_pageviews(views, sample_from=together).where("NOT page_order <=> previous_page_order"),
-        "pageview-changes",
-    )
-    if not changes.isEmpty():
-        layer.upsert(FACT_PAGEVIEWS, changes.drop("previous_page_order"), [PAGEVIEWS.key])
-        layer.publish()
-    return stored.join(changes, PAGEVIEWS.key, "left_anti").unionByName(changes)
+    earlier = _in_sessions_of(stored.select(*arriving.columns, "previous_page_order"), arriving)
+    with staged(earlier) as earlier:
+        together = union_all([earlier, arriving], fill_missing=True)
+        previous = named(previous_page_order="max(previous_page_order)")
+        views = number_pageviews(together.groupBy(arriving.columns).agg(*previous), together)
+        moved = views.where("NOT page_order <=> previous_page_order")
+        changes = layer.upsert(FACT_PAGEVIEWS, moved, [VIEW_ID])
+    layer.publish()
+    return stored.join(changes, VIEW_ID, "left_anti").unionByName(changes)
 
 
 def _uploads(lines: DataFrame, table: RawTable) -> dict[str, DataFrame]:
@@ -139,6 +142,17 @@ def _uploads(lines: DataFrame, table: RawTable) -> dict[str, DataFrame]:
     return {UPLOADED_ROWS: latest, IGNORED_LINES: bad_lines(parsed)}
 
 
-def _with_keys_of(stored: DataFrame, uploaded: DataFrame) -> DataFrame:
-    """The stored rows that uploads replace. Few uploads are broadcast, sparing the table a shuffle."""
+def _replaced_by(stored: DataFrame, uploaded: DataFrame) -> DataFrame:
+    """The stored rows with an uploaded key. Spark broadcasts a small upload, saving a shuffle."""
     return stored.join(uploaded, stored.columns[0], "left_semi")
+
+
+def _in_sessions_of(stored: DataFrame, arriving: DataFrame) -> DataFrame:
+    """The stored views of the sessions that arriving views belong to, null being one session."""
+    nearby = stored.where(id_ranges(arriving, SESSION_ID))
+    sessions = arriving.select(SESSION_ID).distinct()
+    named_views = nearby.where(f"{SESSION_ID} IS NOT NULL")
+    # The ranges admit views without a session only if some arrive.
+    return nearby.where(f"{SESSION_ID} IS NULL").unionByName(
+        join_parents(named_views, sessions, SESSION_ID, "left_semi")
+    )

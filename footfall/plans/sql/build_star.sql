@@ -1,4 +1,5 @@
-SELECT star_table AS table_name, count(r.table_name) AS row_count, count(DISTINCT id) AS distinct_ids,
+SELECT star_table AS table_name, count(r.table_name) AS row_count,
+    count(DISTINCT id) AS distinct_ids,
     strftime(min(created_at) FILTER (star_table LIKE 'fact%'), '%Y%m%d')::INTEGER AS first_date_key,
     strftime(max(created_at) FILTER (star_table LIKE 'fact%'), '%Y%m%d')::INTEGER AS last_date_key,
     sum(usd)::DECIMAL(20, 2) AS total_usd

@@ -4,7 +4,8 @@ WITH winners AS (
 ),
 changes AS (FROM winners EXCEPT FROM website_sessions)
 SELECT *,
-    if(website_session_id IN (SELECT website_session_id FROM website_sessions), 'updated', 'inserted')
+    if(website_session_id IN (SELECT website_session_id FROM website_sessions),
+        'updated', 'inserted')
         AS merge_result
 FROM changes
 UNION ALL

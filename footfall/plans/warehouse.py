@@ -11,12 +11,11 @@ from footfall.plans.build import write_star_tables
 from footfall.plans.load import write_raw_tables
 from footfall.quality.raw import check_raw_layer
 from footfall.quality.star import validate_star
-from footfall.reports.traffic import SOURCE
 from footfall.rules import DEFAULT_RULES, Rules
 from footfall.scratch import scratch_folder
 from footfall.sources.layer import Layer
 from footfall.sources.tables import RawTables, read_landing
-from footfall.star.facts import SESSION_ID
+from footfall.star.facts import SESSION_ID, SOURCE
 from footfall.star.model import Star, open_star
 
 log = logging.getLogger(__name__)
@@ -25,21 +24,21 @@ CHANNEL_REPORT = "channel_report"
 
 
 def refresh_warehouse(
-    spark: SparkSession, landing: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, landing: str, target: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Load, check, build, validate and report, each into its own layer under ``output``.
+    """Load, check, build, validate and report, each into its own layer under ``target``.
 
     Every stage publishes with the number of the refresh that it belongs to, and a refresh is over
     once its report is out. A stopped refresh therefore goes on from its first unfinished stage,
     and a finished one is followed by a new one. Failed raw checks are recorded and stop nothing.
     """
-    output = output or scratch_folder(spark, "warehouse")
-    raw, star, report = f"{output}/raw", f"{output}/star", f"{output}/report"
+    target = target or scratch_folder(spark, "warehouse")
+    raw, star, report = f"{target}/raw", f"{target}/star", f"{target}/report"
     stages = {
         raw: lambda layer: write_raw_tables(read_landing(spark, landing), layer),
-        f"{output}/raw_checks": lambda layer: layer.replace("checks", check_raw_layer(spark, raw)),
+        f"{target}/raw_checks": lambda layer: layer.replace("checks", check_raw_layer(spark, raw)),
         star: lambda layer: write_star_tables(RawTables(spark, raw), layer, rules),
-        f"{output}/star_checks": lambda layer: layer.replace("checks", validate_star(spark, star)),
+        f"{target}/star_checks": lambda layer: layer.replace("checks", validate_star(spark, star)),
         report: lambda layer: layer.replace(CHANNEL_REPORT, channel_report(open_star(spark, star))),
     }
     refresh = Layer(spark, report).release + 1
@@ -59,7 +58,7 @@ def channel_report(star: Star) -> DataFrame:
     Overlapping uploads can bring one id in differing versions, so rows are not taken to be copies
     here: an id counts once under each source that any of its versions reaches.
     """
-    sessions = star.sessions.where(f"{SESSION_ID} IS NOT NULL").select(SESSION_ID, SOURCE).distinct()
+    sessions = star.sessions.select(SESSION_ID, SOURCE).dropna().distinct()
     report = sessions.groupBy(SOURCE).agg(*named(sessions="count(*)"))
     for name, fact in (("pageviews", star.pageviews), ("orders", star.orders)):
         key = fact.columns[0]

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.functions.columns import literal, named
 from footfall.functions.times import month_start, seconds_between
 from footfall.operators.frames import union_all, without_copies
-from footfall.operators.ordered import OrderedGroups, preceding, running_max
+from footfall.operators.ordered import OrderedGroups, greatest_before
 from footfall.operators.skew import join_parents
 from footfall.sources.schemas import FOREIGN_KEYS, ITEMS, ORDERS, PAGEVIEWS, REFUNDS, SESSIONS
 from footfall.sources.tables import RawTables
@@ -89,7 +89,7 @@ def dq_repeat_flag(spark: SparkSession, raw: str) -> DataFrame:
 
     Each user's first session is joined back by session id, not by user, so no user can skew it.
     """
-    sessions = RawTables(spark, raw)[SESSIONS].where("user_id IS NOT NULL AND created_at IS NOT NULL")
+    sessions = RawTables(spark, raw)[SESSIONS].dropna(subset=["user_id", "created_at"])
     first = "min(struct(created_at, website_session_id)).website_session_id"
     firsts = sessions.groupBy("user_id").agg(*named(website_session_id=first, is_first="true"))
     return (
@@ -113,19 +113,18 @@ def dq_late_pageviews(spark: SparkSession, raw: str) -> DataFrame:
     """
     views = (
         RawTables(spark, raw)[PAGEVIEWS]
-        .where("created_at IS NOT NULL")
-        .selectExpr("website_pageview_id", "created_at", "true AS whole_table")
+        .selectExpr(f"{PAGEVIEWS.key} AS id", "created_at", "created_at IS NOT NULL AS is_dated")
+        .where("is_dated")
     )
-    arrivals = OrderedGroups(views, "whole_table", ["website_pageview_id"])
+    # All dated views are one ordered group, which is cut into slices like any other hot group.
+    arrivals = OrderedGroups(views, "is_dated", ["id"]).annotate(
+        views, newest=greatest_before("created_at"), previous_id=greatest_before("id")
+    )
+    delay = seconds_between("created_at", "greatest(newest, created_at)")
     late = {name: f"count_if(delay > {seconds})" for name, seconds in DELAYS.items()}
     return (
-        arrivals.annotate(
-            views, newest=running_max("created_at"), previous_id=preceding("website_pageview_id")
-        )
-        .where("NOT previous_id <=> website_pageview_id")
-        .select(
-            named(month_start=month_start("created_at"), delay=seconds_between("created_at", "newest"))
-        )
+        arrivals.where("NOT previous_id <=> id")
+        .select(named(month_start=month_start("created_at"), delay=delay))
         .groupBy("month_start")
         .agg(*named(pageviews="count(*)", **late, max_delay_seconds="max(delay)"))
     )

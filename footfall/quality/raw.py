@@ -37,12 +37,13 @@ def check_raw_layer(spark: SparkSession, raw: str, strict: bool = False) -> Data
 
 
 def dq_null_profile(spark: SparkSession, raw: str) -> DataFrame:
-    """The nulls in every column of every raw table, from one scan of each and no shuffle of rows."""
+    """The nulls in every column of every raw table, from one scan of each."""
     tables = RawTables(spark, raw)
 
     def profile(table: RawTable) -> DataFrame:
         nulls = named(**{column: f"count_if({column} IS NULL)" for column in table.columns})
-        totals = tables[table].agg(*named(table_name=literal(table.name), row_count="count(*)"), *nulls)
+        size = named(table_name=literal(table.name), row_count="count(*)")
+        totals = tables[table].agg(*size, *nulls)
         return totals.unpivot(["table_name", "row_count"], None, "column_name", "null_rows")
 
     share = named(null_pct=rounded_percent("null_rows", "row_count"))
@@ -77,7 +78,9 @@ def dq_date_range(spark: SparkSession, raw: str) -> DataFrame:
     )
 
 
-def dq_preview(spark: SparkSession, raw: str, target: str | None = None, rows: int = 5) -> DataFrame:
+def dq_preview(
+    spark: SparkSession, raw: str, target: str | None = None, rows: int = 5
+) -> DataFrame:
     """Write the rows with the lowest keys of each table, whole, and list them."""
     tables = RawTables(spark, raw)
     previews = Layer(spark, target or scratch_folder(spark, "previews"))

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.functions.columns import literal, named
-from footfall.functions.numbers import money, rounded_percent
+from footfall.functions.numbers import money, percent, rounded_percent
 from footfall.operators.frames import row_counts, side_by_side, union_all
 from footfall.operators.skew import join_parents
 from footfall.star import model
-from footfall.star.facts import SESSION_ID
+from footfall.star.facts import SESSION_ID, SOURCE
+from footfall.star.measures import DATED, Field
 from footfall.star.model import STAR_TABLES, Star, StarSource, open_star
+from footfall.star.semantic import answer
 
 # The date key and the amount that each star table is controlled by.
 _CONTROLS = {
@@ -23,7 +25,7 @@ _CONTROLS = {
 
 
 def control_totals(star: Star) -> DataFrame:
-    """Each star table's rows, distinct keys, first and last date key, and profit or refund total."""
+    """Each star table's rows, distinct keys, first and last date key, and its money total."""
 
     def totals(name: str) -> DataFrame:
         rows, (date_key, amount) = star.table(name), _CONTROLS[name]
@@ -54,7 +56,8 @@ def validate_star(spark: SparkSession, source: StarSource) -> DataFrame:
     outside = star.sessions.join(star.dates, on_calendar, "left_anti").agg(
         *named(sessions_outside_calendar=f"count(DISTINCT {SESSION_ID})")
     )
-    firsts = star.numbered_pageviews().agg(*named(first_pageviews="count_if(is_first_pageview = 1)"))
+    flagged = named(first_pageviews="count_if(is_first_pageview = 1)")
+    firsts = star.numbered_pageviews().agg(*flagged)
     return side_by_side([calendar, outside, firsts, val_conversion_rate(spark, star)]).selectExpr(
         *calendar.columns,
         "total_sessions",
@@ -91,7 +94,7 @@ def val_source_distribution(spark: SparkSession, source: StarSource) -> DataFram
     share = rounded_percent("session_count", "sum(session_count) OVER ()")
     return (
         open_star(spark, source)
-        .sessions.groupBy("traffic_source_type")
+        .sessions.groupBy(SOURCE)
         .agg(*named(session_count="count(*)"))
         .select("*", *named(pct_of_total=share))
         .orderBy("session_count", ascending=False)
@@ -105,3 +108,21 @@ def val_page_order(spark: SparkSession, source: StarSource, sessions: int = 3) -
     return star.numbered_pageviews([row[SESSION_ID] for row in ids]).select(
         SESSION_ID, "pageview_url", "page_order", "is_first_pageview"
     )
+
+
+def val_order_tracking(spark: SparkSession, source: StarSource) -> DataFrame:
+    """By month, the sessions with an order but no confirmation page, and the other way round.
+
+    The first are pageviews that tracking lost; the second are orders that the export lost, or
+    visitors who opened the page again. Either one bends the end of the funnel.
+    """
+    both = ("converted", "confirmed")
+    order_only = "count_if(converted AND NOT confirmed)"
+    measures = {
+        "converted_sessions": "converted_sessions",
+        "confirmed_sessions": Field("count_if(confirmed)", both),
+        "order_only_sessions": Field(order_only, both),
+        "confirmation_only_sessions": Field("count_if(confirmed AND NOT converted)", both),
+        "untracked_pct": Field(percent(order_only, "count_if(converted)"), both),
+    }
+    return answer(open_star(spark, source), measures, by=["month_start"]).where(DATED)

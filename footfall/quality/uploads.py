@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.functions.columns import literal, literals
-from footfall.sources.csv_lines import without_final_cr
-from footfall.sources.schemas import RAW_TABLES
+from footfall.functions.columns import literal, literals, named
+from footfall.operators.frames import union_all
+from footfall.sources.csv_lines import IS_EXPORT, good_rows, parse_lines, without_final_cr
+from footfall.sources.schemas import RAW_TABLES, RawTable
 from footfall.sources.tables import read_landing
 
 _LEADING_BYTE_ORDER_MARK = r"\A\x{FEFF}"
@@ -22,8 +23,8 @@ def csv_header_check(spark: SparkSession, landing: str) -> DataFrame:
     header = f"regexp_replace({without_final_cr('line_text')}, r'{_LEADING_BYTE_ORDER_MARK}', '')"
     return (
         read_landing(spark, landing)
-        .where(f"line_no = 1 AND file_name IN ({literals(t.file_name for t in RAW_TABLES)})")
-        .selectExpr("*", f"map({declared})[file_name] AS expected", f"split({header}, ',') AS found")
+        .where(f"line_no = 1 AND {IS_EXPORT}")
+        .select("*", *named(expected=f"map({declared})[file_name]", found=f"split({header}, ',')"))
         .selectExpr("*", "posexplode(arrays_zip(expected, found)) AS (place, field)")
         .selectExpr(
             "upload_id",
@@ -34,3 +35,32 @@ def csv_header_check(spark: SparkSession, landing: str) -> DataFrame:
         )
         .where("NOT expected_name <=> found_name")
     )
+
+
+def dq_upload_conflicts(spark: SparkSession, landing: str) -> DataFrame:
+    """The columns in which good lines with the same id disagree, and for how many ids they do.
+
+    Reports take rows that share an id for copies. Where overlapping exports correct earlier values,
+    the uploads should be merged by id instead of being loaded side by side.
+    """
+    lines = read_landing(spark, landing)
+    return union_all(_conflicts(lines, table) for table in RAW_TABLES).where("changed_ids > 0")
+
+
+def _conflicts(lines: DataFrame, table: RawTable) -> DataFrame:
+    key, *columns = table.columns
+    differs = {
+        column: f"min({column}) != max({column}) OR count({column}) BETWEEN 1 AND count(*) - 1"
+        for column in columns
+    }
+    return (
+        good_rows(parse_lines(lines, table), table)
+        .groupBy(key)
+        .agg(*named(lines=f"count({key})", **differs))
+        .where("lines > 1")
+        .agg(*named(repeated_ids="count(*)", **{name: f"count_if({name})" for name in columns}))
+        .unpivot("repeated_ids", columns, "column_name", "changed_ids")
+        .selectExpr(
+            f"{literal(table.file_name)} AS file_name", "column_name", "repeated_ids", "changed_ids"
+        )
+    )

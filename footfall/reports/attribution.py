@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.columns import literal, literals, named
+from footfall.functions.columns import literals, named
 from footfall.operators.ordered import OrderedGroups, following, running_count
-from footfall.reports.traffic import SOURCE
 from footfall.reports.users import HAS_USER_AND_TIME, user_sessions
-from footfall.star.facts import SESSION_ID
+from footfall.star.facts import SESSION_ID, SOURCE
 from footfall.star.model import StarSource, open_star
 from footfall.star.rollup import roll_up
 
@@ -24,6 +23,7 @@ def order_touch_attribution(
     """
     star = open_star(spark, source)
     types = star.rules.source_types
+    type_no = f"int(array_position(array({literals(types)}), {SOURCE}))"
     timeline = (
         roll_up(star, ["orders"])
         .where(HAS_USER_AND_TIME)
@@ -34,7 +34,7 @@ def order_touch_attribution(
             "is_visit",
             SESSION_ID,
             "orders",
-            f"if(is_visit, int(array_position(array({literals(types)}), {SOURCE})), NULL) AS type_no",
+            f"if(is_visit, {type_no}, NULL) AS type_no",
         )
     )
     users = OrderedGroups(
@@ -45,7 +45,7 @@ def order_touch_attribution(
     so_far = {f"visits_{n}": running_count(f"type_no = {n}") for n in range(1, len(types) + 1)}
     touches = ", ".join(f"sum(if(is_visit, {name}, -{name}))" for name in so_far)
     return (
-        users.annotate(timeline, next_type=following("type_no"), **so_far)
+        users.annotate(timeline, next_type=following("type_no", skip_nulls=True), **so_far)
         .where("orders > 0")
         .groupBy("user_id", SESSION_ID, "orders")
         .agg(

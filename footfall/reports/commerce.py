@@ -1,5 +1,7 @@
 """What the shop sells and earns, by product and by the sessions that sold."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.functions.columns import named
@@ -7,9 +9,9 @@ from footfall.functions.numbers import money_total, percent
 from footfall.functions.times import month_start
 from footfall.operators.frames import without_copies
 from footfall.operators.skew import join_parents
-from footfall.reports.traffic import DATED, SOURCE
-from footfall.star.facts import SESSION_ID
-from footfall.star.model import StarSource, open_star
+from footfall.star.facts import SESSION_ID, SOURCE
+from footfall.star.measures import DATED
+from footfall.star.model import Star, StarSource, open_star
 from footfall.star.rollup import refunds_per
 from footfall.star.semantic import answer
 
@@ -18,18 +20,15 @@ SESSION_CONTEXT = [SESSION_ID, "session_date", SOURCE, "device_type"]
 
 def orders_session_context(spark: SparkSession, source: StarSource) -> DataFrame:
     """Every order with the date, traffic source and device of its session, null if unknown."""
-    star = open_star(spark, source)
-    sessions = without_copies(star.sessions).select(SESSION_CONTEXT)
-    orders = join_parents(without_copies(star.orders), sessions, SESSION_ID, sample_from=star.orders)
-    return orders.selectExpr(
-        "order_id", "order_created_at", *SESSION_CONTEXT, "order_revenue_usd", "order_profit_usd"
-    )
+    amounts = ["order_revenue_usd", "order_profit_usd"]
+    orders = _orders_with_sessions(open_star(spark, source), "order_created_at", *amounts)
+    return orders.selectExpr("order_id", "order_created_at", *SESSION_CONTEXT, *amounts)
 
 
 def orders_items_product(spark: SparkSession, source: StarSource) -> DataFrame:
     """Every sold item with its product and its order's session; what is not found stays null."""
     star = open_star(spark, source)
-    orders = orders_session_context(spark, star)
+    orders = _orders_with_sessions(star)
     return (
         join_parents(without_copies(star.items), orders, "order_id", sample_from=star.items)
         .join(without_copies(star.products), "product_id", "left")
@@ -108,3 +107,31 @@ def product_cross_sell(spark: SparkSession, source: StarSource) -> DataFrame:
             f"{percent('orders_with_addon', 'primary_orders')} AS attach_rate_pct",
         )
     )
+
+
+def refund_maturity(
+    spark: SparkSession, source: StarSource, spans: Sequence[int] = (7, 14, 30, 60)
+) -> DataFrame:
+    """The share of each month's sold units that got a refund within so many days of the sale.
+
+    Recent months have had less time to be refunded; this compares months at the same age.
+    """
+    star = open_star(spark, source)
+    refunds = star.refunds.groupBy("order_item_id").agg(*named(first_at="min(refund_created_at)"))
+    wait = "datediff(date(first_at), date(order_item_created_at))"
+    shares = {
+        f"refunded_{span}d_pct": percent(f"count_if({wait} <= {span})", "count(*)")
+        for span in spans
+    }
+    return (
+        without_copies(star.items.where("order_item_created_at IS NOT NULL"))
+        .join(refunds, "order_item_id", "left")
+        .groupBy(named(month_start=month_start("order_item_created_at")))
+        .agg(*named(units="count(*)", **shares))
+    )
+
+
+def _orders_with_sessions(star: Star, *columns: str) -> DataFrame:
+    orders = without_copies(star.orders).select("order_id", SESSION_ID, *columns)
+    sessions = without_copies(star.sessions).select(SESSION_CONTEXT)
+    return join_parents(orders, sessions, SESSION_ID, sample_from=star.orders)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from footfall.functions.columns import literal, named
 from footfall.operators.frames import top_rows
 from footfall.operators.periods import compare_periods
-from footfall.reports.traffic import DATED, SOURCE
+from footfall.star.facts import SOURCE
+from footfall.star.measures import DATED
 from footfall.star.model import StarSource, open_star
 from footfall.star.semantic import Slicers, answer
 
@@ -116,9 +117,10 @@ def lander_ab_test(spark: SparkSession, source: StarSource, critical_z: float =
         by=["month_start", "landing_url"],
         slicers=Slicers(landing_url=urls),
     )
+    in_month = "OVER (PARTITION BY month_start)"
     home = named(
-        home_sessions=f"max(if({is_home}, lander_sessions, NULL)) OVER (PARTITION BY month_start)",
-        home_converted=f"max(if({is_home}, lander_converted, NULL)) OVER (PARTITION BY month_start)",
+        home_sessions=f"max(if({is_home}, lander_sessions, NULL)) {in_month}",
+        home_converted=f"max(if({is_home}, lander_converted, NULL)) {in_month}",
     )
     pooled = "((lander_converted + home_converted) / (lander_sessions + home_sessions))"
     lift = "lander_converted / lander_sessions - home_converted / home_sessions"

@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.functions.columns import literal, literals, named
 from footfall.functions.times import month_start
-from footfall.reports.traffic import SOURCE
 from footfall.reports.users import user_sessions
 from footfall.scratch import scratch_folder
 from footfall.sources.layer import Layer
-from footfall.star.facts import SESSION_ID
+from footfall.star.facts import SESSION_ID, SOURCE
 from footfall.star.model import StarSource, open_star
 from footfall.star.rollup import TIME_SPAN, roll_up
 from footfall.star.semantic import Slicers
@@ -86,7 +85,7 @@ def approx_audience_overlap(spark: SparkSession, source: StarSource) -> DataFram
 def approx_session_time_quantiles(
     spark: SparkSession, source: StarSource, percentiles: Sequence[int] = (25, 50, 75, 90, 99)
 ) -> DataFrame:
-    """Estimated percentiles of time on site per source, over sessions with two dated views or more."""
+    """Estimated percentiles of time on site per source, of sessions with several dated views."""
     star = open_star(spark, source)
     shares = ", ".join(f"{percentile / 100}D" for percentile in percentiles)
     estimates = f"percentile_approx(seconds, array({shares}), {QUANTILE_ACCURACY})"
@@ -110,19 +109,18 @@ def approx_frequent_urls(
 
     Each task keeps a frequent-items sketch of fixed size, so the long tail is never shuffled.
     """
+    sketch = f"approx_top_k_accumulate(pageview_url, {URLS_TRACKED})"
     merged = f"approx_top_k_combine(urls, {URLS_TRACKED})"
+    estimates = f"approx_top_k_estimate(urls, {URLS_TRACKED})"
     return (
         open_star(spark, source)
         .pageviews.where("pageview_url IS NOT NULL")
         .selectExpr("pageview_url", _MERGE_GROUP)
         .groupBy("merge_group")
-        .agg(*named(urls=f"approx_top_k_accumulate(pageview_url, {URLS_TRACKED})", views="count(*)"))
+        .agg(*named(urls=sketch, views="count(*)"))
         # A constant group, because Spark cannot merge the zero sketches of an empty table.
         .groupBy(named(whole_table="true"))
         .agg(*named(urls=merged, total_views="sum(views)"))
-        .selectExpr(
-            f"inline(approx_top_k_estimate(urls, {URLS_TRACKED})) AS (pageview_url, views_estimate)",
-            "total_views",
-        )
+        .selectExpr(f"inline({estimates}) AS (pageview_url, views_estimate)", "total_views")
         .where(f"views_estimate >= {min_share}D * total_views")
     )

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from footfall.functions.columns import literal, literals, named
 from footfall.functions.numbers import percent
 from footfall.operators.sequences import steps_completed
-from footfall.reports.traffic import SOURCE
-from footfall.star.facts import SESSION_ID, views_in_order
+from footfall.star.facts import SESSION_ID, SOURCE, views_in_order
 from footfall.star.model import Star, StarSource, open_star
 from footfall.star.rollup import roll_up
 from footfall.star.semantic import answer
@@ -22,7 +21,8 @@ COMPLETION = percent("sessions", "entry_sessions")
 def funnel_overall(spark: SparkSession, source: StarSource) -> DataFrame:
     """The sessions that reach each stage, in any order, against the stage before and the first."""
     rates = named(step_rate_pct=STEP_RATE, cumulative_rate_pct=COMPLETION)
-    return _loose_funnel(open_star(spark, source)).select("stage_order", "stage", "sessions", *rates)
+    funnel = _loose_funnel(open_star(spark, source))
+    return funnel.select("stage_order", "stage", "sessions", *rates)
 
 
 def funnel_by_source(spark: SparkSession, source: StarSource) -> DataFrame:

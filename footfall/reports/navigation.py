@@ -9,7 +9,8 @@ from footfall.functions.times import minute_index, seconds_between
 from footfall.operators.frames import without_copies
 from footfall.operators.ordered import following, position
 from footfall.operators.skew import join_parents
-from footfall.star.facts import SESSION_ID, views_in_order
+from footfall.scratch import materialize
+from footfall.star.facts import SESSION_ID, VIEW_ID, VIEW_ORDER, views_in_order
 from footfall.star.model import Star, StarSource, open_star
 from footfall.star.rollup import TIME_SPAN
 
@@ -38,7 +39,7 @@ def with_next_view(views: DataFrame, *columns: str) -> DataFrame:
 
 
 def page_transitions(spark: SparkSession, source: StarSource) -> DataFrame:
-    """Where visitors go next from each type of page, with ``entry`` and ``exit`` as the two ends."""
+    """Where visitors go next from each type of page, with ``entry`` and ``exit`` as the ends."""
     views = with_next_view(session_views(open_star(spark, source)), "page_type")
     share = percent("moves", "sum(moves) OVER (PARTITION BY from_page)")
     return (
@@ -89,18 +90,20 @@ def runaway_sessions(
 
     A cheap count that includes copies finds the suspects; only their views are examined closely.
     """
-    views = session_views(open_star(spark, source))
+    views = session_views(open_star(spark, source)).select(SESSION_ID, *VIEW_ORDER, "pageview_url")
     too_much = f"pageviews > {max_pageviews} OR span_seconds > {max_seconds}"
-    suspects = (
+    # Written out, the suspects have a known size, and Spark broadcasts them if they are few.
+    suspects = materialize(
         views.groupBy(SESSION_ID)
         .agg(*named(pageviews="count(*)", span_seconds=f"coalesce({TIME_SPAN}, 0)"))
         .where(too_much)
-        .drop("pageviews")
+        .drop("pageviews"),
+        "suspects",
     )
     session = [SESSION_ID, "span_seconds"]
     return (
         join_parents(views, suspects, SESSION_ID, "inner")
-        .dropDuplicates(["website_pageview_id"])
+        .distinct()
         .withColumn("minute", F.expr(minute_index("pageview_created_at")))
         .groupingSets(
             [[*session, "minute"], [*session, "pageview_url"]], *session, "minute", "pageview_url"
@@ -117,3 +120,34 @@ def runaway_sessions(
         .where(too_much)
         .select(SESSION_ID, "pageviews", "span_seconds", "distinct_urls", "peak_views_per_minute")
     )
+
+
+def visits_by_inactivity(
+    spark: SparkSession, source: StarSource, idle_minutes: int = 30
+) -> DataFrame:
+    """Every session cut into visits at pauses longer than the idle time, such as a forgotten tab.
+
+    No such pause fits inside a clock interval of that length. So dated views are first reduced to
+    one row per session and interval, and the longest session has no more rows than the calendar.
+    """
+    interval = f"floor({minute_index('pageview_created_at')} / {idle_minutes})"
+    of_interval = named(
+        started_at="min(pageview_created_at)",
+        ended_at="max(pageview_created_at)",
+        pageviews=f"count(DISTINCT {VIEW_ID})",
+    )
+    of_visit = named(
+        started_at="min(started_at)", ended_at="max(ended_at)", pageviews="sum(pageviews)"
+    )
+    in_order = f"OVER (PARTITION BY {SESSION_ID} ORDER BY started_at)"
+    is_long = f"pause > INTERVAL {idle_minutes} MINUTES"
+    return (
+        session_views(open_star(spark, source))
+        .where("pageview_created_at IS NOT NULL")
+        .groupBy(SESSION_ID, *named(clock_interval=interval))
+        .agg(*of_interval)
+        .selectExpr("*", f"started_at - lag(ended_at) {in_order} AS pause")
+        .selectExpr("*", f"1 + count_if({is_long}) {in_order} AS visit_no")
+        .groupBy(SESSION_ID, "visit_no")
+        .agg(*of_visit)
+    )

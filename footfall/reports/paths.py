@@ -78,9 +78,8 @@ def _steps(star: Star, packing: _Packing) -> DataFrame:
     """The views that start a new run of a page type, numbered per session. Copies never do."""
     views = session_views(star)
     sessions = views_in_order(views)
-    turns = sessions.annotate(views, previous_type=preceding("page_type")).where(
-        "NOT page_type <=> previous_type"
-    )
+    compared = sessions.annotate(sessions.sliced(views), previous_type=preceding("page_type"))
+    turns = compared.where("NOT page_type <=> previous_type")
     return sessions.annotate(turns, step=position()).select(
         SESSION_ID, "step", *named(digit=packing.digit("page_type", "step"))
     )

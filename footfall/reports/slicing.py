@@ -6,9 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.functions.columns import named
-from footfall.reports.traffic import DATED, SOURCE
 from footfall.rules import DEFAULT_RULES
 from footfall.star import measures as catalogue
+from footfall.star.facts import SOURCE
+from footfall.star.measures import DATED
 from footfall.star.model import StarSource, open_star
 from footfall.star.rollup import roll_up
 from footfall.star.semantic import EVERYTHING, Slicers, answer
@@ -57,7 +58,7 @@ def semantic_model_query(
 
 
 def kpi_slicer_totals(spark: SparkSession, source: StarSource) -> DataFrame:
-    """Sessions, exact users and conversion for every setting of the year, source and device slicers.
+    """Sessions, exact users and conversion for every setting of a year, source and device slicer.
 
     A true ``all_`` flag marks a slicer left open, which tells a subtotal from a real null.
     """

@@ -1,5 +1,6 @@
 WITH bought AS (
-    SELECT website_session_id, product_name, count(DISTINCT i.order_id) AS baskets, count(*) AS units,
+    SELECT website_session_id, product_name,
+        count(DISTINCT i.order_id) AS baskets, count(*) AS units,
         sum(i.price_usd) AS takings, sum(i.price_usd - i.cogs_usd) AS margin, sum(back) AS paid_back
     FROM distinct_items i
     JOIN distinct_orders USING (order_id)

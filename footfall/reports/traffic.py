@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from footfall.functions.columns import named
 from footfall.functions.numbers import percent
 from footfall.operators.periods import compare_periods, months_earlier
+from footfall.star.facts import SOURCE
+from footfall.star.measures import DATED
 from footfall.star.model import StarSource, open_star
 from footfall.star.semantic import answer
 
-SOURCE = "traffic_source_type"
-DATED = "month_start IS NOT NULL"
 MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
 TRAFFIC_CARDS = {

@@ -12,8 +12,7 @@ from footfall.functions.columns import named
 from footfall.functions.numbers import money, money_total, percent
 from footfall.functions.times import earliest, month_index, month_start
 from footfall.operators.frames import without_copies
-from footfall.reports.traffic import SOURCE
-from footfall.star.facts import SESSION_ID
+from footfall.star.facts import SESSION_ID, SOURCE
 from footfall.star.model import Star, StarSource, open_star
 from footfall.star.rollup import roll_up
 
@@ -27,7 +26,7 @@ def user_sessions(star: Star) -> DataFrame:
 
 def user_cohort_retention(spark: SparkSession, source: StarSource) -> DataFrame:
     """For the users first seen in each month, how many are active in each month after it."""
-    cohort_size = "max(if(months_since = 0, active_users, NULL)) OVER (PARTITION BY cohort_month)"
+    size = "max(if(months_since = 0, active_users, NULL)) OVER (PARTITION BY cohort_month)"
     return (
         without_copies(user_sessions(open_star(spark, source)))
         .groupBy("user_id", *named(month=month_start("session_date")))
@@ -39,7 +38,7 @@ def user_cohort_retention(spark: SparkSession, source: StarSource) -> DataFrame:
         )
         .agg(*named(active_users="count(*)", sessions="sum(sessions)"))
         .selectExpr(
-            "cohort_month", "months_since", f"{cohort_size} AS cohort_users", "active_users", "sessions"
+            "cohort_month", "months_since", f"{size} AS cohort_users", "active_users", "sessions"
         )
         .select("*", *named(retention_pct=percent("active_users", "cohort_users")))
     )
@@ -75,7 +74,8 @@ def rolling_active_users(
     1 where such a stretch begins and -1 where it ends makes each count a running sum over days,
     where a distinct count per window would repeat every visit for each day of the span.
     """
-    gap = "datediff(lead(session_date) OVER (PARTITION BY user_id ORDER BY session_date), session_date)"
+    next_visit = "lead(session_date) OVER (PARTITION BY user_id ORDER BY session_date)"
+    gap = f"datediff({next_visit}, session_date)"
     stretches = (
         user_sessions(open_star(spark, source))
         .select("user_id", "session_date")

@@ -1,5 +1,6 @@
 """The business definitions behind every label and report, as data that a shop can replace."""
 
+import json
 import re
 from dataclasses import dataclass
 from datetime import date
@@ -54,13 +55,17 @@ class Rules:
         PageRule("thank_you", "thank-you"),
     )
 
-    # The funnel between entry and order as (page type, stage name), and the page after an order.
+    # The funnel between entry and order as (page type, stage name).
     funnel: tuple[tuple[str, str], ...] = (
         ("product", "Product Page"),
         ("cart", "Cart"),
         ("shipping", "Shipping"),
         ("billing", "Billing"),
     )
+
+    # The page types that show the cart, take the payment and confirm an order.
+    cart_page: str = "cart"
+    billing_page: str = "billing"
     confirmation_page: str = "thank_you"
 
     # Entry pages as (URL, label). The first is the control that the others are tested against.
@@ -82,6 +87,21 @@ class Rules:
     calendar_start: date = date(2012, 1, 1)
     calendar_end: date = date(2016, 12, 31)
 
+    @classmethod
+    def from_json(cls, text: str) -> "Rules":
+        """The default rules, with those fields replaced that a JSON object names.
+
+        Source and page rules are objects, pairs are arrays, and dates are written yyyy-MM-dd.
+        """
+        readers = {
+            "sources": lambda rules: tuple(SourceRule(**rule) for rule in rules),
+            "pages": lambda rules: tuple(PageRule(**rule) for rule in rules),
+            "calendar_start": date.fromisoformat,
+            "calendar_end": date.fromisoformat,
+        }
+        given = json.loads(text)
+        return cls(**{name: readers.get(name, _frozen)(value) for name, value in given.items()})
+
     @property
     def source_types(self) -> list[str]:
         """Every label that a session can get, sorted."""
@@ -108,4 +128,8 @@ class Rules:
         return ["Entry", *(stage for _, stage in self.funnel), "Converted"]
 
 
+def _frozen(value: object) -> object:
+    return tuple(map(_frozen, value)) if isinstance(value, list) else value
+
+
 DEFAULT_RULES = Rules()

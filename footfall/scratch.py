@@ -2,29 +2,50 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.sources.folder import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path under the session's shared checkpoint folder."""
-    context = spark.sparkContext
-    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not root:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that the cluster shares.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="footfall-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """Compute a frame once into the shared folder and return it without its lineage.
 
     Unlike a checkpoint, the written table tells later joins its size and lets them prune columns.
+    It is left in place, because a lazy result may still read it.
     """
-    path = scratch_folder(frame.sparkSession, purpose)
+    return _written(frame, scratch_folder(frame.sparkSession, purpose))
+
+
+@contextmanager
+def staged(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for rows that are not needed after the block and are then removed."""
+    spark = frame.sparkSession
+    with Folder(spark, _shared_folder(spark)).temporary_child() as own_folder:
+        yield _written(frame, f"{own_folder}/rows")
+
+
+def _written(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names. Only a local session may do without one."""
+    context = spark.sparkContext
+    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not root:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that the cluster shares.")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="footfall-"))
+        root = context.getCheckpointDir()
+    return root.rstrip("/")

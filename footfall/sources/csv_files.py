@@ -47,9 +47,9 @@ def read_upload_files(spark: SparkSession, uploads: str) -> DataFrame:
     )
 
 
-def stage_uploads(spark: SparkSession, uploads: str, landing: str | None = None) -> DataFrame:
+def stage_uploads(spark: SparkSession, uploads: str, target: str | None = None) -> DataFrame:
     """Replace the landing table with the lines of the files in a folder, and list those files."""
-    layer = Layer(spark, landing or scratch_folder(spark, "landing"))
+    layer = Layer(spark, target or scratch_folder(spark, "landing"))
     layer.replace(LANDING, read_upload_files(spark, uploads))
     layer.publish()
     return layer.read(LANDING).groupBy("upload_id", "file_name").agg(*named(lines="count(*)"))

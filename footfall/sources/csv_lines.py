@@ -7,7 +7,7 @@ checked with built-in string functions instead. There is no shuffle and no Pytho
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructField
 
 from footfall.functions.columns import first_match, literal, literals, named
 from footfall.operators.frames import union_all
@@ -16,7 +16,7 @@ from footfall.sources.schemas import LANDING_SCHEMA, RAW_TABLES, RawTable
 from footfall.sources.tables import read_landing
 
 QUARANTINE = "quarantine"
-QUARANTINE_SCHEMA = StructType(list(LANDING_SCHEMA)).add("reason", "string").add("bad_column", "string")
+IS_EXPORT = f"file_name IN ({literals(table.file_name for table in RAW_TABLES)})"
 
 # Field values that mean null, in every column.
 NULL_TOKENS = ("NULL", "null", "N/A", "NaN", "")
@@ -74,9 +74,19 @@ def parse_lines(lines: DataFrame, table: RawTable) -> DataFrame:
     )
 
 
+def parse_uploads(lines: DataFrame) -> DataFrame:
+    """``parse_lines`` for all six tables in one frame, to be stored so that it is parsed only once.
+
+    A line is null in the columns of the other tables, and keeps its text only if it is bad.
+    """
+    parsed = union_all((parse_lines(lines, table) for table in RAW_TABLES), fill_missing=True)
+    return parsed.withColumn("line_text", F.expr("if(reason IS NULL, NULL, line_text)"))
+
+
 def good_rows(parsed: DataFrame, table: RawTable, *line_columns: str) -> DataFrame:
-    """The typed rows of the good lines, preceded by the given columns of the landing table."""
-    return parsed.where("reason IS NULL").selectExpr(*line_columns, *table.columns)
+    """The typed rows of a table's good lines, after the given columns of the landing table."""
+    is_good = f"file_name = {literal(table.file_name)} AND reason IS NULL"
+    return parsed.where(is_good).selectExpr(*line_columns, *table.columns)
 
 
 def bad_lines(parsed: DataFrame) -> DataFrame:
@@ -84,11 +94,10 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NOT NULL").selectExpr(*_LINE_COLUMNS, "reason", "bad_column")
 
 
-def sort_lines(lines: DataFrame) -> dict[str, DataFrame]:
+def sort_lines(parsed: DataFrame) -> dict[str, DataFrame]:
     """The good rows of each raw table by table name, and all bad lines under ``quarantine``."""
-    parsed = {table: parse_lines(lines, table) for table in RAW_TABLES}
-    tables = {table.name: good_rows(rows, table) for table, rows in parsed.items()}
-    return {QUARANTINE: union_all(map(bad_lines, parsed.values())), **tables}
+    tables = {table.name: good_rows(parsed, table) for table in RAW_TABLES}
+    return {**tables, QUARANTINE: bad_lines(parsed)}
 
 
 def scan_uploads(spark: SparkSession, landing: str, table: RawTable) -> DataFrame:

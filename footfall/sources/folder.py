@@ -1,6 +1,8 @@
 """The few file operations that Spark has no API for, on any file system that Hadoop supports."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -51,6 +53,16 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.path(name)} was created by another writer")
 
+    @contextmanager
+    def temporary_child(self) -> Iterator[str]:
+        """The path of a new folder with a random name, which is removed again after use."""
+        name = f"temporary-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._hadoop_path(name))
+        try:
+            yield self.path(name)
+        finally:
+            self._files.delete(self._hadoop_path(name), True)
+
     def _hadoop_path(self, name: str):
         return self._path_class(self.path(name))
 

@@ -25,7 +25,12 @@ from footfall.operators.frames import small_frame
 from footfall.session import concurrently
 from footfall.sources.folder import Folder
 
+# So many change sets, or small appended folders in a row, are folded into one.
 MAX_CHANGE_SETS = 16
+MAX_SMALL_FOLDERS = 16
+SMALL_FOLDER_BYTES = 2**30
+
+# A table is rewritten once its change sets have reached this share of its size.
 REWRITE_AT_SHARE = 0.25
 
 
@@ -33,12 +38,16 @@ REWRITE_AT_SHARE = 0.25
 class _Table:
     """Where a table's rows lie, and the keyed change sets that readers apply on top of them."""
 
-    schema: dict
+    columns: dict
     folders: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
     change_folders: list[str] = field(default_factory=list)
     last_change: int = 0
 
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromJson(self.columns)
+
 
 class Layer:
     """The latest release at a location, plus whatever has been written through this object.
@@ -65,8 +74,10 @@ class Layer:
         if name not in self._tables:
             raise KeyError(f"No table {name} at {self._folder.location}")
         table = self._tables[name]
-        rows = self._scan(table.folders, StructType.fromJson(table.schema))
-        return apply_changes(rows, self._changes(table), table.key) if table.change_folders else rows
+        rows = self._scan(table.folders, table.schema)
+        if not table.change_folders:
+            return rows
+        return apply_changes(rows, self._changes(table), table.key, len(table.change_folders))
 
     def publish(self, **notes: object) -> None:
         """Show all writes to readers in one step. Notes record what the release was made from."""
@@ -82,40 +93,56 @@ class Layer:
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make these rows the whole table."""
-        self._tables[name] = _Table(rows.schema.jsonValue(), [self._write(name, rows, partition_by)])
+        folder = self._write(name, rows, partition_by)
+        self._tables[name] = _Table(rows.schema.jsonValue(), [folder])
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables, writing them side by side."""
         concurrently(self.spark, lambda name: self.replace(name, tables[name]), tables)
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table that has no key."""
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a table that has no key, and return them as they were written."""
         self.declare(name, rows.schema)
-        self._tables[name].folders.append(self._write(name, rows))
+        folder = self._write(name, rows)
+        self._tables[name].folders.append(folder)
+        self._fold_small_folders(name)
+        return self._scan([folder], rows.schema)
 
     def upsert(
         self, name: str, rows: DataFrame, key: Sequence[str], remove: str | None = None
-    ) -> None:
-        """Insert or replace rows by key, at a cost that follows their number, not the table's size.
+    ) -> DataFrame:
+        """Insert or replace rows by key, and return them as they were written.
 
-        The rows must be unique by key. ``remove`` names a flag column of theirs that deletes the
-        key instead; that column is not stored.
+        The cost follows the number of rows, not the size of the table. They must be unique by key.
+        Those that meet the condition ``remove`` delete their key instead and are not returned.
+        Columns beyond those of an existing table are returned but do not become part of it.
         """
-        table = self._tables.get(name)
-        if table is None or not table.folders:
-            self.replace(name, rows.where(f"NOT {remove}").drop(remove) if remove else rows)
-            return
-        table.key = list(key)
-        table.last_change += 1
-        table.change_folders.append(self._write(name, as_changes(rows, table.last_change, remove)))
-        if len(table.change_folders) >= MAX_CHANGE_SETS:
-            self._compact(name)
+        self.declare(name, rows.schema)
+        table = self._tables[name]
+        is_kept = f"NOT ({remove or 'false'})"
+        if not table.folders:
+            table.folders.append(self._write(name, rows.where(is_kept)))
+            return self._scan(table.folders, rows.schema)
+
+        folder = self._write(name, as_changes(rows, table.last_change + 1, remove))
+        written = self._scan([folder], rows.schema)
+        if not written.isEmpty():
+            table.key = list(key)
+            table.last_change += 1
+            table.change_folders.append(folder)
+            self._fold_change_sets(name)
+        return written.where(is_kept)
+
+    def is_in_parts(self, name: str) -> bool:
+        """Whether all rows of a table were filed by ``replace_parts``."""
+        table = self._tables[name]
+        return all(map(_part_label, table.folders)) and not table.change_folders
 
     def read_parts(self, name: str, labels: Iterable[str]) -> DataFrame:
         """The rows that ``replace_parts`` filed under these labels. No other file is opened."""
         table, wanted = self._tables[name], set(labels)
         folders = [folder for folder in table.folders if _part_label(folder) in wanted]
-        return self._scan(folders, StructType.fromJson(table.schema))
+        return self._scan(folders, table.schema)
 
     def replace_parts(self, name: str, rows: DataFrame, label: str, labels: Iterable[str]) -> None:
         """Drop the parts with these labels and add the rows, filed by the ``label`` expression.
@@ -135,8 +162,12 @@ class Layer:
             for table in self._tables.values()
             for folder in table.folders + table.change_folders
         }
-        found = (f"{name}/{run}" for name in self.tables for run in self._folder.matches(f"{name}/*"))
-        return [self._folder.path(folder) for folder in found if folder not in used]
+        return [
+            self._folder.path(f"{name}/{run}")
+            for name in self.tables
+            for run in self._folder.matches(f"{name}/*")
+            if f"{name}/{run}" not in used
+        ]
 
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         folder = f"{name}/{uuid.uuid4().hex}"
@@ -153,14 +184,25 @@ class Layer:
         return rows if rows.columns == schema.names else rows.select(schema.names)
 
     def _changes(self, table: _Table) -> DataFrame:
-        return self._scan(table.change_folders, change_schema(StructType.fromJson(table.schema)))
+        return self._scan(table.change_folders, change_schema(table.schema))
 
-    def _compact(self, name: str) -> None:
-        """Fold the change sets into one, or into the table once they are a fair share of it."""
+    def _fold_small_folders(self, name: str) -> None:
         table = self._tables[name]
+        latest = table.folders[-MAX_SMALL_FOLDERS:]
+        is_small = (self._folder.size(folder) < SMALL_FOLDER_BYTES for folder in latest)
+        if len(latest) == MAX_SMALL_FOLDERS and all(is_small):
+            rows = self._scan(latest, table.schema)
+            folded = self._write(name, rows.sortWithinPartitions(rows.columns[0]))
+            table.folders[-MAX_SMALL_FOLDERS:] = [folded]
+
+    def _fold_change_sets(self, name: str) -> None:
+        table = self._tables[name]
+        if len(table.change_folders) < MAX_CHANGE_SETS:
+            return
         changed_bytes = sum(map(self._folder.size, table.change_folders))
         if changed_bytes >= REWRITE_AT_SHARE * sum(map(self._folder.size, table.folders)):
-            self.replace(name, self.read(name))
+            # In key order, so that a lookup of recent ids skips the old files.
+            self.replace(name, self.read(name).orderBy(table.key))
         else:
             folded = latest_changes(self._changes(table), table.key)
             table.change_folders = [self._write(name, folded)]

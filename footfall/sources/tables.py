@@ -27,7 +27,8 @@ class RawTables:
             if self.layer.release:
                 rows = self.layer.read(name)
             else:
-                rows = self.layer.spark.read.schema(schema).parquet(f"{self._location}/{name}.parquet")
+                path = f"{self._location}/{name}.parquet"
+                rows = self.layer.spark.read.schema(schema).parquet(path)
             self._opened[name] = rows
         return self._opened[name]
 

@@ -10,7 +10,9 @@ from footfall.sources.schemas import ITEMS, ORDERS, PAGEVIEWS, REFUNDS, SESSIONS
 from footfall.sources.tables import RawTables
 
 SESSION_ID = "website_session_id"
-VIEW_ORDER = ("pageview_created_at", "website_pageview_id")
+SOURCE = "traffic_source_type"
+VIEW_ID = "website_pageview_id"
+VIEW_ORDER = ("pageview_created_at", VIEW_ID)
 PROFIT = "price_usd - cogs_usd"
 
 

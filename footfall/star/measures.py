@@ -12,6 +12,9 @@ from footfall.rules import Rules
 PAGE_DIMENSIONS = ("page_type", "pageview_url")
 PRODUCT_DIMENSIONS = ("product_id", "product_name")
 
+# Monthly reports leave out the sessions without a date.
+DATED = "month_start IS NOT NULL"
+
 
 class Field(NamedTuple):
     """A Spark SQL expression over sessions, and the session figures that it reads."""

@@ -9,13 +9,14 @@ from collections.abc import Collection, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.functions.columns import literal, named
 from footfall.functions.numbers import money, money_total
 from footfall.functions.times import earliest, seconds_between
 from footfall.operators.frames import without_copies
 from footfall.rules import Rules
-from footfall.star.facts import SESSION_ID, VIEW_ORDER
+from footfall.star.facts import SESSION_ID, SOURCE, VIEW_ID, VIEW_ORDER
 from footfall.star.model import Star, StarSource, open_star
 
 
@@ -48,12 +49,13 @@ def view_figures(rules: Rules) -> dict[str, Figure]:
         for page, column in zip(rules.funnel_pages, rules.funnel_columns, strict=True)
     }
     return {
-        "pageviews": Figure("count(DISTINCT website_pageview_id)", "0"),
+        "pageviews": Figure("count(*)", "0"),
         "bounced": Figure("min(website_pageview_id) = max(website_pageview_id)", "false"),
         "engaged": Figure("min(website_pageview_id) < max(website_pageview_id)", "false"),
         "landing_url": Figure(earliest("pageview_url", *VIEW_ORDER)),
         "session_seconds": Figure(TIME_SPAN, "0D"),
         **reached,
+        "confirmed": Figure(f"any(page_type = {literal(rules.confirmation_page)})", "false"),
     }
 
 
@@ -70,20 +72,12 @@ def roll_up(star: Star, names: Iterable[str] = ()) -> DataFrame:
     sessions = without_copies(star.sessions) if star.rollup is None else star.rollup
     names.difference_update(sessions.columns)
     if of_views := _chosen(view_figures(star.rules), names):
-        sessions = join_figures(sessions, star.pageviews, of_views)
+        sessions = _attach(sessions, _views_per_session(star, of_views), of_views)
     if of_orders := _chosen(ORDER_FIGURES, names):
-        sessions = join_figures(sessions, _orders(star, of_orders), of_orders)
+        sessions = _attach(sessions, _orders_per_session(star, of_orders), of_orders)
     return sessions
 
 
-def join_figures(sessions: DataFrame, rows: DataFrame, figures: dict[str, Figure]) -> DataFrame:
-    """Aggregate rows per session and add the results to the sessions."""
-    aggregates = named(**{name: figure.aggregate for name, figure in figures.items()})
-    filled = (f"coalesce({name}, {figure.if_none}) AS {name}" for name, figure in figures.items())
-    per_session = rows.groupBy(SESSION_ID).agg(*aggregates)
-    return sessions.join(per_session, SESSION_ID, "left").selectExpr(*sessions.columns, *filled)
-
-
 def refunds_per(star: Star, key: str) -> DataFrame:
     """The ``refunded_usd`` of each order or item that has a refund, by that table's key."""
     refunded = named(refunded_usd=money_total("refund_amount_usd"))
@@ -95,18 +89,48 @@ def session_rollup(spark: SparkSession, source: StarSource) -> DataFrame:
     star = open_star(spark, source)
     reached = (f"reached_{page}" for page in star.rules.funnel_columns)
     figures = ["pageviews", "landing_url", "session_seconds", *reached, "orders", "converted"]
-    return roll_up(star, figures).selectExpr(SESSION_ID, "traffic_source_type", *figures)
+    return roll_up(star, figures).selectExpr(SESSION_ID, SOURCE, *figures)
 
 
 def _chosen(figures: dict[str, Figure], names: Collection[str]) -> dict[str, Figure]:
     return {name: figure for name, figure in figures.items() if name in names}
 
 
-def _orders(star: Star, figures: Collection[str]) -> DataFrame:
+def _attach(sessions: DataFrame, per_session: DataFrame, figures: dict[str, Figure]) -> DataFrame:
+    filled = (f"coalesce({name}, {figure.if_none}) AS {name}" for name, figure in figures.items())
+    return sessions.join(per_session, SESSION_ID, "left").selectExpr(*sessions.columns, *filled)
+
+
+def _per_session(rows: DataFrame, figures: dict[str, Figure]) -> DataFrame:
+    aggregates = named(**{name: figure.aggregate for name, figure in figures.items()})
+    return rows.groupBy(SESSION_ID).agg(*aggregates)
+
+
+def _views_per_session(star: Star, figures: dict[str, Figure]) -> DataFrame:
+    """The figures over all pageview rows, with the surplus copies then taken off the count.
+
+    Finding copies shuffles two ids per view, and few rows come of it. A distinct count would carry
+    every other figure through that shuffle too, and then shuffle nearly every view a second time.
+    """
+    per_session = _per_session(star.pageviews, figures)
+    if "pageviews" not in figures:
+        return per_session
+    surplus = (
+        star.pageviews.groupBy(VIEW_ID, SESSION_ID)
+        .agg(*named(copies="count(*)"))
+        .where("copies > 1")
+        .groupBy(SESSION_ID)
+        .agg(*named(surplus="sum(copies - 1)"))
+    )
+    distinct_views = F.expr("pageviews - coalesce(surplus, 0)")
+    return per_session.join(surplus, SESSION_ID, "left").withColumn("pageviews", distinct_views)
+
+
+def _orders_per_session(star: Star, figures: dict[str, Figure]) -> DataFrame:
     orders = without_copies(star.orders)
     if "order_items" in figures:
         items = without_copies(star.items).groupBy("order_id").agg(*named(items="count(*)"))
         orders = orders.join(items, "order_id", "left")
     if "refunds_usd" in figures:
         orders = orders.join(refunds_per(star, "order_id"), "order_id", "left")
-    return orders
+    return _per_session(orders, figures)

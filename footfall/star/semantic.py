@@ -9,9 +9,8 @@ from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from footfall.functions.columns import named
+from footfall.functions.columns import literal, named, one_of
 from footfall.operators.frames import without_copies
 from footfall.operators.skew import join_parents
 from footfall.star import measures as catalogue
@@ -37,18 +36,16 @@ class Slicers:
     def keep_dates(self, sessions: DataFrame) -> DataFrame:
         """The sessions in the date range."""
         if self.start:
-            sessions = sessions.where(f"session_date >= DATE '{self.start.isoformat()}'")
+            sessions = sessions.where(f"session_date >= {literal(self.start)}")
         if self.end:
-            sessions = sessions.where(f"session_date <= DATE '{self.end.isoformat()}'")
+            sessions = sessions.where(f"session_date <= {literal(self.end)}")
         return sessions
 
     def keep_picked(self, rows: DataFrame, dimensions: Iterable[str]) -> DataFrame:
         """The rows that have a picked value in each of these columns that has picks."""
         for name in dimensions:
             if name in self.picks:
-                values = self.picks[name]
-                picked = F.col(name).isin([value for value in values if value is not None])
-                rows = rows.where(picked | F.isnull(name) if None in values else picked)
+                rows = rows.where(one_of(name, self.picks[name]))
         return rows
 
 

@@ -25,7 +25,8 @@ view_rows AS (
 distinct_sessions AS (SELECT DISTINCT * FROM session_rows),
 distinct_views AS (
     SELECT *, row_number() OVER (
-        PARTITION BY website_session_id ORDER BY created_at NULLS LAST, website_pageview_id) AS place
+        PARTITION BY website_session_id ORDER BY created_at NULLS LAST, website_pageview_id
+    ) AS place
     FROM (SELECT DISTINCT * FROM view_rows)
 ),
 distinct_orders AS (SELECT DISTINCT * FROM shop_orders),
@@ -80,7 +81,8 @@ raw_table_names(table_name, key_name) AS (VALUES
 raw_rows(table_name, id, created_at, usd) AS (
     SELECT 'website_sessions', website_session_id, created_at, NULL::DECIMAL(11, 2)
     FROM website_sessions
-    UNION ALL SELECT 'website_pageviews', website_pageview_id, created_at, NULL FROM website_pageviews
+    UNION ALL SELECT 'website_pageviews', website_pageview_id, created_at, NULL
+    FROM website_pageviews
     UNION ALL SELECT 'shop_orders', order_id, created_at, price_usd - cogs_usd FROM shop_orders
     UNION ALL SELECT 'order_items', order_item_id, created_at, price_usd - cogs_usd FROM order_items
     UNION ALL SELECT 'products', product_id, created_at, NULL FROM products

@@ -1,6 +1,5 @@
 """Streams that keep stored tables current as files arrive.
 
 Rows can come weeks late and copies at any time, and neither may be lost or counted twice. So no
-stream has a watermark: ids and running totals stay in the state store, on disk, and the work of a
-micro-batch follows the size of that batch, not of the history.
+stream has a watermark, and none may ever forget an id. See ``state`` for where the ids are kept.
 """

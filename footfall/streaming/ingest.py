@@ -3,58 +3,47 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.functions.columns import literal, named
-from footfall.operators.frames import union_all, without_copies
+from footfall.operators.frames import union_all
 from footfall.rules import DEFAULT_RULES, Rules
-from footfall.scratch import scratch_folder
+from footfall.scratch import staged
 from footfall.session import concurrently
-from footfall.sources.csv_lines import QUARANTINE, QUARANTINE_SCHEMA, sort_lines
+from footfall.sources.csv_lines import QUARANTINE, parse_uploads, sort_lines
 from footfall.sources.layer import Layer
-from footfall.sources.schemas import LANDING, LANDING_SCHEMA, RAW_TABLES, SESSIONS
-from footfall.star.facts import session_facts
+from footfall.sources.schemas import RAW_TABLES, SESSIONS
+from footfall.star.facts import SESSION_ID, session_facts
 from footfall.star.model import FACT_SESSIONS
-from footfall.streaming.runner import CATCH_UP, Pace, read_raw_stream, read_stream, run_stream
+from footfall.streaming.runner import (
+    CATCH_UP,
+    Pace,
+    read_landing_stream,
+    read_raw_stream,
+    run_stream,
+)
+from footfall.streaming.state import first_arrivals
 
 
 def stream_load_raw(
-    spark: SparkSession, landing: str, raw: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, landing: str, target: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Append each new uploaded line once, to its raw table or to the quarantine.
 
     Returns, per file name, the lines loaded and set aside, the distinct ids and the latest time.
     """
-
-    def append_lines(layer: Layer, batch: DataFrame) -> None:
-        tables = sort_lines(batch.persist())
-        try:
-            concurrently(layer.spark, lambda name: layer.append(name, tables[name]), tables)
-        finally:
-            batch.unpersist()
-
-    lines = read_stream(spark, landing, LANDING, LANDING_SCHEMA, pace)
-    layer = run_stream(lines, raw or scratch_folder(spark, "raw"), append_lines, pace, "append")
-    layer.declare(QUARANTINE, QUARANTINE_SCHEMA)
-    for table in RAW_TABLES:
-        layer.declare(table.name, table.schema)
-
-    loaded = union_all(
+    layer = run_stream(read_landing_stream(spark, landing, pace), _append_lines, target, pace)
+    loaded = [
         layer.read(table.name).select(
             named(file_name=literal(table.file_name), id=table.key, created_at="created_at")
         )
         for table in RAW_TABLES
+    ]
+    totals = named(
+        rows_loaded="count_if(reason IS NULL)",
+        rows_quarantined="count(reason)",
+        distinct_ids="count(DISTINCT id)",
+        latest_created_at="max(created_at)",
     )
-    set_aside = layer.read(QUARANTINE).select("file_name", "reason")
-    return (
-        loaded.unionByName(set_aside, allowMissingColumns=True)
-        .groupBy("file_name")
-        .agg(
-            *named(
-                rows_loaded="count_if(reason IS NULL)",
-                rows_quarantined="count(reason)",
-                distinct_ids="count(DISTINCT id)",
-                latest_created_at="max(created_at)",
-            )
-        )
-    )
+    lines = union_all([*loaded, layer.read(QUARANTINE)], fill_missing=True)
+    return lines.groupBy("file_name").agg(*totals)
 
 
 def stream_fact_sessions(
@@ -65,15 +54,8 @@ def stream_fact_sessions(
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Add each arriving session to the stored session fact once, and list the fact."""
-    sessions = without_copies(session_facts(read_raw_stream(spark, raw, SESSIONS, pace), rules))
-    layer = run_stream(
-        sessions,
-        target or scratch_folder(spark, FACT_SESSIONS),
-        lambda layer, batch: layer.append(FACT_SESSIONS, batch),
-        pace,
-        "append",
-    )
-    layer.declare(FACT_SESSIONS, sessions.schema)
+    sessions = session_facts(read_raw_stream(spark, raw, SESSIONS, pace), rules)
+    layer = run_stream(sessions, _add_sessions, target, pace)
     return layer.read(FACT_SESSIONS).selectExpr(
         "website_session_id",
         "user_id",
@@ -83,3 +65,13 @@ def stream_fact_sessions(
         "device_type",
         "traffic_source_type",
     )
+
+
+def _append_lines(layer: Layer, lines: DataFrame) -> None:
+    with staged(parse_uploads(lines)) as parsed:
+        tables = sort_lines(parsed)
+        concurrently(layer.spark, lambda name: layer.append(name, tables[name]), tables)
+
+
+def _add_sessions(layer: Layer, sessions: DataFrame) -> None:
+    first_arrivals(layer, FACT_SESSIONS, sessions, [SESSION_ID])

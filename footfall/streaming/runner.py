@@ -1,26 +1,15 @@
 """Reading tables as streams, and applying micro-batches to a layer exactly once."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from footfall.operators.frames import small_frame
 from footfall.scratch import scratch_folder
 from footfall.sources.layer import Layer
-from footfall.sources.schemas import RawTable
-
-# State grows with the history, so it is kept in RocksDB rather than on the heap, and only each
-# batch's changes to it are copied to the checkpoint. The session's own settings take precedence.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-_CHANGING_SETTINGS = Lock()
+from footfall.sources.schemas import LANDING, LANDING_SCHEMA, RawTable
 
 
 @dataclass(frozen=True)
@@ -40,93 +29,61 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def read_stream(
-    spark: SparkSession, location: str, name: str, schema: StructType, pace: Pace
-) -> DataFrame:
-    """The rows of ``<location>/<name>.parquet``, a file or a folder that files are added to."""
-    reader = spark.readStream.schema(schema)
-    if pace.max_files:
-        reader = reader.option("maxFilesPerTrigger", pace.max_files)
-    else:
-        reader = reader.option("maxBytesPerTrigger", pace.max_bytes)
-    # The braces make the path a glob: as a plain path, the file source accepts folders only.
-    return reader.parquet(f"{location}/{{{name}.parquet}}")
+def read_raw_stream(spark: SparkSession, location: str, table: RawTable, pace: Pace) -> DataFrame:
+    """The rows of a raw table that have a key, from ``<table>.parquet`` or from a raw layer.
 
+    From a layer a row comes again whenever it is rewritten, which to a stream is one more copy.
+    """
+    paths = f"{location}/{{{table.name}.parquet,{table.name}/*}}"
+    return _read_files(spark, paths, table.schema, pace).where(f"{table.key} IS NOT NULL")
 
-def read_raw_stream(spark: SparkSession, location: str, table: RawTable, pace: Pace) -> DataFrame:
-    """A raw table as a stream, with its declared schema."""
-    return read_stream(spark, location, table.name, table.schema, pace)
+
+def read_landing_stream(spark: SparkSession, location: str, pace: Pace) -> DataFrame:
+    """The uploaded lines in ``landing_lines.parquet``, a file or a folder that gains files."""
+    if Layer(spark, location).release:
+        raise ValueError(f"{location} is staged as a whole, so a stream would load its lines twice")
+    # The braces make the path a glob: as a plain path, the file source accepts folders only.
+    return _read_files(spark, f"{location}/{{{LANDING}.parquet}}", LANDING_SCHEMA, pace)
 
 
 def run_stream(
     stream: DataFrame,
-    target: str,
-    write_batch: Callable[[Layer, DataFrame], None],
+    write_batch: Callable[[Layer, DataFrame], object],
+    target: str | None,
     pace: Pace,
-    output_mode: str = "update",
 ) -> Layer:
-    """Write each micro-batch to the layer at ``target``, and return that layer when the stream ends.
+    """Write each micro-batch to the layer at ``target``, and return it when the stream ends.
 
     A batch is published together with its id. If the job stops before Spark has logged the batch
     as done, Spark replays it and the id shows that it must not be written again.
     """
+    spark = stream.sparkSession
+    target = target or scratch_folder(spark, "stream")
+    layer = Layer(spark, target)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        layer = Layer(spark, target)
         if layer.notes.get("stream_id", stream_id) != stream_id:
             raise RuntimeError(f"The tables at {target} do not belong to the checkpoint there")
-        if layer.notes.get("batch_id") == batch_id:
-            # The state store commits a batch only if the batch is run.
-            batch.write.format("noop").mode("append").save()
-            return
-        write_batch(layer, batch)
-        layer.publish(stream_id=stream_id, batch_id=batch_id)
-
-    writer = (
-        stream.writeStream.foreachBatch(on_batch)
-        .outputMode(output_mode)
-        .option("checkpointLocation", f"{target}/_checkpoint")
-    )
+        if layer.notes.get("batch_id") != batch_id:
+            write_batch(layer, batch)
+            layer.publish(stream_id=stream_id, batch_id=batch_id)
+
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    with _state_on_disk(stream.sparkSession):
-        query = writer.trigger(**trigger).start()
+    writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
+    query = writer.start(checkpointLocation=f"{target}/_checkpoint")
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    return Layer(stream.sparkSession, target)
+    if "batch_id" not in layer.notes:
+        # No file has come yet. An empty batch, never published, gives the caller empty tables.
+        write_batch(layer, small_frame(spark, [], stream.schema))
+    return layer
 
 
-def keep_current(
-    updates: DataFrame,
-    name: str,
-    key: Sequence[str],
-    target: str | None,
-    pace: Pace,
-    remove: str | None = None,
-) -> DataFrame:
-    """Upsert the changing rows of a streaming aggregate into a stored table, and return the table."""
-    layer = run_stream(
-        updates,
-        target or scratch_folder(updates.sparkSession, name),
-        lambda layer, batch: layer.upsert(name, batch, key, remove),
-        pace,
-    )
-    layer.declare(name, (updates.drop(remove) if remove else updates).schema)
-    return layer.read(name)
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, so they are needed only until then."""
-    with _CHANGING_SETTINGS:
-        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, _STATE_SETTINGS[name])
-        try:
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
+def _read_files(spark: SparkSession, paths: str, schema: StructType, pace: Pace) -> DataFrame:
+    reader = spark.readStream.schema(schema)
+    if pace.max_files:
+        return reader.option("maxFilesPerTrigger", pace.max_files).parquet(paths)
+    return reader.option("maxBytesPerTrigger", pace.max_bytes).parquet(paths)

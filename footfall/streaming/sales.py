@@ -5,51 +5,42 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.functions.columns import named
 from footfall.functions.numbers import money, money_total
 from footfall.functions.times import seconds_between
-from footfall.operators.frames import small_frame
+from footfall.operators.frames import union_all
+from footfall.operators.lookups import matching
 from footfall.operators.skew import join_parents
 from footfall.rules import DEFAULT_RULES, Rules
-from footfall.scratch import scratch_folder
-from footfall.session import concurrently
 from footfall.sources.layer import Layer
 from footfall.sources.schemas import ORDERS, REFUNDS, SESSIONS
-from footfall.star.facts import SESSION_ID, session_facts
-from footfall.streaming.runner import CATCH_UP, Pace, keep_current, read_raw_stream, run_stream
+from footfall.star.facts import SESSION_ID, SOURCE, session_facts
+from footfall.streaming.runner import CATCH_UP, Pace, read_raw_stream, run_stream
+from footfall.streaming.state import accumulate, first_arrivals
 
+DAILY_NET_REVENUE = "daily_net_revenue"
 CREDITED_ORDERS = "credited_orders"
+
+# What the streams remember.
+SEEN_BOOKINGS = "seen_bookings"
+SEEN_SESSIONS = "seen_sessions"
 WAITING_ORDERS = "waiting_orders"
-LATEST_UPDATES = "latest_updates"
 
 _ORDER = ["order_id", SESSION_ID, "ordered_at", "order_revenue_usd"]
+_SESSION = [SESSION_ID, "created_at", SOURCE]
 
 
 def stream_daily_net_revenue(
     spark: SparkSession, raw: str, target: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each day's orders, refunds and their balance. Each counts on the day it was booked."""
-    orders, refunds = (
+    bookings = union_all(
         read_raw_stream(spark, raw, table, pace).select(
-            named(is_order=is_order, id=table.key, booking_date="date(created_at)", usd=amount)
+            named(id=table.key, is_order=is_order, booking_date="date(created_at)", usd=amount)
         )
         for table, is_order, amount in (
             (ORDERS, "true", "price_usd"),
             (REFUNDS, "false", "refund_amount_usd"),
         )
     )
-    days = (
-        orders.unionByName(refunds)
-        .dropDuplicates(["is_order", "id"])
-        .groupBy("booking_date")
-        .agg(
-            *named(
-                orders="count_if(is_order)",
-                refunds="count_if(NOT is_order)",
-                revenue_usd=money_total("if(is_order, usd, NULL)"),
-                refunds_usd=money_total("if(is_order, NULL, usd)"),
-            )
-        )
-        .select("*", *named(net_revenue_usd=money("revenue_usd - refunds_usd")))
-    )
-    return keep_current(days, "daily_net_revenue", ["booking_date"], target, pace)
+    return run_stream(bookings, _book, target, pace).read(DAILY_NET_REVENUE)
 
 
 def stream_session_orders(
@@ -61,70 +52,58 @@ def stream_session_orders(
 ) -> DataFrame:
     """Keep every order with the date and traffic source of its session, whichever arrives first.
 
-    A join of the two streams would hold all orders of one session in one state partition, and
-    without a watermark could not show an order before its session. Here the state holds one row per
-    session and per order, and only serves to look sessions up. An order that comes first is stored
-    uncredited, waits in a table of its own, and is completed by the batch that brings its session.
-    """
-    sessions = session_facts(read_raw_stream(spark, raw, SESSIONS, pace), rules)
-    updates = _orders_and_their_sessions(sessions, read_raw_stream(spark, raw, ORDERS, pace))
-    layer = run_stream(updates, target or scratch_folder(spark, CREDITED_ORDERS), _credit, pace)
-    if CREDITED_ORDERS not in layer.tables:
-        return _credited(small_frame(spark, [], updates.schema))
-    return layer.read(CREDITED_ORDERS)
-
-
-def _orders_and_their_sessions(sessions: DataFrame, orders: DataFrame) -> DataFrame:
-    """In each batch: the arriving orders, and the sessions that they or waiting orders name.
-
-    Every order also touches the state of its session, which makes Spark emit that session again.
-    Sessions are the rows without ``order_id``.
+    A join of the two streams could not show an order before its session without a watermark, and a
+    watermark would give up on late sessions. So an order that comes first is stored uncredited,
+    waits in a table of its own, and is completed by the batch that brings its session.
     """
-    visits = sessions.selectExpr(SESSION_ID, "created_at AS visited_at", "traffic_source_type")
-    orders_and_touches = orders.selectExpr(
-        SESSION_ID,
-        "explode(array(order_id, NULL)) AS order_id",
-        "created_at AS ordered_at",
-        "price_usd AS order_revenue_usd",
-        "true AS ordered",
-    )
-    values = ["ordered_at", "order_revenue_usd", "ordered", "visited_at", "traffic_source_type"]
-    return (
-        orders_and_touches.unionByName(visits, allowMissingColumns=True)
-        .groupBy(SESSION_ID, "order_id")
-        .agg(*named(**{name: f"max({name})" for name in values}))
-        .where("ordered AND (order_id IS NOT NULL OR traffic_source_type IS NOT NULL)")
+    sessions = session_facts(read_raw_stream(spark, raw, SESSIONS, pace), rules).select(_SESSION)
+    orders = read_raw_stream(spark, raw, ORDERS, pace).selectExpr(
+        "order_id", SESSION_ID, "created_at AS ordered_at", "price_usd AS order_revenue_usd"
     )
+    events = union_all([orders, sessions], fill_missing=True)
+    return run_stream(events, _credit, target, pace).read(CREDITED_ORDERS)
 
 
-def _credit(layer: Layer, batch: DataFrame) -> None:
-    layer.replace(LATEST_UPDATES, batch)
-    updates = layer.read(LATEST_UPDATES)
-    orders = updates.where("order_id IS NOT NULL").selectExpr(*_ORDER, "false AS waited")
-    if WAITING_ORDERS in layer.tables:
-        waiting = layer.read(WAITING_ORDERS).selectExpr(*_ORDER, "true AS waited")
-        orders = orders.join(waiting, "order_id", "left_anti").unionByName(waiting)
-    sessions = updates.where("order_id IS NULL").selectExpr(
-        SESSION_ID, "visited_at", "traffic_source_type"
+def _book(layer: Layer, bookings: DataFrame) -> None:
+    parts = first_arrivals(layer, SEEN_BOOKINGS, bookings, ["id", "is_order"]).selectExpr(
+        "booking_date",
+        "int(is_order) AS orders",
+        "int(NOT is_order) AS refunds",
+        "if(is_order, usd, 0) AS revenue_usd",
+        "if(is_order, 0, usd) AS refunds_usd",
     )
-    matched = join_parents(orders, sessions, SESSION_ID).selectExpr(
-        "*", "traffic_source_type IS NOT NULL AS found"
+    revenue, refunds = money_total("revenue_usd"), money_total("refunds_usd")
+    totals = {
+        "orders": "sum(orders)",
+        "refunds": "sum(refunds)",
+        "revenue_usd": revenue,
+        "refunds_usd": refunds,
+        "net_revenue_usd": money(f"{revenue} - {refunds}"),
+    }
+    accumulate(layer, DAILY_NET_REVENUE, parts, ["booking_date"], totals)
+
+
+def _credit(layer: Layer, events: DataFrame) -> None:
+    visits = events.where("order_id IS NULL").select(_SESSION)
+    new_sessions = first_arrivals(layer, SEEN_SESSIONS, visits, [SESSION_ID])
+    due = events.where("order_id IS NOT NULL").selectExpr(*_ORDER, "false AS waited")
+    if WAITING_ORDERS in layer.tables:
+        released = matching(layer.read(WAITING_ORDERS), new_sessions, [SESSION_ID])
+        due = due.unionByName(released.selectExpr(*_ORDER, "true AS waited"))
+
+    orders = due.groupBy(_ORDER).agg(*named(waited="any(waited)"))
+    sessions = matching(layer.read(SEEN_SESSIONS), due, [SESSION_ID])
+    credited = join_parents(orders, sessions, SESSION_ID, sample_from=due).selectExpr(
+        *_ORDER,
+        "date(created_at) AS session_date",
+        SOURCE,
+        f"{seconds_between('created_at', 'ordered_at')} AS seconds_to_order",
+        "waited",
     )
+    layer.declare(CREDITED_ORDERS, credited.drop("ordered_at", "waited").schema)
+    credited = layer.upsert(CREDITED_ORDERS, credited, ["order_id"])
+
     # New orders that found no session start to wait; waiting ones that found it stop.
-    turnover = matched.where(f"found = waited AND {SESSION_ID} IS NOT NULL")
-    upserts = [
-        (CREDITED_ORDERS, _credited(matched.where("found OR NOT waited")), ["order_id"]),
-        (WAITING_ORDERS, turnover.select(*_ORDER, "found"), ["order_id"], "found"),
-    ]
-    concurrently(layer.spark, lambda arguments: layer.upsert(*arguments), upserts)
-
-
-def _credited(matched: DataFrame) -> DataFrame:
-    return matched.selectExpr(
-        "order_id",
-        SESSION_ID,
-        "order_revenue_usd",
-        "date(visited_at) AS session_date",
-        "traffic_source_type",
-        f"{seconds_between('visited_at', 'ordered_at')} AS seconds_to_order",
-    )
+    found = f"({SOURCE} IS NOT NULL)"
+    turnover = credited.where(f"{found} = waited AND {SESSION_ID} IS NOT NULL")
+    layer.upsert(WAITING_ORDERS, turnover.select(*_ORDER, "waited"), ["order_id"], remove="waited")

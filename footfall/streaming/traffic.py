@@ -3,12 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.functions.columns import first_match, literal, literals, named
-from footfall.functions.times import earliest, hour_start
-from footfall.operators.frames import without_copies
+from footfall.functions.times import hour_start, time_order
+from footfall.operators.frames import union_all
 from footfall.rules import DEFAULT_RULES, Rules
+from footfall.sources.layer import Layer
 from footfall.sources.schemas import ORDERS, PAGEVIEWS
-from footfall.star.facts import SESSION_ID, VIEW_ORDER, pageview_facts
-from footfall.streaming.runner import CATCH_UP, Pace, keep_current, read_raw_stream
+from footfall.star.facts import SESSION_ID, VIEW_ID, VIEW_ORDER, pageview_facts
+from footfall.streaming.runner import CATCH_UP, Pace, read_raw_stream, run_stream
+from footfall.streaming.state import accumulate, first_arrivals
+
+HOURLY_TRAFFIC = "hourly_traffic"
+SESSION_PROGRESS = "session_progress"
+ABANDONED_CARTS = "abandoned_carts"
+
+# What the streams remember.
+SEEN_VIEWS = "seen_views"
+SEEN_IDS = "seen_ids"
+CART_ACTIVITY = "cart_activity"
 
 
 def stream_hourly_traffic(
@@ -18,26 +29,30 @@ def stream_hourly_traffic(
     pace: Pace = CATCH_UP,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Keep the pageviews and exact sessions of each hour and page type; late rows correct the past.
+    """Keep the pageviews and exact sessions of each hour and page type, correcting past hours.
 
-    Streams cannot count distinct values. So each view gives two tokens, its own id and its
-    session's, and only the first arrival of a token in an hour and page type is counted.
+    Each view brings two ids, its own and its session's. An id counts when it first turns up in an
+    hour and page type, so the counts grow without a look at the hour's earlier views.
     """
     key = ["hour_start", "page_type"]
-    counts = (
+    ids = (
         pageview_facts(read_raw_stream(spark, raw, PAGEVIEWS, pace), rules)
         .where("pageview_created_at IS NOT NULL")
         .selectExpr(
+            f"stack(2, {VIEW_ID}, true, {SESSION_ID}, false) AS (id, is_view)",
             f"{hour_start('pageview_created_at')} AS hour_start",
             "page_type",
-            f"stack(2, true, website_pageview_id, false, {SESSION_ID}) AS (is_view, id)",
         )
         .where("id IS NOT NULL")
-        .dropDuplicates()
-        .groupBy(key)
-        .agg(*named(pageviews="count_if(is_view)", sessions="count_if(NOT is_view)"))
     )
-    return keep_current(counts, "hourly_traffic", key, target, pace)
+    totals = {"pageviews": "sum(pageviews)", "sessions": "sum(sessions)"}
+
+    def count_new_ids(layer: Layer, batch: DataFrame) -> None:
+        new = first_arrivals(layer, SEEN_IDS, batch, batch.columns)
+        parts = new.select(*key, *named(pageviews="int(is_view)", sessions="int(NOT is_view)"))
+        accumulate(layer, HOURLY_TRAFFIC, parts, key, totals)
+
+    return run_stream(ids, count_new_ids, target, pace).read(HOURLY_TRAFFIC)
 
 
 def stream_session_progress(
@@ -49,25 +64,34 @@ def stream_session_progress(
 ) -> DataFrame:
     """Keep each session's views, first and last time, landing page and furthest funnel page.
 
-    A session's state is one row of running aggregates, however many views it has.
+    The stored row also tells which view was the first, so that a late one can take its place.
     """
     pages = [*rules.funnel_pages, rules.confirmation_page]
-    depth = first_match(((f"page_type = {literal(page)}", n) for n, page in enumerate(pages, 1)), 0)
-    views = pageview_facts(read_raw_stream(spark, raw, PAGEVIEWS, pace), rules)
-    progress = (
-        without_copies(views.where(f"{SESSION_ID} IS NOT NULL"))
-        .groupBy(SESSION_ID)
-        .agg(
-            *named(
-                pageviews="count(*)",
-                first_view_at="min(pageview_created_at)",
-                last_view_at="max(pageview_created_at)",
-                landing_url=earliest("pageview_url", *VIEW_ORDER),
-                furthest_page=f"array({literals(['entry', *pages])})[max({depth})]",
-            )
-        )
-    )
-    return keep_current(progress, "session_progress", [SESSION_ID], target, pace)
+    depths = ((f"page_type = {literal(page)}", depth) for depth, page in enumerate(pages, 1))
+    of_one_view = {
+        "pageviews": "1L",
+        "first_view": time_order(*VIEW_ORDER, "pageview_url"),
+        "last_view_at": "pageview_created_at",
+        "depth": first_match(depths, 0),
+    }
+    totals = {
+        "pageviews": "sum(pageviews)",
+        "first_view_at": "min(first_view).pageview_created_at",
+        "last_view_at": "max(last_view_at)",
+        "landing_url": "min(first_view).pageview_url",
+        "furthest_page": f"array({literals(['entry', *pages])})[max(depth)]",
+        "first_view": "min(first_view)",
+        "depth": "max(depth)",
+    }
+
+    def advance(layer: Layer, batch: DataFrame) -> None:
+        new = pageview_facts(first_arrivals(layer, SEEN_VIEWS, batch, [VIEW_ID]), rules)
+        parts = new.select(SESSION_ID, *named(**of_one_view))
+        accumulate(layer, SESSION_PROGRESS, parts, [SESSION_ID], totals)
+
+    views = read_raw_stream(spark, raw, PAGEVIEWS, pace).where(f"{SESSION_ID} IS NOT NULL")
+    layer = run_stream(views, advance, target, pace)
+    return layer.read(SESSION_PROGRESS).drop("first_view", "depth")
 
 
 def stream_abandoned_carts(
@@ -77,22 +101,34 @@ def stream_abandoned_carts(
     pace: Pace = CATCH_UP,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Keep the list of sessions that viewed the cart and have no order; an order takes one off it."""
-    views = pageview_facts(read_raw_stream(spark, raw, PAGEVIEWS, pace), rules)
-    orders = read_raw_stream(spark, raw, ORDERS, pace).select(SESSION_ID, "order_id")
-    carts = (
-        without_copies(views.where("page_type IN ('cart', 'billing')"))
-        .unionByName(orders, allowMissingColumns=True)
-        .where(f"{SESSION_ID} IS NOT NULL")
-        .groupBy(SESSION_ID)
-        .agg(
-            *named(
-                cart_views="count_if(page_type = 'cart')",
-                last_cart_at="max(if(page_type = 'cart', pageview_created_at, NULL))",
-                reached_billing="count_if(page_type = 'billing') > 0",
-                ordered="count(order_id) > 0",
-            )
-        )
-        .where("cart_views > 0")
+    """Keep the list of sessions that viewed the cart and have no order; an order takes one off."""
+    is_cart = f"page_type = {literal(rules.cart_page)}"
+    views = (
+        pageview_facts(read_raw_stream(spark, raw, PAGEVIEWS, pace), rules)
+        .where(f"{is_cart} OR page_type = {literal(rules.billing_page)}")
+        .selectExpr(VIEW_ID, SESSION_ID, "pageview_created_at", f"{is_cart} AS is_cart")
+    )
+    orders = read_raw_stream(spark, raw, ORDERS, pace).select(SESSION_ID)
+    events = union_all([views, orders], fill_missing=True).where(f"{SESSION_ID} IS NOT NULL")
+    return run_stream(events, _track_carts, target, pace).read(ABANDONED_CARTS)
+
+
+def _track_carts(layer: Layer, events: DataFrame) -> None:
+    views = first_arrivals(layer, SEEN_VIEWS, events.where(f"{VIEW_ID} IS NOT NULL"), [VIEW_ID])
+    orders = events.where(f"{VIEW_ID} IS NULL")
+    parts = views.unionByName(orders).selectExpr(
+        SESSION_ID,
+        "int(is_cart IS TRUE) AS cart_views",
+        "if(is_cart, pageview_created_at, NULL) AS last_cart_at",
+        "is_cart IS FALSE AS reached_billing",
+        f"{VIEW_ID} IS NULL AS ordered",
     )
-    return keep_current(carts, "abandoned_carts", [SESSION_ID], target, pace, remove="ordered")
+    totals = {
+        "cart_views": "sum(cart_views)",
+        "last_cart_at": "max(last_cart_at)",
+        "reached_billing": "any(reached_billing)",
+        "ordered": "any(ordered)",
+    }
+    carts = accumulate(layer, CART_ACTIVITY, parts, [SESSION_ID], totals).where("cart_views > 0")
+    layer.declare(ABANDONED_CARTS, carts.drop("ordered").schema)
+    layer.upsert(ABANDONED_CARTS, carts, [SESSION_ID], remove="ordered")

@@ -18,6 +18,7 @@ URLS = [
     *(f"/lander-{number}" for number in range(1, 7)),
     *["/Home", "/home ", "/CART", "/cart?back=/products", "/lander-products", "", "/凧", "/a,\"b\""],
 ]
+UTM_SOURCES = ["gsearch", "gsearch", "bsearch", "socialbook", "GSearch", "", None, None]
 MOMENTS = [
     at(text)
     for text in (
@@ -35,12 +36,12 @@ MOMENTS = [
         "2015-04-02 18:00:00",
     )
 ]
-ENDS_OF_TIME = [at("0001-03-01 00:00:00"), at("1582-10-10 12:00:00"), at("9999-12-31 23:59:59.999999")]
+ENDS_OF_TIME = [at("0001-03-01"), at("1582-10-10 12:00"), at("9999-12-31 23:59:59.999999")]
 STEPS = [0, 0, 0, 0.000001, 0.5, 1, 60, 61, 3_600, 14_400, 86_400, 7 * 86_400]
 AMOUNTS = [Decimal(text) for text in "0.00 0.01 5.00 10.00 19.99 -3.50 99999999.99".split()]
 
 FIELD_TEXTS = {
-    schemas.ID: ["007", "-0", "+1", "1.0", "1e3", "９", "9223372036854775808", "-9223372036854775808"],
+    schemas.ID: ["007", "-0", "+1", "1.0", "1e3", "９", str(2**63), str(-(2**63))],
     schemas.INT: ["2147483647", "2147483648", "one", "1\t", "- 1", "-"],
     schemas.USD: ["1.005", "-1.005", "1.00499", "7", "7.", ".5", "99999999.994", "99999999.995"],
     schemas.TIME: [
@@ -54,7 +55,11 @@ FIELD_TEXTS = {
         "2015-01-01 00:00:00.5",
         "0000-01-01 00:00:00",
     ],
-    schemas.TEXT: ["Null", "n/a", '"', '""', '"""', '"a"b', 'a"b', '" NULL "', '"a,b"', "a\\", "\tx", "é\r"],
+    schemas.TEXT: [
+        *["Null", "n/a"],
+        *['"', '""', '"""', '"a"b', 'a"b', '" NULL "', '"a,b"'],
+        *["a\\", "\tx", "é\r"],
+    ],
 }
 
 
@@ -71,7 +76,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
                 draw.moment(),
                 draw.parent(user_ids),
                 draw.maybe([0, 0, 1, 2]),
-                draw.maybe(["gsearch", "gsearch", "bsearch", "socialbook", "GSearch", "", None, None]),
+                draw.maybe(UTM_SOURCES),
                 draw.maybe(["brand", "Brand", "", "frühling", "\U0001fa81", "～", None]),
                 draw.maybe(["a", "b"]),
                 draw.maybe(["desktop", "DESKTOP", "mobile", "Mobile", "mobile ", "TÄBLET", ""]),
@@ -112,7 +117,8 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
             for key in draw.ids(90)
         ],
         schemas.PRODUCTS: [
-            (key, draw.moment(), draw.maybe(["Kite", "Kite", ' 12" top ', "こま"])) for key in product_ids
+            (key, draw.moment(), draw.maybe(["Kite", "Kite", ' 12" top ', "こま"]))
+            for key in product_ids
         ],
     }
     files = [
@@ -147,10 +153,11 @@ class _Draw(random.Random):
 
     def export(self, table: RawTable, rows: list[tuple], faults: bool) -> list[str]:
         """A file that repeats, changes and adds rows, with faults in it if asked for."""
-        names = [self.choice([name, name, name.upper(), f' "{name}" ', "x"]) for name in table.columns]
+        names = [self.choice([c, c, c.upper(), f' "{c}" ', "x"]) for c in table.columns]
         lines = [self.choice(["", "\N{BYTE ORDER MARK}"]) + ",".join(self._miscounted(names))]
         for row in self.choices(rows[:40], k=60):
-            key = self.choice([row[0], row[0], self.choice(rows)[0], self.randrange(10**6, 10**6 + 9), None])
+            other_key, new_key = self.choice(rows)[0], self.randrange(10**6, 10**6 + 9)
+            key = self.choice([row[0], row[0], other_key, new_key, None])
             values = zip((key, *row[1:]), table.schema.fields, strict=True)
             fields = [self._field(value, field.dataType, table, faults) for value, field in values]
             lines.append(",".join(self._miscounted(fields) if faults else fields))

@@ -34,7 +34,7 @@ def add_files(folder: Path, **tables: Iterable[Mapping | Sequence]) -> str:
     """Add one Parquet file to each named table. Columns that a row leaves out are null."""
     for name, rows in tables.items():
         schema = SCHEMAS[name]
-        records = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
+        records = [r if isinstance(r, Mapping) else dict(zip(schema.names, r)) for r in rows]
         table = folder / f"{name}.parquet"
         table.mkdir(parents=True, exist_ok=True)
         file = table / f"{uuid.uuid4().hex}.parquet"

@@ -1,9 +1,13 @@
 """Running jobs from the command line."""
 
+import json
+
 import pytest
 
-from footfall.__main__ import main
+from footfall.command_line import main
+from footfall.jobs import JOBS
 from footfall.sources.layer import Layer
+from tests.support import at, rows_of, write_shop
 
 
 def test_report_is_printed_or_written(spark, generated_shop, tmp_path, capsys):
@@ -23,7 +27,54 @@ def test_exit_code_tells_whether_checks_passed(spark, awkward_shop, empty_shop):
     assert main(["check_raw_layer", awkward_shop]) == 1
 
 
-@pytest.mark.parametrize("arguments", [["no_such_job", "here"], ["top_campaigns", "here", "there"]])
+@pytest.fixture
+def run(spark, tmp_path):
+    """Returns a function that runs a job with options on a shop of three sessions."""
+    sessions = [
+        (1, at("2014-05-31"), 5, 0, "newsletter", None, None, "mobile"),
+        (2, at("2014-06-01"), 5, 1, "newsletter", None, None, "Mobile"),
+        (3, at("2014-06-03"), 6, 1),
+    ]
+    shop, output = write_shop(tmp_path, website_sessions=sessions), str(tmp_path / "out")
+
+    def run_job(job, options):
+        assert main([job, shop, *options.split(), "--output", output]) == 0
+        return rows_of(spark.read.parquet(output))
+
+    return run_job
+
+
+def test_parameters_of_a_job_are_its_options(run):
+    assert [row[1:] for row in run("rolling_active_users", "--spans 2 3")][-1] == (1, 2)
+
+
+def test_slicers_apply_to_any_report(run):
+    found = run("sessions_by_device", "--end 2014-06-02 --pick is_repeat_session=1,2")
+    assert found == [("mobile", 1, 100.0)]
+
+
+def test_question_with_own_rules(run, tmp_path):
+    rules = tmp_path / "rules.json"
+    rules.write_text(json.dumps({"sources": [{"label": "mail", "utm_source": "newsletter"}]}))
+    question = "--measures sessions users --by traffic_source_type --pick device_type=mobile"
+    assert run("semantic_model_query", f"{question} --rules {rules}") == [("mail", 2, 1)]
+
+
+def test_help_lists_every_job(capsys):
+    with pytest.raises(SystemExit):
+        main(["--help"])
+    assert JOBS.keys() <= set(capsys.readouterr().out.split())
+
+
+@pytest.mark.parametrize(
+    "arguments",
+    [
+        ["no_such_job", "here"],
+        ["top_campaigns", "here", "there"],
+        ["score_sessions", "here"],
+        ["kpi_traffic", "here", "--rules", "no-such-file.json"],
+    ],
+)
 def test_mistakes_end_with_usage(arguments, capsys):
     with pytest.raises(SystemExit):
         main(arguments)

@@ -18,7 +18,8 @@ NOON = "2015-05-01 12:00:00"
 
 
 def parse(spark, table, lines):
-    landing = small_frame(spark, landing_rows((1, table.file_name, ["header", *lines])), LANDING_SCHEMA)
+    rows = landing_rows((1, table.file_name, ["header", *lines]))
+    landing = small_frame(spark, rows, LANDING_SCHEMA)
     return parse_lines(landing, table).orderBy("line_no").collect()
 
 
@@ -49,7 +50,8 @@ def test_quoted_fields(spark):
         '"' + 'x"",' * 50_000 + '"': 'x",' * 50_000,
     }
     rows = parse(spark, PAGEVIEWS, [f'"1",{NOON},2,{text}' for text in urls])
-    assert [(row.reason, row.pageview_url) for row in rows] == [(None, url) for url in urls.values()]
+    assert [row.pageview_url for row in rows] == list(urls.values())
+    assert {row.reason for row in rows} == {None}
 
 
 def test_first_fault_of_a_line_is_named(spark):
@@ -103,7 +105,9 @@ def test_file_with_a_bad_line_loads_nothing(spark, uploads, tmp_path):
 
 
 @pytest.mark.parametrize(("job", "rows"), [(load_raw, 3), (csv_quarantine, 4)])
-def test_reload_after_a_stop_gives_the_same_tables(spark, uploads, tmp_path, stop_at_publish, job, rows):
+def test_reload_after_a_stop_gives_the_same_tables(
+    spark, uploads, tmp_path, stop_at_publish, job, rows
+):
     raw = str(tmp_path / "raw")
     job(spark, uploads, raw)
     with stop_at_publish():
@@ -137,7 +141,8 @@ def test_files_read_in_splits_keep_their_line_numbers(spark, tmp_path):
         (folder / name).write_bytes("".join(f"{line}\n" for line in lines).encode())
 
     landing = str(tmp_path / "landing")
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 2_000, "spark.sql.files.openCostInBytes": 0}):
+    splits = {"spark.sql.files.maxPartitionBytes": 2_000, "spark.sql.files.openCostInBytes": 0}
+    with settings(spark, splits):
         listed = stage_uploads(spark, str(tmp_path / "my uploads"), landing)
     assert rows_of(listed) == [(9, "products.csv", 4), (10, "website_pageviews.csv", 901)]
     assert rows_of(read_landing(spark, landing)) == landing_rows(*files)

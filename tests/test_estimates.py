@@ -29,7 +29,8 @@ def test_users_by_month_and_source(spark, shop):
             for group in product([day.replace(day=1), None], [source, None]):
                 exact[group].add(user)
     found = {row[:2]: row.users_estimate for row in estimates.approx_users(spark, shop).collect()}
-    assert found == pytest.approx({group: len(users) for group, users in exact.items()}, rel=0.05, abs=2)
+    counts = {group: len(users) for group, users in exact.items()}
+    assert found == pytest.approx(counts, rel=0.05, abs=2)
 
 
 def test_stored_sketches_answer_any_range_of_days(spark, generated_shop, tmp_path):
@@ -37,7 +38,8 @@ def test_stored_sketches_answer_any_range_of_days(spark, generated_shop, tmp_pat
     users = estimates.users_from_sketches(spark, str(tmp_path), date(2013, 2, 11), date(2014, 7, 3))
     total = users.where("month_start IS NULL AND traffic_source_type IS NULL").first()
     in_range = "created_at::DATE BETWEEN '2013-02-11' AND '2014-07-03'"
-    [(exact,)] = query(generated_shop, f"SELECT count(DISTINCT user_id) FROM website_sessions WHERE {in_range}")
+    distinct_users = f"SELECT count(DISTINCT user_id) FROM website_sessions WHERE {in_range}"
+    [(exact,)] = query(generated_shop, distinct_users)
     assert total.users_estimate == pytest.approx(exact, rel=0.05)
 
 
@@ -68,7 +70,8 @@ def test_session_time_quantiles(spark, shop):
     times = defaultdict(list)
     for source, seconds in query(
         shop,
-        f"""SELECT traffic_source_type, (epoch_us(max(v.created_at)) - epoch_us(min(v.created_at))) / 1e6
+        f"""SELECT traffic_source_type,
+            (epoch_us(max(v.created_at)) - epoch_us(min(v.created_at))) / 1e6
         FROM website_pageviews v JOIN {SESSION_FACT} USING (website_session_id)
         WHERE v.created_at IS NOT NULL
         GROUP BY website_session_id, 1 HAVING count(DISTINCT website_pageview_id) > 1 ORDER BY 2""",
@@ -77,7 +80,8 @@ def test_session_time_quantiles(spark, shop):
     found = estimates.approx_session_time_quantiles(spark, shop).collect()
     assert sorted(row[:2] for row in found) == list(product(sorted(times), [25, 50, 75, 90, 99]))
     for source, percentile, n, estimate in found:
-        near = (t for rank, t in enumerate(times[source], 1) if abs(rank - n * percentile / 100) <= 0.005 * n + 1)
+        ranked = enumerate(times[source], 1)
+        near = (time for rank, time in ranked if abs(rank - n * percentile / 100) <= 0.005 * n + 1)
         assert n == len(times[source])
         assert pytest.approx(estimate, rel=1e-15) in near
 
@@ -93,7 +97,7 @@ def test_frequent_urls(spark, shop):
 
 
 def test_frequent_urls_stand_out_from_a_tail_far_larger_than_the_sketch(spark):
-    url = "CASE WHEN id % 500 = 0 THEN '/often' WHEN id % 1001 = 1 THEN '/seldom' ELSE string(id) END"
+    url = "if(id % 500 = 0, '/often', if(id % 1001 = 1, '/seldom', string(id)))"
     views = spark.range(1_000_000).selectExpr(f"{url} AS pageview_url").to(PAGEVIEWS.schema)
     found = estimates.approx_frequent_urls(spark, Star.from_raw(spark, {PAGEVIEWS: views}))
     assert found.collect() == [("/often", pytest.approx(2_000, abs=1_000), 1_000_000)]

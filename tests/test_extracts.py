@@ -33,7 +33,8 @@ def test_rows_that_share_a_key_but_differ_stop_the_cleaning(spark, tmp_path):
 def test_sample_takes_a_tenth_of_every_year(spark, generated_shop):
     sample = sample_sessions(spark, generated_shop).selectExpr("year(created_at) AS year")
     chosen = dict(sample.groupBy("year").count().collect())
-    years = "SELECT year(created_at), count(DISTINCT website_session_id) FROM website_sessions GROUP BY 1"
+    years = """SELECT year(created_at), count(DISTINCT website_session_id)
+        FROM website_sessions GROUP BY 1"""
     for year, sessions in query(generated_shop, years):
         assert abs(chosen.get(year, 0) - 0.1 * sessions) <= 1.5 * math.sqrt(sessions) + 1
 

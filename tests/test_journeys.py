@@ -19,7 +19,9 @@ from tests.support import assert_matches_sql, assert_same_rows, at, query, rows_
 WON, LOST, START = ("won",), ("lost",), ("start",)
 
 
-@pytest.fixture(params=[("spark", "generated_shop"), ("strained", "awkward_shop"), ("spark", "empty_shop")])
+@pytest.fixture(
+    params=[("spark", "generated_shop"), ("strained", "awkward_shop"), ("spark", "empty_shop")]
+)
 def session_and_shop(request):
     return [request.getfixturevalue(name) for name in request.param]
 
@@ -47,10 +49,11 @@ def buyers(shop):
 def test_page_chances(session_and_shop):
     spark, shop = session_and_shop
     walks, bought = defaultdict(list), buyers(shop)
-    for _, _, session, url in query(shop, "SELECT DISTINCT * FROM website_pageviews ORDER BY 2 NULLS LAST, 1"):
+    in_order = "SELECT DISTINCT * FROM website_pageviews ORDER BY 2 NULLS LAST, 1"
+    for _, _, session, url in query(shop, in_order):
         if session is not None and url is not None:
             walks[session].append(url)
-    moves = count_moves([*urls, WON if session in bought else LOST] for session, urls in walks.items())
+    moves = count_moves([*urls, WON if key in bought else LOST] for key, urls in walks.items())
     views = Counter(url for urls in walks.values() for url in urls)
     expected = [(url, views[url], chance) for url, chance in chances_of(moves).items()]
     assert_same_rows(page_conversion_chance(spark, shop).collect(), expected)
@@ -68,7 +71,8 @@ def solve_in_spark(spark, moves, dense_states):
 def shoppers(pages, walks):
     draw = random.Random(1)
     return [
-        [*(f"page {draw.randrange(pages)}" for _ in range(draw.randrange(1, 3))), draw.choice([WON, LOST])]
+        [f"page {draw.randrange(pages)}" for _ in range(draw.randrange(1, 3))]
+        + [draw.choice([WON, LOST])]
         for _ in range(walks)
     ]
 
@@ -105,7 +109,8 @@ def test_removal_effects(session_and_shop):
     moves = count_moves([*journeys, *([*rest, LOST] for rest in unfinished.values())])
     chances = chances_of(moves)
     effects = {s: 1 - chances_of(moves, s)[START] / chances[START] for s in chances if s != START}
-    expected = [(s, effect, len(journeys) * effect / sum(effects.values())) for s, effect in effects.items()]
+    all_effects = sum(effects.values())
+    expected = [(s, effect, len(journeys) * effect / all_effects) for s, effect in effects.items()]
     assert_same_rows(source_removal_effect(spark, shop).collect(), expected)
 
 
@@ -122,13 +127,19 @@ def test_lookback_includes_its_first_instant(spark, tmp_path):
         (4, at("2014-03-22 12:00"), 5, 0, "gsearch", "ad"),
     ]
     shop = write_shop(tmp_path, website_sessions=sessions, shop_orders=[(1, None, 3), (2, None, 3)])
-    assert rows_of(order_touch_attribution(spark, shop)) == [("direct", 0, 2, 1.0), ("paid_social", 2, 0, 1.0)]
+    credits = rows_of(order_touch_attribution(spark, shop))
+    assert credits == [("direct", 0, 2, 1.0), ("paid_social", 2, 0, 1.0)]
 
 
 def test_long_routes_that_differ_late_are_told_apart_and_ranked_by_text(strained, tmp_path):
     draw = random.Random(5)
     pages = ["/home", "/cart", "/billing", "/help"]
-    routes = [["/lander-1", "/products"] * 12 + draw.sample(pages, 4) + ["/shipping"] + draw.sample(pages, 2) for _ in range(150)]
-    views = [(session, url) for session, route in enumerate([*routes, pages * 900, pages * 900]) for url in route]
-    shop = write_shop(tmp_path, website_pageviews=[(key, None, *view) for key, view in enumerate(views)])
+    start = ["/lander-1", "/products"] * 12
+    routes = [
+        [*start, *draw.sample(pages, 4), "/shipping", *draw.sample(pages, 2)] for _ in range(150)
+    ]
+    routes += [pages * 900, pages * 900]
+    views = [(session, url) for session, route in enumerate(routes) for url in route]
+    undated = [(key, None, *view) for key, view in enumerate(views)]
+    shop = write_shop(tmp_path, website_pageviews=undated)
     assert_matches_sql(top_session_paths(strained, shop), plain_sql(top_session_paths), shop)

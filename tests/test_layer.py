@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from footfall.operators.frames import small_frame
-from footfall.scratch import SHARED_FOLDER_SETTING, scratch_folder
+from footfall.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder, staged
 from footfall.sources import layer as layer_module
 from footfall.sources.layer import Layer
 from tests.support import rows_of
@@ -72,6 +72,19 @@ def test_upserts_behave_like_a_dictionary(spark, tmp_path, monkeypatch, untouche
     assert first_files.issubset(layer.read("t").inputFiles()) == bool(untouched_rows)
 
 
+def test_small_appends_are_folded_together_and_large_ones_are_not(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layer_module, "MAX_SMALL_FOLDERS", 3)
+    monkeypatch.setattr(layer_module, "SMALL_FOLDER_BYTES", 20_000)
+    layer = Layer(spark, tmp_path)
+    large = layer.append("t", spark.range(-50_000, 0)).inputFiles()
+    for step in range(7):
+        assert rows_of(layer.append("t", spark.range(step, step + 1))) == [(step,)]
+    files = layer.read("t").inputFiles()
+    assert rows_of(layer.read("t").where("id >= -1")) == [(n,) for n in range(-1, 7)]
+    assert set(large) < set(files)
+    assert len({Path(file).parent for file in files}) == 2
+
+
 def test_replacing_parts_keeps_the_files_of_the_others(spark, tmp_path):
     layer, label = Layer(spark, tmp_path), "string(id DIV 10)"
     layer.replace_parts("t", spark.range(30), label, [])
@@ -86,3 +99,13 @@ def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     assert first != second
     assert first.startswith(shared)
+
+
+def test_staged_rows_are_removed_after_use_and_nothing_else_is(spark):
+    kept = materialize(spark.range(2), "kept")
+    with pytest.raises(ZeroDivisionError), staged(spark.range(3)) as rows:
+        files = [Path(file.removeprefix("file://")) for file in rows.inputFiles()]
+        assert rows.count() == 3 and all(map(Path.exists, files))
+        raise ZeroDivisionError
+    assert not any(map(Path.exists, files))
+    assert kept.count() == 2

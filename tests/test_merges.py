@@ -4,6 +4,8 @@ import random
 from datetime import date
 from decimal import Decimal
 
+import pytest
+
 from footfall.operators.frames import small_frame
 from footfall.plans.merges import (
     IGNORED_LINES,
@@ -13,7 +15,7 @@ from footfall.plans.merges import (
 )
 from footfall.sources.layer import Layer
 from footfall.sources.schemas import PAGEVIEWS, SESSIONS
-from footfall.star.facts import fact_pageviews
+from footfall.star.facts import fact_orders, fact_pageviews
 from footfall.star.model import FACT_ORDERS, FACT_PAGEVIEWS
 from tests.awkward_shop import awkward_tables
 from tests.support import at, landing_rows, rows_of, write_shop
@@ -24,12 +26,14 @@ def files_of(spark, location, table):
 
 
 def test_session_upsert_can_be_stopped_and_repeated(spark, tmp_path, stop_at_publish):
-    lines = ["header", "1,,5,,,,,,", "2,,6,,,,,,", "2,,,,,,,,", "3,,7,,,,,,", ",,8,,,,,,", "3,,x,,,,,,"]
+    users = [(1, 5), (2, 6), (2, ""), (3, 7), ("", 8), (3, "x")]
+    lines = ["header", *(f"{key},,{user},,,,,," for key, user in users)]
     shop = write_shop(
         tmp_path / "shop",
         website_sessions=[(1, None, 5), (2, None, 6), (2, None, 6), (4, None, 9)],
     )
-    landing = write_shop(tmp_path / "landing", landing_lines=landing_rows((1, SESSIONS.file_name, lines)))
+    upload = landing_rows((1, SESSIONS.file_name, lines))
+    landing = write_shop(tmp_path / "landing", landing_lines=upload)
     target = str(tmp_path / "target")
 
     def stored():
@@ -78,6 +82,14 @@ def test_restating_moves_an_order_and_leaves_other_months_alone(spark, tmp_path,
     assert "201501" in kept
 
 
+def test_restating_refuses_a_fact_that_is_not_stored_by_month(spark, awkward_shop, tmp_path):
+    layer = Layer(spark, tmp_path)
+    layer.replace(FACT_ORDERS, fact_orders(spark, awkward_shop))
+    layer.publish()
+    with pytest.raises(ValueError, match="by month"):
+        restate_order_months(spark, awkward_shop, str(tmp_path))
+
+
 def test_merging_batches_in_any_order_equals_a_rebuild(strained, tmp_path):
     views = awkward_tables(seed=2)[PAGEVIEWS.name]
     random.Random(0).shuffle(views)
@@ -90,7 +102,7 @@ def test_merging_batches_in_any_order_equals_a_rebuild(strained, tmp_path):
 
 def test_late_view_rewrites_only_the_rows_that_it_moves(spark, tmp_path, stop_at_publish):
     def views(*rows):
-        dated = [(key, at(f"2015-01-01 {hour:02}:00"), session, "/a") for key, hour, session in rows]
+        dated = [(key, at(f"2015-01-01 {hour:02}:00"), visit, "/a") for key, hour, visit in rows]
         return small_frame(spark, dated, PAGEVIEWS.schema)
 
     target, late = str(tmp_path), views((6, 2, 7), (7, 0, None))
@@ -100,8 +112,9 @@ def test_late_view_rewrites_only_the_rows_that_it_moves(spark, tmp_path, stop_at
         merge_pageviews(late, target)
     assert files_of(spark, target, FACT_PAGEVIEWS) == before
 
-    merged = merge_pageviews(late, target).select(PAGEVIEWS.key, "page_order", "previous_page_order")
-    assert rows_of(merged) == [(1, 1, 1), (2, 3, 2), (3, 1, 1), (4, 2, 1), (6, 2, None), (7, 1, None)]
+    merged = merge_pageviews(late, target)
+    places = rows_of(merged.select(PAGEVIEWS.key, "page_order", "previous_page_order"))
+    assert places == [(1, 1, 1), (2, 3, 2), (3, 1, 1), (4, 2, 1), (6, 2, None), (7, 1, None)]
     after = files_of(spark, target, FACT_PAGEVIEWS)
     assert sorted(row[0] for row in spark.read.parquet(*after - before).collect()) == [2, 4, 6, 7]
 

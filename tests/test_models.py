@@ -10,6 +10,7 @@ import pytest
 
 from footfall.models import forecast, propensity
 from footfall.models.segments import SEGMENTS, user_segments
+from footfall.operators.frames import small_frame
 from footfall.sources.layer import Layer
 from footfall.star.model import FACT_ORDERS, FACT_SESSIONS, Star, open_star
 from tests.support import assert_matches_sql, assert_same_rows, at, rows_of, write_shop
@@ -19,11 +20,13 @@ def with_table(star, name, rows):
     return Star(lambda wanted: rows if wanted == name else star.table(wanted))
 
 
-def test_propensity_beats_the_device_rate_and_is_blind_to_scored_orders(spark, generated_shop, tmp_path):
+def test_propensity_beats_the_device_rate_and_is_blind_to_scored_orders(
+    spark, generated_shop, tmp_path
+):
     star, model = open_star(spark, generated_shop), str(tmp_path)
     scores = propensity.conversion_propensity(spark, star, model)
     reported = Layer(spark, model).read(propensity.LOG_LOSS).first()
-    losses = [-math.log(chance if converted else 1 - chance) for _, converted, chance in scores.collect()]
+    losses = [-math.log(chance if won else 1 - chance) for _, won, chance in scores.collect()]
     assert reported.model == pytest.approx(np.mean(losses))
     assert reported.model < reported.baseline
 
@@ -31,26 +34,28 @@ def test_propensity_beats_the_device_rate_and_is_blind_to_scored_orders(spark, g
     later = propensity.score_sessions(spark, star, model).join(ids, "website_session_id")
     assert_same_rows(later.collect(), scores.collect())
 
-    past_orders = star.orders.join(ids, "website_session_id", "left_anti").select(star.orders.columns)
+    past_orders = star.orders.join(ids, "website_session_id", "left_anti").to(star.orders.schema)
     blind = propensity.conversion_propensity(spark, with_table(star, FACT_ORDERS, past_orders))
     assert_same_rows(blind.drop("converted").collect(), scores.drop("converted").collect())
 
 
 def test_propensity_falls_back_to_the_device_rate_where_nothing_else_tells(spark, tmp_path):
-    draw = random.Random(2)
+    draw, new_year = random.Random(2), at("2015-01-01")
     sessions = [(key, at("2014-01-01"), 1, 0, f"ad {draw.randrange(30)}") for key in range(998)]
     shop = write_shop(
         tmp_path,
-        website_sessions=[*sessions, (-1, at("2015-01-01")), (-2, at("2015-01-01"), *[None] * 5, "tv")],
+        website_sessions=[*sessions, (-1, new_year), (-2, new_year, *[None] * 5, "tv")],
         shop_orders=[(key, None, key) for key in range(99)],
     )
-    assert rows_of(propensity.conversion_propensity(spark, shop)) == [(-2, False, 0.5), (-1, False, 0.1)]
+    scores = propensity.conversion_propensity(spark, shop)
+    assert rows_of(scores) == [(-2, False, 0.5), (-1, False, 0.1)]
 
 
 @pytest.mark.parametrize("shop", ["awkward_shop", "empty_shop"])
 def test_propensity_scores_every_later_session(spark, request, shop):
     shop = request.getfixturevalue(shop)
-    scores = propensity.conversion_propensity(spark, shop).where("probability > 0 AND probability < 1")
+    is_open = "probability > 0 AND probability < 1"
+    scores = propensity.conversion_propensity(spark, shop).where(is_open)
     expected = """SELECT website_session_id, count(order_id) > 0 AS converted
         FROM website_sessions s LEFT JOIN shop_orders USING (website_session_id)
         WHERE s.created_at >= '2015-01-01' GROUP BY ALL"""
@@ -67,18 +72,20 @@ def test_forecast_beats_last_week_and_is_blind_to_later_sessions(spark, generate
 
     past = with_table(star, FACT_SESSIONS, star.sessions.where("session_date < '2015-04-01'"))
     blind = forecast.daily_sessions_forecast(spark, past)
-    assert_same_rows(blind.drop("actual_sessions").collect(), days.drop("actual_sessions").collect())
+    assert_same_rows(rows_of(blind.drop("actual_sessions")), rows_of(days.drop("actual_sessions")))
 
 
-def test_forecast_recovers_trend_and_seasons_despite_peaks_and_outages():
+def test_forecast_recovers_trend_and_seasons_despite_peaks_and_outages(spark):
     days = pd.date_range("2012-01-01", "2015-11-30")
-    truth = (500 + np.arange(len(days))) * np.where(days.weekday > 4, 0.6, 1) * np.where(days.month == 11, 1.3, 1)
-    history = pd.DataFrame({"large": truth, "small": truth / 10}, days).iloc[:-30].copy()
+    seasons = np.where(days.weekday > 4, 0.6, 1) * np.where(days.month == 11, 1.3, 1)
+    truth = (500 + np.arange(len(days))) * seasons
+    history = pd.DataFrame({"large": truth, "small": truth / 10}, days.date).iloc[:-30].copy()
     history.iloc[-3] *= 4
     history.iloc[-9] = 0
-    expected = forecast.extend_counts(history, 30)
-    assert expected["large"].to_numpy() == pytest.approx(truth[-30:], rel=0.03)
-    assert expected["small"].to_numpy() == pytest.approx(truth[-30:] / 10, rel=0.03)
+    rows = [(*key, round(count)) for key, count in history.stack().items()]
+    schema = "session_date date, traffic_source_type string, sessions long"
+    found = rows_of(forecast.extend_counts(small_frame(spark, rows, schema), date(2015, 11, 1), 30))
+    assert [row[3] for row in found] == pytest.approx([*truth[-30:], *truth[-30:] / 10], rel=0.03)
 
 
 @pytest.mark.parametrize("days_before", [[], [1], [9_000], [400, 3, 3]])
@@ -94,7 +101,8 @@ def test_forecast_from_hardly_any_history(spark, tmp_path, days_before):
 
 def test_segments_are_compact_and_stable(spark, generated_shop, tmp_path):
     users = user_segments(spark, generated_shop, str(tmp_path)).toPandas()
-    points = np.c_[np.log1p(users[["sessions", "orders"]]), users[["mobile_share", "campaign_share"]]]
+    counts, shares = users[["sessions", "orders"]], users[["mobile_share", "campaign_share"]]
+    points = np.c_[np.log1p(counts), shares]
     means = np.array([points[users.segment == segment].mean(axis=0) for segment in range(5)])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
     own = distances[users.index, users.segment]
@@ -112,7 +120,8 @@ def test_segments_describe_every_user(spark, request, shop):
             count(*) FILTER (lower(device_type) = 'mobile') / count(*) AS mobile_share,
             count(utm_campaign) / count(*) AS campaign_share
         FROM (SELECT DISTINCT * FROM website_sessions WHERE user_id IS NOT NULL)
-        LEFT JOIN (SELECT website_session_id, count(DISTINCT order_id) AS n FROM shop_orders GROUP BY 1)
+        LEFT JOIN (
+            SELECT website_session_id, count(DISTINCT order_id) AS n FROM shop_orders GROUP BY 1)
             USING (website_session_id)
         GROUP BY user_id"""
     users = user_segments(spark, shop).where("segment BETWEEN 0 AND 4")
@@ -120,5 +129,6 @@ def test_segments_describe_every_user(spark, request, shop):
 
 
 def test_fewer_behaviours_than_segments(spark, tmp_path):
-    shop = write_shop(tmp_path, website_sessions=[(1, None, 1), (2, None, 2), (3, None, 3), (4, None, 3)])
+    sessions = [(1, None, 1), (2, None, 2), (3, None, 3), (4, None, 3)]
+    shop = write_shop(tmp_path, website_sessions=sessions)
     assert [row[-1] for row in rows_of(user_segments(spark, shop))] == [0, 0, 1]

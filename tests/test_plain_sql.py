@@ -4,11 +4,11 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from footfall.__main__ import find_jobs
+from footfall.jobs import JOBS
 from footfall.plain_sql import plain_sql
 from tests.support import assert_matches_sql
 
-JOBS = {name: job for name, job in find_jobs().items() if plain_sql(job)}
+EXACT_JOBS = [name for name, job in JOBS.items() if plain_sql(job)]
 SESSION_FOR = {"generated_shop": "spark", "awkward_shop": "strained", "empty_shop": "spark"}
 
 
@@ -33,7 +33,7 @@ def comparisons(request):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", EXACT_JOBS)
 @pytest.mark.parametrize("shop", SESSION_FOR)
 def test_job_matches_its_sql(comparisons, shop, name):
     comparisons[name, shop].result()

@@ -14,7 +14,9 @@ from tests.support import assert_matches_sql, query
 STAGES = ["raw", "raw_checks", "star", "star_checks", "report"]
 
 
-def test_warehouse_goes_on_from_the_first_unfinished_stage(spark, awkward_shop, tmp_path, stop_at_publish):
+def test_warehouse_goes_on_from_the_first_unfinished_stage(
+    spark, awkward_shop, tmp_path, stop_at_publish
+):
     def releases():
         return [Layer(spark, tmp_path / stage).release for stage in STAGES]
 
@@ -33,16 +35,18 @@ def test_warehouse_goes_on_from_the_first_unfinished_stage(spark, awkward_shop,
     assert releases() == [2, 1, 1, 1, 1]
 
 
-def test_report_model_is_complete_and_outlives_a_failed_refresh(spark, awkward_shop, tmp_path, monkeypatch):
+def test_report_model_is_complete_and_outlives_a_failed_refresh(
+    spark, awkward_shop, tmp_path, monkeypatch
+):
     refresh_report_model(spark, awkward_shop, str(tmp_path))
     roll_up = report_model.roll_up
-    monkeypatch.setattr(report_model, "roll_up", lambda *args: roll_up(*args).where("NOT converted"))
+    monkeypatch.setattr(report_model, "roll_up", lambda *args: roll_up(*args).where("orders = 0"))
     with pytest.raises(CheckFailed, match="conversion rate"):
         refresh_report_model(spark, awkward_shop, str(tmp_path))
 
     layer = Layer(spark, tmp_path)
     assert set(lookup_tables(spark)) < set(layer.tables)
-    sessions = query(awkward_shop, "SELECT count(DISTINCT website_session_id) FROM website_sessions")
+    sessions = query(awkward_shop, "SELECT count(*) FROM (SELECT DISTINCT * FROM website_sessions)")
     assert [(layer.read(SESSION_TABLE).count(),)] == sessions
     for reports in PAGES.values():
         for report in reports:

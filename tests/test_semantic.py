@@ -55,7 +55,8 @@ def star(spark, tmp_path_factory):
 
 def test_orders_count_under_the_date_of_their_session(star):
     may = Slicers(start=date(2014, 5, 1), end=date(2014, 5, 31))
-    measures = ["sessions", "pageviews", "orders", "order_items", "conversion_rate_pct", "net_revenue_usd"]
+    counts = ["sessions", "pageviews", "orders", "order_items"]
+    measures = [*counts, "conversion_rate_pct", "net_revenue_usd"]
     assert rows_of(answer(star, measures, slicers=may)) == [(1, 3, 2, 3, 200.0, 34)]
 
 
@@ -123,6 +124,6 @@ def test_any_report_runs_on_a_sliced_star(strained, awkward_shop):
 def test_stored_rollup_gives_the_same_answer_for_every_measure_and_dimension(star):
     stored = Star(star.table, rollup=roll_up(star, figure_names(DEFAULT_RULES)))
     measures, dimensions = catalogue.measures(DEFAULT_RULES), catalogue.dimensions(DEFAULT_RULES)
-    found, expected = (answer(s, list(measures), list(dimensions)).collect() for s in (stored, star))
+    found, expected = (answer(s, [*measures], [*dimensions]).collect() for s in (stored, star))
     assert len(found) == 6
     assert_same_rows(found, expected)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from footfall.functions.columns import named
 from footfall.operators import ordered
 from footfall.operators.ordered import OrderedGroups
 from footfall.operators.sequences import steps_completed
@@ -26,7 +27,7 @@ SHAPES = {
 @pytest.fixture(scope="module", params=SHAPES)
 def events(request, strained):
     key, moment, event = SHAPES[request.param]
-    rows = strained.range(ROWS).selectExpr(f"{key} AS key", f"{moment} AS moment", f"{event} AS event")
+    rows = strained.range(ROWS).select(named(key=key, moment=moment, event=event))
     return materialize(rows.selectExpr("*", "nullif(pmod(hash(event), 9), 4) AS value"), "events")
 
 
@@ -45,7 +46,7 @@ def test_split_windows_equal_plain_ones(events):
         "*",
         F.row_number().over(window),
         F.expr("count_if(value > 5)").over(so_far),
-        F.expr(f"max({rare})").over(so_far),
+        F.expr(f"max({rare})").over(window.rowsBetween(Window.unboundedPreceding, -1)),
         F.lead("value").over(window),
         F.expr(f"lead({rare}) IGNORE NULLS").over(window),
         F.expr("lag(value) IGNORE NULLS").over(window),
@@ -54,17 +55,18 @@ def test_split_windows_equal_plain_ones(events):
         events,
         place=ordered.position(),
         high=ordered.running_count("value > 5"),
-        greatest=ordered.running_max(rare),
+        greatest=ordered.greatest_before(rare),
         next=ordered.following("struct(value)"),
-        next_rare=ordered.following(rare),
-        previous=ordered.preceding("value"),
+        next_rare=ordered.following(rare, skip_nulls=True),
+        previous=ordered.preceding("value", skip_nulls=True),
     )
     assert rows_of(found.withColumn("next", F.col("next.value"))) == rows_of(expected)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_plain_join(strained, how):
-    children = strained.range(ROWS).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key", "id")
+    key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END"
+    children = strained.range(ROWS).selectExpr(f"{key} AS key", "id")
     parents = strained.range(900).selectExpr("id % 600 AS key", "id AS label")
     salted = join_parents(children, parents, "key", how)
     assert rows_of(salted) == rows_of(children.join(parents, "key", how))

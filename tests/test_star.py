@@ -60,7 +60,8 @@ def test_page_order_breaks_ties_by_id_and_puts_undated_views_last(spark, tmp_pat
     early, late = at("2014-01-01 10:00"), at("2014-01-01 11:00")
     views = [(1, None, 7, "/a"), (2, late, 7, "/b"), (4, early, 7, "/c"), (3, early, 7, "/d")]
     shop = write_shop(tmp_path, website_pageviews=[*views, views[-1]])
-    fact = facts.fact_pageviews(spark, shop).select("page_order", "pageview_url", "is_first_pageview")
+    columns = ["page_order", "pageview_url", "is_first_pageview"]
+    fact = facts.fact_pageviews(spark, shop).select(columns)
     assert rows_of(fact) == [(1, "/d", 1), (2, "/d", 0), (3, "/c", 0), (4, "/b", 0), (5, "/a", 0)]
 
 
@@ -117,7 +118,9 @@ def test_another_shop_brings_its_own_rules(spark, tmp_path):
 
 
 @pytest.mark.parametrize("partition_by_day", [False, True])
-def test_built_star_holds_the_facts_and_serves_reports(spark, awkward_shop, tmp_path, partition_by_day):
+def test_built_star_holds_the_facts_and_serves_reports(
+    spark, awkward_shop, tmp_path, partition_by_day
+):
     star = str(tmp_path)
     build_star(spark, awkward_shop, star, partition_by_day=partition_by_day)
     layer = Layer(spark, star)
@@ -134,7 +137,9 @@ def test_built_star_holds_the_facts_and_serves_reports(spark, awkward_shop, tmp_
         assert rows_of(report(spark, star)) == rows_of(report(spark, awkward_shop))
 
 
-def test_build_that_loses_rows_is_not_published(spark, awkward_shop, empty_shop, tmp_path, monkeypatch):
+def test_build_that_loses_rows_is_not_published(
+    spark, awkward_shop, empty_shop, tmp_path, monkeypatch
+):
     build_star(spark, empty_shop, str(tmp_path))
     refund_facts = facts.refund_facts
     monkeypatch.setattr(facts, "refund_facts", lambda refunds: refund_facts(refunds).distinct())

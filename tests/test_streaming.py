@@ -7,7 +7,7 @@ from footfall.sources.layer import Layer
 from footfall.streaming import ingest, sales, traffic
 from footfall.streaming.runner import Pace
 from tests.awkward_shop import awkward_tables
-from tests.support import add_files, assert_matches_sql, at, rows_of, write_shop
+from tests.support import add_files, assert_matches_sql, at, landing_rows, rows_of, write_shop
 
 STREAMS = [
     ingest.stream_load_raw,
@@ -25,7 +25,8 @@ def test_stops_and_late_rows_lose_and_double_nothing(spark, tmp_path, stop_at_pu
     tables, target = awkward_tables(seed=3), str(tmp_path / "target")
 
     def arrive(part):
-        return add_files(tmp_path / "shop", **{name: rows[part::4] for name, rows in tables.items()})
+        quarter = {name: rows[part::4] for name, rows in tables.items()}
+        return add_files(tmp_path / "shop", **quarter)
 
     stream(spark, arrive(0), target)
     with stop_at_publish(after=False):
@@ -45,7 +46,8 @@ def test_stream_without_files_gives_an_empty_table(spark, tmp_path, empty_shop,
 def test_order_takes_its_session_off_the_abandoned_list(spark, tmp_path):
     target = str(tmp_path / "target")
     shop = write_shop(tmp_path, website_pageviews=[(1, None, 7, "/cart"), (2, None, 8, "/cart")])
-    assert [row[0] for row in rows_of(traffic.stream_abandoned_carts(spark, shop, target))] == [7, 8]
+    listed = rows_of(traffic.stream_abandoned_carts(spark, shop, target))
+    assert [row[0] for row in listed] == [7, 8]
     add_files(tmp_path, shop_orders=[(1, None, 7)])
     assert rows_of(traffic.stream_abandoned_carts(spark, shop, target)) == [(8, 1, None, False)]
 
@@ -60,10 +62,38 @@ def test_order_waits_for_its_session(spark, tmp_path):
     assert Layer(spark, target).read(sales.WAITING_ORDERS).isEmpty()
 
 
-def test_state_is_kept_on_disk_without_changing_the_session(spark, awkward_shop, tmp_path):
-    before = spark.conf.getAll
-    ingest.stream_fact_sessions(spark, awkward_shop, str(tmp_path))
-    assert "RocksDBStateStoreProvider" in (tmp_path / "_checkpoint/offsets/0").read_text()
+def test_earlier_view_that_arrives_late_becomes_the_landing_page(spark, tmp_path):
+    target, nine, ten = str(tmp_path / "target"), at("2015-01-01 09:00"), at("2015-01-01 10:00")
+    shop = write_shop(tmp_path, website_pageviews=[(1, ten, 7, "/cart"), (2, ten, 8, "/home")])
+    before = set(traffic.stream_session_progress(spark, shop, target).inputFiles())
+    add_files(tmp_path, website_pageviews=[(1, ten, 7, "/cart"), (3, nine, 7, "/lander-1")])
+    progress = traffic.stream_session_progress(spark, shop, target)
+    assert rows_of(progress)[0] == (7, 2, nine, ten, "/lander-1", "cart")
+    assert spark.read.parquet(*set(progress.inputFiles()) - before).count() == 1
+
+
+def test_stream_follows_the_raw_layer_that_another_stream_loads(spark, tmp_path):
+    raw, target = str(tmp_path / "raw"), str(tmp_path / "target")
+    for upload, ids in enumerate([(1, 2), (2, 3, "NULL")]):
+        lines = ["header", *(f"{key},2015-01-01 09:30:00,7,/home" for key in ids)]
+        uploaded = landing_rows((upload, "website_pageviews.csv", lines))
+        ingest.stream_load_raw(spark, add_files(tmp_path, landing_lines=uploaded), raw)
+        hours = traffic.stream_hourly_traffic(spark, raw, target)
+    assert rows_of(hours) == [(at("2015-01-01 09:00"), "home", 3, 1)]
+
+
+def test_landing_table_that_is_replaced_as_a_whole_is_not_streamed(spark, tmp_path):
+    Layer(spark, tmp_path).publish()
+    with pytest.raises(ValueError, match="twice"):
+        ingest.stream_load_raw(spark, str(tmp_path))
+
+
+def test_state_is_published_with_the_result_without_changing_the_session(spark, tmp_path):
+    before, target = spark.conf.getAll, str(tmp_path / "target")
+    sales.stream_daily_net_revenue(spark, write_shop(tmp_path, shop_orders=[(1,), (1,)]), target)
+    layer = Layer(spark, target)
+    assert (layer.release, layer.tables) == (1, [sales.DAILY_NET_REVENUE, sales.SEEN_BOOKINGS])
+    assert layer.read(sales.SEEN_BOOKINGS).count() == 1
     assert spark.conf.getAll == before
 
 
