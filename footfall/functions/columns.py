@@ -12,10 +12,11 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{text} AS `{name}`") for name, text in expressions.items()]
 
 
-def one_of(column: str, values: Collection) -> Column:
-    """Whether a column holds one of the values. None among them matches null."""
-    listed = F.col(column).isin([value for value in values if value is not None])
-    return listed | F.isnull(column) if None in values else listed
+def one_of(expression: str, values: Collection) -> Column:
+    """Whether an expression has one of the values. None among them matches null."""
+    column = F.expr(expression)
+    listed = column.isin([value for value in values if value is not None])
+    return listed | column.isNull() if None in values else listed
 
 
 def literal(value: str | int | date) -> str:

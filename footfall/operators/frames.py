@@ -30,14 +30,14 @@ def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFr
     return reduce(lambda first, second: first.unionByName(second, fill_missing), frames)
 
 
-def without_copies(rows: DataFrame, *filtered: str) -> DataFrame:
+def without_copies(rows: DataFrame) -> DataFrame:
     """One row per value of the first column, the primary key.
 
     Forced reloads repeat whole rows, so any copy will do. Grouping by the key alone lets Spark
     skip unused columns, drop copies before the shuffle and reuse that shuffle for a join on it.
-    Later filters reach the scan only if they test the key or one of the ``filtered`` columns.
+    Filters on other columns do not pass through it, so apply them first.
     """
-    return rows.dropDuplicates([rows.columns[0], *filtered])
+    return rows.dropDuplicates(rows.columns[:1])
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int, rank: str) -> DataFrame:
@@ -46,6 +46,19 @@ def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int, rank: s
     return rows.orderBy(*order).limit(count).select(numbering, "*")
 
 
+def lowest_values(rows: DataFrame, column: str, count: int) -> list:
+    """The few lowest distinct non-null values of a column, without shuffling all the others.
+
+    The minima of hash buckets are distinct values, so the last of the lowest few bounds the answer.
+    """
+    values = rows.selectExpr(f"{column} AS value").dropna()
+    buckets = values.groupBy(F.expr(f"pmod(xxhash64(value), {64 * count + 1})"))
+    minima = buckets.agg(*named(value="min(value)")).orderBy("value").take(count)
+    if minima and len(minima) == count:
+        values = values.where(F.col("value") <= minima[-1].value)
+    return [value for (value,) in values.distinct().orderBy("value").take(count)]
+
+
 def side_by_side(frames: Sequence[DataFrame]) -> DataFrame:
     """One row with the columns of several one-row frames, without a cross join."""
     stacked = union_all(frames, fill_missing=True)

@@ -28,17 +28,26 @@ def not_matching(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> Dat
     return _join_keys(stored, batch, key, "left_anti")
 
 
+def unseen(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row of the batch for each key that is not stored. No part of a key may be null."""
+    new = batch.dropDuplicates(list(key)).join(matching(stored, batch, key), list(key), "left_anti")
+    return new.selectExpr(*batch.columns)
+
+
 def id_ranges(rows: DataFrame, column: str) -> str:
     """A condition that the rows' ids all meet, made of at most ``ID_RANGES`` + 1 tight ranges."""
     bounds = named(low=f"min({column})", high=f"max({column})")
-    low, high = rows.agg(*bounds).first()
-    width = 1 if low is None else (high - low) // ID_RANGES + 1
-    ranges = rows.groupBy(F.expr(f"{column} DIV {width}L")).agg(*bounds).collect()
-    tests = (
-        f"{column} IS NULL" if first is None else f"{column} BETWEEN {first}L AND {last}L"
-        for _, first, last in ranges
-    )
-    return " OR ".join(tests) or "false"
+    low, high, has_null = rows.agg(*bounds, F.expr(f"any({column} IS NULL)")).first()
+    ranges = []
+    if low is not None:
+        width = (high - low) // ID_RANGES + 1
+        buckets = rows.dropna(subset=[column]).groupBy(F.expr(f"{column} DIV {width}L"))
+        for _, first, last in sorted(buckets.agg(*bounds).collect()):
+            if ranges and first - ranges[-1][1] <= width // 2:
+                first, _ = ranges.pop()
+            ranges.append((first, last))
+    tests = [f"{column} BETWEEN {first}L AND {last}L" for first, last in ranges]
+    return " OR ".join([*tests, f"{column} IS NULL" if has_null else "false"])
 
 
 def _join_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str], how: str) -> DataFrame:

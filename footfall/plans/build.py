@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.errors import require_equal
+from footfall.errors import require_equal, require_separate
 from footfall.quality.star import control_totals
 from footfall.rules import DEFAULT_RULES, Rules
 from footfall.scratch import scratch_folder
@@ -23,9 +23,10 @@ def build_star(
 ) -> DataFrame:
     """Replace the two dimensions and five facts, and return control totals of what was written.
 
-    ``partition_by_day`` files sessions and pageviews by day, so that date slicers skip the other
-    days. It costs a shuffle, and pays once a day's rows fill whole files.
+    ``partition_by_day`` files sessions and pageviews by day, so that date slicers skip most files
+    of other days. It costs a shuffle, and pays once a day's rows fill whole files.
     """
+    require_separate(raw, target)
     layer = Layer(spark, target or scratch_folder(spark, "star"))
     write_star_tables(RawTables(spark, raw), layer, rules, partition_by_day)
     layer.publish()

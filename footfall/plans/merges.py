@@ -7,7 +7,7 @@ from footfall.functions.columns import named
 from footfall.functions.numbers import money_total
 from footfall.functions.times import month_start
 from footfall.operators.frames import union_all, without_copies
-from footfall.operators.lookups import id_ranges
+from footfall.operators.lookups import id_ranges, unseen
 from footfall.operators.skew import join_parents
 from footfall.rules import DEFAULT_RULES, Rules
 from footfall.scratch import scratch_folder, staged
@@ -109,20 +109,17 @@ def merge_pageviews(batch: DataFrame, target: str, rules: Rules = DEFAULT_RULES)
     ``previous_page_order``, which is null for new views.
     """
     layer = Layer(batch.sparkSession, target)
-    arriving = pageview_facts(batch, rules)
     if FACT_PAGEVIEWS not in layer.tables:
-        distinct = pageview_facts(without_copies(batch, SESSION_ID), rules)
-        layer.replace(FACT_PAGEVIEWS, number_pageviews(distinct, sample_from=arriving))
+        views = pageview_facts(batch.distinct(), rules)
+        layer.replace(FACT_PAGEVIEWS, number_pageviews(views, pageview_facts(batch, rules)))
         layer.publish()
         return layer.read(FACT_PAGEVIEWS).selectExpr("*", "bigint(NULL) AS previous_page_order")
 
     stored = layer.read(FACT_PAGEVIEWS).selectExpr("*", "page_order AS previous_page_order")
-    earlier = _in_sessions_of(stored.select(*arriving.columns, "previous_page_order"), arriving)
-    with staged(earlier) as earlier:
-        together = union_all([earlier, arriving], fill_missing=True)
-        previous = named(previous_page_order="max(previous_page_order)")
-        views = number_pageviews(together.groupBy(arriving.columns).agg(*previous), together)
-        moved = views.where("NOT page_order <=> previous_page_order")
+    new = pageview_facts(unseen(batch, stored, [VIEW_ID]), rules)
+    earlier = _in_sessions_of(stored.select(*new.columns, "previous_page_order"), batch)
+    with staged(union_all([earlier, new], fill_missing=True)) as together:
+        moved = number_pageviews(together).where("NOT page_order <=> previous_page_order")
         changes = layer.upsert(FACT_PAGEVIEWS, moved, [VIEW_ID])
     layer.publish()
     return stored.join(changes, VIEW_ID, "left_anti").unionByName(changes)

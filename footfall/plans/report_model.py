@@ -2,19 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.errors import require_equal
+from footfall.errors import require_equal, require_separate
 from footfall.quality.star import val_conversion_rate
 from footfall.reports import conversion, funnel, traffic
 from footfall.scratch import scratch_folder
 from footfall.session import concurrently
 from footfall.sources.layer import Layer
 from footfall.star.dimensions import lookup_tables
-from footfall.star.model import Star, StarSource, open_star
+from footfall.star.model import SESSION_TABLE, StarSource, open_star
 from footfall.star.rollup import roll_up, view_figures
 from footfall.star.semantic import answer
 
-SESSION_TABLE = "session_rollup"
-
 
 def daily_summary(spark: SparkSession, source: StarSource) -> DataFrame:
     """Counts that add up, by day, traffic source, device and session type."""
@@ -71,8 +69,9 @@ def refresh_report_model(
 
     Pageviews and orders are shuffled once, into the one-row-per-session table. Every page table is
     then a scan of a few of its columns. The old tables stay current until the new ones are complete
-    and their conversion rate agrees with the star's.
+    and their conversion rate agrees with the star's. Any report can take the target as its source.
     """
+    require_separate(source, target)
     star = open_star(spark, source)
     layer = Layer(spark, target or scratch_folder(spark, "report-model"))
     sessions = roll_up(star, [*view_figures(star.rules), "orders", "converted"])
@@ -84,7 +83,7 @@ def refresh_report_model(
         }
     )
 
-    rolled_up = Star(star.table, star.rules, rollup=layer.read(SESSION_TABLE))
+    rolled_up = star.with_tables({SESSION_TABLE: layer.read(SESSION_TABLE)})
     reports = [daily_summary, *(report for page in PAGES.values() for report in page)]
     concurrently(spark, lambda run: layer.replace(run.__name__, run(spark, rolled_up)), reports)
 
@@ -94,5 +93,5 @@ def refresh_report_model(
         (cards.orders, cards.sessions),
         (expected.total_orders, expected.total_sessions),
     )
-    layer.publish()
+    layer.publish(source=source if isinstance(source, str) else None)
     return layer.read("daily_summary")

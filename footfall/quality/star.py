@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.functions.columns import literal, named
 from footfall.functions.numbers import money, percent, rounded_percent
-from footfall.operators.frames import row_counts, side_by_side, union_all
+from footfall.operators.frames import lowest_values, row_counts, side_by_side, union_all
 from footfall.operators.skew import join_parents
 from footfall.star import model
 from footfall.star.facts import SESSION_ID, SOURCE
@@ -104,10 +104,8 @@ def val_source_distribution(spark: SparkSession, source: StarSource) -> DataFram
 def val_page_order(spark: SparkSession, source: StarSource, sessions: int = 3) -> DataFrame:
     """All pageviews of the sessions with the lowest ids, to spot-check their numbering by eye."""
     star = open_star(spark, source)
-    ids = star.pageviews.select(SESSION_ID).dropna().distinct().orderBy(SESSION_ID).take(sessions)
-    return star.numbered_pageviews([row[SESSION_ID] for row in ids]).select(
-        SESSION_ID, "pageview_url", "page_order", "is_first_pageview"
-    )
+    views = star.numbered_pageviews(lowest_values(star.pageviews, SESSION_ID, sessions))
+    return views.select(SESSION_ID, "pageview_url", "page_order", "is_first_pageview")
 
 
 def val_order_tracking(spark: SparkSession, source: StarSource) -> DataFrame:

@@ -2,16 +2,16 @@
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.functions.columns import named
+from footfall.functions.numbers import percent
 from footfall.rules import DEFAULT_RULES
-from footfall.star import measures as catalogue
 from footfall.star.facts import SOURCE
 from footfall.star.measures import DATED
 from footfall.star.model import StarSource, open_star
-from footfall.star.rollup import roll_up
 from footfall.star.semantic import EVERYTHING, Slicers, answer
 
 NEW_PAID_DESKTOP_2014 = Slicers(
@@ -60,19 +60,25 @@ def semantic_model_query(
 def kpi_slicer_totals(spark: SparkSession, source: StarSource) -> DataFrame:
     """Sessions, exact users and conversion for every setting of a year, source and device slicer.
 
-    A true ``all_`` flag marks a slicer left open, which tells a subtotal from a real null.
+    A true ``all_`` flag marks a slicer left open, which tells a subtotal from a real null. Each
+    user's few rows are brought together before they are repeated for the eight settings; a cube
+    with a distinct count would shuffle every session eight times.
     """
-    star = open_star(spark, source)
     flags = {"all_years": "session_year", "all_sources": SOURCE, "all_devices": "device_type"}
-    known = catalogue.measures(star.rules)
-    measures = ["sessions", "users", "orders", "conversion_rate_pct"]
+    settings = ", ".join(f"struct{setting}" for setting in product([False, True], repeat=3))
+    slicers = named(**{slicer: f"if({flag}, NULL, {slicer})" for flag, slicer in flags.items()})
+    totals = named(
+        sessions="sum(sessions)",
+        users="count(user_id)",
+        orders="sum(orders)",
+        conversion_rate_pct=percent("sum(orders)", "sum(sessions)"),
+    )
     return (
-        roll_up(star, ["orders"])
-        .selectExpr("*", "year(session_date) AS session_year")
-        .cube(*flags.values())
-        .agg(
-            *named(**{flag: f"grouping({slicer}) = 1" for flag, slicer in flags.items()}),
-            *named(**{name: known[name].expression for name in measures}),
-        )
-        .selectExpr(*flags, *flags.values(), *measures)
+        answer(open_star(spark, source), ["sessions", "orders"], by=["user_id", *flags.values()])
+        .repartition("user_id")
+        .selectExpr("*", f"inline(array({settings})) AS ({', '.join(flags)})")
+        .groupBy("user_id", *flags, *slicers)
+        .agg(*named(sessions="sum(sessions)", orders="sum(orders)"))
+        .groupBy(*flags, *flags.values())
+        .agg(*totals)
     )

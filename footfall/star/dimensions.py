@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.functions import labels
-from footfall.functions.columns import named
+from footfall.functions.columns import literal, named
 from footfall.functions.times import date_key
 from footfall.operators.frames import small_frame
 from footfall.rules import DEFAULT_RULES, Rules
@@ -16,7 +16,7 @@ from footfall.sources.tables import RawTables
 def date_spine(spark: SparkSession, start: date, end: date) -> DataFrame:
     """Every ``full_date`` from start to end, generated without reading a table."""
     days = spark.range(0, (end - start).days + 1, numPartitions=1)
-    return days.selectExpr(f"date_add(DATE '{start.isoformat()}', int(id)) AS full_date")
+    return days.selectExpr(f"date_add({literal(start)}, int(id)) AS full_date")
 
 
 def date_dimension(spark: SparkSession, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -57,7 +57,7 @@ def lookup_tables(spark: SparkSession, rules: Rules = DEFAULT_RULES) -> dict[str
         hour_period=labels.hour_period(rules), sort_order=labels.hour_period_order(rules)
     )
     stages = zip(rules.stages, [None, *rules.funnel_pages, None], strict=True)
-    return {
+    lookups = {
         "dim_hour": hours.select("session_hour", *periods),
         "session_legend": small_frame(
             spark, rules.session_types, "is_repeat_session int, session_type string"
@@ -73,3 +73,4 @@ def lookup_tables(spark: SparkSession, rules: Rules = DEFAULT_RULES) -> dict[str
             "sort_order int, landing_url string, entry_page string",
         ),
     }
+    return {name: rows.coalesce(1) for name, rows in lookups.items()}

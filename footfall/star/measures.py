@@ -8,10 +8,6 @@ from footfall.functions.numbers import money, money_total, percent
 from footfall.functions.times import month_start
 from footfall.rules import Rules
 
-# Dimensions of which one session can have several values: the pages viewed, the products bought.
-PAGE_DIMENSIONS = ("page_type", "pageview_url")
-PRODUCT_DIMENSIONS = ("product_id", "product_name")
-
 # Monthly reports leave out the sessions without a date.
 DATED = "month_start IS NOT NULL"
 
@@ -23,6 +19,11 @@ class Field(NamedTuple):
     needs: tuple[str, ...] = ()
 
 
+# Dimensions of which one session can have several values: the pages viewed, the products bought.
+PAGE_DIMENSIONS = {name: Field(name) for name in ("page_type", "pageview_url")}
+PRODUCT_DIMENSIONS = {name: Field(name) for name in ("product_id", "product_name")}
+
+
 def measures(rules: Rules) -> dict[str, Field]:
     """The aggregates by name. Conversion rates count orders: two in one session count as two."""
     paid_search = f"traffic_source_type IN ({literals(rules.paid_search)})"
@@ -67,18 +68,23 @@ def measures(rules: Rules) -> dict[str, Field]:
 
 
 def dimensions(rules: Rules) -> dict[str, Field]:
-    """What measures can be grouped and sliced by. All dates are those of the session."""
+    """All that measures can be grouped and sliced by."""
+    own = session_dimensions(rules) | outcome_dimensions(rules)
+    return own | PAGE_DIMENSIONS | PRODUCT_DIMENSIONS
+
+
+def session_dimensions(rules: Rules) -> dict[str, Field]:
+    """The dimensions that the session fact alone gives. All dates are those of the session."""
     as_stored = (
         "session_date",
         "session_hour",
+        "user_id",
         "traffic_source_type",
         "device_type",
         "is_repeat_session",
         "utm_source",
         "utm_campaign",
         "utm_content",
-        *PAGE_DIMENSIONS,
-        *PRODUCT_DIMENSIONS,
     )
     return {name: Field(name) for name in as_stored} | {
         "session_year": Field("year(session_date)"),
@@ -91,6 +97,12 @@ def dimensions(rules: Rules) -> dict[str, Field]:
         "hour_period": Field(labels.hour_period(rules)),
         "hour_period_order": Field(labels.hour_period_order(rules)),
         "session_type": Field(labels.session_type(rules)),
+    }
+
+
+def outcome_dimensions(rules: Rules) -> dict[str, Field]:
+    """The dimensions that follow from a session's pageviews and orders."""
+    return {
         "landing_url": Field("landing_url", ("landing_url",)),
         "entry_page": Field(labels.entry_page(rules), ("landing_url",)),
         "converted": Field("converted", ("converted",)),

@@ -5,6 +5,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.functions.columns import one_of
 from footfall.rules import DEFAULT_RULES, Rules
 from footfall.sources import schemas
 from footfall.sources.schemas import RawTable
@@ -30,12 +31,15 @@ MADE_FROM = {
 }
 STAR_TABLES = (*MADE_FROM, DIM_DATE)
 
+# The report model's table with one row per session.
+SESSION_TABLE = "session_rollup"
+
 
 class Star:
     """The seven star tables, each opened when first used. They may hold copies of rows.
 
-    ``rollup`` is a stored one-row-per-session table of these facts. With it, reports no longer
-    read pageviews and orders.
+    ``rollup`` is a stored one-row-per-session table of these facts. With it, reports read pageviews
+    and orders only for the figures that it lacks.
     """
 
     def __init__(
@@ -67,16 +71,27 @@ class Star:
         }
         return cls(lambda name: builders[name](), rules)
 
+    def with_tables(self, tables: Mapping[str, DataFrame]) -> "Star":
+        """This star with some of its tables replaced. ``SESSION_TABLE`` stands for the rollup."""
+        return Star(
+            lambda name: tables[name] if name in tables else self.table(name),
+            self.rules,
+            tables.get(SESSION_TABLE, self.rollup),
+        )
+
     @property
     def dates(self) -> DataFrame:
+        """The date dimension."""
         return self.table(DIM_DATE)
 
     @property
     def products(self) -> DataFrame:
+        """The product dimension."""
         return self.table(DIM_PRODUCT)
 
     @property
     def sessions(self) -> DataFrame:
+        """The session fact."""
         return self.table(FACT_SESSIONS)
 
     @property
@@ -86,21 +101,24 @@ class Star:
 
     @property
     def orders(self) -> DataFrame:
+        """The order fact."""
         return self.table(FACT_ORDERS)
 
     @property
     def items(self) -> DataFrame:
+        """The order item fact."""
         return self.table(FACT_ITEMS)
 
     @property
     def refunds(self) -> DataFrame:
+        """The refund fact."""
         return self.table(FACT_REFUNDS)
 
     def numbered_pageviews(self, sessions: list[int] | None = None) -> DataFrame:
         """The pageview fact with ``page_order``, of all sessions or of those with the given ids."""
         views = self.pageviews
         if sessions is not None:
-            views = views.where(views[facts.SESSION_ID].isin(sessions))
+            views = views.where(one_of(facts.SESSION_ID, sessions))
         return views if "page_order" in views.columns else facts.number_pageviews(views)
 
 
@@ -108,10 +126,18 @@ StarSource = Star | str
 
 
 def open_star(spark: SparkSession, source: StarSource, rules: Rules = DEFAULT_RULES) -> Star:
-    """The star that a report reads: as given, stored at a location, or of the raw tables there."""
+    """The star that a report reads: as given, or of what lies at a location.
+
+    That may be raw tables, a built star, or a report model, which is the fastest to ask.
+    """
     if isinstance(source, Star):
         return source
     raw = RawTables(spark, source)
-    if FACT_SESSIONS in raw.layer.tables:
-        return Star(raw.layer.read, rules)
+    layer = raw.layer
+    if SESSION_TABLE in layer.tables:
+        made_from = layer.notes.get("source")
+        star = open_star(spark, made_from, rules) if made_from else Star(layer.read, rules)
+        return star.with_tables({SESSION_TABLE: layer.read(SESSION_TABLE)})
+    if set(layer.tables).intersection(STAR_TABLES):
+        return Star(layer.read, rules)
     return Star.from_raw(spark, raw, rules)

@@ -7,11 +7,13 @@ that viewed or bought it, and narrows pageviews, or orders and money, to that pa
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import date
+from functools import cache
 
 from pyspark.sql import DataFrame
 
 from footfall.functions.columns import literal, named, one_of
 from footfall.operators.frames import without_copies
+from footfall.operators.lookups import id_ranges
 from footfall.operators.skew import join_parents
 from footfall.star import measures as catalogue
 from footfall.star import model
@@ -41,11 +43,11 @@ class Slicers:
             sessions = sessions.where(f"session_date <= {literal(self.end)}")
         return sessions
 
-    def keep_picked(self, rows: DataFrame, dimensions: Iterable[str]) -> DataFrame:
-        """The rows that have a picked value in each of these columns that has picks."""
-        for name in dimensions:
+    def keep_picked(self, rows: DataFrame, dimensions: Mapping[str, Field]) -> DataFrame:
+        """The rows that have a picked value in each of these dimensions that has picks."""
+        for name, field in dimensions.items():
             if name in self.picks:
-                rows = rows.where(one_of(name, self.picks[name]))
+                rows = rows.where(one_of(field.expression, self.picks[name]))
         return rows
 
 
@@ -72,11 +74,13 @@ def answer(
     }
     figures = {figure for field in fields.values() for figure in field.needs}
     aggregates = named(**{column: field.expression for column, field in fields.items()})
-    return _sessions(star, by, figures, slicers).groupBy(*by).agg(*aggregates)
+    sessions = _sessions(_narrow_scans(star, slicers), by, figures, slicers)
+    return sessions.groupBy(*by).agg(*aggregates)
 
 
 def drill_through(star: Star, slicers: Slicers) -> Star:
     """The star with only the fact rows that the slicers select. Any report can be run on it."""
+    star = _narrow_scans(star, slicers)
     sessions = _sessions(star, (), (), slicers)
     by_product = bool(slicers.picks.keys() & PRODUCT_DIMENSIONS)
 
@@ -115,8 +119,29 @@ def _belonging_to(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     return join_parents(rows, parents.select(key).distinct(), key, "left_semi").select(rows.columns)
 
 
+def _narrow_scans(star: Star, slicers: Slicers) -> Star:
+    """Apply the slicers that need no join right at the scans, where Parquet can skip data.
+
+    Session ids mostly rise with time. So under a date range, only the pageviews and orders within
+    the id ranges of its sessions are read. The joins still decide which of those count.
+    """
+    hub = model.FACT_SESSIONS if star.rollup is None else model.SESSION_TABLE
+    sessions = slicers.keep_dates(star.sessions if star.rollup is None else star.rollup)
+    picked = slicers.keep_picked(sessions, catalogue.session_dimensions(star.rules))
+    star = star.with_tables({hub: picked})
+    if not (slicers.start or slicers.end):
+        return star
+    selected_ids = cache(lambda: id_ranges(sessions, SESSION_ID))
+
+    def open_table(name: str) -> DataFrame:
+        follows_sessions = name in (model.FACT_PAGEVIEWS, model.FACT_ORDERS)
+        return star.table(name).where(selected_ids()) if follows_sessions else star.table(name)
+
+    return Star(open_table, star.rules, star.rollup)
+
+
 def _sessions(star: Star, by: Sequence[str], figures: Iterable[str], slicers: Slicers) -> DataFrame:
-    """The selected sessions with their figures and a column for each dimension in use.
+    """The selected sessions of a narrowed star, with their figures and the columns to group by.
 
     A session has one row per page or product that it is grouped by, and else exactly one.
     """
@@ -130,15 +155,13 @@ def _sessions(star: Star, by: Sequence[str], figures: Iterable[str], slicers: Sl
         details.append((_products_bought(star, by, slicers), star.orders))
 
     sessions = roll_up(star, figures.difference(*(detail.columns for detail, _ in details)))
-    sessions = slicers.keep_dates(sessions)
     for detail, fact in details:
         parents = sessions.drop(*(name for name in detail.columns if name != SESSION_ID))
         sessions = join_parents(detail, parents, SESSION_ID, "inner", sample_from=fact)
 
-    own = [name for name in used if name not in PAGE_DIMENSIONS + PRODUCT_DIMENSIONS]
-    if derived := {name: used[name].expression for name in own if name not in sessions.columns}:
-        sessions = sessions.select("*", *named(**derived))
-    return slicers.keep_picked(sessions, own)
+    sessions = slicers.keep_picked(sessions, catalogue.outcome_dimensions(star.rules))
+    derived = {name: used[name].expression for name in by if name not in sessions.columns}
+    return sessions.select("*", *named(**derived)) if derived else sessions
 
 
 def _pages_viewed(star: Star, by: Sequence[str], slicers: Slicers) -> DataFrame:
@@ -159,20 +182,17 @@ def _products_bought(star: Star, by: Sequence[str], slicers: Slicers) -> DataFra
     products = [name for name in by if name in PRODUCT_DIMENSIONS]
     refunds = refunds_per(star, "order_item_id")
     items = without_copies(star.items).join(refunds, "order_item_id", "left")
-    order_parts = (
-        _picked_items(star, items, slicers)
-        .groupBy("order_id", *products)
-        .agg(
-            *named(
-                items="count(*)",
-                order_revenue_usd="sum(item_revenue_usd)",
-                order_profit_usd="sum(item_profit_usd)",
-                refunded_usd="sum(refunded_usd)",
-            )
-        )
+    of_part = named(
+        items="count(*)",
+        order_revenue_usd="sum(item_revenue_usd)",
+        order_profit_usd="sum(item_profit_usd)",
+        refunded_usd="sum(refunded_usd)",
     )
     return (
-        order_parts.join(without_copies(star.orders).select("order_id", SESSION_ID), "order_id")
+        _picked_items(star, items, slicers)
+        .groupBy("order_id", *products)
+        .agg(*of_part)
+        .join(without_copies(star.orders).select("order_id", SESSION_ID), "order_id")
         .groupBy(SESSION_ID, *products)
         .agg(*named(**{name: figure.aggregate for name, figure in ORDER_FIGURES.items()}))
     )

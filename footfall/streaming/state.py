@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from footfall.functions.columns import named
-from footfall.operators.lookups import matching
+from footfall.operators.lookups import matching, unseen
 from footfall.sources.layer import Layer
 
 
@@ -20,11 +20,9 @@ def first_arrivals(layer: Layer, name: str, rows: DataFrame, key: Sequence[str])
 
     The key begins with an id, and no part of it is null.
     """
-    key = list(key)
-    new = rows.dropDuplicates(key)
-    if name in layer.tables:
-        new = new.join(matching(layer.read(name), rows, key), key, "left_anti")
-    return layer.append(name, new.selectExpr(*rows.columns).sortWithinPartitions(key[0]))
+    is_first_batch = name not in layer.tables
+    new = rows.dropDuplicates(list(key)) if is_first_batch else unseen(rows, layer.read(name), key)
+    return layer.append(name, new.sortWithinPartitions(key[0]))
 
 
 def accumulate(

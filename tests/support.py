@@ -72,6 +72,12 @@ def query(location: str, sql: str) -> list[tuple]:
         return connection.sql(sql).fetchall()
 
 
+def plan_of(frame: DataFrame) -> str:
+    """What ``explain("formatted")`` prints. Capturing that would mix up concurrent tests."""
+    explain = frame.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(frame._jdf.queryExecution(), "formatted")
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """All rows as plain tuples, sorted."""
     return _in_order(map(tuple, frame.collect()))

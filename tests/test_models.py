@@ -12,14 +12,10 @@ from footfall.models import forecast, propensity
 from footfall.models.segments import SEGMENTS, user_segments
 from footfall.operators.frames import small_frame
 from footfall.sources.layer import Layer
-from footfall.star.model import FACT_ORDERS, FACT_SESSIONS, Star, open_star
+from footfall.star.model import FACT_ORDERS, FACT_SESSIONS, open_star
 from tests.support import assert_matches_sql, assert_same_rows, at, rows_of, write_shop
 
 
-def with_table(star, name, rows):
-    return Star(lambda wanted: rows if wanted == name else star.table(wanted))
-
-
 def test_propensity_beats_the_device_rate_and_is_blind_to_scored_orders(
     spark, generated_shop, tmp_path
 ):
@@ -35,7 +31,7 @@ def test_propensity_beats_the_device_rate_and_is_blind_to_scored_orders(
     assert_same_rows(later.collect(), scores.collect())
 
     past_orders = star.orders.join(ids, "website_session_id", "left_anti").to(star.orders.schema)
-    blind = propensity.conversion_propensity(spark, with_table(star, FACT_ORDERS, past_orders))
+    blind = propensity.conversion_propensity(spark, star.with_tables({FACT_ORDERS: past_orders}))
     assert_same_rows(blind.drop("converted").collect(), scores.drop("converted").collect())
 
 
@@ -70,7 +66,7 @@ def test_forecast_beats_last_week_and_is_blind_to_later_sessions(spark, generate
     assert tuple(days.selectExpr("count(*)", "sum(actual_sessions)").first()) == (6 * 30, april)
     assert errors.forecast < errors.baseline
 
-    past = with_table(star, FACT_SESSIONS, star.sessions.where("session_date < '2015-04-01'"))
+    past = star.with_tables({FACT_SESSIONS: star.sessions.where("session_date < '2015-04-01'")})
     blind = forecast.daily_sessions_forecast(spark, past)
     assert_same_rows(rows_of(blind.drop("actual_sessions")), rows_of(days.drop("actual_sessions")))
 

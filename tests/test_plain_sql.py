@@ -1,19 +1,22 @@
-"""Every job with an exact result gives the rows of its plain SQL statement."""
+"""Every job with an exact result gives the rows of its plain SQL, with no cross join or UDF."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from footfall.jobs import JOBS
 from footfall.plain_sql import plain_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 EXACT_JOBS = [name for name, job in JOBS.items() if plain_sql(job)]
 SESSION_FOR = {"generated_shop": "spark", "awkward_shop": "strained", "empty_shop": "spark"}
 
 
 def compare(spark, name, shop):
-    assert_matches_sql(JOBS[name](spark, shop), plain_sql(JOBS[name]), shop)
+    result = JOBS[name](spark, shop)
+    assert not re.findall("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+    assert_matches_sql(result, plain_sql(JOBS[name]), shop)
 
 
 @pytest.fixture(scope="module")

@@ -5,10 +5,11 @@ import pytest
 from footfall.errors import CheckFailed
 from footfall.plain_sql import plain_sql
 from footfall.plans import report_model
-from footfall.plans.report_model import PAGES, SESSION_TABLE, refresh_report_model
+from footfall.plans.report_model import PAGES, refresh_report_model
 from footfall.plans.warehouse import refresh_warehouse
 from footfall.sources.layer import Layer
 from footfall.star.dimensions import lookup_tables
+from footfall.star.model import SESSION_TABLE
 from tests.support import assert_matches_sql, query
 
 STAGES = ["raw", "raw_checks", "star", "star_checks", "report"]
