@@ -11,7 +11,7 @@ def require_equal(what: str, found: object, expected: object) -> None:
         raise CheckFailed(f"{what}: found {found}, expected {expected}")
 
 
-def require_separate(source: object, target: str | None) -> None:
+def require_separate(source: str | None, target: str) -> None:
     """Raise ``ValueError`` if a job is asked to build a layer where it reads another."""
     if source == target:
         raise ValueError(f"{target} holds this job's input; give the output a location of its own")

@@ -36,8 +36,9 @@ def seconds_between(start: str, end: str) -> str:
 
 
 def time_order(moment: str, row_id: str, column: str) -> str:
-    """A struct of three columns that sorts rows by time (undated rows last), then by id."""
-    return f"struct({moment} IS NULL AS undated, {moment}, {row_id}, {column})"
+    """A struct of three columns that sorts rows by time, then by id, both with nulls last."""
+    by_time, by_id = f"{moment} IS NULL AS undated", f"{row_id} IS NULL AS unnumbered"
+    return f"struct({by_time}, {moment}, {by_id}, {row_id}, {column})"
 
 
 def earliest(column: str, moment: str, row_id: str) -> str:

@@ -31,13 +31,14 @@ def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFr
 
 
 def without_copies(rows: DataFrame) -> DataFrame:
-    """One row per value of the first column, the primary key.
+    """One row per non-null value of the first column, the primary key.
 
     Forced reloads repeat whole rows, so any copy will do. Grouping by the key alone lets Spark
     skip unused columns, drop copies before the shuffle and reuse that shuffle for a join on it.
     Filters on other columns do not pass through it, so apply them first.
     """
-    return rows.dropDuplicates(rows.columns[:1])
+    key = rows.columns[0]
+    return rows.where(f"{key} IS NOT NULL").dropDuplicates([key])
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int, rank: str) -> DataFrame:

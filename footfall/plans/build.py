@@ -26,9 +26,10 @@ def build_star(
     ``partition_by_day`` files sessions and pageviews by day, so that date slicers skip most files
     of other days. It costs a shuffle, and pays once a day's rows fill whole files.
     """
-    require_separate(raw, target)
+    tables = RawTables(spark, raw)
     layer = Layer(spark, target or scratch_folder(spark, "star"))
-    write_star_tables(RawTables(spark, raw), layer, rules, partition_by_day)
+    require_separate(tables.layer.uri, layer.uri)
+    write_star_tables(tables, layer, rules, partition_by_day)
     layer.publish()
     return control_totals(Star(layer.read, rules))
 

@@ -8,7 +8,14 @@ from footfall.errors import require_equal
 from footfall.functions.columns import first_match, literal, named
 from footfall.operators.frames import row_counts, union_all
 from footfall.scratch import scratch_folder, staged
-from footfall.sources.csv_lines import IS_EXPORT, QUARANTINE, good_rows, parse_uploads, sort_lines
+from footfall.sources.csv_lines import (
+    IS_EXPORT,
+    QUARANTINE,
+    good_rows,
+    latest_rows,
+    parse_uploads,
+    sort_lines,
+)
 from footfall.sources.layer import Layer
 from footfall.sources.schemas import RAW_TABLES
 from footfall.sources.tables import read_landing
@@ -22,25 +29,31 @@ _FILE = ["upload_id", "file_name"]
 _LOGGED_FILES = 5
 
 
-def load_raw(spark: SparkSession, landing: str, target: str | None = None) -> DataFrame:
+def load_raw(
+    spark: SparkSession, landing: str, target: str | None = None, latest_only: bool = False
+) -> DataFrame:
     """Replace the six raw tables with the uploads, and return a report on every file.
 
     A file with any bad line is aborted and adds nothing. The stored ``load_report`` table also
     gives the number, text and fault of each aborted file's first bad line.
+
+    The other files load every line. With ``latest_only``, the tables keep just the last line of
+    each id instead, which suits exports that correct earlier values.
     """
     layer = Layer(spark, target or scratch_folder(spark, "raw"))
-    write_raw_tables(read_landing(spark, landing), layer)
+    write_raw_tables(read_landing(spark, landing), layer, latest_only)
     layer.publish()
     return layer.read(LOAD_REPORT).drop(FIRST_BAD_LINE)
 
 
-def write_raw_tables(lines: DataFrame, layer: Layer) -> None:
+def write_raw_tables(lines: DataFrame, layer: Layer, latest_only: bool = False) -> None:
     """Write the load report, then the rows of all files that it finds sound."""
+    rows_of = latest_rows if latest_only else good_rows
     with staged(parse_uploads(lines)) as parsed:
         layer.replace(LOAD_REPORT, _file_report(lines, parsed))
         aborted = layer.read(LOAD_REPORT).where("status = 'aborted'")
         sound = parsed.join(aborted, _FILE, "left_anti")
-        layer.replace_all({table.name: good_rows(sound, table) for table in RAW_TABLES})
+        layer.replace_all({table.name: rows_of(sound, table) for table in RAW_TABLES})
     _log_latest(aborted)
 
 

@@ -11,7 +11,7 @@ from footfall.operators.lookups import id_ranges, unseen
 from footfall.operators.skew import join_parents
 from footfall.rules import DEFAULT_RULES, Rules
 from footfall.scratch import scratch_folder, staged
-from footfall.sources.csv_lines import bad_lines, good_rows, parse_lines
+from footfall.sources.csv_lines import bad_lines, latest_rows, parse_lines
 from footfall.sources.layer import Layer
 from footfall.sources.schemas import ORDERS, PAGEVIEWS, SESSIONS, RawTable
 from footfall.sources.tables import RawTables, read_landing
@@ -130,13 +130,7 @@ def _uploads(lines: DataFrame, table: RawTable) -> dict[str, DataFrame]:
     parsed = parse_lines(lines, table).withColumn(
         "reason", F.expr(f"coalesce(reason, if({table.key} IS NULL, 'null_key', NULL))")
     )
-    latest = (
-        good_rows(parsed, table, "line_id")
-        .groupBy(table.key)
-        .agg(F.max_by(F.struct(*table.columns), "line_id").alias("row"))
-        .select("row.*")
-    )
-    return {UPLOADED_ROWS: latest, IGNORED_LINES: bad_lines(parsed)}
+    return {UPLOADED_ROWS: latest_rows(parsed, table), IGNORED_LINES: bad_lines(parsed)}
 
 
 def _replaced_by(stored: DataFrame, uploaded: DataFrame) -> DataFrame:

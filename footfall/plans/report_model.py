@@ -13,6 +13,9 @@ from footfall.star.model import SESSION_TABLE, StarSource, open_star
 from footfall.star.rollup import roll_up, view_figures
 from footfall.star.semantic import answer
 
+# The figures of the session table that need no other fact than the orders.
+_ORDER_FIGURES = ("orders", "converted", "revenue_usd", "profit_usd")
+
 
 def daily_summary(spark: SparkSession, source: StarSource) -> DataFrame:
     """Counts that add up, by day, traffic source, device and session type."""
@@ -71,10 +74,10 @@ def refresh_report_model(
     then a scan of a few of its columns. The old tables stay current until the new ones are complete
     and their conversion rate agrees with the star's. Any report can take the target as its source.
     """
-    require_separate(source, target)
     star = open_star(spark, source)
     layer = Layer(spark, target or scratch_folder(spark, "report-model"))
-    sessions = roll_up(star, [*view_figures(star.rules), "orders", "converted"])
+    require_separate(star.location, layer.uri)
+    sessions = roll_up(star, [*view_figures(star.rules), *_ORDER_FIGURES])
     layer.replace_all(
         {
             SESSION_TABLE: sessions.drop("http_referer"),
@@ -93,5 +96,5 @@ def refresh_report_model(
         (cards.orders, cards.sessions),
         (expected.total_orders, expected.total_sessions),
     )
-    layer.publish(source=source if isinstance(source, str) else None)
+    layer.publish(source=star.location)
     return layer.read("daily_summary")

@@ -20,26 +20,49 @@ from footfall.star.model import Star, open_star
 
 log = logging.getLogger(__name__)
 
+CHECKS = "checks"
 CHANNEL_REPORT = "channel_report"
 
 
 def refresh_warehouse(
-    spark: SparkSession, landing: str, target: str | None = None, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    landing: str,
+    target: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    latest_only: bool = False,
+    partition_by_day: bool = False,
 ) -> DataFrame:
     """Load, check, build, validate and report, each into its own layer under ``target``.
 
     Every stage publishes with the number of the refresh that it belongs to, and a refresh is over
     once its report is out. A stopped refresh therefore goes on from its first unfinished stage,
     and a finished one is followed by a new one. Failed raw checks are recorded and stop nothing.
+    The options are those of ``load_raw`` and ``build_star``.
     """
     target = target or scratch_folder(spark, "warehouse")
     raw, star, report = f"{target}/raw", f"{target}/star", f"{target}/report"
+
+    def load(layer: Layer) -> None:
+        write_raw_tables(read_landing(spark, landing), layer, latest_only)
+
+    def check(layer: Layer) -> None:
+        layer.replace(CHECKS, check_raw_layer(spark, raw).coalesce(1))
+
+    def build(layer: Layer) -> None:
+        write_star_tables(RawTables(spark, raw), layer, rules, partition_by_day)
+
+    def validate(layer: Layer) -> None:
+        layer.replace(CHECKS, validate_star(spark, star))
+
+    def summarise(layer: Layer) -> None:
+        layer.replace(CHANNEL_REPORT, channel_report(open_star(spark, star)))
+
     stages = {
-        raw: lambda layer: write_raw_tables(read_landing(spark, landing), layer),
-        f"{target}/raw_checks": lambda layer: layer.replace("checks", check_raw_layer(spark, raw)),
-        star: lambda layer: write_star_tables(RawTables(spark, raw), layer, rules),
-        f"{target}/star_checks": lambda layer: layer.replace("checks", validate_star(spark, star)),
-        report: lambda layer: layer.replace(CHANNEL_REPORT, channel_report(open_star(spark, star))),
+        raw: load,
+        f"{raw}_checks": check,
+        star: build,
+        f"{star}_checks": validate,
+        report: summarise,
     }
     refresh = Layer(spark, report).release + 1
     for location, write in stages.items():

@@ -89,6 +89,17 @@ def good_rows(parsed: DataFrame, table: RawTable, *line_columns: str) -> DataFra
     return parsed.where(is_good).selectExpr(*line_columns, *table.columns)
 
 
+def latest_rows(parsed: DataFrame, table: RawTable) -> DataFrame:
+    """For each key, the typed row of its last good line. Lines without a key are left out."""
+    return (
+        good_rows(parsed, table, "line_id")
+        .where(f"{table.key} IS NOT NULL")
+        .groupBy(table.key)
+        .agg(*named(latest=f"max_by(struct({', '.join(table.columns)}), line_id)"))
+        .select("latest.*")
+    )
+
+
 def bad_lines(parsed: DataFrame) -> DataFrame:
     """The lines that cannot be loaded, unchanged and with the reason."""
     return parsed.where("reason IS NOT NULL").selectExpr(*_LINE_COLUMNS, "reason", "bad_column")

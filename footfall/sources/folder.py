@@ -16,6 +16,11 @@ class Folder:
         hadoop_settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._path_class(self.location).getFileSystem(hadoop_settings)
 
+    @property
+    def uri(self) -> str:
+        """The location in a form that does not depend on the working directory."""
+        return self._files.makeQualified(self._path_class(self.location)).toString()
+
     def path(self, name: str) -> str:
         """The full path, as Spark's readers and writers take it."""
         return f"{self.location}/{name}"

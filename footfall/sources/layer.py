@@ -12,6 +12,7 @@ retention job what it may remove. A layer takes one writer at a time.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
@@ -25,6 +26,8 @@ from footfall.operators.frames import small_frame
 from footfall.session import concurrently
 from footfall.sources.folder import Folder
 
+log = logging.getLogger(__name__)
+
 # So many change sets, or small appended folders in a row, are folded into one.
 MAX_CHANGE_SETS = 16
 MAX_SMALL_FOLDERS = 16
@@ -64,6 +67,11 @@ class Layer:
         self.notes: dict = stored.get("notes", {})
         self._tables = {name: _Table(**entry) for name, entry in stored.get("tables", {}).items()}
 
+    @property
+    def uri(self) -> str:
+        """The absolute location."""
+        return self._folder.uri
+
     @property
     def tables(self) -> list[str]:
         """The names of the tables, sorted."""
@@ -86,6 +94,7 @@ class Layer:
         content = json.dumps({"release": release, "notes": notes, "tables": tables})
         self._folder.create_text(f"_releases/{release:010d}.json", content)
         self.release, self.notes = release, notes
+        log.info("Published release %d of %s", release, self._folder.location)
 
     def declare(self, name: str, schema: StructType) -> None:
         """Add an empty table unless the table exists."""

@@ -39,7 +39,8 @@ class Star:
     """The seven star tables, each opened when first used. They may hold copies of rows.
 
     ``rollup`` is a stored one-row-per-session table of these facts. With it, reports read pageviews
-    and orders only for the figures that it lacks.
+    and orders only for the figures that it lacks. ``location`` is where ``open_star`` finds the
+    same tables again; a star that was changed or put together by hand has none.
     """
 
     def __init__(
@@ -51,6 +52,7 @@ class Star:
         self.table = cache(open_table)
         self.rules = rules
         self.rollup = rollup
+        self.location: str | None = None
 
     @classmethod
     def from_raw(
@@ -137,7 +139,9 @@ def open_star(spark: SparkSession, source: StarSource, rules: Rules = DEFAULT_RU
     if SESSION_TABLE in layer.tables:
         made_from = layer.notes.get("source")
         star = open_star(spark, made_from, rules) if made_from else Star(layer.read, rules)
-        return star.with_tables({SESSION_TABLE: layer.read(SESSION_TABLE)})
-    if set(layer.tables).intersection(STAR_TABLES):
-        return Star(layer.read, rules)
-    return Star.from_raw(spark, raw, rules)
+        star.rollup = layer.read(SESSION_TABLE)
+        return star
+    is_built = not set(layer.tables).isdisjoint(STAR_TABLES)
+    star = Star(layer.read, rules) if is_built else Star.from_raw(spark, raw, rules)
+    star.location = layer.uri
+    return star

@@ -49,9 +49,9 @@ def view_figures(rules: Rules) -> dict[str, Figure]:
         for page, column in zip(rules.funnel_pages, rules.funnel_columns, strict=True)
     }
     return {
-        "pageviews": Figure("count(*)", "0"),
-        "bounced": Figure("min(website_pageview_id) = max(website_pageview_id)", "false"),
-        "engaged": Figure("min(website_pageview_id) < max(website_pageview_id)", "false"),
+        "pageviews": Figure(f"count({VIEW_ID})", "0"),
+        "bounced": Figure(f"min({VIEW_ID}) = max({VIEW_ID})", "false"),
+        "engaged": Figure(f"min({VIEW_ID}) < max({VIEW_ID})", "false"),
         "landing_url": Figure(earliest("pageview_url", *VIEW_ORDER)),
         "session_seconds": Figure(TIME_SPAN, "0D"),
         **reached,
@@ -117,7 +117,7 @@ def _views_per_session(star: Star, figures: dict[str, Figure]) -> DataFrame:
         return per_session
     surplus = (
         star.pageviews.groupBy(VIEW_ID, SESSION_ID)
-        .agg(*named(copies="count(*)"))
+        .agg(*named(copies=f"count({VIEW_ID})"))
         .where("copies > 1")
         .groupBy(SESSION_ID)
         .agg(*named(surplus="sum(copies - 1)"))

@@ -91,4 +91,4 @@ def test_report_model_answers_without_joins_where_it_can(spark, awkward_shop, tm
     for report in (cvr_by_entry_page, report_filter):
         assert_same_rows(report(spark, model).collect(), report(spark, awkward_shop).collect())
     with pytest.raises(ValueError, match="location of its own"):
-        refresh_report_model(spark, model, model)
+        refresh_report_model(spark, model, f"{awkward_shop}/")
