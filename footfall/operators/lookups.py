@@ -4,38 +4,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from footfall.functions.columns import named
 
 ID_RANGES = 32
 
 
-def matching(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows whose key occurs in the batch. Null equals null.
+def id_ranges(rows: DataFrame, column: str) -> str:
+    """A condition that the rows' ids all meet, made of at most ``ID_RANGES`` + 1 tight ranges.
 
-    Ids mostly rise with time, so those of a batch fall into a few narrow ranges. If the key begins
-    with an id, a filter on these ranges lets Parquet's statistics skip the rest of the table. The
-    result does not depend on how well that works.
+    Ids mostly rise with time, so those of a batch or a period fall into a few narrow ranges. As a
+    filter on another table, the ranges let Parquet's statistics skip the rest of it.
     """
-    if batch.schema[key[0]].dataType == LongType():
-        stored = stored.where(id_ranges(batch, key[0]))
-    return _join_keys(stored, batch.selectExpr(*key).distinct(), key, "left_semi")
-
-
-def not_matching(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows whose key does not occur in the batch. Null equals null."""
-    return _join_keys(stored, batch, key, "left_anti")
-
-
-def unseen(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row of the batch for each key that is not stored. No part of a key may be null."""
-    new = batch.dropDuplicates(list(key)).join(matching(stored, batch, key), list(key), "left_anti")
-    return new.selectExpr(*batch.columns)
-
-
-def id_ranges(rows: DataFrame, column: str) -> str:
-    """A condition that the rows' ids all meet, made of at most ``ID_RANGES`` + 1 tight ranges."""
     bounds = named(low=f"min({column})", high=f"max({column})")
     low, high, has_null = rows.agg(*bounds, F.expr(f"any({column} IS NULL)")).first()
     ranges = []
@@ -50,6 +30,22 @@ def id_ranges(rows: DataFrame, column: str) -> str:
     return " OR ".join([*tests, f"{column} IS NULL" if has_null else "false"])
 
 
+def matching(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows whose key occurs in the batch, however often. Null equals null."""
+    return _join_keys(stored, batch.selectExpr(*key).distinct(), key, "left_semi")
+
+
+def not_matching(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows whose key does not occur in the batch. Null equals null."""
+    return _join_keys(stored, batch, key, "left_anti")
+
+
+def unseen(batch: DataFrame, seen: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row of the batch for each key that was not seen before. No part of a key may be null."""
+    new = batch.dropDuplicates(list(key)).join(seen, list(key), "left_anti")
+    return new.selectExpr(*batch.columns)
+
+
 def _join_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     keys = batch.selectExpr(*(f"{name} AS _batch_{name}" for name in key))
     same_key = " AND ".join(f"{name} <=> _batch_{name}" for name in key)

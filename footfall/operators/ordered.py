@@ -8,15 +8,16 @@ Cuts follow the whole order, so a group splits evenly even if all its rows share
 The rows are shuffled once. Without a hot group the plan is just the plain window.
 """
 
-from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
-from footfall.operators.frames import small_frame
+from footfall.functions.columns import named
 from footfall.operators.skew import SAMPLES_PER_SLICE, copy_marker, hot_keys, rows_of_hot_keys
 
 SLICE = "_slice"
@@ -73,6 +74,13 @@ def preceding(value: str, skip_nulls: bool = False) -> WindowValue:
     return _neighbour(value, "lag", "max", skip_nulls)
 
 
+class _Cuts(NamedTuple):
+    """Each hot key with its sorted cuts and the number of its first slice; and the most cuts."""
+
+    by_key: DataFrame
+    most: int
+
+
 class OrderedGroups:
     """Groups by ``key``, each ordered by the ``order`` columns, ascending with nulls last.
 
@@ -112,14 +120,13 @@ class OrderedGroups:
         kept = [*rows.columns, "_first_slice", "_cuts"]
         search = (
             rows.withColumn("_copy", copy_marker(rows))
-            .join(F.broadcast(self._cuts), F.expr(f"{self.key} <=> _key"), "left")
+            .join(F.broadcast(self._cuts.by_key), F.expr(f"{self.key} <=> _key"), "left")
             .selectExpr(
                 *kept, f"if(_cuts IS NULL, NULL, {self._place('_copy')}) AS _place", "0 AS _passed"
             )
         )
         # A binary search for the number of cuts at or before the row, one projection per step.
-        most_cuts = max(hot.slices for hot in self._hot) - 1
-        for bit in reversed(range(most_cuts.bit_length())):
+        for bit in reversed(range(self._cuts.most.bit_length())):
             step = f"if(get(_cuts, _passed + {2**bit - 1}) <= _place, {2**bit}, 0)"
             search = search.selectExpr(*kept, "_place", f"_passed + {step} AS _passed")
         return search.selectExpr(*rows.columns, f"coalesce(_first_slice + _passed, 0) AS {SLICE}")
@@ -146,31 +153,26 @@ class OrderedGroups:
         parts = (f"{name} IS NULL AS no_{name}, {name}" for name in self.order)
         return f"struct({', '.join([*parts, *tie_breaks])})"
 
-    def _draw_cuts(self, rows: DataFrame) -> DataFrame:
-        """Each hot key with the number of its first slice and the places where the others begin.
+    def _draw_cuts(self, rows: DataFrame) -> _Cuts:
+        """Sort a sample of each hot group, and cut after every SAMPLES_PER_SLICE rows of it.
 
-        The sample has about SAMPLES_PER_SLICE rows per slice. It is collected, which fixes the
-        cuts: the window, the summaries and any retried task must all see the same ones.
+        The cuts are collected, which fixes them: the window, the summaries and any retried task
+        must all see the same ones.
         """
         slice_rows = sum(hot.rows for hot in self._hot) / sum(hot.slices for hot in self._hot)
-        sample = (
+        drawn = f"sort_array(collect_list({self._place('_copy')}))"
+        cuts = (
             rows_of_hot_keys(rows.withColumn("_copy", copy_marker(rows)), self.key, self._hot)
             .sample(min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=1)
-            .selectExpr(f"{self.key} AS _key", f"{self._place('_copy')} AS _place")
+            .groupBy(named(_key=self.key))
+            .agg(*named(_cuts=f"filter({drawn}, (place, n) -> (n + 1) % {SAMPLES_PER_SLICE} = 0)"))
         )
-        drawn = defaultdict(list)
-        for key, place in sample.collect():
-            drawn[key].append(tuple(place))
-
-        cuts, first_slice = [], 1
-        for hot in self._hot:
-            places = sorted(drawn[hot.value])
-            own = [places[n * len(places) // hot.slices] for n in range(1, hot.slices) if places]
-            cuts.append((hot.value, first_slice, own))
-            first_slice += hot.slices
-        key_type, place_type = (field.dataType for field in sample.schema)
-        schema = StructType().add("_key", key_type).add("_first_slice", "integer")
-        return small_frame(rows.sparkSession, cuts, schema.add("_cuts", ArrayType(place_type)))
+        fixed = cuts.toArrow()
+        most = max(map(len, fixed["_cuts"]), default=0)
+        first_slices = pa.array([1 + n * (most + 1) for n in range(len(fixed))], pa.int32())
+        numbered = fixed.append_column("_first_slice", first_slices)
+        schema = StructType(list(cuts.schema)).add("_first_slice", "integer")
+        return _Cuts(rows.sparkSession.createDataFrame(numbered, schema), most)
 
     def _from_other_slices(self, sliced: DataFrame, values: dict[str, WindowValue]) -> DataFrame:
         summaries = (

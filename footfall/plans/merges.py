@@ -109,15 +109,18 @@ def merge_pageviews(batch: DataFrame, target: str, rules: Rules = DEFAULT_RULES)
     ``previous_page_order``, which is null for new views.
     """
     layer = Layer(batch.sparkSession, target)
+    batch = batch.where(f"{VIEW_ID} IS NOT NULL")
     if FACT_PAGEVIEWS not in layer.tables:
         views = pageview_facts(batch.distinct(), rules)
         layer.replace(FACT_PAGEVIEWS, number_pageviews(views, pageview_facts(batch, rules)))
         layer.publish()
         return layer.read(FACT_PAGEVIEWS).selectExpr("*", "bigint(NULL) AS previous_page_order")
 
-    stored = layer.read(FACT_PAGEVIEWS).selectExpr("*", "page_order AS previous_page_order")
-    new = pageview_facts(unseen(batch, stored, [VIEW_ID]), rules)
-    earlier = _in_sessions_of(stored.select(*new.columns, "previous_page_order"), batch)
+    previous = "page_order AS previous_page_order"
+    stored = layer.read(FACT_PAGEVIEWS).selectExpr("*", previous)
+    known = layer.look_up(FACT_PAGEVIEWS, batch, [VIEW_ID])
+    new = pageview_facts(unseen(batch, known, [VIEW_ID]), rules)
+    earlier = _stored_in_sessions_of(batch, layer).selectExpr(*new.columns, previous)
     with staged(union_all([earlier, new], fill_missing=True)) as together:
         moved = number_pageviews(together).where("NOT page_order <=> previous_page_order")
         changes = layer.upsert(FACT_PAGEVIEWS, moved, [VIEW_ID])
@@ -138,12 +141,11 @@ def _replaced_by(stored: DataFrame, uploaded: DataFrame) -> DataFrame:
     return stored.join(uploaded, stored.columns[0], "left_semi")
 
 
-def _in_sessions_of(stored: DataFrame, arriving: DataFrame) -> DataFrame:
-    """The stored views of the sessions that arriving views belong to, null being one session."""
-    nearby = stored.where(id_ranges(arriving, SESSION_ID))
-    sessions = arriving.select(SESSION_ID).distinct()
-    named_views = nearby.where(f"{SESSION_ID} IS NOT NULL")
-    # The ranges admit views without a session only if some arrive.
-    return nearby.where(f"{SESSION_ID} IS NULL").unionByName(
-        join_parents(named_views, sessions, SESSION_ID, "left_semi")
-    )
+def _stored_in_sessions_of(batch: DataFrame, layer: Layer) -> DataFrame:
+    """The stored views of the sessions that the batch's views belong to, null being one session."""
+    nearby = layer.read(FACT_PAGEVIEWS, id_ranges(batch, SESSION_ID))
+    sessions = batch.select(SESSION_ID).distinct()
+    with_session = nearby.where(f"{SESSION_ID} IS NOT NULL")
+    # The ranges admit views without a session only if the batch has some.
+    without_session = nearby.where(f"{SESSION_ID} IS NULL")
+    return union_all([without_session, join_parents(with_session, sessions, SESSION_ID, "semi")])

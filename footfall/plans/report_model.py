@@ -1,21 +1,27 @@
 """The refresh of everything that the dashboard's four pages read."""
 
+from collections.abc import Callable
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.errors import require_equal, require_separate
+from footfall.functions.columns import first_match, literals, named
 from footfall.quality.star import val_conversion_rate
 from footfall.reports import conversion, funnel, traffic
-from footfall.scratch import scratch_folder
+from footfall.scratch import scratch_folder, staged
 from footfall.session import concurrently
 from footfall.sources.layer import Layer
 from footfall.star.dimensions import lookup_tables
-from footfall.star.model import SESSION_TABLE, StarSource, open_star
+from footfall.star.model import SESSION_TABLE, Star, StarSource, open_star
 from footfall.star.rollup import roll_up, view_figures
 from footfall.star.semantic import answer
 
 # The figures of the session table that need no other fact than the orders.
 _ORDER_FIGURES = ("orders", "converted", "revenue_usd", "profit_usd")
 
+_DAILY_KEY = ("session_date", "traffic_source_type", "device_type", "is_repeat_session")
+
 
 def daily_summary(spark: SparkSession, source: StarSource) -> DataFrame:
     """Counts that add up, by day, traffic source, device and session type."""
@@ -27,8 +33,7 @@ def daily_summary(spark: SparkSession, source: StarSource) -> DataFrame:
         "orders",
         "converted_sessions",
     ]
-    by = ["session_date", "traffic_source_type", "device_type", "is_repeat_session"]
-    return answer(open_star(spark, source), counts, by)
+    return answer(open_star(spark, source), counts, _DAILY_KEY)
 
 
 # The reports on each page. Each is stored under the name of its function.
@@ -70,9 +75,9 @@ def refresh_report_model(
 ) -> DataFrame:
     """Replace the lookups, the session table and all page tables; return the daily summary.
 
-    Pageviews and orders are shuffled once, into the one-row-per-session table. Every page table is
-    then a scan of a few of its columns. The old tables stay current until the new ones are complete
-    and their conversion rate agrees with the star's. Any report can take the target as its source.
+    Pageviews and orders are shuffled once, into the one-row-per-session table, and the page tables
+    are made from that. The old tables stay current until the new ones are complete and their
+    conversion rate agrees with the star's. Any report can take the target as its source.
     """
     star = open_star(spark, source)
     layer = Layer(spark, target or scratch_folder(spark, "report-model"))
@@ -86,9 +91,7 @@ def refresh_report_model(
         }
     )
 
-    rolled_up = star.with_tables({SESSION_TABLE: layer.read(SESSION_TABLE)})
-    reports = [daily_summary, *(report for page in PAGES.values() for report in page)]
-    concurrently(spark, lambda run: layer.replace(run.__name__, run(spark, rolled_up)), reports)
+    _write_pages(layer, star.with_tables({SESSION_TABLE: layer.read(SESSION_TABLE)}))
 
     cards, expected = layer.read("kpi_conversion").first(), layer.read("star_conversion").first()
     require_equal(
@@ -98,3 +101,30 @@ def refresh_report_model(
     )
     layer.publish(source=star.location)
     return layer.read("daily_summary")
+
+
+def _write_pages(layer: Layer, star: Star) -> None:
+    """Only users need single sessions. All other tables share one pass over them."""
+    counts_users = (traffic.kpi_traffic, traffic.kpi_traffic_mom_py)
+    with staged(_session_groups(star)) as groups:
+        grouped = star.with_tables({SESSION_TABLE: groups})
+
+        def write(report: Callable[..., DataFrame]) -> None:
+            source = star if report in counts_users else grouped
+            layer.replace(report.__name__, report(layer.spark, source))
+
+        concurrently(layer.spark, write, [*chain(*PAGES.values()), daily_summary])
+
+
+def _session_groups(star: Star) -> DataFrame:
+    """The sessions summed up by all that the pages tell apart, which bounds the rows per day."""
+    first_hours = reversed([first for first, _ in star.rules.hour_periods])
+    entry_urls = literals(url for url, _ in star.rules.entry_pages)
+    coarser = named(
+        session_hour=first_match((f"session_hour >= {first}", first) for first in first_hours),
+        landing_url=f"if(landing_url IN ({entry_urls}), landing_url, NULL)",
+    )
+    reached = (f"reached_{page}" for page in star.rules.funnel_columns)
+    sums = {name: f"sum({name})" for name in ("pageviews", "session_seconds", "orders")}
+    groups = star.rollup.groupBy(*_DAILY_KEY, *coarser, "bounced", "engaged", *reached, "converted")
+    return groups.agg(*named(session_count="count(*)", **sums))

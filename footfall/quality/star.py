@@ -1,6 +1,7 @@
 """Validation of the star schema, stored or derived, before reports rely on it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.functions.columns import literal, named
 from footfall.functions.numbers import money, percent, rounded_percent
@@ -52,8 +53,9 @@ def validate_star(spark: SparkSession, source: StarSource) -> DataFrame:
     calendar = star.dates.agg(
         *named(date_from="min(full_date)", date_to="max(full_date)", total_days="count(*)")
     )
-    on_calendar = star.sessions["session_date"] == star.dates["full_date"]
-    outside = star.sessions.join(star.dates, on_calendar, "left_anti").agg(
+    # The calendar has one row per day, however large the facts are.
+    days = F.broadcast(star.dates.selectExpr("full_date AS session_date"))
+    outside = star.sessions.join(days, "session_date", "left_anti").agg(
         *named(sessions_outside_calendar=f"count(DISTINCT {SESSION_ID})")
     )
     flagged = named(first_pageviews="count_if(is_first_pageview = 1)")

@@ -19,17 +19,17 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
 from footfall.operators.changes import apply_changes, as_changes, change_schema, latest_changes
 from footfall.operators.frames import small_frame
+from footfall.operators.lookups import id_ranges, matching
 from footfall.session import concurrently
 from footfall.sources.folder import Folder
 
 log = logging.getLogger(__name__)
 
-# So many change sets, or small appended folders in a row, are folded into one.
-MAX_CHANGE_SETS = 16
+# So many small folders in a row, of appended rows or of changes, are folded into one.
 MAX_SMALL_FOLDERS = 16
 SMALL_FOLDER_BYTES = 2**30
 
@@ -77,15 +77,26 @@ class Layer:
         """The names of the tables, sorted."""
         return sorted(self._tables)
 
-    def read(self, name: str) -> DataFrame:
-        """The current rows of a table."""
+    def read(self, name: str, where: str | None = None) -> DataFrame:
+        """The current rows of a table.
+
+        A condition given here also prunes the change sets, which a later filter would not. It may
+        test only columns that upserts never change.
+        """
         if name not in self._tables:
             raise KeyError(f"No table {name} at {self._folder.location}")
         table = self._tables[name]
-        rows = self._scan(table.folders, table.schema)
+        rows = self._scan(table.folders, table.schema, where)
         if not table.change_folders:
             return rows
-        return apply_changes(rows, self._changes(table), table.key, len(table.change_folders))
+        changes = self._scan(table.change_folders, change_schema(table.schema), where)
+        return apply_changes(rows, changes, table.key, len(table.change_folders))
+
+    def look_up(self, name: str, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The rows whose key occurs in a batch. If the key begins with an id, little is read."""
+        begins_with_id = batch.schema[key[0]].dataType == LongType()
+        nearby = self.read(name, id_ranges(batch, key[0]) if begins_with_id else None)
+        return matching(nearby, batch, key)
 
     def publish(self, **notes: object) -> None:
         """Show all writes to readers in one step. Notes record what the release was made from."""
@@ -112,9 +123,9 @@ class Layer:
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table that has no key, and return them as they were written."""
         self.declare(name, rows.schema)
-        folder = self._write(name, rows)
-        self._tables[name].folders.append(folder)
-        self._fold_small_folders(name)
+        table, folder = self._tables[name], self._write(name, rows)
+        table.folders.append(folder)
+        self._fold_small_folders(name, table.folders, table.schema)
         return self._scan([folder], rows.schema)
 
     def upsert(
@@ -139,7 +150,12 @@ class Layer:
             table.key = list(key)
             table.last_change += 1
             table.change_folders.append(folder)
-            self._fold_change_sets(name)
+            if self._is_due_for_rewrite(table):
+                # In key order, so that a lookup of recent ids skips the old files.
+                self.replace(name, self.read(name).orderBy(table.key))
+            else:
+                schema = change_schema(table.schema)
+                self._fold_small_folders(name, table.change_folders, schema, key)
         return written.where(is_kept)
 
     def is_in_parts(self, name: str) -> bool:
@@ -186,35 +202,30 @@ class Layer:
         rows.write.parquet(self._folder.path(folder), partitionBy=list(partition_by) or None)
         return folder
 
-    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
+    def _scan(self, folders: list[str], schema: StructType, where: str | None = None) -> DataFrame:
         if not folders:
             return small_frame(self.spark, [], schema)
         rows = self.spark.read.schema(schema).parquet(*map(self._folder.path, folders))
+        if where:
+            rows = rows.where(where)
         return rows if rows.columns == schema.names else rows.select(schema.names)
 
-    def _changes(self, table: _Table) -> DataFrame:
-        return self._scan(table.change_folders, change_schema(table.schema))
-
-    def _fold_small_folders(self, name: str) -> None:
-        table = self._tables[name]
-        latest = table.folders[-MAX_SMALL_FOLDERS:]
+    def _fold_small_folders(
+        self, name: str, folders: list[str], schema: StructType, key: Sequence[str] = ()
+    ) -> None:
+        """Replace the last folders by one if they are many and small. A key marks change sets."""
+        latest = folders[-MAX_SMALL_FOLDERS:]
         is_small = (self._folder.size(folder) < SMALL_FOLDER_BYTES for folder in latest)
         if len(latest) == MAX_SMALL_FOLDERS and all(is_small):
-            rows = self._scan(latest, table.schema)
-            folded = self._write(name, rows.sortWithinPartitions(rows.columns[0]))
-            table.folders[-MAX_SMALL_FOLDERS:] = [folded]
+            rows = self._scan(latest, schema)
+            rows = latest_changes(rows, key) if key else rows.sortWithinPartitions(schema.names[0])
+            folders[-MAX_SMALL_FOLDERS:] = [self._write(name, rows)]
 
-    def _fold_change_sets(self, name: str) -> None:
-        table = self._tables[name]
-        if len(table.change_folders) < MAX_CHANGE_SETS:
-            return
+    def _is_due_for_rewrite(self, table: _Table) -> bool:
+        if table.last_change % MAX_SMALL_FOLDERS:
+            return False
         changed_bytes = sum(map(self._folder.size, table.change_folders))
-        if changed_bytes >= REWRITE_AT_SHARE * sum(map(self._folder.size, table.folders)):
-            # In key order, so that a lookup of recent ids skips the old files.
-            self.replace(name, self.read(name).orderBy(table.key))
-        else:
-            folded = latest_changes(self._changes(table), table.key)
-            table.change_folders = [self._write(name, folded)]
+        return changed_bytes >= REWRITE_AT_SHARE * sum(map(self._folder.size, table.folders))
 
 
 def _part_label(folder: str) -> str:

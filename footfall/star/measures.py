@@ -1,4 +1,8 @@
-"""Every measure and dimension of the reports, defined once over the one-row-per-session table."""
+"""Every measure and dimension of the reports, defined once over the one-row-per-session table.
+
+Measures weigh each row by its ``session_count``. That is 1 for a session, and more for a row that
+sums up several, so all measures but ``users`` also work on sessions that were grouped beforehand.
+"""
 
 from typing import NamedTuple
 
@@ -11,6 +15,8 @@ from footfall.rules import Rules
 # Monthly reports leave out the sessions without a date.
 DATED = "month_start IS NOT NULL"
 
+_SESSIONS = "sum(session_count)"
+
 
 class Field(NamedTuple):
     """A Spark SQL expression over sessions, and the session figures that it reads."""
@@ -29,7 +35,7 @@ def measures(rules: Rules) -> dict[str, Field]:
     paid_search = f"traffic_source_type IN ({literals(rules.paid_search)})"
     net_revenue = "sum(revenue_usd) - sum(refunds_usd)"
     fields = {
-        "sessions": Field("count(*)"),
+        "sessions": Field(f"coalesce({_SESSIONS}, 0)"),
         "users": Field("count(DISTINCT user_id)"),
         "new_sessions": _count("is_repeat_session = 0"),
         "new_session_pct": _share("is_repeat_session = 0"),
@@ -37,15 +43,15 @@ def measures(rules: Rules) -> dict[str, Field]:
         "paid_search_sessions": _count(paid_search),
         "paid_search_pct": _share(paid_search),
         "pageviews": _total("pageviews"),
-        "pageviews_per_session": Field("avg(pageviews)", ("pageviews",)),
-        "avg_session_seconds": Field("avg(session_seconds)", ("session_seconds",)),
+        "pageviews_per_session": _mean("pageviews"),
+        "avg_session_seconds": _mean("session_seconds"),
         "bounced_sessions": _count("bounced", "bounced"),
         "bounce_rate_pct": _share("bounced", "bounced"),
         "engaged_sessions": _count("engaged", "engaged"),
         "engagement_rate_pct": _share("engaged", "engaged"),
         "converted_sessions": _count("converted", "converted"),
         "orders": _total("orders"),
-        "conversion_rate_pct": Field(percent("sum(orders)", "count(*)"), ("orders",)),
+        "conversion_rate_pct": Field(percent("sum(orders)", _SESSIONS), ("orders",)),
         "order_items": _total("order_items"),
         "revenue_usd": Field(money_total("revenue_usd"), ("revenue_usd",)),
         "profit_usd": Field(money_total("profit_usd"), ("profit_usd",)),
@@ -54,12 +60,12 @@ def measures(rules: Rules) -> dict[str, Field]:
             money(f"coalesce({net_revenue}, 0)"), ("revenue_usd", "refunds_usd")
         ),
         "net_revenue_per_session": Field(
-            f"try_divide(double({net_revenue}), count(*))", ("revenue_usd", "refunds_usd")
+            f"double({net_revenue}) / {_SESSIONS}", ("revenue_usd", "refunds_usd")
         ),
     }
     for device in ("desktop", "mobile"):
         on_device = f"device_type = {literal(device)}"
-        rate = percent(f"sum(orders) FILTER (WHERE {on_device})", f"count_if({on_device})")
+        rate = percent(f"sum(orders) FILTER (WHERE {on_device})", _sessions_where(on_device))
         fields[f"{device}_sessions"] = _count(on_device)
         fields[f"{device}_cvr_pct"] = Field(rate, ("orders",))
     for page in rules.funnel_columns:
@@ -109,13 +115,21 @@ def outcome_dimensions(rules: Rules) -> dict[str, Field]:
     }
 
 
+def _sessions_where(condition: str) -> str:
+    return f"coalesce(sum(if({condition}, session_count, 0)), 0)"
+
+
 def _count(condition: str, *needs: str) -> Field:
-    return Field(f"count_if({condition})", needs)
+    return Field(_sessions_where(condition), needs)
 
 
 def _share(condition: str, *needs: str) -> Field:
-    return Field(percent(f"count_if({condition})", "count(*)"), needs)
+    return Field(percent(_sessions_where(condition), _SESSIONS), needs)
 
 
 def _total(figure: str) -> Field:
     return Field(f"coalesce(sum({figure}), 0)", (figure,))
+
+
+def _mean(figure: str) -> Field:
+    return Field(f"sum({figure}) / {_SESSIONS}", (figure,))

@@ -160,8 +160,9 @@ def _sessions(star: Star, by: Sequence[str], figures: Iterable[str], slicers: Sl
         sessions = join_parents(detail, parents, SESSION_ID, "inner", sample_from=fact)
 
     sessions = slicers.keep_picked(sessions, catalogue.outcome_dimensions(star.rules))
-    derived = {name: used[name].expression for name in by if name not in sessions.columns}
-    return sessions.select("*", *named(**derived)) if derived else sessions
+    wanted = {name: used[name].expression for name in by} | {"session_count": "1L"}
+    missing = {name: value for name, value in wanted.items() if name not in sessions.columns}
+    return sessions.select("*", *named(**missing))
 
 
 def _pages_viewed(star: Star, by: Sequence[str], slicers: Slicers) -> DataFrame:

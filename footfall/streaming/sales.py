@@ -6,7 +6,6 @@ from footfall.functions.columns import named
 from footfall.functions.numbers import money, money_total
 from footfall.functions.times import seconds_between
 from footfall.operators.frames import union_all
-from footfall.operators.lookups import matching
 from footfall.operators.skew import join_parents
 from footfall.rules import DEFAULT_RULES, Rules
 from footfall.sources.layer import Layer
@@ -88,11 +87,11 @@ def _credit(layer: Layer, events: DataFrame) -> None:
     new_sessions = first_arrivals(layer, SEEN_SESSIONS, visits, [SESSION_ID])
     due = events.where("order_id IS NOT NULL").selectExpr(*_ORDER, "false AS waited")
     if WAITING_ORDERS in layer.tables:
-        released = matching(layer.read(WAITING_ORDERS), new_sessions, [SESSION_ID])
+        released = layer.look_up(WAITING_ORDERS, new_sessions, [SESSION_ID])
         due = due.unionByName(released.selectExpr(*_ORDER, "true AS waited"))
 
     orders = due.groupBy(_ORDER).agg(*named(waited="any(waited)"))
-    sessions = matching(layer.read(SEEN_SESSIONS), due, [SESSION_ID])
+    sessions = layer.look_up(SEEN_SESSIONS, due, [SESSION_ID])
     credited = join_parents(orders, sessions, SESSION_ID, sample_from=due).selectExpr(
         *_ORDER,
         "date(created_at) AS session_date",

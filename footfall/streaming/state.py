@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from footfall.functions.columns import named
-from footfall.operators.lookups import matching, unseen
+from footfall.operators.lookups import unseen
 from footfall.sources.layer import Layer
 
 
@@ -20,8 +20,10 @@ def first_arrivals(layer: Layer, name: str, rows: DataFrame, key: Sequence[str])
 
     The key begins with an id, and no part of it is null.
     """
-    is_first_batch = name not in layer.tables
-    new = rows.dropDuplicates(list(key)) if is_first_batch else unseen(rows, layer.read(name), key)
+    if name in layer.tables:
+        new = unseen(rows, layer.look_up(name, rows, key), key)
+    else:
+        new = rows.dropDuplicates(list(key))
     return layer.append(name, new.sortWithinPartitions(key[0]))
 
 
@@ -34,5 +36,5 @@ def accumulate(
     result on their own output, as ``sum``, ``min`` and ``max`` do, and keep the parts' names.
     """
     if name in layer.tables:
-        parts = parts.unionByName(matching(layer.read(name), parts, key).selectExpr(*parts.columns))
+        parts = parts.unionByName(layer.look_up(name, parts, key).selectExpr(*parts.columns))
     return layer.upsert(name, parts.groupBy(*key).agg(*named(**totals)), key)

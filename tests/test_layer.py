@@ -49,7 +49,7 @@ def test_superseded_folders_are_listed_and_left_in_place(spark, tmp_path):
 
 @pytest.mark.parametrize("untouched_rows", [0, 20_000])
 def test_upserts_behave_like_a_dictionary(spark, tmp_path, monkeypatch, untouched_rows):
-    monkeypatch.setattr(layer_module, "MAX_CHANGE_SETS", 3)
+    monkeypatch.setattr(layer_module, "MAX_SMALL_FOLDERS", 3)
     draw = random.Random(3)
     expected = {key: key for key in range(100, 100 + untouched_rows)}
     layer = Layer(spark, tmp_path)
@@ -68,6 +68,8 @@ def test_upserts_behave_like_a_dictionary(spark, tmp_path, monkeypatch, untouche
         layer = Layer(spark, tmp_path)
         found = layer.read("t").collect()
         assert len(found) == len(expected) and dict(found) == expected
+        touched = {key: value for key, value, gone in changes if not gone}
+        assert dict(layer.look_up("t", rows, ["key"]).collect()) == touched
 
     assert first_files.issubset(layer.read("t").inputFiles()) == bool(untouched_rows)
 

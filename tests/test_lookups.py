@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.frames import small_frame
 from footfall.operators.lookups import ID_RANGES, id_ranges, matching, not_matching
-from footfall.scratch import materialize
+from footfall.sources.layer import Layer
 from tests.support import assert_same_rows, rows_of
 
 IDS = [None, -(2**63), -33, -1, 0, 1, 31, 32, 10**12, 2**63 - 1]
@@ -30,14 +30,17 @@ def test_scattered_ids_give_a_bounded_condition(spark):
     assert ids.where(condition).count() == 10_000
 
 
-def test_history_between_an_old_id_and_the_recent_ones_is_not_read(spark):
-    stored = materialize(spark.range(0, 30_000, numPartitions=3), "history")
-    # The rows of the middle file are overwritten on purpose, so that reading them would fail.
-    middle = Path(sorted(stored.inputFiles())[1].removeprefix("file://"))
-    content = middle.read_bytes()
-    middle.write_bytes(content[:4] + bytes(1_000) + content[1_004:])
+def test_history_between_an_old_id_and_the_recent_ones_is_not_read(spark, tmp_path):
+    layer = Layer(spark, tmp_path)
+    stored = layer.upsert("t", spark.range(0, 30_000, numPartitions=3), ["id"])
+    changed = layer.upsert("t", spark.range(12_000, 18_000, numPartitions=1), ["id"])
+    # The rows with middling ids are overwritten on purpose, so that reading them would fail.
+    for file in (sorted(stored.inputFiles())[1], *changed.inputFiles()):
+        path = Path(file.removeprefix("file://"))
+        content = path.read_bytes()
+        path.write_bytes(content[:4] + bytes(1_000) + content[1_004:])
 
     batch = small_frame(spark, [(5,), (29_000,), (29_990,), (31_000,)], "id long")
-    assert rows_of(matching(stored, batch, ["id"])) == [(5,), (29_000,), (29_990,)]
+    assert rows_of(layer.look_up("t", batch, ["id"])) == [(5,), (29_000,), (29_990,)]
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        stored.collect()
+        layer.read("t").collect()
