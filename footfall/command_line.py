@@ -38,7 +38,8 @@ _OPTION_TYPES = {
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and print or write its result. The exit code is 1 if a data check failed."""
-    options = _parser().parse_args(argv)
+    parser = _parser()
+    options = parser.parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("footfall").setLevel(logging.INFO)
     try:
@@ -46,6 +47,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     except CheckFailed as failure:
         print(f"Check failed: {failure}", file=sys.stderr)
         return 1
+    except ValueError as mistake:
+        parser.error(str(mistake))
     if options.output:
         result.write.parquet(options.output)
     elif options.show:

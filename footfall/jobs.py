@@ -130,6 +130,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         segments.user_segments,
     ),
     "Streams": (
+        csv_files.append_uploads,
         ingest.stream_load_raw,
         ingest.stream_fact_sessions,
         live_traffic.stream_hourly_traffic,

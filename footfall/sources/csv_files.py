@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.functions.columns import named
+from footfall.operators.lookups import id_ranges
 from footfall.scratch import scratch_folder
+from footfall.sources.folder import Folder
 from footfall.sources.layer import Layer
-from footfall.sources.schemas import LANDING
+from footfall.sources.schemas import LANDING, LANDING_SCHEMA
+from footfall.sources.tables import read_landing
 
 _FOLDER_NAME = "split_part(_metadata.file_path, '/', -2)"
 
@@ -52,4 +55,26 @@ def stage_uploads(spark: SparkSession, uploads: str, target: str | None = None)
     layer = Layer(spark, target or scratch_folder(spark, "landing"))
     layer.replace(LANDING, read_upload_files(spark, uploads))
     layer.publish()
-    return layer.read(LANDING).groupBy("upload_id", "file_name").agg(*named(lines="count(*)"))
+    return _files(layer.read(LANDING))
+
+
+def append_uploads(spark: SparkSession, uploads: str, target: str | None = None) -> DataFrame:
+    """Add the lines of new files to the landing folder that ``stream_load_raw`` follows.
+
+    Lines that are there already are left out, so a stopped run can be repeated. To save reading
+    earlier uploads again, name only the folder of the new one. Returns all staged files.
+    """
+    folder = Folder(spark, target or scratch_folder(spark, "landing"))
+    lines = read_upload_files(spark, uploads)
+    if folder.matches(f"{LANDING}.parquet"):
+        staged = read_landing(spark, folder.location)
+        (last_id,) = staged.selectExpr("coalesce(max(line_id), 0)").first()
+        nearby = staged.where(id_ranges(lines, "upload_id"))
+        lines = lines.join(nearby, ["upload_id", "file_name", "line_no"], "left_anti")
+        lines = lines.withColumn("line_id", lines["line_id"] + last_id)
+    lines.select(LANDING_SCHEMA.names).write.parquet(folder.path(f"{LANDING}.parquet"), "append")
+    return _files(read_landing(spark, folder.location))
+
+
+def _files(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("upload_id", "file_name").agg(*named(lines="count(*)"))

@@ -41,7 +41,10 @@ def read_raw_stream(spark: SparkSession, location: str, table: RawTable, pace: P
 def read_landing_stream(spark: SparkSession, location: str, pace: Pace) -> DataFrame:
     """The uploaded lines in ``landing_lines.parquet``, a file or a folder that gains files."""
     if Layer(spark, location).release:
-        raise ValueError(f"{location} is staged as a whole, so a stream would load its lines twice")
+        raise ValueError(
+            f"{location} is staged as a whole, so a stream would load its lines twice;"
+            " fill another location with append_uploads"
+        )
     # The braces make the path a glob: as a plain path, the file source accepts folders only.
     return _read_files(spark, f"{location}/{{{LANDING}.parquet}}", LANDING_SCHEMA, pace)
 

@@ -60,6 +60,12 @@ def test_question_with_own_rules(run, tmp_path):
     assert run("semantic_model_query", f"{question} --rules {rules}") == [("mail", 2, 1)]
 
 
+def test_unknown_dimension_ends_with_the_known_ones(run, capsys):
+    with pytest.raises(SystemExit):
+        run("kpi_traffic", "--pick device=mobile")
+    assert "device_type" in capsys.readouterr().err
+
+
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])

@@ -3,11 +3,13 @@
 import pytest
 
 from footfall.plain_sql import plain_sql
+from footfall.sources.csv_files import append_uploads
 from footfall.sources.layer import Layer
+from footfall.sources.tables import read_landing
 from footfall.streaming import ingest, sales, traffic
 from footfall.streaming.runner import Pace
 from tests.awkward_shop import awkward_tables
-from tests.support import add_files, assert_matches_sql, at, landing_rows, rows_of, write_shop
+from tests.support import add_files, assert_matches_sql, at, rows_of, write_shop
 
 STREAMS = [
     ingest.stream_load_raw,
@@ -21,7 +23,10 @@ STREAMS = [
 
 
 @pytest.mark.parametrize("stream", STREAMS)
-def test_stops_and_late_rows_lose_and_double_nothing(spark, tmp_path, stop_at_publish, stream):
+def test_stops_and_late_rows_lose_and_double_nothing(
+    spark, tmp_path, monkeypatch, stop_at_publish, stream
+):
+    monkeypatch.setattr("footfall.sources.layer.MAX_SMALL_FOLDERS", 2)
     tables, target = awkward_tables(seed=3), str(tmp_path / "target")
 
     def arrive(part):
@@ -72,13 +77,18 @@ def test_earlier_view_that_arrives_late_becomes_the_landing_page(spark, tmp_path
     assert spark.read.parquet(*set(progress.inputFiles()) - before).count() == 1
 
 
-def test_stream_follows_the_raw_layer_that_another_stream_loads(spark, tmp_path):
-    raw, target = str(tmp_path / "raw"), str(tmp_path / "target")
-    for upload, ids in enumerate([(1, 2), (2, 3, "NULL")]):
+def test_csv_files_flow_through_the_raw_layer_into_a_live_table(spark, tmp_path):
+    uploads, landing, raw, live = (tmp_path / name for name in ("csv", "landing", "raw", "live"))
+    for upload, ids in enumerate([(1, 2), (2, 3, "NULL")], 1):
         lines = ["header", *(f"{key},2015-01-01 09:30:00,7,/home" for key in ids)]
-        uploaded = landing_rows((upload, "website_pageviews.csv", lines))
-        ingest.stream_load_raw(spark, add_files(tmp_path, landing_lines=uploaded), raw)
-        hours = traffic.stream_hourly_traffic(spark, raw, target)
+        (uploads / str(upload)).mkdir(parents=True)
+        (uploads / str(upload) / "website_pageviews.csv").write_text("\n".join(lines))
+        append_uploads(spark, f"{uploads}/{upload}", str(landing))
+        append_uploads(spark, str(uploads), str(landing))
+        loaded = ingest.stream_load_raw(spark, str(landing), str(raw))
+        hours = traffic.stream_hourly_traffic(spark, str(raw), str(live))
+    assert [row[0] for row in rows_of(read_landing(spark, str(landing)))] == list(range(1, 8))
+    assert loaded.first().rows_loaded == 5
     assert rows_of(hours) == [(at("2015-01-01 09:00"), "home", 3, 1)]
 
 
