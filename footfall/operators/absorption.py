@@ -68,10 +68,9 @@ class _Hubs:
     def __init__(self, chain: DataFrame, count: int):
         self._spark = chain.sparkSession
         totals = chain.groupBy("state").agg(*named(total="sum(weight)", won="sum(won)"))
-        busiest = totals.orderBy(F.desc("total"), "state").take(count)
-        self.states = [hub.state for hub in busiest]
-        self.totals = np.array([hub.total for hub in busiest])
-        self.wins = np.array([hub.won for hub in busiest])
+        busiest = totals.orderBy(F.desc("total"), "state").limit(count).toArrow()
+        self.states = busiest["state"].to_pylist()
+        self.totals, self.wins = busiest["total"].to_numpy(), busiest["won"].to_numpy()
         self.numbers = F.broadcast(
             small_frame(self._spark, enumerate(self.states), "hub int, state string")
         )

@@ -7,7 +7,7 @@ from footfall.functions.columns import named
 from footfall.functions.numbers import money_total
 from footfall.functions.times import month_start
 from footfall.operators.frames import union_all, without_copies
-from footfall.operators.lookups import id_ranges, unseen
+from footfall.operators.lookups import id_ranges, not_matching, unseen
 from footfall.operators.skew import join_parents
 from footfall.rules import DEFAULT_RULES, Rules
 from footfall.scratch import scratch_folder, staged
@@ -23,6 +23,9 @@ UPLOADED_ROWS = "uploaded_rows"
 
 _ORDER_MONTH = "coalesce(string(order_date_key DIV 100), 'undated')"
 
+# Identifies a row of the pageview fact, even among the copies that a full build keeps.
+_PLACE_IN_SESSION = (SESSION_ID, "page_order")
+
 
 def upsert_sessions(
     spark: SparkSession, raw: str, target: str | None = None, landing: str | None = None
@@ -41,9 +44,9 @@ def upsert_sessions(
 
     stored, uploaded = layer.read(SESSIONS.name), layer.read(UPLOADED_ROWS)
     row = f"struct({', '.join(SESSIONS.columns)})"
-    replaced = _replaced_by(stored, uploaded).selectExpr(SESSION_ID, f"{row} AS stored")
+    replaced = without_copies(_replaced_by(stored, uploaded))
     changes = (
-        uploaded.join(replaced, SESSION_ID, "left")
+        uploaded.join(replaced.selectExpr(SESSION_ID, f"{row} AS stored"), SESSION_ID, "left")
         .where(f"NOT stored <=> {row}")
         .selectExpr(*SESSIONS.columns, "if(stored IS NULL, 'inserted', 'updated') AS merge_result")
     )
@@ -65,10 +68,11 @@ def restate_order_months(
     layer = Layer(spark, target or scratch_folder(spark, "orders"))
     layer.replace_all(_uploads(read_landing(spark, landing or raw), ORDERS))
     if FACT_ORDERS not in layer.tables:
-        history = order_facts(without_copies(RawTables(spark, raw)[ORDERS]))
-        layer.replace_parts(FACT_ORDERS, history, _ORDER_MONTH, labels=[])
+        history = order_facts(RawTables(spark, raw)[ORDERS])
+        layer.replace_parts(FACT_ORDERS, without_copies(history), _ORDER_MONTH)
     elif not layer.is_in_parts(FACT_ORDERS):
-        raise ValueError(f"The order fact at {target} is not stored by month")
+        # The fact of a full build is filed by month once, on its first restatement.
+        layer.replace_parts(FACT_ORDERS, without_copies(layer.read(FACT_ORDERS)), _ORDER_MONTH)
 
     uploaded = order_facts(layer.read(UPLOADED_ROWS))
     replaced = _replaced_by(layer.read(FACT_ORDERS), uploaded)
@@ -104,8 +108,8 @@ def merge_pageviews(batch: DataFrame, target: str, rules: Rules = DEFAULT_RULES)
     """Add raw pageviews to the pageview fact at a location, as if it had been rebuilt with them.
 
     A late view moves the later views of its session, so the sessions in the batch, and only those,
-    are numbered again; of their rows only the new and the moved ones are written. The fact holds
-    each view once, and views that it already has change nothing. Returns the fact with each view's
+    are numbered again; of their rows only the new and the moved ones are written. A view is added
+    once, and views that the fact already has change nothing. Returns the fact with each view's
     ``previous_page_order``, which is null for new views.
     """
     layer = Layer(batch.sparkSession, target)
@@ -123,9 +127,9 @@ def merge_pageviews(batch: DataFrame, target: str, rules: Rules = DEFAULT_RULES)
     earlier = _stored_in_sessions_of(batch, layer).selectExpr(*new.columns, previous)
     with staged(union_all([earlier, new], fill_missing=True)) as together:
         moved = number_pageviews(together).where("NOT page_order <=> previous_page_order")
-        changes = layer.upsert(FACT_PAGEVIEWS, moved, [VIEW_ID])
+        changes = layer.upsert(FACT_PAGEVIEWS, moved, _PLACE_IN_SESSION)
     layer.publish()
-    return stored.join(changes, VIEW_ID, "left_anti").unionByName(changes)
+    return not_matching(stored, changes, _PLACE_IN_SESSION).unionByName(changes)
 
 
 def _uploads(lines: DataFrame, table: RawTable) -> dict[str, DataFrame]:

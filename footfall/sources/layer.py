@@ -80,8 +80,8 @@ class Layer:
     def read(self, name: str, where: str | None = None) -> DataFrame:
         """The current rows of a table.
 
-        A condition given here also prunes the change sets, which a later filter would not. It may
-        test only columns that upserts never change.
+        A condition given here also prunes the change sets, which a later filter would not. If it
+        tests a column that upserts change, superseded rows that meet it may show up too.
         """
         if name not in self._tables:
             raise KeyError(f"No table {name} at {self._folder.location}")
@@ -169,13 +169,16 @@ class Layer:
         folders = [folder for folder in table.folders if _part_label(folder) in wanted]
         return self._scan(folders, table.schema)
 
-    def replace_parts(self, name: str, rows: DataFrame, label: str, labels: Iterable[str]) -> None:
-        """Drop the parts with these labels and add the rows, filed by the ``label`` expression.
+    def replace_parts(
+        self, name: str, rows: DataFrame, label: str, labels: Iterable[str] | None = None
+    ) -> None:
+        """Drop the parts with these labels, or all, and add the rows by their ``label`` expression.
 
         Labels consist of letters, digits and hyphens. The files of all other parts stay in use.
         """
-        self.declare(name, rows.schema)
-        table, dropped = self._tables[name], set(labels)
+        if labels is None:
+            self._tables[name] = _Table(rows.schema.jsonValue())
+        table, dropped = self._tables[name], set(labels or ())
         written = self._write(name, rows.withColumn("part", F.expr(label)), ["part"])
         table.folders = [folder for folder in table.folders if _part_label(folder) not in dropped]
         table.folders += [f"{written}/{part}" for part in self._folder.matches(f"{written}/part=*")]

@@ -89,7 +89,7 @@ def test_small_appends_are_folded_together_and_large_ones_are_not(spark, tmp_pat
 
 def test_replacing_parts_keeps_the_files_of_the_others(spark, tmp_path):
     layer, label = Layer(spark, tmp_path), "string(id DIV 10)"
-    layer.replace_parts("t", spark.range(30), label, [])
+    layer.replace_parts("t", spark.range(30), label)
     kept = layer.read_parts("t", ["0"]).inputFiles()
     layer.replace_parts("t", spark.range(25, 27), label, ["1", "2"])
     assert rows_of(layer.read("t")) == [(n,) for n in [*range(10), 25, 26]]

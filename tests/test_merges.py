@@ -4,21 +4,22 @@ import random
 from datetime import date
 from decimal import Decimal
 
-import pytest
-
 from footfall.operators.frames import small_frame
+from footfall.plain_sql import plain_sql
 from footfall.plans.merges import (
     IGNORED_LINES,
+    add_pageviews,
     merge_pageviews,
     restate_order_months,
     upsert_sessions,
 )
 from footfall.sources.layer import Layer
 from footfall.sources.schemas import PAGEVIEWS, SESSIONS
+from footfall.sources.tables import RawTables
 from footfall.star.facts import fact_orders, fact_pageviews
 from footfall.star.model import FACT_ORDERS, FACT_PAGEVIEWS
 from tests.awkward_shop import awkward_tables
-from tests.support import at, landing_rows, rows_of, write_shop
+from tests.support import assert_matches_sql, at, landing_rows, rows_of, write_shop
 
 
 def files_of(spark, location, table):
@@ -82,12 +83,26 @@ def test_restating_moves_an_order_and_leaves_other_months_alone(spark, tmp_path,
     assert "201501" in kept
 
 
-def test_restating_refuses_a_fact_that_is_not_stored_by_month(spark, awkward_shop, tmp_path):
-    layer = Layer(spark, tmp_path)
-    layer.replace(FACT_ORDERS, fact_orders(spark, awkward_shop))
+def test_tables_of_a_full_load_and_build_can_be_updated_in_place(strained, awkward_shop, tmp_path):
+    views = awkward_tables(seed=1)[PAGEVIEWS.name]
+    early, late = [v for v in views if v[0] % 3], {v for v in views if not v[0] % 3}
+    history = write_shop(tmp_path / "early", website_pageviews=early)
+    target = str(tmp_path / "target")
+    layer = Layer(strained, target)
+    layer.replace(SESSIONS.name, RawTables(strained, awkward_shop)[SESSIONS])
+    layer.replace(FACT_ORDERS, fact_orders(strained, awkward_shop))
+    layer.replace(FACT_PAGEVIEWS, fact_pageviews(strained, history))
     layer.publish()
-    with pytest.raises(ValueError, match="by month"):
-        restate_order_months(spark, awkward_shop, str(tmp_path))
+
+    for job in (upsert_sessions, restate_order_months):
+        result = job(strained, awkward_shop, target)
+        assert_matches_sql(result.distinct(), plain_sql(job), awkward_shop)
+    for half in (0, 1):
+        batch = [view for view in views if view[0] % 2 == half]
+        add_pageviews(strained, write_shop(tmp_path / str(half), website_pageviews=batch), target)
+    everything = write_shop(tmp_path / "all", website_pageviews=[*early, *late])
+    merged = Layer(strained, target).read(FACT_PAGEVIEWS)
+    assert rows_of(merged) == rows_of(fact_pageviews(strained, everything))
 
 
 def test_merging_batches_in_any_order_equals_a_rebuild(strained, tmp_path):
