@@ -1,9 +1,9 @@
 """A forecast of daily sessions per traffic source.
 
 The whole shop's traffic gives a linear trend and a factor for each weekday and month, and each
-source follows that shape at its own recent level. Peak days and outages say nothing about ordinary
-days and are all but left out of the fit. The fit consists of windows over one row per source and
-day, so a source with most of the sessions costs no more than any other.
+source follows that shape at its own recent level. Peaks, outages and the times when the shop was
+closed say nothing about ordinary days and are left out. The fit consists of windows over one row
+per source and day, so a source with most of the sessions costs no more than any other.
 """
 
 import logging
@@ -26,10 +26,12 @@ MIN_TREND_DAYS = 28
 LEVEL_HALF_LIFE_DAYS = 14
 
 # A day is unusual if it is further from the days around it than both a share and a number of
-# standard deviations allow. It then has this weight in the fit instead of 1.
+# standard deviations allow.
 UNUSUAL_SHARE = 0.35
 UNUSUAL_DEVIATIONS = 3.0
-UNUSUAL_WEIGHT = 1e-6
+
+# Weeks with less than this share of the typical traffic count as a time when the shop was closed.
+MIN_OPEN_SHARE = 0.15
 
 # A factor is drawn towards 1 as if this many sessions had shown no effect.
 PRIOR_SESSIONS = 100
@@ -68,7 +70,10 @@ def daily_sessions_forecast(
 
 def extend_counts(counts: DataFrame, first_day: date, days: int) -> DataFrame:
     """The forecast and the baseline from a frame of ``sessions`` by source and ``session_date``."""
-    series = _with_trend(_with_weights(_every_day(counts, first_day, days)))
+    series = _with_trend(_with_weights(_every_day(counts, first_day, days)), "total")
+    # Busy months tilt the first line, so it is fitted again with their effect taken out.
+    series = series.selectExpr("*", f"total / {_factor('total', 'month')} AS evened")
+    series = _with_trend(series, "evened")
     for counted, season in (("total", "weekday"), ("total", "month"), ("sessions", "weekday")):
         series = series.withColumn("shape", F.expr(f"shape * {_factor(counted, season)}"))
 
@@ -106,31 +111,39 @@ def _every_day(counts: DataFrame, first_day: date, days: int) -> DataFrame:
 
 
 def _with_weights(series: DataFrame) -> DataFrame:
-    """Add each day's ``weight`` in the fit: 1 if ordinary, tiny if unusual, 0 if still to come."""
+    """Add each day's ``weight`` in the fit: 1 if it is past and ordinary, else 0.
+
+    Only medians decide what is ordinary, so that no day can, by its size, make others look odd.
+    """
+    traded = "if(day < 0 AND total > 0, total, NULL)"
+    of_weekday = f"coalesce(percentile({traded}, 0.5) OVER ({_SERIES}, weekday), 1)"
     nearby = f"{_SERIES} ORDER BY day ROWS BETWEEN 7 PRECEDING AND 7 FOLLOWING"
-    usual = f"shape * percentile(if(day < 0, total / shape, NULL), 0.5) OVER ({nearby})"
+    usual = f"of_weekday * percentile(if(day < 0, total / of_weekday, NULL), 0.5) OVER ({nearby})"
+    is_open = f"usual + 1 >= {MIN_OPEN_SHARE}D * of_weekday"
     allowed = f"greatest({UNUSUAL_SHARE}D * usual, {UNUSUAL_DEVIATIONS}D * sqrt(usual + 1))"
-    weight = f"weight * if(abs(total - usual) <= {allowed}, 1, {UNUSUAL_WEIGHT}D)"
+    ordinary = f"day < 0 AND {is_open} AND abs(total - usual) <= {allowed}"
+    weight = f"double(if(any(ordinary) OVER ({_SERIES}), ordinary, day < 0))"
     return (
-        series.selectExpr("*", "double(day < 0) AS weight", "1D AS shape")
-        .withColumn("shape", F.expr(_factor("total", "weekday")))
-        .withColumn("usual", F.expr(usual))
-        .withColumn("weight", F.expr(weight))
+        series.selectExpr("*", f"{of_weekday} AS of_weekday")
+        .selectExpr("*", f"{usual} AS usual")
+        .selectExpr("*", f"{ordinary} AS ordinary")
+        .selectExpr("*", f"{weight} AS weight")
     )
 
 
-def _with_trend(series: DataFrame) -> DataFrame:
+def _with_trend(series: DataFrame, counted: str) -> DataFrame:
     """Set ``shape`` to the least-squares line, kept above zero. It is flat for a short history."""
-    ordinary = "if(weight = 1, total, NULL)"
-    fit = named(
-        fitted_days=f"count({ordinary}) OVER ({_SERIES})",
-        mean=f"avg({ordinary}) OVER ({_SERIES})",
-        intercept=f"regr_intercept({ordinary}, day) OVER ({_SERIES})",
-        slope=f"regr_slope({ordinary}, day) OVER ({_SERIES})",
-    )
+    ordinary = f"if(weight = 1, {counted}, NULL)"
+    fit = {
+        "fitted_days": f"count({ordinary})",
+        "mean": f"avg({ordinary})",
+        "intercept": f"regr_intercept({ordinary}, day)",
+        "slope": f"regr_slope({ordinary}, day)",
+    }
     line = "greatest(intercept + slope * day, mean / 10)"
     shape = f"if(fitted_days >= {MIN_TREND_DAYS} AND mean > 0, {line}, 1)"
-    return series.select("*", *fit).withColumn("shape", F.expr(shape))
+    per_source = {name: F.expr(f"{value} OVER ({_SERIES})") for name, value in fit.items()}
+    return series.withColumns(per_source).withColumn("shape", F.expr(shape))
 
 
 def _factor(counted: str, season: str) -> str:

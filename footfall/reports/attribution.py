@@ -1,14 +1,14 @@
 """Which traffic sources deserve the credit for orders, given the buyer's earlier visits."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from footfall.functions.columns import literals, named
+from footfall.functions.columns import first_match, literal, literals, named
+from footfall.operators.frames import without_copies
 from footfall.operators.ordered import OrderedGroups, following, running_count
-from footfall.reports.users import HAS_USER_AND_TIME, user_sessions
+from footfall.reports.users import user_sessions
 from footfall.star.facts import SESSION_ID, SOURCE
-from footfall.star.model import StarSource, open_star
-from footfall.star.rollup import roll_up
+from footfall.star.model import Star, StarSource, open_star
+from footfall.star.rollup import with_figures
 
 
 def order_touch_attribution(
@@ -16,54 +16,59 @@ def order_touch_attribution(
 ) -> DataFrame:
     """Each source's orders by first touch, by last touch, and shared equally over all touches.
 
-    An order's touches are its session and the same user's earlier ones within the lookback. They
-    are never paired with the order, which would be quadratic for a shared user id. A marker is put
-    into the user's timeline where the lookback opens; running counts at the session less those at
-    the marker are the touches, and the first visit after the marker is the first touch.
+    An order's touches are its session and the same user's earlier ones within the lookback.
     """
     star = open_star(spark, source)
-    types = star.rules.source_types
-    type_no = f"int(array_position(array({literals(types)}), {SOURCE}))"
+    credits = named(
+        first_touch_orders="sum(if(first_type = type_no, orders, 0))",
+        last_touch_orders="sum(if(last_type = type_no, orders, 0))",
+        linear_orders="sum(orders * (own_touches / all_touches))",
+    )
+    return (
+        _touches(star, lookback_days)
+        .selectExpr("*", "aggregate(touches, 0L, (total, n) -> total + n) AS all_touches")
+        .selectExpr("*", "posexplode(touches) AS (type_no, own_touches)")
+        .where("own_touches > 0")
+        .groupBy(named(**{SOURCE: f"array({literals(star.rules.source_types)})[type_no]"}))
+        .agg(*credits)
+    )
+
+
+def _touches(star: Star, lookback_days: int) -> DataFrame:
+    """Per session with orders: its touches by source number, and the first and last one's number.
+
+    Touches are never paired with the order, which would be quadratic for a shared user id. A marker
+    is put into the user's timeline where the lookback opens. Running counts at the session less
+    those at the marker are the touches, and the first visit after the marker is the first touch.
+    """
+    numbers = {name: number for number, name in enumerate(star.rules.source_types)}
+    type_no = first_match((f"{SOURCE} = {literal(name)}", n) for name, n in numbers.items())
+    visits = user_sessions(star).selectExpr(
+        SESSION_ID, "user_id", "created_at", "true AS is_visit", f"{type_no} AS type_no"
+    )
     timeline = (
-        roll_up(star, ["orders"])
-        .where(HAS_USER_AND_TIME)
-        .selectExpr("*", "explode(if(orders > 0, array(false, true), array(true))) AS is_visit")
+        with_figures(without_copies(visits), star, ["orders"])
+        .selectExpr("*", "explode(if(orders > 0, array(true, false), array(false))) AS is_marker")
         .selectExpr(
-            "user_id",
-            f"if(is_visit, created_at, created_at - INTERVAL {lookback_days} DAYS) AS created_at",
-            "is_visit",
             SESSION_ID,
+            "user_id",
             "orders",
-            f"if(is_visit, {type_no}, NULL) AS type_no",
+            f"if(is_marker, created_at - INTERVAL {lookback_days} DAYS, created_at) AS created_at",
+            "NOT is_marker AS is_visit",
+            "if(is_marker, NULL, type_no) AS type_no",
         )
     )
-    users = OrderedGroups(
-        user_sessions(star).withColumn("is_visit", F.lit(True)),
-        "user_id",
-        ["created_at", "is_visit", SESSION_ID],
+    so_far = {f"visits_{n}": running_count(f"type_no = {n}") for n in numbers.values()}
+    between = ", ".join(f"sum(if(is_visit, {count}, -{count}))" for count in so_far)
+    per_session = named(
+        touches=f"array({between})",
+        first_type="max(if(is_visit, NULL, next_type))",
+        last_type="max(type_no)",
     )
-    so_far = {f"visits_{n}": running_count(f"type_no = {n}") for n in range(1, len(types) + 1)}
-    touches = ", ".join(f"sum(if(is_visit, {name}, -{name}))" for name in so_far)
     return (
-        users.annotate(timeline, next_type=following("type_no", skip_nulls=True), **so_far)
+        OrderedGroups(visits, "user_id", ["created_at", "is_visit", SESSION_ID])
+        .annotate(timeline, next_type=following("type_no", skip_nulls=True), **so_far)
         .where("orders > 0")
         .groupBy("user_id", SESSION_ID, "orders")
-        .agg(
-            *named(
-                touches=f"array({touches})",
-                first_type="max(if(is_visit, NULL, next_type))",
-                last_type="max(type_no)",
-            )
-        )
-        .selectExpr("*", "aggregate(touches, 0L, (total, n) -> total + n) AS all_touches")
-        .selectExpr("*", "posexplode(touches) AS (place, own_touches)")
-        .where("own_touches > 0")
-        .groupBy(*named(traffic_source_type=f"array({literals(types)})[place]"))
-        .agg(
-            *named(
-                first_touch_orders="sum(if(first_type = place + 1, orders, 0))",
-                last_touch_orders="sum(if(last_type = place + 1, orders, 0))",
-                linear_orders="sum(orders * (own_touches / all_touches))",
-            )
-        )
+        .agg(*per_session)
     )

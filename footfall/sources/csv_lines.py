@@ -134,13 +134,14 @@ def csv_orders_typed(spark: SparkSession, landing: str) -> DataFrame:
 def _split(table: RawTable) -> Column:
     if table.quoted:
         return F.expr(f"regexp_extract_all(concat(line_text, ','), {literal(_QUOTED_FIELD)})")
-    return F.expr(f"split({without_final_cr('line_text')}, ',')")
+    return F.expr("split(line_text, ',')")
 
 
 def _field_text(place: int, table: RawTable) -> str:
+    field = f"get(fields, {place})"
     if not table.quoted:
-        return f"trim(get(fields, {place}))"
-    text = f"trim(TRAILING ', ' FROM ltrim(get(fields, {place})))"
+        return f"trim({without_final_cr(field) if place == len(table.columns) - 1 else field})"
+    text = f"trim(TRAILING ', ' FROM ltrim({field}))"
     enclosed = f"""replace(substring({text}, 2, length({text}) - 2), '""', '"')"""
     return f"""if(startswith({text}, '"'), {enclosed}, {text})"""
 

@@ -66,10 +66,15 @@ def figure_names(rules: Rules) -> list[str]:
 
 def roll_up(star: Star, names: Iterable[str] = ()) -> DataFrame:
     """The distinct sessions with the named figures. Rows of unknown sessions are ignored."""
+    sessions = without_copies(star.sessions) if star.rollup is None else star.rollup
+    return with_figures(sessions, star, names)
+
+
+def with_figures(sessions: DataFrame, star: Star, names: Iterable[str]) -> DataFrame:
+    """Add to some distinct sessions those of the named figures that they do not have yet."""
     names = set(names)
     if unknown := names.difference(figure_names(star.rules)):
         raise ValueError(f"Unknown session figures: {sorted(unknown)}")
-    sessions = without_copies(star.sessions) if star.rollup is None else star.rollup
     names.difference_update(sessions.columns)
     if of_views := _chosen(view_figures(star.rules), names):
         sessions = _attach(sessions, _views_per_session(star, of_views), of_views)

@@ -71,14 +71,15 @@ def test_forecast_beats_last_week_and_is_blind_to_later_sessions(spark, generate
     assert_same_rows(rows_of(blind.drop("actual_sessions")), rows_of(days.drop("actual_sessions")))
 
 
-def test_forecast_recovers_trend_and_seasons_despite_peaks_and_outages(spark):
+@pytest.mark.parametrize(("peak", "strays"), [(4, []), (10**6, [(date(1970, 1, 1), "small", 1)])])
+def test_forecast_recovers_trend_and_seasons_despite_peaks_and_outages(spark, peak, strays):
     days = pd.date_range("2012-01-01", "2015-11-30")
     seasons = np.where(days.weekday > 4, 0.6, 1) * np.where(days.month == 11, 1.3, 1)
     truth = (500 + np.arange(len(days))) * seasons
     history = pd.DataFrame({"large": truth, "small": truth / 10}, days.date).iloc[:-30].copy()
-    history.iloc[-3] *= 4
+    history.iloc[-3] *= peak
     history.iloc[-9] = 0
-    rows = [(*key, round(count)) for key, count in history.stack().items()]
+    rows = [(*key, round(count)) for key, count in history.stack().items()] + strays
     schema = "session_date date, traffic_source_type string, sessions long"
     found = rows_of(forecast.extend_counts(small_frame(spark, rows, schema), date(2015, 11, 1), 30))
     assert [row[3] for row in found] == pytest.approx([*truth[-30:], *truth[-30:] / 10], rel=0.03)
