@@ -26,10 +26,10 @@ def page_conversion_chance(spark: SparkSession, source: StarSource) -> DataFrame
     buyers = star.orders.selectExpr(f"{SESSION_ID} AS join_key", "true AS bought").distinct()
     # Only a session's last view needs the join. The others pass through it under their own id,
     # which spreads a long session over all tasks, and whatever they match is not counted.
-    join_key = f"if(next IS NULL, {SESSION_ID}, website_pageview_id)"
+    join_key = f"if(is_exit, {SESSION_ID}, website_pageview_id)"
     moves = materialize(
         views.where("counts")
-        .select(named(state="pageview_url", target="next.pageview_url", join_key=join_key))
+        .select(named(state="pageview_url", target="next_value", join_key=join_key))
         .join(buyers, "join_key", "left")
         .groupBy("state", "target")
         .agg(*named(weight="count(*)", won="count_if(bought AND target IS NULL)")),

@@ -64,7 +64,7 @@ def greatest_before(value: str) -> WindowValue:
 def following(value: str, skip_nulls: bool = False) -> WindowValue:
     """The value in the next row, or with ``skip_nulls`` in the next row that has one.
 
-    Without ``skip_nulls`` the value must never be null: wrap a nullable one in a struct.
+    Without ``skip_nulls``, no value may follow a null in its group; else wrap it in a struct.
     """
     return _neighbour(value, "lead", "min", skip_nulls)
 

@@ -5,7 +5,6 @@ keys those are and into how many slices to cut them. The sample only decides how
 every row is processed, and results are the same whatever it finds.
 """
 
-import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -19,12 +18,14 @@ from footfall.operators.frames import small_frame
 
 MIN_SLICE_ROWS_SETTING = "spark.footfall.minSliceRows"
 MIN_SLICE_ROWS = 50_000
-MAX_SLICE_ROWS = 20_000_000
-SLICES_PER_TASK = 4
+MAX_TASK_ROWS = 80_000_000
 SAMPLES_PER_SLICE = 16
 
+# Slices are hashed to tasks. They are kept small, so that a task which gets several does not lag.
+SLICES_PER_TASK = 16
+
 # Bounds the slices of all hot keys together, and with them everything that is collected or
-# broadcast about hot keys. Slices grow beyond MAX_SLICE_ROWS rather than exceed it.
+# broadcast about hot keys. Slices grow larger rather than more numerous than this.
 MAX_SLICES = 32_768
 
 
@@ -37,7 +38,7 @@ class HotKey(NamedTuple):
 
 
 def hot_keys(rows: DataFrame, key: str) -> list[HotKey]:
-    """The keys, null included, that fill two slices or more. Runs one job over the key column."""
+    """The keys, null included, that fill half a task or more. Runs one job over the key column."""
     spark = rows.sparkSession
     min_slice_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
     rate = min(1.0, SAMPLES_PER_SLICE / min_slice_rows)
@@ -57,10 +58,11 @@ def hot_keys(rows: DataFrame, key: str) -> list[HotKey]:
     tasks = max(
         int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
     )
-    even_share = min(total["_rows"] / (SLICES_PER_TASK * tasks), MAX_SLICE_ROWS)
-    slice_rows = math.ceil(max(min_slice_rows, even_share, total["_rows"] / MAX_SLICES))
+    task_rows = min(total["_rows"] / tasks, MAX_TASK_ROWS)
+    slice_rows = max(min_slice_rows, task_rows / SLICES_PER_TASK, total["_rows"] / MAX_SLICES)
+    hot_from = max(2 * slice_rows, task_rows / 2)
     return [
-        HotKey(value, size, size // slice_rows) for value, size, _ in keys if size >= 2 * slice_rows
+        HotKey(value, size, int(size / slice_rows)) for value, size, _ in keys if size >= hot_from
     ]
 
 

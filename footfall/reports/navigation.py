@@ -16,26 +16,24 @@ from footfall.star.rollup import TIME_SPAN
 
 
 def session_views(star: Star) -> DataFrame:
-    """The pageviews that name a session, known to the session table or not."""
-    return star.pageviews.where(f"{SESSION_ID} IS NOT NULL")
+    """The pageviews with an id that name a session, known to the session table or not."""
+    return star.pageviews.where(f"{SESSION_ID} IS NOT NULL AND {VIEW_ID} IS NOT NULL")
 
 
-def with_next_view(views: DataFrame, *columns: str) -> DataFrame:
-    """Add ``next``, a struct of the session's next view that is null after the last, and two flags.
+def with_next_view(views: DataFrame, column: str) -> DataFrame:
+    """Add ``next_value``, a column of the session's next view, and three flags.
 
     Copies sort next to each other, so the same pass finds them: ``counts`` is true on one copy of
-    each view, the one whose ``next`` is another view. ``is_entry`` is true on one row per session.
+    each view, the last. ``is_entry`` and ``is_exit`` are each true on one row per session. The
+    column may be null only in the last views of a session, as the time is.
     """
-    next_view = following(f"struct(website_pageview_id, {', '.join(columns)})")
-    return (
-        views_in_order(views)
-        .annotate(views, next=next_view, place=position())
-        .selectExpr(
-            "*",
-            "NOT next.website_pageview_id <=> website_pageview_id AS counts",
-            "place = 1 AS is_entry",
-        )
+    ordered = views_in_order(views).annotate(
+        views, next_id=following(VIEW_ID), next_value=following(column), place=position()
+    )
+    flags = named(
+        counts=f"NOT next_id <=> {VIEW_ID}", is_entry="place = 1", is_exit="next_id IS NULL"
     )
+    return ordered.select("*", *flags)
 
 
 def page_transitions(spark: SparkSession, source: StarSource) -> DataFrame:
@@ -45,7 +43,7 @@ def page_transitions(spark: SparkSession, source: StarSource) -> DataFrame:
     return (
         views.selectExpr(
             "stack(2, is_entry, 'entry', page_type,"
-            " counts, page_type, coalesce(next.page_type, 'exit')) AS (is_move, from_page, to_page)"
+            " counts, page_type, coalesce(next_value, 'exit')) AS (is_move, from_page, to_page)"
         )
         .where("is_move")
         .groupBy("from_page", "to_page")
@@ -57,14 +55,14 @@ def page_transitions(spark: SparkSession, source: StarSource) -> DataFrame:
 def page_dwell_and_exits(spark: SparkSession, source: StarSource) -> DataFrame:
     """Views, sessions, entries, exits and the mean time to the next view, for every URL."""
     views = with_next_view(session_views(open_star(spark, source)), "pageview_created_at")
-    dwell = seconds_between("pageview_created_at", "next.pageview_created_at")
+    dwell = seconds_between("pageview_created_at", "next_value")
     return views.groupBy("pageview_url").agg(
         *named(
             pageviews="count_if(counts)",
             sessions=f"count(DISTINCT {SESSION_ID})",
             entries="count_if(is_entry)",
-            exits="count_if(next IS NULL)",
-            exit_rate_pct=percent("count_if(next IS NULL)", "count_if(counts)"),
+            exits="count_if(is_exit)",
+            exit_rate_pct=percent("count_if(is_exit)", "count_if(counts)"),
             avg_seconds_on_page=f"avg(if(counts, {dwell}, NULL))",
         )
     )
