@@ -1,12 +1,17 @@
 """The multi-stage refreshes write everything, and survive a stop."""
 
+from inspect import signature
+
 import pytest
 
 from footfall.errors import CheckFailed
+from footfall.jobs import JOBS
 from footfall.plain_sql import plain_sql
 from footfall.plans import report_model
+from footfall.plans.build import build_star
 from footfall.plans.report_model import PAGES, refresh_report_model
 from footfall.plans.warehouse import refresh_warehouse
+from footfall.session import concurrently
 from footfall.sources.layer import Layer
 from footfall.star.dimensions import lookup_tables
 from footfall.star.model import SESSION_TABLE
@@ -52,3 +57,15 @@ def test_report_model_is_complete_and_outlives_a_failed_refresh(
     for reports in PAGES.values():
         for report in reports:
             assert_matches_sql(layer.read(report.__name__), plain_sql(report), awkward_shop)
+
+
+def test_every_report_gives_the_same_answer_from_a_report_model(spark, awkward_shop, tmp_path):
+    star, model = str(tmp_path / "star"), str(tmp_path / "model")
+    build_star(spark, awkward_shop, star)
+    refresh_report_model(spark, star, model)
+
+    def compare(report):
+        assert_matches_sql(report(spark, model), plain_sql(report), awkward_shop)
+
+    reports = [job for job in JOBS.values() if "source" in signature(job).parameters]
+    assert len(concurrently(spark, compare, filter(plain_sql, reports))) > 50

@@ -1,5 +1,8 @@
 """Streams end in the batch result, however their rows are spread over batches and restarts."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from footfall.plain_sql import plain_sql
@@ -92,6 +95,30 @@ def test_csv_files_flow_through_the_raw_layer_into_a_live_table(spark, tmp_path)
     assert rows_of(hours) == [(at("2015-01-01 09:00"), "home", 3, 1)]
 
 
+def test_stream_with_an_interval_takes_new_files_until_it_is_stopped(spark, tmp_path):
+    shop, target = write_shop(tmp_path / "shop"), str(tmp_path / "target")
+    add_files(tmp_path / "later", website_sessions=[(1,)])
+    (later,) = (tmp_path / "later/website_sessions.parquet").iterdir()
+
+    def await_release(release):
+        deadline = time.monotonic() + 120
+        while Layer(spark, target).release < release:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(ingest.stream_fact_sessions, spark, shop, target, Pace("1 second"))
+        try:
+            await_release(1)
+            # A link shows the running stream the whole file at once.
+            (tmp_path / "shop/website_sessions.parquet" / later.name).hardlink_to(later)
+            await_release(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert running.result().count() == 1
+
+
 def test_landing_table_that_is_replaced_as_a_whole_is_not_streamed(spark, tmp_path):
     Layer(spark, tmp_path).publish()
     with pytest.raises(ValueError, match="twice"):
