@@ -42,7 +42,8 @@ def not_matching(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> Dat
 
 def unseen(batch: DataFrame, seen: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row of the batch for each key that was not seen before. No part of a key may be null."""
-    new = batch.dropDuplicates(list(key)).join(seen, list(key), "left_anti")
+    key = list(key)
+    new = batch.dropDuplicates(key).join(seen.select(key).distinct(), key, "left_anti")
     return new.selectExpr(*batch.columns)
 
 
