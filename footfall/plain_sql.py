@@ -2,10 +2,11 @@
 
 The statements make no attempt to scale. They are a second, independent definition that the tests
 compare the jobs with, and that an analyst can read or run on a small extract. Each lies in the
-``sql`` folder beside its job and reads the raw and landing tables under their own names.
+``sql`` folder beside its job and reads the input tables under their own names.
 """
 
 import inspect
+import re
 from collections.abc import Callable
 from pathlib import Path
 
@@ -18,5 +19,8 @@ def plain_sql(job: Callable) -> str | None:
     file = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
     if not file.exists():
         return None
+    statement = file.read_text(encoding="utf-8")
     shared = ",\n".join(part.read_text(encoding="utf-8").strip() for part in _SHARED)
-    return f"WITH\n{shared}\nSELECT * FROM (\n{file.read_text(encoding='utf-8')})"
+    views = "|".join(re.findall(r"^(\w+)(?: ?\([^)]*\))? AS ", shared, re.MULTILINE))
+    uses_shared = re.search(rf"\b({views})\b", statement)
+    return f"WITH\n{shared}\nSELECT * FROM (\n{statement})" if uses_shared else statement
