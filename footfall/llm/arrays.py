@@ -69,12 +69,22 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return values[is_new]
 
 
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of hashes, by way of NumPy's far faster sort of plain values."""
+    # Each index rides in the low bits of its hash. The few that this misplaces are put right after.
+    bits = len(hashes).bit_length()
+    tagged = hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    order = (tagged & (1 << bits) - 1).view(np.int64)
+    return order[np.argsort(hashes[order], kind="stable")]
+
+
 def first_equal(keys: np.ndarray) -> np.ndarray:
-    """For each key, the index at which it first occurs."""
-    order = np.argsort(keys)
+    """For each hash, the index at which it first occurs."""
+    order = hash_order(keys)
     starts, lengths = runs(keys[order])
     first = np.empty_like(order)
-    first[order] = np.repeat(np.minimum.reduceat(order, starts), lengths)
+    first[order] = np.repeat(order[starts], lengths)
     return first
 
 

@@ -22,19 +22,28 @@ PORTION_BYTES = 1 << 19
 # What a row weighs besides its text, so that a portion of empty texts is small as well.
 ROW_BYTES = 64
 
-SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    # A stored step survives the loss of any executor, so its shuffle files can go at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # An executor holds several copies of a batch outside its heap, and idle workers keep theirs.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Store]:
     """Gives a function that computes a frame into the shared folder, for use within the block.
 
-    A stored step survives the loss of any executor, so Spark is told to release the shuffle files
-    behind it at once. The tables themselves are removed when the block ends.
+    When the block ends, those tables are removed and the session's settings are as they were.
     """
     with ExitStack() as steps:
-        steps.callback(spark.conf.set, SHUFFLE_CLEANUP_SETTING, spark.conf.get(SHUFFLE_CLEANUP_SETTING))
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+        for name, value in _STEP_SETTINGS.items():
+            before = spark.conf.get(name, None)
+            spark.conf.set(name, value)
+            if before is None:
+                steps.callback(spark.conf.unset, name)
+            else:
+                steps.callback(spark.conf.set, name, before)
         yield lambda frame: steps.enter_context(staged(frame))
 
 

@@ -81,7 +81,7 @@ def score_texts(
     def score(texts: Sequence[bytes]):
         return [_log_probabilities(Tokens(texts), partial(read_counts, bits.value), order, word_mass)]
 
-    return with_fields(docs, per_text(score, "score double", limit=1 << 21)(text_bytes()))
+    return with_fields(docs, per_text(score, "score double", limit=1 << 20)(text_bytes()))
 
 
 def _context_sums(kept: DataFrame, contexts: DataFrame) -> DataFrame:

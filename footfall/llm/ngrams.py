@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import named
-from footfall.llm.arrays import GOLDEN, bounds_of, expand, find, hash_directory, mix, runs
-from footfall.llm.frames import per_text, text_bytes, text_portions, unused_name, with_fields
+from footfall.llm.arrays import GOLDEN, bounds_of, expand, find, hash_directory, hash_order, mix, runs
+from footfall.llm.frames import per_text, text_bytes, text_portions, unused_name, with_fields, workspace
 from footfall.llm.shards import combine_and_reduce
 from footfall.llm.words import Words
 from footfall.scratch import materialize
@@ -59,14 +59,14 @@ def count_ngrams(docs: DataFrame, order: int, more_than: int, expected_tokens: i
 
     def combine(contexts: np.ndarray, last_words: np.ndarray):
         keys = ngram_keys(contexts, last_words)
-        in_order = np.argsort(keys)
+        in_order = hash_order(keys)
         starts, counts = runs(keys[in_order])
         firsts = in_order[starts]
         return keys[firsts], [contexts[firsts], last_words[firsts], counts]
 
     def reduce(contexts: np.ndarray, last_words: np.ndarray, counts: np.ndarray):
         keys = ngram_keys(contexts, last_words)
-        in_order = np.argsort(keys, kind="stable")
+        in_order = hash_order(keys)
         starts, _ = runs(keys[in_order])
         totals = np.add.reduceat(counts[in_order], starts, dtype=np.int64)
         firsts = in_order[starts[totals > more_than]]
@@ -101,7 +101,7 @@ def score_by_word_counts(
     is_frequent = F.col("count") > total / max_broadcast_words
     frequent = word_counts.where(is_frequent).select("key", "count").toArrow()
     keys = frequent["key"].to_numpy().view(np.uint64)
-    in_order = np.argsort(keys)
+    in_order = hash_order(keys)
     # A word that is not found reads the last weight, which is zero.
     weights = np.append(np.log10(1 + frequent["count"].to_numpy()[in_order] / SMOOTHING), 0)
     table = docs.sparkSession.sparkContext.broadcast((keys[in_order], hash_directory(keys[in_order]), weights))
@@ -117,7 +117,8 @@ def score_by_word_counts(
     row, own, rare = unused_name(), unused_name(), unused_name()
     looked_up = per_text(look_up, "n_tokens long, weight double, rest array<long>")(text_bytes())
     rows = docs.withColumns({own: looked_up, row: F.monotonically_increasing_id()}).drop("text")
-    rows = materialize(rows, "word-scores")
+    with workspace(docs.sparkSession):
+        rows = materialize(rows, "word-scores")
     rare_words = (
         rows.selectExpr(row, f"explode({own}.rest) AS key")
         .join(word_counts.where(~is_frequent), "key")

@@ -15,8 +15,8 @@ from footfall.llm.arrays import runs
 
 Columns = Sequence[np.ndarray]
 
-SHARD_RECORDS = 1_500_000
-BLOCK_RECORDS = 1_500_000
+SHARD_RECORDS = 750_000
+BLOCK_RECORDS = 750_000
 # Shards are hashed to tasks, and a few for each task even out their load.
 SHARDS_PER_TASK = 4
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import named
-from footfall.llm.arrays import GOLDEN, mix, row_hashes, runs
+from footfall.llm.arrays import GOLDEN, hash_order, mix, row_hashes, runs
 from footfall.llm.frames import Store, per_text
 from footfall.llm.shards import combine_and_reduce
 from footfall.llm.union_find import LINK_SCHEMA, components, unite
@@ -79,12 +79,12 @@ def shared_buckets(
             yield keys.ravel(), np.repeat(nodes, banding.bands)
 
     def combine(keys: np.ndarray, nodes: np.ndarray):
-        (buckets, pivots), (shared, members, their_pivots) = _buckets(keys, nodes, "quicksort")
+        (buckets, pivots), (shared, members, their_pivots) = _buckets(keys, nodes)
         routes = np.concatenate([buckets, mix(shared + their_pivots.view(np.uint64))])
         return routes, [np.concatenate([buckets, shared]), np.concatenate([pivots, members])]
 
     def reduce(keys: np.ndarray, nodes: np.ndarray):
-        _, (shared, members, pivots) = _buckets(keys, nodes, "stable")
+        _, (shared, members, pivots) = _buckets(keys, nodes)
         return {"bucket": shared.view(np.int64), "node": members, "pivot": pivots}
 
     return combine_and_reduce(
@@ -118,9 +118,9 @@ def similar_components(
     return components(found.union(store(_tile_links(unsettled, similarity, store))), store)
 
 
-def _buckets(keys: np.ndarray, nodes: np.ndarray, sort: str):
+def _buckets(keys: np.ndarray, nodes: np.ndarray):
     """Each key with its smallest node, and the (key, node, smallest node) of keys with several."""
-    order = np.argsort(keys, kind=sort)
+    order = hash_order(keys)
     keys, nodes = keys[order], nodes[order]
     starts, lengths = runs(keys)
     pivots = np.minimum.reduceat(nodes, starts)

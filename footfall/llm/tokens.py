@@ -16,7 +16,7 @@ from footfall.llm.arrays import bounds_of, expand, portions
 from footfall.llm.frames import one_row_per_id, text_bytes
 
 # How much text shares one list of distinct words, is turned into ids at once, and is scanned at once.
-_SHARED_BYTES = 1 << 26
+_SHARED_BYTES = 1 << 24
 _ASSEMBLED_BYTES = 1 << 21
 _SCANNED_BYTES = 1 << 17
 
@@ -39,7 +39,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for batch in batches:
+        for batch in _pooled(batches):
             encoder = encoder or Encoder(definition.value)
             for rows, ids, counts in encoder.encode(batch["text"]):
                 ids = np.insert(ids, np.cumsum(counts), end_id)
@@ -72,20 +72,13 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """Yield consecutive rows of binary texts, all their ids, and the number of ids of each."""
-        sizes = pc.binary_length(texts).to_numpy()
-        for shared in portions(sizes, _SHARED_BYTES):
-            if self._merger:
-                words, word_bounds = _split(texts[shared])
-            else:
-                words, word_bounds = texts[shared], np.arange(shared.stop - shared.start + 1)
-            words = words.dictionary_encode()
-            encoded = (self._encode_words if self._merger else self._encode_each)(words.dictionary)
-            for rows in portions(sizes[shared], _ASSEMBLED_BYTES):
-                bounds = word_bounds[rows.start : rows.stop + 1]
-                ids = encoded.take(words.indices[bounds[0] : bounds[-1]])
-                counts = np.diff(ids.offsets.to_numpy()[bounds - bounds[0]])
-                rows = slice(shared.start + rows.start, shared.start + rows.stop)
-                yield rows, ids.values.to_numpy(), counts
+        words, word_bounds = _split(texts) if self._merger else (texts, np.arange(len(texts) + 1))
+        words = words.dictionary_encode()
+        encoded = (self._encode_words if self._merger else self._encode_each)(words.dictionary)
+        for rows in portions(pc.binary_length(texts).to_numpy(), _ASSEMBLED_BYTES):
+            bounds = word_bounds[rows.start : rows.stop + 1]
+            ids = encoded.take(words.indices[bounds[0] : bounds[-1]])
+            yield rows, ids.values.to_numpy(), np.diff(ids.offsets.to_numpy()[bounds - bounds[0]])
 
     def _encode_each(self, texts: pa.Array) -> pa.Array:
         decoded = ([text.decode(errors="replace")] for text in texts.to_pylist())
@@ -112,6 +105,18 @@ class Encoder:
         return pa.concat_arrays(both).take(places)
 
 
+def _pooled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches large enough that most of their words occur several times."""
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(part.nbytes for part in waiting) >= _SHARED_BYTES:
+            batch, waiting = pa.concat_batches(waiting), []
+            yield batch
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def _byte_level_ranks(definition: dict) -> dict[bytes, int] | None:
     """The id of each token's bytes, if ids follow the merges and nothing looks across words."""
     model, added = definition["model"], definition["added_tokens"]
