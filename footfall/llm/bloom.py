@@ -13,12 +13,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import GOLDEN, expand, mix
+from footfall.llm.arrays import mix
 from footfall.scratch import materialize
 
 BASE = 2.0
-# Each entry sets five bits of one 64-bit word, so a probe is one memory access. At 16 bits per
-# entry, about one probe in 200 is a false positive.
+MAX_LEVEL = 64
+# Each entry sets five bits of one 64-bit word. At 16 bits per entry, about one probe in 200 is a
+# false positive.
 BITS_PER_ENTRY = 16
 BITS_SET = 5
 SEGMENT_ENTRIES = 1_000_000
@@ -71,13 +72,14 @@ def build_filter(counts: DataFrame) -> CountFilter:
     levels = counts.selectExpr("key", f"{_level('count')} AS level")
     entries = levels.agg(F.sum("level")).first()[0] or 1
     segment_count = math.ceil(entries / SEGMENT_ENTRIES)
-    segment_words = math.ceil(entries / segment_count * BITS_PER_ENTRY / 64)
+    segment_words = math.ceil(entries / segment_count * BITS_PER_ENTRY / 64) + MAX_LEVEL
 
     def build(members: pa.Table) -> pa.Table:
-        member, below = expand(members["level"].to_numpy())
-        keys = members["key"].to_numpy().view(np.uint64)[member]
-        words = np.zeros(segment_words, np.uint64)
-        np.bitwise_or.at(words, *_places(keys, below.astype(np.uint64), segment_words))
+        probes = _Probes(members["key"].to_numpy().view(np.uint64), segment_words)
+        highest, words = members["level"].to_numpy(), np.zeros(segment_words, np.uint64)
+        for level in range(1, highest.max() + 1):
+            np.bitwise_or.at(words, probes.words, probes.masks)
+            probes.advance(highest[probes.keys] > level)
         return pa.table({"segment": members["segment"][:1], "bits": [words.tobytes()]})
 
     routed = levels.selectExpr("*", f"pmod(key, {segment_count}) AS segment")
@@ -88,27 +90,40 @@ def build_filter(counts: DataFrame) -> CountFilter:
 def read_counts(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The quantised count of each key, or 0, by repeated membership probes."""
     segment_count, segment_words = bits.shape
-    firsts = keys.view(np.int64) % segment_count * segment_words
-    counts = np.zeros(len(keys))
-    present = np.arange(len(keys))
-    for below in np.arange(64, dtype=np.uint64)[:, None]:
-        words, masks = _places(keys, below, segment_words)
-        found = np.flatnonzero(bits.ravel()[firsts + words] & masks == masks)
-        if not len(found):
+    probes = _Probes(keys, segment_words)
+    probes.words += keys.view(np.int64) % segment_count * segment_words
+    levels = np.zeros(len(keys), np.int64)
+    for level in range(1, MAX_LEVEL + 1):
+        if not probes.advance(bits.ravel().take(probes.words) & probes.masks == probes.masks):
             break
-        present, keys, firsts = present[found], keys[found], firsts[found]
-        counts[present] = BASE**below
-    return counts
+        levels[probes.keys] = level
+    return np.append(0, BASE ** np.arange(MAX_LEVEL))[levels]
 
 
 def _level(count: str) -> str:
     return f"(1 + int(log({BASE}, {count}) + 0.5))"
 
 
-def _places(keys: np.ndarray, below: np.ndarray, segment_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The word and the bits in it that stand for each key at the level after ``below``."""
-    hashes = mix(keys + below * GOLDEN)
-    masks = np.zeros(len(keys), np.uint64)
-    for bit in range(BITS_SET):
-        masks |= np.uint64(1) << (hashes >> 6 * bit & 63)
-    return ((hashes >> 32) * np.uint64(segment_words) >> 32).view(np.int64), masks
+class _Probes:
+    """The word and the bits in it that stand for each of some ``keys``, level by level.
+
+    A key's next level lies in the next word, with its bits rotated by a step of its own. A count
+    then costs one hash and mostly one access to main memory, however high it is.
+    """
+
+    def __init__(self, keys: np.ndarray, segment_words: int):
+        hashes = mix(keys)
+        self.keys = np.arange(len(keys))
+        self.words = ((hashes >> 36) * np.uint64(segment_words - MAX_LEVEL) >> 28).view(np.int64)
+        self.masks = np.zeros(len(keys), np.uint64)
+        for bit in range(BITS_SET):
+            self.masks |= np.uint64(1) << (hashes >> 6 * bit & 63)
+        self._steps = hashes >> 6 * BITS_SET & 63 | 1
+
+    def advance(self, goes_on: np.ndarray) -> bool:
+        """Move to the next level with the keys that go on, and tell whether there are any."""
+        kept = np.flatnonzero(goes_on)
+        self.keys, self.words = self.keys.take(kept), self.words.take(kept) + 1
+        masks, self._steps = self.masks.take(kept), self._steps.take(kept)
+        self.masks = masks << self._steps | masks >> 64 - self._steps
+        return len(kept) > 0

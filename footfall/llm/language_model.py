@@ -22,7 +22,7 @@ from footfall.functions.columns import named
 from footfall.llm.arrays import distinct, find, hash_directory
 from footfall.llm.bloom import CountFilter, build_filter, quantised, read_counts
 from footfall.llm.frames import per_text, text_bytes, total_bytes, unused_name, with_fields, workspace
-from footfall.llm.ngrams import SMOOTHING, Tokens, count_ngrams, ngram_keys
+from footfall.llm.ngrams import SMOOTHING, Tokens, count_ngrams, ngram_keys, score_by_word_counts
 from footfall.operators.frames import union_all
 from footfall.operators.skew import join_parents
 from footfall.scratch import materialize
@@ -73,15 +73,28 @@ def score_texts(
 
     Every row is scored on its own, whatever its id. A null or empty text is one end token.
     """
-    if model.counts.size > max_broadcast_bytes:
+    return _scored(docs, model, max_broadcast_bytes, pinned=True)
+
+
+def score_with_baseline(
+    docs: DataFrame, model: LanguageModel, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Replace ``text`` by the columns of ``score_texts`` and ``score_by_word_counts``, in one scan."""
+    scored = _scored(docs, model, max_broadcast_bytes, pinned=False)
+    return score_by_word_counts(scored, model.word_counts)
+
+
+def _scored(docs: DataFrame, model: LanguageModel, max_bytes: int, pinned: bool) -> DataFrame:
+    if model.counts.size > max_bytes:
         return _score_by_shuffle(docs, model)
     bits = docs.sparkSession.sparkContext.broadcast(model.counts.collect())
     order, word_mass = model.order, model.word_mass
 
     def score(texts: Sequence[bytes]):
-        return [_log_probabilities(Tokens(texts), partial(read_counts, bits.value), order, word_mass)]
+        count_of = partial(read_counts, bits.value)
+        return [_log_probabilities(Tokens(texts), count_of, order, word_mass)]
 
-    return with_fields(docs, per_text(score, "score double", limit=1 << 20)(text_bytes()))
+    return with_fields(docs, per_text(score, "score double", 1 << 20, pinned)(text_bytes()))
 
 
 def _context_sums(kept: DataFrame, contexts: DataFrame) -> DataFrame:

@@ -115,7 +115,8 @@ def score_by_word_counts(
         return tokens.counts, tokens.sums(weight_of[found]), rest
 
     row, own, rare = unused_name(), unused_name(), unused_name()
-    looked_up = per_text(look_up, "n_tokens long, weight double, rest array<long>")(text_bytes())
+    fields = "n_tokens long, weight double, rest array<long>"
+    looked_up = per_text(look_up, fields, pinned=False)(text_bytes())
     rows = docs.withColumns({own: looked_up, row: F.monotonically_increasing_id()}).drop("text")
     with workspace(docs.sparkSession):
         rows = materialize(rows, "word-scores")

@@ -13,10 +13,9 @@ from footfall.llm.decontamination import find_contamination
 from footfall.llm.frames import sample_ids, with_texts
 from footfall.llm.html_text import extract_main_text
 from footfall.llm.importance import fit_log_ratios, resample
-from footfall.llm.language_model import score_texts, train_language_model
+from footfall.llm.language_model import score_with_baseline, train_language_model
 from footfall.llm.lines import remove_duplicate_lines
 from footfall.llm.near_duplicates import near_duplicate_groups
-from footfall.llm.ngrams import score_by_word_counts
 from footfall.llm.packing import best_fit
 from footfall.llm.quality_rules import apply_quality_rules, learn_quality_rules
 from footfall.llm.substrings import remove_repeats
@@ -74,7 +73,7 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     docs = docs.selectExpr("doc_id", f"{_held_out(10)} AS held_out", "text")
     model = train_language_model(docs.where("NOT held_out"))
-    scored = score_by_word_counts(score_texts(docs, model), model.word_counts)
+    scored = score_with_baseline(docs, model)
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
