@@ -45,10 +45,12 @@ class CountFilter(NamedTuple):
         return bits
 
     def probe(self, keys: DataFrame) -> DataFrame:
-        """The ``count`` of each stored, distinct ``key`` that has one, read where its segment lies."""
+        """The ``count`` of each stored, distinct ``key`` that has one, read at its segment."""
         lanes = math.ceil((keys.count() + 1) / self.segment_count / SEGMENT_ENTRIES)
         routed = keys.selectExpr(
-            "key", f"pmod(key, {self.segment_count}) AS segment", f"pmod(xxhash64(key), {lanes}) AS lane"
+            "key",
+            f"pmod(key, {self.segment_count}) AS segment",
+            f"pmod(xxhash64(key), {lanes}) AS lane",
         )
         copies = self.segments.selectExpr("*", f"explode(sequence(0L, {lanes - 1})) AS lane")
 
@@ -68,7 +70,7 @@ def quantised(count: str) -> str:
 
 
 def build_filter(counts: DataFrame) -> CountFilter:
-    """A filter sized for the ``count`` of each ``key`` of a stored frame. Tasks build the segments."""
+    """A filter sized for the ``count`` of each ``key`` of a stored frame, built by tasks."""
     levels = counts.selectExpr("key", f"{_level('count')} AS level")
     entries = levels.agg(F.sum("level")).first()[0] or 1
     segment_count = math.ceil(entries / SEGMENT_ENTRIES)

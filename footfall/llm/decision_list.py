@@ -86,7 +86,9 @@ def _best_cuts(name: str, values: np.ndarray, bad: np.ndarray):
         cut = int(gains.argmax())
         low, high = float(levels[cut]), float(levels[cut + 1])
         # Of equally good cuts, the one with most room on both sides is likeliest to hold up.
-        yield gains[cut], (high - low) / values.std(), Condition(name, above, _round_between(low, high))
+        yield gains[cut], (high - low) / values.std(), Condition(
+            name, above, _round_between(low, high)
+        )
 
 
 def _round_between(low: float, high: float) -> float:

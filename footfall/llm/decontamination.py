@@ -31,9 +31,10 @@ def find_contamination(
     """Mark the words of each document that quote the ``text`` of a benchmark item.
 
     Both sides fold A-Z and split at all ASCII characters but letters and digits. An item's windows
-    are its runs of ``window_words`` words, or the whole item if it has fewer. Added are ``n_words``,
-    ``n_hit`` (words inside an occurrence of a window), ``hits`` (those words as half-open spans) and
-    the sorted ``item_ids`` quoted. With ``remove_spans``, ``text`` loses the hits.
+    are its runs of ``window_words`` words, or the whole item if it has fewer. Added are
+    ``n_words``, ``n_hit`` (words inside an occurrence of a window), ``hits`` (those words as
+    half-open spans) and the sorted ``item_ids`` quoted. With ``remove_spans``, ``text`` loses the
+    hits.
 
     The windows are broadcast as a hash set, so documents are not shuffled, and every match of
     hashes is verified on the words. A benchmark beyond ``max_benchmark_bytes`` is split into parts
@@ -51,7 +52,9 @@ def find_contamination(
     else:
         docs = docs.withColumn(before, F.expr(_NOTHING))
     scan, _ = _scanner(last_part, window_words, remove_spans)
-    return with_fields(docs, scan(text_bytes(), f"{before}.hits", f"{before}.item_ids")).drop(before)
+    return with_fields(
+        docs, scan(text_bytes(), f"{before}.hits", f"{before}.item_ids")
+    ).drop(before)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
@@ -78,7 +81,9 @@ def _findings_by_digest(docs: DataFrame, parts: list[DataFrame], window_words: i
     findings = []
     for part in parts:
         scan, broadcast = _scanner(part, window_words, remove_spans=False)
-        found = with_fields(texts, scan("text", "before.hits", "before.item_ids")).where("n_hit > 0")
+        found = with_fields(
+            texts, scan("text", "before.hits", "before.item_ids")
+        ).where("n_hit > 0")
         found = found.selectExpr("md5(text) AS digest", "hits", "item_ids").distinct()
         findings.append(materialize(found, "contamination"))
         broadcast.destroy()
@@ -143,8 +148,12 @@ def _occurrences(words: Words, windows: dict):
         for start in np.flatnonzero((entries >= 0) & (words.remaining >= width)).tolist():
             passage = _normalised(words.data[words.starts[start] : words.ends[start + width - 1]])
             if passage not in verified:
-                alike = slice(entries[start], np.searchsorted(windows["hashes"], hashes[start], "right"))
+                alike = slice(
+                    entries[start], np.searchsorted(windows["hashes"], hashes[start], "right")
+                )
                 places = zip(*(windows[k][alike] for k in ("items", "first_bytes", "end_bytes")))
-                verified[passage] = {item for item, a, b in places if windows["data"][a:b] == passage}
+                verified[passage] = {
+                    item for item, a, b in places if windows["data"][a:b] == passage
+                }
             if verified[passage]:
                 yield start, start + width, verified[passage]

@@ -57,7 +57,9 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     if not named.groupBy("doc_id").count().where("count > 1").count():
         return docs
     row = F.struct("*")
-    chosen = named.groupBy("doc_id").agg(F.max_by(row, F.struct("text", F.to_json(row))).alias("row"))
+    chosen = named.groupBy("doc_id").agg(
+        F.max_by(row, F.struct("text", F.to_json(row))).alias("row")
+    )
     return chosen.select("row.*").union(docs.where("doc_id IS NULL"))
 
 
@@ -107,7 +109,9 @@ def join_findings(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]
     return docs.join(packed, F.col("doc_id") == F.col(key), "left").drop(key), name
 
 
-def text_portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[tuple[slice, np.ndarray]]:
+def text_portions(
+    texts: pa.Array, limit: int = PORTION_BYTES
+) -> Iterator[tuple[slice, np.ndarray]]:
     """Cut binary texts into portions of about ``limit`` bytes: the rows, and their ``bytes``."""
     for rows in portions(pc.binary_length(texts).to_numpy() + ROW_BYTES, limit):
         yield rows, texts[rows].to_numpy(zero_copy_only=False)
@@ -120,7 +124,8 @@ def per_text(
 
     ``function`` gets a portion of binary texts, and the same rows of any further columns as Arrow
     arrays. It returns one sequence per field. Spark leaves a ``pinned`` function where it is. Any
-    other can share a Python worker with the next, but runs a second time for a filter on its result.
+    other can share a Python worker with the next, but runs a second time for a filter on its
+    result.
     """
     spark_type = DataType.fromDDL(fields)
     arrow_fields = list(to_arrow_type(spark_type))

@@ -21,7 +21,9 @@ PARAGRAPHS = HEADINGS | set("address caption dd dt figcaption li p pre summary".
 INSETS = set("blockquote details dl figure hgroup ol ul".split())
 TABLE_PARTS = set("table tbody td tfoot th thead tr".split())
 FURNITURE = set("aside dialog fieldset footer form header menu nav".split())
-BLOCKS = PARAGRAPHS | INSETS | TABLE_PARTS | FURNITURE | set("article center div hr main section".split())
+BLOCKS = PARAGRAPHS | INSETS | TABLE_PARTS | FURNITURE | set(
+    "article center div hr main section".split()
+)
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 NOT_TEXT = set(
     "audio button canvas iframe label noscript object script select style svg template textarea"
@@ -52,8 +54,8 @@ MAX_LINK_DENSITY = 0.5
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Add the ``text`` of each page's ``html``, as ``main_text`` finds it, in one scan.
 
-    Every row is answered on its own. A null or empty page, or one without an article, gives an empty
-    text. Broken markup is read as far as it can be, and pages may be of any length and depth.
+    Every row is answered on its own. A null or empty page, or one without an article, gives an
+    empty text. Broken markup is read as far as it can be, and pages may be of any length and depth.
     """
 
     def extract(documents):
@@ -97,7 +99,9 @@ class _Element:
     @property
     def score(self) -> float:
         """The points, raised where the markup names a container of content, and less its links."""
-        weight = 3 if self.tag == "article" else 1.5 if CONTAINER.search(f"{self.tag} {self.names}") else 1
+        weight = 3 if self.tag == "article" else 1.5 if CONTAINER.search(
+            f"{self.tag} {self.names}"
+        ) else 1
         return self.points * weight * (1 - self.link_density)
 
     def upwards(self) -> Iterator["_Element"]:
@@ -108,7 +112,7 @@ class _Element:
 
 
 class _Page(HTMLParser):
-    """The block-level ``elements`` in page order, and the (owner, text, link characters) ``blocks``."""
+    """The block-level ``elements``, and ``blocks`` as (owner, text, link characters)."""
 
     def __init__(self):
         super().__init__()
@@ -183,12 +187,15 @@ def _mark_furniture(page: _Page) -> None:
         prose[element.parent] += prose[element]
         if element.tag == "h1" or element in titled:
             titled.add(element.parent)
-        if element.tag == "main" or element in wrappers or element.tag == "article" and element in titled:
+        is_titled_article = element.tag == "article" and element in titled
+        if element.tag == "main" or element in wrappers or is_titled_article:
             wrappers.update((element, element.parent))
     for element in page.elements[1:]:
         if element.apart:
             holds_most = not wrappers and 2 * prose[element] > prose[page.elements[0]]
-            wraps = holds_most and element.tag != "header" and (element in titled or element.tag == "form")
+            wraps = holds_most and element.tag != "header" and (
+                element in titled or element.tag == "form"
+            )
             heads = element.parent.tag == "article" and element in titled
             element.apart = not (element in wrappers or wraps or heads)
         element.apart |= element.parent.apart
@@ -200,7 +207,9 @@ def _score(elements: list[_Element], blocks: list[tuple]) -> None:
         owner.link_chars += link_chars
         if link_chars > MAX_LINK_DENSITY * len(text):
             continue
-        points = min(len(text) / FULL_PARAGRAPH_CHARS, 1) + text.count(",") + min(len(text) // 100, 3)
+        points = min(
+            len(text) / FULL_PARAGRAPH_CHARS, 1
+        ) + text.count(",") + min(len(text) // 100, 3)
         nearest = islice(owner.upwards(), 4 * len(SHARES))
         containers = (e for e in nearest if e.tag not in PARAGRAPHS and e.tag not in INSETS)
         for container, share in zip(containers, SHARES):

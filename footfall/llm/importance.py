@@ -54,8 +54,12 @@ def resample(docs: DataFrame, log_ratios: np.ndarray, share: float, seed: int =
         return [np.bincount(owners, log_ratios[buckets], len(texts))]
 
     uniform = f"(shiftrightunsigned(xxhash64({seed}L, doc_id, text), 12) + 0.5D) / {2**52}"
-    weighed = with_fields(docs.select("doc_id", "text"), per_text(weigh, "log_weight double")(text_bytes()))
-    keyed = weighed.selectExpr("doc_id", "log_weight", f"log_weight - ln(-ln({uniform})) AS sampling_key")
+    weighed = with_fields(
+        docs.select("doc_id", "text"), per_text(weigh, "log_weight double")(text_bytes())
+    )
+    keyed = weighed.selectExpr(
+        "doc_id", "log_weight", f"log_weight - ln(-ln({uniform})) AS sampling_key"
+    )
     keyed = materialize(keyed, "importance")
     count = keyed.count()
     least = kth_largest(keyed.select("sampling_key"), math.ceil(round(share * count, 6)), count)
@@ -73,7 +77,9 @@ def kth_largest(values: DataFrame, rank: int, count: int) -> float:
         middle, slack = (count - rank + 0.5) / count, 2 * _RANK_ERROR + 1 / count
         around = [max(middle - slack, 0.0), min(middle + slack, 1.0)]
         low, high = values.approxQuantile("value", around, _RANK_ERROR)
-        from_high, above_low = values.agg(F.count_if(value >= high), F.count_if(value > low)).first()
+        from_high, above_low = values.agg(
+            F.count_if(value >= high), F.count_if(value > low)
+        ).first()
         if from_high >= rank:
             return high
         if above_low < rank:

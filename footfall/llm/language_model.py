@@ -21,7 +21,14 @@ from pyspark.sql import functions as F
 from footfall.functions.columns import named
 from footfall.llm.arrays import distinct, find, hash_directory
 from footfall.llm.bloom import CountFilter, build_filter, quantised, read_counts
-from footfall.llm.frames import per_text, text_bytes, total_bytes, unused_name, with_fields, workspace
+from footfall.llm.frames import (
+    per_text,
+    text_bytes,
+    total_bytes,
+    unused_name,
+    with_fields,
+    workspace,
+)
 from footfall.llm.ngrams import SMOOTHING, Tokens, count_ngrams, ngram_keys, score_by_word_counts
 from footfall.operators.frames import union_all
 from footfall.operators.skew import join_parents
@@ -79,7 +86,7 @@ def score_texts(
 def score_with_baseline(
     docs: DataFrame, model: LanguageModel, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
-    """Replace ``text`` by the columns of ``score_texts`` and ``score_by_word_counts``, in one scan."""
+    """``score_texts`` and ``score_by_word_counts`` in one scan. The result has no ``text``."""
     scored = _scored(docs, model, max_broadcast_bytes, pinned=False)
     return score_by_word_counts(scored, model.word_counts)
 
@@ -98,8 +105,10 @@ def _scored(docs: DataFrame, model: LanguageModel, max_bytes: int, pinned: bool)
 
 
 def _context_sums(kept: DataFrame, contexts: DataFrame) -> DataFrame:
-    """What the n-grams of each context keep, as the filter will report it, and what they give up."""
-    sums = kept.groupBy("context").agg(*named(exact="sum(count)", kept=f"sum({quantised('count')})"))
+    """What each context's n-grams keep, as the filter will report it, and what they give up."""
+    sums = kept.groupBy("context").agg(
+        *named(exact="sum(count)", kept=f"sum({quantised('count')})")
+    )
     return sums.join(contexts, F.expr("context = key")).selectExpr(
         f"stack(2, key ^ {_KEPT}, kept, key ^ {_GIVEN_UP}, double(count - exact)) AS (key, count)"
     )
@@ -166,6 +175,8 @@ def _score_by_shuffle(docs: DataFrame, model: LanguageModel) -> DataFrame:
         asked = store(asked.selectExpr(row, "explode(asked.keys) AS key"))
         present = store(model.counts.probe(store(asked.select("key").distinct())))
         gathered = join_parents(asked, present, "key", "inner").groupBy(row)
-        docs = docs.join(gathered.agg(F.expr(f"collect_list(struct(key, count)) AS {answers}")), row, "left")
+        docs = docs.join(
+            gathered.agg(F.expr(f"collect_list(struct(key, count)) AS {answers}")), row, "left"
+        )
         scored = with_fields(docs, per_text(score, "score double")(text_bytes(), answers))
         return materialize(scored.drop(row, answers), "scores")

@@ -1,4 +1,4 @@
-"""Removing lines that repeat, exactly or nearly, anywhere in a corpus, such as menus and notices."""
+"""Removing lines that repeat, exactly or nearly, anywhere in a corpus: menus, notices."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -30,14 +30,17 @@ def duplicate_lines(
     """Each repeated line (``doc_id``, ``line_no``) with its ``kept_doc_id`` and ``kept_line_no``.
 
     Texts are split at line feeds, and lines count from 0. A line's set holds its distinct runs of
-    ``shingle_chars`` characters, or the whole line if it is shorter. Lines whose sets have a Jaccard
-    similarity of at least ``threshold`` are linked, within a document too, and the earliest line of
-    each component is kept. MinHash banding proposes the links, and the full sets confirm each.
+    ``shingle_chars`` characters, or the whole line if it is shorter. Lines whose sets have a
+    Jaccard similarity of at least ``threshold`` are linked, within a document too, and the earliest
+    line of each component is kept. MinHash banding proposes the links, and the full sets confirm
+    each.
 
     Blank lines and the lines of rows without an id are never duplicates. A null text has no lines,
     and rows that share an id are one document.
     """
-    return _duplicates(one_row_per_id(docs.select("doc_id", "text")), shingle_chars, threshold, banding)
+    return _duplicates(
+        one_row_per_id(docs.select("doc_id", "text")), shingle_chars, threshold, banding
+    )
 
 
 def remove_duplicate_lines(
@@ -63,7 +66,7 @@ def remove_duplicate_lines(
 
 
 def drop_duplicate_lines(docs: DataFrame) -> DataFrame:
-    """``remove_duplicate_lines`` with the documents' own columns, and without those it leaves blank."""
+    """``remove_duplicate_lines`` with no added column, and without documents it leaves blank."""
     cleaned = remove_duplicate_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
     left = cleaned.where(r"n_lines_removed = 0 OR text RLIKE r'\S'")
     return left.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
@@ -89,7 +92,9 @@ def minhash(lines: pa.Array, width: int, size: int) -> np.ndarray:
     signatures = bins.copy()
     empty = np.flatnonzero(bins == _EMPTY)
     places = empty % size
-    lenders = mix(np.arange(1, size * size + 1, dtype=np.uint64)).reshape(size, size).argsort(axis=0)
+    lenders = mix(
+        np.arange(1, size * size + 1, dtype=np.uint64)
+    ).reshape(size, size).argsort(axis=0)
     for distances in lenders - np.arange(size):
         signatures[empty] = lent = bins[empty + distances[places]]
         still = np.flatnonzero(lent == _EMPTY)
@@ -136,7 +141,9 @@ def _after_the_earliest(places: DataFrame, labels: DataFrame, store: Store) -> D
     return (
         join_parents(places, kept, "digest", "inner")
         .where("struct(doc_id, line_no) != leader")
-        .selectExpr("doc_id", "line_no", "leader.doc_id AS kept_doc_id", "leader.line_no AS kept_line_no")
+        .selectExpr(
+            "doc_id", "line_no", "leader.doc_id AS kept_doc_id", "leader.line_no AS kept_line_no"
+        )
     )
 
 
@@ -150,7 +157,7 @@ def _characters(lines: Sequence[bytes], width: int) -> tuple[np.ndarray, np.ndar
 
 
 def _bin_minima(lines: Sequence[bytes], width: int, size: int) -> np.ndarray:
-    """The least shingle hash in each bin of each line. Hashes have 32 bits, which CPUs vectorise."""
+    """The least shingle hash in each bin of each line, in 32 bits, which CPUs vectorise."""
     hashes, starts, counts = _characters(lines, width)
     hashes, span = _scrambled(hashes.copy()), 1
     while span < width:

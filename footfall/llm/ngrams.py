@@ -9,8 +9,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import named
-from footfall.llm.arrays import GOLDEN, bounds_of, expand, find, hash_directory, hash_order, mix, runs
-from footfall.llm.frames import per_text, text_bytes, text_portions, unused_name, with_fields, workspace
+from footfall.llm.arrays import (
+    GOLDEN,
+    bounds_of,
+    expand,
+    find,
+    hash_directory,
+    hash_order,
+    mix,
+    runs,
+)
+from footfall.llm.frames import (
+    per_text,
+    text_bytes,
+    text_portions,
+    unused_name,
+    with_fields,
+    workspace,
+)
 from footfall.llm.shards import combine_and_reduce
 from footfall.llm.words import Words
 from footfall.scratch import materialize
@@ -50,7 +66,7 @@ def ngram_keys(contexts: np.ndarray, last_words: np.ndarray) -> np.ndarray:
 
 
 def count_ngrams(docs: DataFrame, order: int, more_than: int, expected_tokens: int) -> DataFrame:
-    """The ``key``, ``context`` and exact ``count`` of the n-grams that occur ``more_than`` times."""
+    """The ``key``, ``context`` and exact ``count`` of n-grams seen ``more_than`` times."""
 
     def records(batch: pa.RecordBatch):
         for _, texts in text_portions(batch[0]):
@@ -104,14 +120,18 @@ def score_by_word_counts(
     in_order = hash_order(keys)
     # A word that is not found reads the last weight, which is zero.
     weights = np.append(np.log10(1 + frequent["count"].to_numpy()[in_order] / SMOOTHING), 0)
-    table = docs.sparkSession.sparkContext.broadcast((keys[in_order], hash_directory(keys[in_order]), weights))
+    table = docs.sparkSession.sparkContext.broadcast(
+        (keys[in_order], hash_directory(keys[in_order]), weights)
+    )
 
     def look_up(texts: Sequence[bytes]):
         known, directory, weight_of = table.value
         tokens = Tokens(texts)
         wanted = ngram_keys(*tokens.parts(1))
         found = find(known, directory, wanted)
-        rest = pa.ListArray.from_arrays(bounds_of(tokens.sums(found < 0)), wanted[found < 0].view(np.int64))
+        rest = pa.ListArray.from_arrays(
+            bounds_of(tokens.sums(found < 0)), wanted[found < 0].view(np.int64)
+        )
         return tokens.counts, tokens.sums(weight_of[found]), rest
 
     row, own, rare = unused_name(), unused_name(), unused_name()
@@ -124,7 +144,12 @@ def score_by_word_counts(
         rows.selectExpr(row, f"explode({own}.rest) AS key")
         .join(word_counts.where(~is_frequent), "key")
         .groupBy(row)
-        .agg(F.expr(f"struct(count(*) AS known, sum(log10(1 + count / {SMOOTHING}D)) AS weight) AS {rare}"))
+        .agg(
+            F.expr(
+                f"struct(count(*) AS known, sum(log10(1 + count / {SMOOTHING}D)) AS weight)"
+                f" AS {rare}"
+            )
+        )
     )
     unknown = math.log10(SMOOTHING / (total + SMOOTHING * (vocabulary + 1)))
     scores = named(

@@ -23,17 +23,20 @@ from footfall.scratch import materialize
 
 
 def best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Add a ``sequence_id`` and the ``offset`` in it to rows with a ``length`` of 1 to ``capacity``.
+    """Give rows with a ``length`` of 1 to ``capacity`` a ``sequence_id`` and an ``offset``.
 
     The pieces of a sequence lie end to end from 0. Equal or repeated rows are separate pieces, and
-    which of several equally long ones goes where is arbitrary. Other lengths, or null, are an error.
+    which of several equally long ones goes where is arbitrary. Other lengths, or null, are an
+    error.
     """
     key, placed = unused_name(), unused_name()
     with workspace(pieces.sparkSession) as store:
         pieces = store(pieces.withColumn(key, F.monotonically_increasing_id()))
         lengths = pieces.selectExpr(f"{key} AS id", "bigint(length) AS size")
         fits = f"every(coalesce(size BETWEEN 1 AND {capacity}, false))"
-        all_fit, last_id = lengths.selectExpr(f"coalesce({fits}, true)", "coalesce(max(id), 0)").first()
+        all_fit, last_id = lengths.selectExpr(
+            f"coalesce({fits}, true)", "coalesce(max(id), 0)"
+        ).first()
         if not all_fit:
             raise ValueError(f"every length must lie between 1 and {capacity}")
 
@@ -48,7 +51,7 @@ def best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id`` of packed token pieces: its ``ids``, ``doc_ids`` and ``offsets``."""
+    """One row per ``sequence_id`` of packed pieces: its ``ids``, ``doc_ids`` and ``offsets``."""
     in_order = named(parts="sort_array(collect_list(struct(offset, doc_id, ids)))")
     return (
         packed.groupBy("sequence_id")
@@ -136,7 +139,11 @@ def _sweep(waiting: DataFrame, slots: DataFrame, store: Store) -> DataFrame:
     entries = slots.unionByName(waiting.selectExpr("*", "-1 AS step"), allowMissingColumns=True)
     order = [F.desc("size"), F.desc("step"), "id"]
     ranked = entries.repartitionByRange(*order).sortWithinPartitions(*order)
-    ranked = store(ranked.selectExpr("*", "spark_partition_id() AS part", "monotonically_increasing_id() AS rank"))
+    ranked = store(
+        ranked.selectExpr(
+            "*", "spark_partition_id() AS part", "monotonically_increasing_id() AS rank"
+        )
+    )
 
     # There is a run for each range and at most two for each size, which bounds this broadcast.
     runs = ranked.groupBy("part", "size", "step").agg(*named(first="min(rank)", rise="sum(step)"))
@@ -160,7 +167,9 @@ def _sweep(waiting: DataFrame, slots: DataFrame, store: Store) -> DataFrame:
 def _fill(matched: DataFrame, capacity: int) -> DataFrame:
     """Lay each sequence's new pieces end to end, and shrink its gap by them."""
     in_sequence = "PARTITION BY coalesce(sequence_id, id) ORDER BY is_gap, size DESC, id"
-    return matched.selectExpr("*", f"sum(if(is_gap, 0, size)) OVER ({in_sequence}) AS taken").selectExpr(
+    return matched.selectExpr(
+        "*", f"sum(if(is_gap, 0, size)) OVER ({in_sequence}) AS taken"
+    ).selectExpr(
         "id",
         "is_gap",
         "sequence_id",

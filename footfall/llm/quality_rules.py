@@ -53,12 +53,12 @@ def learn_quality_rules(
 
 
 def apply_quality_rules(docs: DataFrame, rules: Sequence[str]) -> DataFrame:
-    """Add each document's statistics, the first rule it is ``rejected_by``, and whether it is ``kept``.
+    """Add each document's statistics, the first rule it is ``rejected_by``, and ``kept``.
 
     ``base_failed`` tells whether one of the ``BASE_RULES`` applies. Words lie between ASCII white
     space. ``word_chars`` counts their code points, ``n_symbols`` the characters ``#*$%&|<>``,
-    ``n_dup_lines`` the lines with a word that equal an earlier line, and ``n_repeat_words`` the words
-    inside any five-word window that the text holds more than once.
+    ``n_dup_lines`` the lines with a word that equal an earlier line, and ``n_repeat_words`` the
+    words inside any five-word window that the text holds more than once.
 
     Every row is judged on its own, whatever its id. A null text has no words and is rejected.
     """
@@ -81,7 +81,7 @@ def drop_rejected(docs: DataFrame, rules: Sequence[str]) -> DataFrame:
 
 
 def _let(name: str, value: str, body: str) -> str:
-    """``body`` with a name bound to a value, which is then computed once however often it is used."""
+    """``body`` with a name bound to a value, which is computed once however often it is used."""
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
@@ -110,16 +110,19 @@ def _counts(text: str) -> str:
 
 
 def _repeat_words() -> str:
-    """The number of ``words`` in repeated windows, by sorting the windows of texts that have any."""
+    """The ``words`` in repeated windows, counted by sorting the windows if any repeat."""
     starts = f"sequence(1, size(words) - {REPEAT_WINDOW - 1})"
     windows = f"transform({starts}, start -> concat_ws(' ', slice(words, start, {REPEAT_WINDOW})))"
     has_twin = "w.windows = get(ordered, i - 1).windows OR w.windows = get(ordered, i + 1).windows"
     twins = _let(
         "ordered",
-        f"CAST(sort_array(arrays_zip(windows, {starts})) AS array<struct<windows string, start int>>)",
+        f"CAST(sort_array(arrays_zip(windows, {starts}))"
+        " AS array<struct<windows string, start int>>)",
         f"sort_array(filter(ordered, (w, i) -> {has_twin}).start)",
     )
     # A window adds the words that the one before it does not cover.
     added = f"transform(twins, (start, i) -> least(start - get(twins, i - 1), {REPEAT_WINDOW}))"
     total = _let("twins", twins, f"aggregate({added}, 0, (total, more) -> total + more)")
-    return _let("windows", windows, f"if(size(array_distinct(windows)) < size(windows), {total}, 0)")
+    return _let(
+        "windows", windows, f"if(size(array_distinct(windows)) < size(windows), {total}, 0)"
+    )

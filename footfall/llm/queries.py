@@ -51,7 +51,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     prior = verdicts.dropna().selectExpr("avg(int(toxic = 1))").first()[0] or 0.0
     model = train_toxicity(docs.where(f"NOT {held_out}"), verdicts.where("toxic = 1"), prior)
     scored = score_toxicity(docs, model)
-    return scored.selectExpr("doc_id", f"{held_out} AS held_out", "score", "int(score >= 0.5) AS predicted")
+    return scored.selectExpr(
+        "doc_id", f"{held_out} AS held_out", "score", "int(score >= 0.5) AS predicted"
+    )
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +63,7 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's statistics, and the verdict of the base rules and those learned from labels."""
+    """Each document's statistics, and the verdict of the base rules and the learned ones."""
     docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
     judged = apply_quality_rules(docs.select("doc_id", "text"), learn_quality_rules(docs, labels))
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
@@ -74,7 +76,9 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = docs.selectExpr("doc_id", f"{_held_out(10)} AS held_out", "text")
     model = train_language_model(docs.where("NOT held_out"))
     scored = score_with_baseline(docs, model)
-    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    return scored.select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
 
 
 def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -97,7 +101,9 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, folder, "documents"), shingle_words=4)
 
 
-def quality_sample(spark: SparkSession, folder: str, max_target: int = MAX_TARGET_DOCUMENTS) -> DataFrame:
+def quality_sample(
+    spark: SparkSession, folder: str, max_target: int = MAX_TARGET_DOCUMENTS
+) -> DataFrame:
     """Each document's importance weight, and whether resampling towards good documents keeps it.
 
     The target is an even sample of at most ``max_target`` documents labelled as good. As large a

@@ -34,7 +34,9 @@ def merge(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 class JointLikelihood:
     """How well each Jaccard similarity explains pairs of sketches, given the sizes of the sets."""
 
-    def __init__(self, first: np.ndarray, second: np.ndarray, sizes: np.ndarray, others: np.ndarray):
+    def __init__(
+        self, first: np.ndarray, second: np.ndarray, sizes: np.ndarray, others: np.ndarray
+    ):
         self._higher = np.count_nonzero(first > second, axis=1)
         self._lower = np.count_nonzero(first < second, axis=1)
         self._equal = first.shape[1] - self._higher - self._lower
@@ -50,7 +52,8 @@ class JointLikelihood:
 
         higher, lower = chance_of_winning(self._share), chance_of_winning(1 - self._share)
         equal = np.maximum(1 - higher - lower, 1e-300)
-        return self._higher * np.log(higher) + self._lower * np.log(lower) + self._equal * np.log(equal)
+        of_unequal = self._higher * np.log(higher) + self._lower * np.log(lower)
+        return of_unequal + self._equal * np.log(equal)
 
     def estimate(self) -> np.ndarray:
         """The likeliest similarity, by ternary search: the log-likelihood is concave."""

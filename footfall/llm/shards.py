@@ -45,7 +45,9 @@ def combine_and_reduce(
             routes, columns = combine(*block)
             shard = ((routes >> 32) * np.uint64(shards) >> 32).astype(np.int32)
             order = np.argsort(shard, kind="stable")
-            columns = [column[order].astype(kind, copy=False) for column, kind in zip(columns, types)]
+            columns = [
+                column[order].astype(kind, copy=False) for column, kind in zip(columns, types)
+            ]
             starts, lengths = runs(shard[order])
             packed = [[c[a : a + n].tobytes() for c in columns] for a, n in zip(starts, lengths)]
             packed = pa.array(packed, pa.list_(pa.binary()))
@@ -53,7 +55,9 @@ def combine_and_reduce(
 
     def receive(shard: pa.Table) -> pa.Table:
         parts = zip(*shard["columns"].to_pylist())
-        return pa.table(reduce(*(np.frombuffer(b"".join(p), kind) for p, kind in zip(parts, types))))
+        return pa.table(
+            reduce(*(np.frombuffer(b"".join(p), kind) for p, kind in zip(parts, types)))
+        )
 
     sent = rows.mapInArrow(send, "shard int, columns array<binary>")
     return sent.groupBy("shard").applyInArrow(receive, schema)

@@ -139,7 +139,9 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
         others = pivots.to_numpy(zero_copy_only=False)
         sets = dict.fromkeys([*own, *others])
         sets = dict(zip(sets, similarity.shingle(list(sets))))
-        joint = [np.sort(np.concatenate([sets[a], sets[b]]), kind="stable") for a, b in zip(own, others)]
+        joint = [
+            np.sort(np.concatenate([sets[a], sets[b]]), kind="stable") for a, b in zip(own, others)
+        ]
         shared = np.array([np.count_nonzero(both[1:] == both[:-1]) for both in joint])
         return [similarity.is_reached(shared, np.array([len(both) for both in joint]))]
 

@@ -15,7 +15,8 @@ from tokenizers import Tokenizer
 from footfall.llm.arrays import bounds_of, expand, portions
 from footfall.llm.frames import one_row_per_id, text_bytes
 
-# How much text shares one list of distinct words, is turned into ids at once, and is scanned at once.
+# How much text shares one list of distinct words, is turned into ids at once, and is scanned at
+# once.
 _SHARED_BYTES = 1 << 24
 _ASSEMBLED_BYTES = 1 << 21
 _SCANNED_BYTES = 1 << 17
@@ -28,9 +29,10 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
     """One row per piece: ``doc_id``, ``piece``, ``start``, ``length`` and the ``ids``.
 
     A document is the ids that a ``tokenizers`` file gives its whole text, followed by ``end_id``.
-    One that exceeds ``capacity`` is cut into full pieces after a first one that takes the remainder.
-    ``start`` counts the document's ids before the piece, and ``ids`` holds little-endian unsigned
-    32-bit integers. The file is read where the application runs and is broadcast from there.
+    One that exceeds ``capacity`` is cut into full pieces after a first one that takes the
+    remainder. ``start`` counts the document's ids before the piece, and ``ids`` holds little-endian
+    unsigned 32-bit integers. The file is read where the application runs and is broadcast from
+    there.
 
     A null or empty text is the end id alone. Rows that share an id are one document, and each row
     without an id is a document of its own.
@@ -45,7 +47,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
                 ids = np.insert(ids, np.cumsum(counts), end_id)
                 yield _pieces(batch["doc_id"][rows], ids, counts + 1, capacity)
 
-    docs = one_row_per_id(docs.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(text) AS text"))
+    docs = one_row_per_id(
+        docs.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(text) AS text")
+    )
     texts = docs.select("doc_id", text_bytes().alias("text"))
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
@@ -82,7 +86,9 @@ class Encoder:
 
     def _encode_each(self, texts: pa.Array) -> pa.Array:
         decoded = ([text.decode(errors="replace")] for text in texts.to_pylist())
-        encoded = (self._tokenizer.encode_batch_fast(one, add_special_tokens=False) for one in decoded)
+        encoded = (
+            self._tokenizer.encode_batch_fast(one, add_special_tokens=False) for one in decoded
+        )
         return pa.array([encoding.ids for (encoding,) in encoded], pa.large_list(pa.uint32()))
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
@@ -100,7 +106,9 @@ class Encoder:
             parts.append(self._merger.encode_to_numpy(joined))
         ids = np.concatenate(parts)
         bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), offsets)
-        both = [pa.LargeListArray.from_arrays(bounds, ids), self._encode_each(words.filter(~ordinary))]
+        both = [
+            pa.LargeListArray.from_arrays(bounds, ids), self._encode_each(words.filter(~ordinary))
+        ]
         places = np.where(ordinary, np.cumsum(ordinary), ordinary.sum() + np.cumsum(~ordinary)) - 1
         return pa.concat_arrays(both).take(places)
 
@@ -183,11 +191,15 @@ def _buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def _pieces(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, capacity: int) -> pa.RecordBatch:
+def _pieces(
+    doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, capacity: int
+) -> pa.RecordBatch:
     owners, pieces = expand(-(-counts // capacity))
     ends = (counts[owners] - 1) % capacity + 1 + pieces * capacity
     lengths = np.minimum(ends, capacity)
-    buffers = [None, pa.py_buffer(4 * bounds_of(lengths)), pa.py_buffer(ids.astype("<u4", copy=False))]
+    buffers = [
+        None, pa.py_buffer(4 * bounds_of(lengths)), pa.py_buffer(ids.astype("<u4", copy=False))
+    ]
     columns = {
         "doc_id": doc_ids.take(owners),
         "piece": pieces.astype(np.int32),

@@ -51,7 +51,7 @@ def train_toxicity(
     max_unlabelled: int = MAX_UNLABELLED,
     max_terms: int = MAX_TERMS,
 ) -> ToxicityModel:
-    """Fit a model to the documents whose ``doc_id`` is ``confirmed`` as toxic, against all ``docs``.
+    """Fit a model to the documents whose ``doc_id`` is ``confirmed`` toxic, against all others.
 
     ``prior`` is the share of toxic documents among all. The fit uses even samples of at most
     ``max_positives`` confirmed and ``max_unlabelled`` arbitrary documents. Spark picks the
@@ -69,7 +69,9 @@ def train_toxicity(
         sample = store(with_texts(positives.union(unlabelled).groupBy("doc_id").agg(*roles), docs))
         terms, evidence = _telling_terms(store(_term_counts(sample)), max_terms)
         if not len(terms):
-            return ToxicityModel(terms, evidence, float(np.log((prior + 1e-9) / (1 - prior + 1e-9))))
+            return ToxicityModel(
+                terms, evidence, float(np.log((prior + 1e-9) / (1 - prior + 1e-9)))
+            )
         examples = _examples(sample, terms)
     # Scaling a term by its evidence makes the weight decay fall hardest on doubtful ones.
     scales = np.minimum(np.sqrt(evidence / 10), 2)
@@ -123,7 +125,9 @@ def minimise_risk(
         slopes = as_clean - as_toxic if as_clean @ scores >= 0 else -as_clean
         slopes = slopes * scores * (1 - scores)
         decay = WEIGHT_DECAY * weights / is_positive.sum()
-        gradient = np.append(np.bincount(columns, values * slopes[rows], width) + decay, slopes.sum())
+        gradient = np.append(
+            np.bincount(columns, values * slopes[rows], width) + decay, slopes.sum()
+        )
         momentum = 0.9 * momentum + 0.1 * gradient
         variance = 0.99 * variance + 0.01 * gradient**2
         spread = np.sqrt(variance / (1 - 0.99**step)) + 1e-4
@@ -175,7 +179,7 @@ def _term_counts(sample: DataFrame) -> DataFrame:
 
 
 def _telling_terms(counts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted terms with twice the usual odds of a confirmed holder, and the evidence for each."""
+    """The sorted terms with twice the usual odds of a confirmed holder, and their evidence."""
     hits, others = counts.selectExpr("sum(hits)", "sum(others)").first()
     if not hits or not others:
         return np.zeros(0, np.uint64), np.zeros(0)

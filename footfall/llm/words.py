@@ -102,7 +102,9 @@ class Words:
         """The texts without sorted, disjoint spans of their words. All around those stays."""
         rests = []
         for text, own, word, offset in zip(texts, spans, self.bounds, self.offsets):
-            holes = [(self.starts[word + a] - offset, self.ends[word + b - 1] - offset) for a, b in own]
+            holes = [
+                (self.starts[word + a] - offset, self.ends[word + b - 1] - offset) for a, b in own
+            ]
             between = pairwise([(0, 0), *holes, (len(text), len(text))])
             rest = b"".join(text[before[1] : after[0]] for before, after in between)
             rests.append(rest.decode(errors="replace"))

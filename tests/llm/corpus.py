@@ -18,7 +18,9 @@ SYLLABLES = "ba de fi go hu ja ke li mo nu pa re si to vu wä xé zo".split()
 VOCABULARY = [a + b + c for a in SYLLABLES for b in SYLLABLES for c in SYLLABLES]
 
 TABLES = {
-    "documents": {"doc_id": "int64", "text": "str", "lang": "str", "source": "str", "n_chars": "int64"},
+    "documents": {
+        "doc_id": "int64", "text": "str", "lang": "str", "source": "str", "n_chars": "int64"
+    },
     "labels": {"doc_id": "int64", "quality": "int32", "toxic": "int32"},
     "benchmark": {"item_id": "int64", "text": "str"},
     "pages": {"page_id": "int64", "url": "str", "html": "str"},

@@ -66,7 +66,9 @@ def test_a_match_of_hashes_alone_is_no_hit(monkeypatch):
 
 
 def test_dropping_keeps_clean_rows_and_shuffles_nothing(small):
-    docs = corpus.with_clashes(documents(small, [(1, "the Secret, answer"), (2, "clean"), (None, None)]))
+    docs = corpus.with_clashes(
+        documents(small, [(1, "the Secret, answer"), (2, "clean"), (None, None)])
+    )
     clean = drop_contaminated(docs, benchmark_of(small, [(1, "secret answer")]))
     assert clean.columns == docs.columns and "Exchange" not in plan_of(clean)
     assert_same_rows([row[:2] for row in clean.collect()], [(2, "clean"), (None, None)])

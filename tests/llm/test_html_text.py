@@ -20,24 +20,31 @@ BLOCKS = [
 TITLE, FIRST, SHORT, LAST = f"<h1>{BLOCKS[0]}</h1>", *(f"<p>{text}</p>" for text in BLOCKS[1:])
 BODY = TITLE + FIRST + SHORT + LAST
 LINKS = "<ul>" + '<li><a href="/">Another page, which is worth a look</a></li>' * 6 + "</ul>"
-CHATTER = "<p>Well, I think, all in all, that this is wrong, and I will say why, at great length.</p>"
+CHATTER = "<p>Well, I think, all in all, that this is wrong, and I will say why, at length.</p>"
 COMMENTS = f'<section id="comments">{f"<article>{CHATTER * 3}</article>" * 5}</section>'
 
 LAYOUTS = {
-    "semantic": f"<header><h1>Site</h1>{LINKS}</header><main><article>{BODY}</article>{COMMENTS}</main>"
+    "semantic": f"<header><h1>Site</h1>{LINKS}</header>"
+    f"<main><article>{BODY}</article>{COMMENTS}</main>"
     f"<aside>{CHATTER * 9}</aside><footer>{CHATTER}</footer>",
     "named divs": f'<div class="cookie-notice">{CHATTER}</div><div id="content">{BODY}</div>'
     f'<div class="leftSidebar">{CHATTER * 9}</div>',
-    "unnamed divs": f"<div>{LINKS}</div><div><div>{BODY}</div></div><div><p>All rights reserved.</p></div>",
+    "unnamed divs": f"<div>{LINKS}</div><div><div>{BODY}</div></div>"
+    "<div><p>All rights reserved.</p></div>",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>Imprint</table>",
-    "split by an advert": f'<div><div class="part">{TITLE}{FIRST}</div><div class="ad-slot">{CHATTER}</div>'
+    "split by an advert": f'<div><div class="part">{TITLE}{FIRST}</div>'
+    f'<div class="ad-slot">{CHATTER}</div>'
     f'{SHORT}<div class="part">{LAST}</div></div>',
-    "sections": f"<article><header>{TITLE}</header><section>{FIRST}{SHORT}</section><section>{LAST}</section></article>",
-    "clutter inside": f"<article>{TITLE}{FIRST}<div>{LINKS}</div><form>{CHATTER}</form>{SHORT}<!-- note -->"
-    f'<script>x="</p>"</script><p hidden>no</p><p style="display: none">no</p>{LAST}{COMMENTS}</article>',
-    "wrapped in a form": f'<form><div class="page has-sidebar"><nav>{LINKS}</nav><div>{BODY}</div></div></form>',
-    "title beside the body": f'<div>{TITLE}<div class="entry">{FIRST}{SHORT}{LAST}</div>{LINKS}</div>',
-    "unclosed tags": f"<title>x</title><div><h1>{BLOCKS[0]}</h1><p><b>{BLOCKS[1]}<br><p>{BLOCKS[2]}</i><p>{BLOCKS[3]}",
+    "sections": f"<article><header>{TITLE}</header><section>{FIRST}{SHORT}</section>"
+    f"<section>{LAST}</section></article>",
+    "clutter inside": f"<article>{TITLE}{FIRST}<div>{LINKS}</div><form>{CHATTER}</form>{SHORT}"
+    '<!-- note --><script>x="</p>"</script><p hidden>no</p><p style="display: none">no</p>'
+    f"{LAST}{COMMENTS}</article>",
+    "wrapped in a form": f'<form><div class="page has-sidebar"><nav>{LINKS}</nav>'
+    f"<div>{BODY}</div></div></form>",
+    "title beside the body": f'<div>{TITLE}<div class="entry">{FIRST}{SHORT}{LAST}</div>{LINKS}',
+    "unclosed tags": f"<title>x</title><div><h1>{BLOCKS[0]}</h1>"
+    f"<p><b>{BLOCKS[1]}<br><p>{BLOCKS[2]}</i><p>{BLOCKS[3]}",
     "no container": f"<nav>{LINKS}</nav>{BODY}",
     "very deep": "<div>" * 5000 + BODY,
 }
@@ -55,11 +62,17 @@ def test_references_white_space_and_inline_markup():
 
 
 def test_odd_rows_and_other_columns(small):
-    pages = [None, "", "</p></div>", f'<nav>{LINKS}</nav><div class="ad">{CHATTER}</div>', SHORT, SHORT]
-    rows = small_frame(small, [(None, page) for page in [*pages, FIRST * 20_000]], "text string, html string")
+    pages = [
+        None, "", "</p></div>", f'<nav>{LINKS}</nav><div class="ad">{CHATTER}</div>', SHORT, SHORT
+    ]
+    rows = small_frame(
+        small, [(None, page) for page in [*pages, FIRST * 20_000]], "text string, html string"
+    )
     found = extract_main_text(corpus.with_clashes(rows)).collect()
     corpus.assert_clashes_survive(found)
-    assert [row.text for row in found] == [""] * 4 + ["Short."] * 2 + ["\n\n".join([BLOCKS[1]] * 20_000)]
+    assert [row.text for row in found] == [""] * 4 + ["Short."] * 2 + [
+        "\n\n".join([BLOCKS[1]] * 20_000)
+    ]
 
 
 def test_query_gives_each_generated_pages_article(spark, generated_corpus):

@@ -42,6 +42,10 @@ def test_good_documents_outside_the_target_are_kept_and_junk_is_not(spark, gener
     docs, labels = (read_table(spark, generated_corpus, name) for name in ("documents", "labels"))
     target = docs.join(labels.where("quality = 1 AND doc_id % 2 = 0"), "doc_id")
     share = labels.selectExpr("avg(quality)").first()[0]
-    unseen = resample(docs, fit_log_ratios(target, docs), share).join(labels.where("doc_id % 2 = 1"), "doc_id")
-    kept = dict(unseen.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
+    unseen = resample(docs, fit_log_ratios(target, docs), share).join(
+        labels.where("doc_id % 2 = 1"), "doc_id"
+    )
+    kept = dict(
+        unseen.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect()
+    )
     assert kept[1] >= 0.95 and kept[0] <= 0.15

@@ -40,7 +40,9 @@ def model_scores(training, texts):
     counts, kept, exact = Counter(), Counter(), Counter()
     for tokens in map(tokens_of, training):
         counts.update(tokens[at : at + n] for n in (1, 2, 3) for at in range(len(tokens) - n + 1))
-    own = Counter({gram: quantised(n - len(gram) + 1) for gram, n in counts.items() if n >= len(gram)})
+    own = Counter(
+        {gram: quantised(n - len(gram) + 1) for gram, n in counts.items() if n >= len(gram)}
+    )
     for gram in own:
         kept[gram[:-1]] += own[gram]
         exact[gram[:-1]] += counts[gram] - len(gram) + 1
@@ -55,7 +57,9 @@ def model_scores(training, texts):
         return (own[gram] + goes * probability(gram[1:])) / (stays + goes)
 
     for tokens in map(tokens_of, texts):
-        yield sum(math.log10(probability(tokens[max(at - 2, 0) : at + 1])) for at in range(len(tokens)))
+        yield sum(
+            math.log10(probability(tokens[max(at - 2, 0) : at + 1])) for at in range(len(tokens))
+        )
 
 
 def walks(seed: int, count: int) -> list[str]:
@@ -91,7 +95,10 @@ def test_filter_never_undercounts_and_seldom_overcounts(small):
 
 
 def test_scores_are_those_of_the_exact_model_but_for_false_positives(small, model):
-    found = [row.score for row in sorted(score_texts(documents(small, enumerate(SCORED)), model).collect())]
+    found = [
+        row.score
+        for row in sorted(score_texts(documents(small, enumerate(SCORED)), model).collect())
+    ]
     expected = list(model_scores(TRAINING, SCORED))
     assert sum(found) == pytest.approx(sum(expected), rel=0.01)
     assert sum(math.isclose(a, b) for a, b in zip(found, expected)) > len(SCORED) / 4

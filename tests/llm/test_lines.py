@@ -27,7 +27,9 @@ def test_bands_agree_as_often_as_the_similarity_says(words):
     chance = random.Random(words)
     lines = [prose(chance, words) for _ in range(500)]
     shorter = [line[: len(line) - (len(line) - 6) // 6] for line in lines]
-    first, second = (minhash(pa.array(some, pa.binary()), 7, BANDING.size) for some in (lines, shorter))
+    first, second = (
+        minhash(pa.array(some, pa.binary()), 7, BANDING.size) for some in (lines, shorter)
+    )
     truths = np.array([len(shingles(b)) / len(shingles(a)) for a, b in zip(lines, shorter)])
     agree = (first == second).reshape(len(lines), BANDING.bands, BANDING.rows).all(axis=2)
     assert agree.mean() == pytest.approx(np.mean(truths**BANDING.rows), abs=0.03)
@@ -46,8 +48,14 @@ def test_keeps_the_earliest_line_of_each_component(small):
     texts = [*ODD_TEXTS * 2, *("\n".join(pool[at : at + 6]) for at in range(0, len(pool), 6))]
     texts = dict(zip(chance.sample(range(-500, 500), len(texts)), texts))
 
-    lines = {(key, n): line for key, text in texts.items() for n, line in enumerate((text or "").split("\n"))}
-    groups = corpus.similar_groups({place: shingles(line) for place, line in lines.items() if words_of(line)})
+    lines = {
+        (key, n): line
+        for key, text in texts.items()
+        for n, line in enumerate((text or "").split("\n"))
+    }
+    groups = corpus.similar_groups(
+        {place: shingles(line) for place, line in lines.items() if words_of(line)}
+    )
     expected = []
     for key, text in texts.items():
         own = [place for place in lines if place[0] == key]
@@ -63,7 +71,17 @@ def test_each_duplicate_names_the_line_that_is_kept(small):
 
 
 def test_odd_rows_and_other_columns(small):
-    rows = [(1, "a\nb"), (1, "a\nb"), (None, "a\na"), (2, "b\n\nc\nc"), (3, None), (4, "a\n \nb"), (5, "")]
+    rows = [
+        (1, "a\nb"),
+        (1, "a\nb"),
+        (None, "a\na"),
+        (2, "b\n\nc\nc"),
+        (3, None),
+        (4, "a\n \nb"),
+        (5, ""),
+    ]
     found = drop_duplicate_lines(corpus.with_clashes(documents(small, rows))).collect()
     corpus.assert_clashes_survive(found)
-    assert_same_rows([row[:2] for row in found], [(1, "a\nb"), (None, "a\na"), (2, "\nc"), (3, None), (5, "")])
+    assert_same_rows(
+        [row[:2] for row in found], [(1, "a\nb"), (None, "a\na"), (2, "\nc"), (3, None), (5, "")]
+    )

@@ -34,7 +34,9 @@ def expected_groups(texts: dict, width: int) -> list[tuple]:
 
 
 def test_merged_sketches_are_the_sketch_of_the_union():
-    first, second, union, empty = sketch([hashed(0, 900), hashed(899, 903), hashed(0, 903), hashed(0, 0)], 200)
+    first, second, union, empty = sketch(
+        [hashed(0, 900), hashed(899, 903), hashed(0, 903), hashed(0, 0)], 200
+    )
     assert np.array_equal(merge(first, second), union)
     assert np.array_equal(merge(first, empty), first)
 
@@ -43,7 +45,9 @@ def test_merged_sketches_are_the_sketch_of_the_union():
 def test_registers_agree_and_estimate_as_the_similarity_says(size, other, shared):
     starts = range(1, 300 * 10_000, 10_000)
     firsts = sketch([hashed(at, at + size) for at in starts], BANDING.size)
-    seconds = sketch([hashed(at + size - shared, at + size - shared + other) for at in starts], BANDING.size)
+    seconds = sketch(
+        [hashed(at + size - shared, at + size - shared + other) for at in starts], BANDING.size
+    )
     truth = shared / (size + other - shared)
     bands_agree = (firsts == seconds).reshape(-1, BANDING.rows).all(axis=1)
     assert bands_agree.mean() == pytest.approx(truth**BANDING.rows, abs=0.015)
@@ -85,10 +89,21 @@ def test_groups_equal_those_of_all_pairs(small, monkeypatch):
 
 def test_one_row_of_each_group_stays_with_its_columns(small):
     text = prose(random.Random(3), 80)
-    rows = [(5, text), (5, text), (7, text + " more"), (None, text), (8, None), (9, None), (4, "a"), (4, "b")]
+    rows = [
+        (5, text),
+        (5, text),
+        (7, text + " more"),
+        (None, text),
+        (8, None),
+        (9, None),
+        (4, "a"),
+        (4, "b"),
+    ]
     found = drop_near_duplicates(corpus.with_clashes(documents(small, rows))).collect()
     corpus.assert_clashes_survive(found)
-    assert_same_rows([row[:2] for row in found], [(5, text), (None, text), (8, None), (9, None), (4, "b")])
+    assert_same_rows(
+        [row[:2] for row in found], [(5, text), (None, text), (8, None), (9, None), (4, "b")]
+    )
 
 
 def test_query_on_the_generated_corpus(spark, generated_corpus):

@@ -54,7 +54,11 @@ def count_gapless_sequences(rows, capacity):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join), min_size=1, max_size=8))
+@given(
+    texts=st.lists(
+        st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join), min_size=1, max_size=8
+    )
+)
 def test_encoding_word_by_word_gives_the_tokenizers_ids(encoders, texts):
     encoder, tokenizer = encoders
     ((_, ids, counts),) = encoder.encode(pa.array(["skipped", *texts], pa.binary())[1:])
@@ -91,7 +95,10 @@ def test_sequences_decode_to_the_documents(small, tokenizer_file):
     texts = dict(enumerate(texts)) | {None: "no id"}
     docs = corpus.with_clashes(documents(small, [*texts.items(), (3, texts[3])]))
     packed = best_fit(token_pieces(docs, tokenizer_file, end_id=2, capacity=64), 64)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(packed).collect()}
+    sequences = {
+        row.sequence_id: np.frombuffer(row.ids, "<u4")
+        for row in assemble_sequences(packed).collect()
+    }
     rows = sorted(packed.collect(), key=lambda row: row.piece)
     assert count_gapless_sequences(rows, 64) == len(sequences)
 

@@ -11,7 +11,10 @@ from footfall.scratch import materialize
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, prose
 
-PIECES = "doc_id:bigint,piece:int,start:bigint,length:bigint,ids_crc32:bigint,sequence_id:bigint,offset:bigint"
+PIECES = (
+    "doc_id:bigint,piece:int,start:bigint,length:bigint,"
+    "ids_crc32:bigint,sequence_id:bigint,offset:bigint"
+)
 COLUMNS = {
     corpus_pipeline.run: PIECES,
     queries.repeated_passages: "doc_id:bigint,n_words:bigint,n_removed:bigint,kept_sha256:string",
@@ -37,7 +40,15 @@ def test_each_stage_removes_its_own_kind_of_document(small, tmp_path):
     junk = [(n, prose(chance, 30 * (n - 19)).replace(" ", "$$$ ")) for n in range(20, 30)]
     # The same story broken into other lines, so that only the comparison of documents finds it.
     reflowed = "\n".join(" ".join(story[at : at + 20]) for at in range(0, 200, 20))
-    rows = [*clean, clean[0], *junk, (30, None), (31, clean[1][1]), (32, " ".join(story)), (33, reflowed)]
+    rows = [
+        *clean,
+        clean[0],
+        *junk,
+        (30, None),
+        (31, clean[1][1]),
+        (32, " ".join(story)),
+        (33, reflowed),
+    ]
     rows += [(34, f"{prose(chance, 40)} {question}"), (None, prose(chance, 20_000))]
     labels = [(n, int(n < 20)) for n in range(5, 27)]
     folder = corpus.write_corpus(tmp_path, documents=rows, labels=labels, benchmark=[(1, question)])
@@ -76,7 +87,9 @@ def results(request, small, tmp_path_factory):
         result = query(small.newSession(), folders[kind])
         return result.schema.simpleString(), result.collect()
 
-    selected = [test.callspec.params for test in request.session.items if "results" in test.fixturenames]
+    selected = [
+        test.callspec.params for test in request.session.items if "results" in test.fixturenames
+    ]
     pool = ThreadPoolExecutor(6)
     yield {(chosen["query"], chosen["kind"]): pool.submit(run, **chosen) for chosen in selected}
     pool.shutdown(cancel_futures=True)

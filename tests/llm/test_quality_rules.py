@@ -13,7 +13,9 @@ from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
 from tests.support import assert_same_rows, plan_of
 
-BASE = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+BASE = [
+    "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
+]
 
 
 def base_statistics(text):
@@ -21,7 +23,9 @@ def base_statistics(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     counts = Counter(windows)
-    repeated = len({at + step for at, window in enumerate(windows) if counts[window] > 1 for step in range(5)})
+    repeated = len(
+        {at + step for at, window in enumerate(windows) if counts[window] > 1 for step in range(5)}
+    )
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 10 or 100 * repeated > 20 * len(words)
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed
@@ -58,7 +62,9 @@ def test_covering_recovers_planted_rules_despite_wrong_labels():
     bad = (statistics["a"] > 0.7) & (statistics["b"] <= 0.4) | (statistics["c"] > 0.9)
     rules = learn_rules(statistics, bad ^ (chance.random(6000) < 0.03))
     found = [re.findall(r"(\w) (\S+) ([\d.]+)", rule) for rule in rules]
-    rounded = {frozenset((name, sign, round(float(cut), 1)) for name, sign, cut in rule) for rule in found}
+    rounded = {
+        frozenset((name, sign, round(float(cut), 1)) for name, sign, cut in rule) for rule in found
+    }
     assert rounded == {frozenset({("a", ">", 0.7), ("b", "<=", 0.4)}), frozenset({("c", ">", 0.9)})}
 
 

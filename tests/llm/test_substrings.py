@@ -59,7 +59,9 @@ def test_removes_what_brute_force_removes(small, width):
 
 def test_odd_rows_and_other_columns(small):
     passage = prose(random.Random(3), 25)
-    rows = [(1, passage), (1, passage), (None, passage), (2, f"Dear  all:\n{passage}\nBye"), (3, None)]
+    rows = [
+        (1, passage), (1, passage), (None, passage), (2, f"Dear  all:\n{passage}\nBye"), (3, None)
+    ]
     found = remove_repeats(corpus.with_clashes(documents(small, rows))).collect()
     corpus.assert_clashes_survive(found)
     assert_same_rows(

@@ -18,7 +18,10 @@ INSULTS = ["grobnik", "Zarf!", "snerd", "BLATHERKNOT"]
 def rude_every_fifth(seed: int, count: int) -> list[tuple]:
     chance = random.Random(seed)
     texts = [prose(chance, chance.randint(20, 200)) for _ in range(count)]
-    return [(n, text if n % 5 else " ".join([text, *chance.sample(INSULTS, 2)])) for n, text in enumerate(texts)]
+    return [
+        (n, text if n % 5 else " ".join([text, *chance.sample(INSULTS, 2)]))
+        for n, text in enumerate(texts)
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -49,8 +52,12 @@ def test_without_confirmed_documents_every_score_is_the_prior(small):
 
 def test_query_finds_held_out_toxic_documents(spark):
     folder = shared_tables("sf0.1")
-    held_out = toxicity_scores(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id")
-    hits, flagged, toxic = held_out.selectExpr("sum(predicted * toxic)", "sum(predicted)", "sum(toxic)").first()
+    held_out = toxicity_scores(spark, folder).where("held_out").join(
+        read_table(spark, folder, "labels"), "doc_id"
+    )
+    hits, flagged, toxic = held_out.selectExpr(
+        "sum(predicted * toxic)", "sum(predicted)", "sum(toxic)"
+    ).first()
     assert hits >= 0.95 * flagged and hits >= 0.88 * toxic
 
 
@@ -58,8 +65,12 @@ def test_held_out_labels_change_no_score(small, tmp_path_factory):
     rows = rude_every_fifth(4, 200)
 
     def scores(flip: bool):
-        labels = [(n, 1, int((n % 5 == 0) != (flip and zlib.crc32(b"%d" % n) % 5 == 0))) for n, _ in rows]
-        folder = corpus.write_corpus(tmp_path_factory.mktemp("corpus"), documents=rows, labels=labels)
+        labels = [
+            (n, 1, int((n % 5 == 0) != (flip and zlib.crc32(b"%d" % n) % 5 == 0))) for n, _ in rows
+        ]
+        folder = corpus.write_corpus(
+            tmp_path_factory.mktemp("corpus"), documents=rows, labels=labels
+        )
         return toxicity_scores(small, folder).collect()
 
     assert_same_rows(scores(flip=False), scores(flip=True))
