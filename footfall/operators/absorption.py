@@ -4,10 +4,10 @@ A chain is a frame of moves: ``state``, ``target`` (null where the walk ends), `
 ``won``, the part of an ending move's weight that wins. Every state must be able to reach an end.
 
 Plain value iteration needs as many passes as the longest walk has steps, and one crawler makes
-that millions. So states with few links are bypassed first, many at a time. That is Gaussian
-elimination and exact, and it shortens any line or loop by a third per pass. Then the busiest of
-the remaining states, a bounded number, are solved as one linear system. If there are others, they
-are iterated around that solution until a proven error bound is met.
+that millions. So the states on lines and in dead ends are bypassed first, many at a time. That is
+Gaussian elimination and exact, and it shortens any line or loop by a third per pass. What remains
+is richly linked, and is solved by the generalised conjugate residual method, whose number of passes
+depends on how well a chain mixes and not on how seldom its walks end. Each pass is one join.
 """
 
 import numpy as np
@@ -15,39 +15,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import named
-from footfall.operators.frames import small_frame
-from footfall.scratch import materialize
+from footfall.scratch import materialize, passes
 
-DENSE_STATES = 2_000
-MAX_BYPASS_MOVES = 256
-MIN_BYPASS_SHARE = 0.02
-TOLERANCE = 1e-12
-MAX_PASSES = 1_000
+# Fewer states than this are not worth a pass of their own: the solver gets past them sooner.
+MIN_BYPASSED = 16
+# The search directions that are kept per state before the solver starts a new set.
+MAX_DIRECTIONS = 100
+TOLERANCE = 1e-15
 
 
-def absorption_chances(moves: DataFrame, dense_states: int = DENSE_STATES) -> DataFrame:
+def absorption_chances(moves: DataFrame) -> DataFrame:
     """The ``chance`` of each ``state``. It is exactly 0 where no win can be reached.
 
-    The moves are read several times, so they should be stored, with one row per state and target.
+    The moves are those of whole walks, so no more weight enters a state than leaves it. They are
+    read several times and should be stored, with one row per state and target.
     """
-    chain = _without_loops(moves)
-    bypassed = []
-    states = chain.select("state").distinct().count()
-    while states > dense_states:
-        exits = materialize(_exits_to_bypass(chain, seed=len(bypassed)), "chain-exits")
-        leaving = exits.select("state").distinct().count()
-        if leaving < MIN_BYPASS_SHARE * states:
-            break
-        bypassed.append(exits)
-        chain, states = _bypass(chain, exits), states - leaving
-
-    hubs = _Hubs(chain, dense_states)
-    chances = hubs.solve(hubs.wins) if states <= dense_states else _iterate(chain, hubs)
-    while bypassed:
-        chances = chances.unionByName(_one_step(bypassed.pop(), chances))
-        if bypassed:
-            chances = materialize(chances, "chain-chances")
-    return chances.select("state", "chance")
+    chain, bypassed = _without_loops(moves), []
+    with passes() as next_chain:
+        while True:
+            exits = materialize(_exits_to_bypass(chain, seed=len(bypassed)), "chain-exits")
+            if exits.select("state").distinct().count() < MIN_BYPASSED:
+                break
+            bypassed.append(exits)
+            chain = next_chain(_bypass(chain, exits))
+        chances = _solve(chain)
+    with passes() as next_chances:
+        for exits in reversed(bypassed):
+            chances = next_chances(chances.unionByName(_one_step(exits, chances)))
+        return materialize(chances, "chain-chances") if bypassed else chances
 
 
 def solve_dense(weights: np.ndarray, totals: np.ndarray, wins: np.ndarray) -> np.ndarray:
@@ -62,34 +57,6 @@ def solve_dense(weights: np.ndarray, totals: np.ndarray, wins: np.ndarray) -> np
     return chances.clip(0, 1)
 
 
-class _Hubs:
-    """The busiest states, at most ``count``, and the moves among them as a matrix."""
-
-    def __init__(self, chain: DataFrame, count: int):
-        self._spark = chain.sparkSession
-        totals = chain.groupBy("state").agg(*named(total="sum(weight)", won="sum(won)"))
-        busiest = totals.orderBy(F.desc("total"), "state").limit(count).toArrow()
-        self.states = busiest["state"].to_pylist()
-        self.totals, self.wins = busiest["total"].to_numpy(), busiest["won"].to_numpy()
-        self.numbers = F.broadcast(
-            small_frame(self._spark, enumerate(self.states), "hub int, state string")
-        )
-        targets = self.numbers.selectExpr("hub AS target_hub", "state AS target")
-        links = chain.join(self.numbers, "state").join(targets, "target")
-        rows, columns, weights = links.select("hub", "target_hub", "weight").toArrow()
-        self._weights = np.zeros((len(busiest), len(busiest)))
-        self._weights[rows.to_numpy(), columns.to_numpy()] = weights.to_numpy()
-
-    def solve(self, wins: np.ndarray, undecided: np.ndarray | None = None) -> DataFrame:
-        """The hubs' chances, given the weight that leaves each hub for a win or is undecided."""
-        chances = solve_dense(self._weights, self.totals, wins)
-        open_ends = np.zeros_like(chances)
-        if undecided is not None:
-            open_ends = solve_dense(self._weights, self.totals, undecided)
-        rows = zip(self.states, chances, open_ends, strict=True)
-        return small_frame(self._spark, rows, "state string, chance double, undecided double")
-
-
 def _without_loops(moves: DataFrame) -> DataFrame:
     """A move to the same state only delays the walk, so the chances are the same without it."""
     return moves.where("NOT target <=> state").selectExpr(
@@ -98,13 +65,13 @@ def _without_loops(moves: DataFrame) -> DataFrame:
 
 
 def _exits_to_bypass(chain: DataFrame, seed: int) -> DataFrame:
-    """The moves out of some states with few links, no two of which are neighbours."""
+    """The moves out of states whose bypass adds no moves, and of which no two are neighbours."""
     cheap = (
         chain.selectExpr("stack(2, state, true, target, false) AS (state, is_exit)")
         .where("state IS NOT NULL")
         .groupBy("state")
-        .agg(*named(new_moves="count_if(is_exit) * count_if(NOT is_exit)"))
-        .where(f"new_moves <= {MAX_BYPASS_MOVES}")
+        .agg(*named(new_moves="count_if(is_exit) * count_if(NOT is_exit) - count(*)"))
+        .where("new_moves <= 0")
         .selectExpr("state", f"struct(new_moves, xxhash64({seed}, state) AS lot, state) AS turn")
     )
     must_wait = (
@@ -136,39 +103,66 @@ def _bypass(chain: DataFrame, exits: DataFrame) -> DataFrame:
         .groupBy("state", "target")
         .agg(*named(weight="sum(weight)", won="sum(won)"))
     )
-    return materialize(_without_loops(redirected), "chain")
+    return _without_loops(redirected)
 
 
-def _one_step(moves: DataFrame, known: DataFrame) -> DataFrame:
-    """Each state's mean over its moves. Targets that are not known count as wholly undecided."""
-    undecided = "if(target IS NULL, 0, weight * coalesce(undecided, 1))"
+def _one_step(moves: DataFrame, known: DataFrame, at_end: str = "won") -> DataFrame:
+    """Each state's mean, over its moves, of the ``chance`` of their targets."""
     return (
         moves.join(known.withColumnRenamed("state", "target"), "target", "left")
         .groupBy("state")
-        .agg(
-            *named(
-                chance="sum(coalesce(weight * chance, won)) / sum(weight)",
-                undecided=f"sum({undecided}) / sum(weight)",
-            )
-        )
+        .agg(*named(chance=f"sum(coalesce(weight * chance, {at_end})) / sum(weight)"))
     )
 
 
-def _iterate(chain: DataFrame, hubs: _Hubs) -> DataFrame:
-    """Solve the hubs and step the other states in turn.
+def _solve(chain: DataFrame) -> DataFrame:
+    """Improve the chances until each differs from the mean over its moves by ``TOLERANCE`` at most.
 
-    The true chance always lies between ``chance`` and ``chance + undecided``.
+    Each pass takes the residual as a new direction, removes what earlier directions already
+    achieve, and goes along it as far as lowers the residual most. With states weighted by their
+    moves the system is positive definite, so every pass gains, and only sums reach this process.
     """
-    from_hubs = chain.join(hubs.numbers, "state", "left_semi")
-    from_others = chain.join(hubs.numbers, "state", "left_anti")
-    hubs_at_zero = hubs.numbers.selectExpr("state", "0D AS chance", "0D AS undecided")
-    others = hubs_at_zero.limit(0)
-    for _ in range(MAX_PASSES):
-        outward = _one_step(from_hubs, others.unionByName(hubs_at_zero)).toPandas()
-        outward = outward.set_index("state").loc[hubs.states].mul(hubs.totals, axis=0)
-        solved = hubs.solve(outward["chance"].to_numpy(), outward["undecided"].to_numpy())
-        others = materialize(_one_step(from_others, others.unionByName(solved)), "chain-chances")
-        chances = others.unionByName(solved)
-        if chances.where(f"undecided > {TOLERANCE}").isEmpty():
-            return chances
-    raise RuntimeError(f"The chances were not settled after {MAX_PASSES} passes")
+    forgotten = dict.fromkeys(("directions", "effects"), F.expr("CAST(array() AS array<double>)"))
+    start = named(total="sum(weight)", estimate="0D", residual="sum(won) / sum(weight)")
+    states, known = chain.groupBy("state").agg(*start).withColumns(forgotten), 0
+    with passes() as next_states:
+        while True:
+            stepped = _one_step(chain, states.selectExpr("state", "residual AS chance"), at_end="0")
+            states = states.join(stepped, "state").withColumn("effect", F.expr("residual - chance"))
+            states = next_states(states.drop("chance"))
+            overlaps = (f"sum(total * effect * effects[{n}])" for n in range(known))
+            worst, *overlaps = states.selectExpr("max(abs(residual))", *overlaps).first()
+            if not worst or worst <= TOLERANCE:
+                chances = states.selectExpr(
+                    "state", "abs(least(greatest(estimate, 0), 1)) AS chance"
+                )
+                return materialize(chances, "chain-chances")
+            states, known = _descend(states, overlaps), (known + 1) % MAX_DIRECTIONS
+            if not known:
+                states = states.withColumns(forgotten)
+
+
+def _descend(states: DataFrame, overlaps: list[float]) -> DataFrame:
+    """One step along the residual, given how its effect overlaps with those of earlier steps."""
+    factors = f"CAST(array({', '.join(f'{overlap!r}D' for overlap in overlaps)}) AS array<double>)"
+
+    def less_earlier(value: str, earlier: str):
+        parts = f"zip_with({earlier}, {factors}, (part, factor) -> part * factor)"
+        return F.expr(f"aggregate({parts}, {value}, (rest, part) -> rest - part)")
+
+    new = states.withColumns(
+        {
+            "direction": less_earlier("residual", "directions"),
+            "effect": less_earlier("effect", "effects"),
+        }
+    )
+    sums = new.selectExpr("sqrt(sum(total * effect * effect))", "sum(total * effect * residual)")
+    length, gain = sums.first()
+    return new.selectExpr(
+        "state",
+        "total",
+        f"estimate + direction * ({gain / length**2!r}D) AS estimate",
+        f"residual - effect * ({gain / length**2!r}D) AS residual",
+        f"array_append(directions, direction / {length!r}D) AS directions",
+        f"array_append(effects, effect / {length!r}D) AS effects",
+    )

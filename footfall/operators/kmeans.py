@@ -2,41 +2,52 @@
 
 MLlib's k-means draws its first centres without regard to weights. On points that stand for very
 different numbers of rows it spends its centres on rare outliers, and it takes no starting centres
-from Python. Here the start is the best of several weighted runs on a bounded grid summary, and
-Lloyd's iterations over all points then run in Spark.
+from Python. Here several weighted k-means++ starts are drawn from all points, each is iterated
+until it has settled, and the best is taken. One Spark job does a step for all starts at once.
 """
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 import numpy as np
-from numpy.random import Generator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import named
+from footfall.operators.frames import small_frame
 
-GRID_STEP = 0.02
-GRID_CELLS = 4_096
 STARTS = 12
-MAX_ITERATIONS = 100
-SETTLED_WITHIN = 1e-6
+# A start has settled once an iteration lowers its cost by less than this share.
+SETTLED_WITHIN = 1e-9
+
+_Centres = dict[int, list[list[float]]]
 
 
 def fit_centres(points: DataFrame, axes: Sequence[str], k: int, seed: int = 0) -> np.ndarray:
-    """Up to k centres for points with a ``weight`` column, in lexicographic order."""
-    cell = named(**{f"cell_{axis}": f"floor({axis} / {GRID_STEP}D)" for axis in axes})
-    cells = _weighted_means(points, cell, axes).orderBy(F.desc("weight"), *axes).take(GRID_CELLS)
-    if not cells:
+    """Up to k centres for distinct points with a ``weight`` column, in lexicographic order."""
+    points = points.selectExpr(
+        f"CAST(array({', '.join(axes)}) AS array<double>) AS point", "weight"
+    )
+    moving = _spread_out(points, k, seed)
+    if not moving[0]:
         return np.zeros((1, len(axes)))
-    summary = np.array(cells, dtype=float)
-    centres = _best_start(summary[:, 1:], summary[:, 0], k, np.random.default_rng(seed))
-
-    for _ in range(MAX_ITERATIONS):
-        clusters = _weighted_means(points, named(cluster=nearest_centre(axes, centres)), axes)
-        previous, centres = centres, _in_order(np.array(clusters.collect(), dtype=float)[:, 1:])
-        if previous.shape == centres.shape and np.abs(centres - previous).max() < SETTLED_WITHIN:
-            break
-    return centres
+
+    means = ", ".join(f"sum(point[{axis}] * weight) / sum(weight)" for axis in range(len(axes)))
+    summary = named(centre=f"array({means})", cost="sum(weight * array_min(distances))")
+    nearest = F.expr("array_position(distances, array_min(distances))")
+    costs, settled = dict.fromkeys(moving, math.inf), []
+    while moving:
+        clusters = _with_distances(points, moving).groupBy("start", nearest).agg(*summary)
+        earlier, costs, moving = costs, defaultdict(float), defaultdict(list)
+        for start, _, centre, cost in sorted(clusters.collect()):
+            moving[start].append(centre)
+            costs[start] += cost
+        for start, cost in costs.items():
+            if cost >= earlier[start] * (1 - SETTLED_WITHIN):
+                settled.append((float(f"{cost:.9g}"), start, moving.pop(start)))
+    centres = np.array(min(settled)[-1])
+    return centres[np.lexsort(centres.round(9).T[::-1])]
 
 
 def nearest_centre(axes: Sequence[str], centres: np.ndarray) -> str:
@@ -48,39 +59,35 @@ def nearest_centre(axes: Sequence[str], centres: np.ndarray) -> str:
     return f"int(array_position(array({distances}), array_min(array({distances})))) - 1"
 
 
-def _weighted_means(points: DataFrame, group: list, axes: Sequence[str]) -> DataFrame:
-    means = {axis: f"sum({axis} * weight) / sum(weight)" for axis in axes}
-    return points.groupBy(group).agg(*named(**means, weight="sum(weight)")).select("weight", *axes)
-
-
-def _best_start(points: np.ndarray, weights: np.ndarray, k: int, random: Generator) -> np.ndarray:
-    runs = (_lloyd(points, weights, _spread_out(points, weights, k, random)) for _ in range(STARTS))
-    return min(runs, key=lambda centres: weights @ _squared_distances(points, centres).min(axis=1))
-
-
-def _spread_out(points: np.ndarray, weights: np.ndarray, k: int, random: Generator) -> np.ndarray:
-    """k-means++: each centre is drawn by weight times squared distance to the earlier ones."""
-    chosen, odds = [], weights
-    while len(chosen) < k and odds.sum() > 0:
-        chosen.append(random.choice(len(points), p=odds / odds.sum()))
-        odds = weights * _squared_distances(points, points[chosen]).min(axis=1)
-    return points[chosen]
-
-
-def _lloyd(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    clusters = None
-    for _ in range(MAX_ITERATIONS):
-        previous, clusters = clusters, _squared_distances(points, centres).argmin(axis=1)
-        if np.array_equal(previous, clusters):
-            break
-        members = (clusters == cluster for cluster in np.unique(clusters))
-        centres = np.array([np.average(points[own], 0, weights[own]) for own in members])
-    return _in_order(centres)
-
-
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+def _spread_out(points: DataFrame, k: int, seed: int) -> _Centres:
+    """k-means++: each centre is drawn by weight times squared distance to the earlier ones.
+
+    The point whose exponential waiting time at that rate is shortest is such a draw.
+    """
+    centres = {start: [] for start in range(STARTS)}
+    for turn in range(k):
+        lot = f"xxhash64({seed}L, {turn}, start, point)"
+        uniform = f"(shiftrightunsigned({lot}, 12) + 0.5D) / {2**52}"
+        drawn = (
+            _with_distances(points, centres)
+            .selectExpr("*", "weight * coalesce(array_min(distances), 1) AS rate")
+            .where("rate > 0")
+            .groupBy("start")
+            .agg(F.expr(f"min_by(point, -ln({uniform}) / rate)"))
+        )
+        for start, point in drawn.collect():
+            centres[start].append(point)
+    return centres
 
 
-def _in_order(centres: np.ndarray) -> np.ndarray:
-    return centres[np.lexsort(centres.round(9).T[::-1])]
+def _with_distances(points: DataFrame, centres: _Centres) -> DataFrame:
+    """Each point once per ``start``, with its squared ``distances`` to that start's centres."""
+    table = small_frame(points.sparkSession, centres.items(), "start int, own array<array<double>>")
+    squares = "zip_with(point, centre, (a, b) -> (a - b) * (a - b))"
+    return (
+        points.selectExpr("*", f"explode(sequence(0, {STARTS - 1})) AS start")
+        .join(F.broadcast(table), "start")
+        .selectExpr(
+            "*", f"transform(own, centre -> reduce({squares}, 0D, (a, b) -> a + b)) distances"
+        )
+    )

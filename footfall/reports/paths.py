@@ -1,19 +1,19 @@
 """The most common whole routes through the site.
 
-A monitor's route can have millions of steps, so routes are not built as text to be counted. Each
-session is reduced to its route's length, its first steps packed into one number, and a 128-bit
-checksum of all later steps. All three are plain sums that add up across tasks. Text is made only
-for the routes that get into the report.
+A monitor's route can have millions of steps, so routes are not built as text to be counted. Their
+steps are packed into a few numbers, by which they are compared and ranked exactly. Text is made
+only for the routes that get into the report.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import first_match, literal, literals, named
-from footfall.operators.frames import small_frame, top_rows
+from footfall.operators.frames import top_rows
 from footfall.operators.ordered import position, preceding
 from footfall.operators.skew import join_parents
 from footfall.reports.navigation import session_views
+from footfall.scratch import materialize, staged
 from footfall.star.facts import SESSION_ID, views_in_order
 from footfall.star.model import Star, StarSource, open_star
 
@@ -57,65 +57,51 @@ def top_session_paths(spark: SparkSession, source: StarSource, count: int = 50)
     """
     star = open_star(spark, source)
     packing = _Packing(star.rules.page_types)
-    steps = _steps(star, packing)
-    routes = _routes(star, steps, packing)
-    leaders = routes.orderBy(F.desc("sessions"), "path_length", "head").take(count)
-    if all(route.path_length <= packing.steps for route in leaders):
-        spelled = small_frame(spark, leaders, routes.schema)
-        spelled = spelled.withColumn("path", F.expr(packing.text("head")))
-    else:
-        last = leaders[-1]
-        contenders = routes.where(
-            "array(-sessions, path_length, head)"
-            f" <= array({-last.sessions}L, {last.path_length}L, {last.head}L)"
-        )
-        spelled = contenders.join(_spell(star, steps, contenders, packing), SESSION_ID)
-    report = spelled.select("path", "path_length", "sessions", "converted_sessions")
-    return top_rows(report, [F.desc("sessions"), "path_length", "path"], count, "path_rank")
+    route = named(
+        path_length="sum(steps)", route="sort_array(collect_list(struct(block_no, block))).block"
+    )
+    buyers = star.orders.selectExpr(SESSION_ID, "true AS converted").distinct()
+    routes = (
+        _of_contenders(_blocks(star, packing), count)
+        .groupBy(SESSION_ID)
+        .agg(*route)
+        .join(buyers, SESSION_ID, "left")
+        .groupBy("path_length", "route")
+        .agg(*named(sessions="count(*)", converted_sessions="count(converted)"))
+    )
+    path = f"array_join(transform(route, block -> {packing.text('block')}), '{SEPARATOR}') AS path"
+    leaders = top_rows(routes, [F.desc("sessions"), "path_length", "route"], count, "path_rank")
+    return leaders.selectExpr("path_rank", path, "path_length", "sessions", "converted_sessions")
 
 
-def _steps(star: Star, packing: _Packing) -> DataFrame:
-    """The views that start a new run of a page type, numbered per session. Copies never do."""
+def _blocks(star: Star, packing: _Packing) -> DataFrame:
+    """Each session's packed steps. A step is a view of another page type than the last."""
     views = session_views(star)
     sessions = views_in_order(views)
     compared = sessions.annotate(sessions.sliced(views), previous_type=preceding("page_type"))
     turns = compared.where("NOT page_type <=> previous_type")
-    return sessions.annotate(turns, step=position()).select(
-        SESSION_ID, "step", *named(digit=packing.digit("page_type", "step"))
-    )
-
-
-def _routes(star: Star, steps: DataFrame, packing: _Packing) -> DataFrame:
-    """One row per route, with its sessions and the id of one of them."""
-    in_head = f"step <= {packing.steps}"
-    route = {
-        "path_length": "count(*)",
-        "head": f"sum(if({in_head}, digit, 0))",
-        "tail_a": f"bit_xor(if({in_head}, 0, xxhash64(step, digit)))",
-        "tail_b": f"bit_xor(if({in_head}, 0, xxhash64(digit, step)))",
-    }
-    buyers = star.orders.selectExpr(SESSION_ID, "true AS converted").distinct()
-    return (
-        steps.groupBy(SESSION_ID)
-        .agg(*named(**route))
-        .join(buyers, SESSION_ID, "left")
-        .groupBy(*route)
-        .agg(
-            *named(sessions="count(*)", converted_sessions="count(converted)"),
-            F.min(SESSION_ID).alias(SESSION_ID),
+    with staged(turns.select(*sessions.slice_key, *sessions.order, "page_type")) as steps:
+        blocks = (
+            sessions.annotate(steps, step=position())
+            .groupBy(SESSION_ID, *named(block_no=f"(step - 1) DIV {packing.steps}"))
+            .agg(*named(steps="count(*)", block=f"sum({packing.digit('page_type', 'step')})"))
         )
-    )
+        return materialize(blocks, "route-blocks")
 
 
-def _spell(star: Star, steps: DataFrame, routes: DataFrame, packing: _Packing) -> DataFrame:
-    """The text of each route, from the steps of its one named session."""
-    examples = routes.select(SESSION_ID)
-    blocks = "sort_array(collect_list(struct(block_no, text))).text"
-    return (
-        join_parents(steps, examples, SESSION_ID, "left_semi", sample_from=session_views(star))
-        .groupBy(SESSION_ID, *named(block_no=f"(step - 1) DIV {packing.steps}"))
-        .agg(*named(block="sum(digit)"))
-        .withColumn("text", F.expr(packing.text("block")))
-        .groupBy(SESSION_ID)
-        .agg(*named(path=f"array_join({blocks}, '{SEPARATOR}')"))
+def _of_contenders(blocks: DataFrame, count: int) -> DataFrame:
+    """The blocks of all sessions but those whose route is certain to miss the report.
+
+    That is a route which no other session takes, while ``count`` different ones are shorter.
+    Unequal checksums prove both, so a monitor's route is never gathered in one task unless it is
+    reported.
+    """
+    alike = (
+        blocks.groupBy(SESSION_ID)
+        .agg(*named(length="sum(steps)", checksum="bit_xor(xxhash64(block_no, block))"))
+        .groupBy("length", "checksum")
+        .agg(*named(sessions="count(*)"), F.min(SESSION_ID).alias(SESSION_ID))
     )
+    longest = max((route.length for route in alike.orderBy("length").take(count)), default=0)
+    outsiders = alike.where(f"sessions = 1 AND length > {longest}").select(SESSION_ID)
+    return join_parents(blocks, outsiders, SESSION_ID, "left_anti")

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,6 +35,18 @@ def staged(frame: DataFrame) -> Iterator[DataFrame]:
         yield _written(frame, f"{own_folder}/rows")
 
 
+@contextmanager
+def passes() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function that stages each pass of an iteration, and then removes the one before."""
+    with ExitStack() as latest:
+
+        def stage(frame: DataFrame) -> DataFrame:
+            with latest.pop_all():
+                return latest.enter_context(staged(frame))
+
+        yield stage
+
+
 def _written(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
@@ -43,9 +56,11 @@ def _shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names. Only a local session may do without one."""
     context = spark.sparkContext
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not root:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that the cluster shares.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="footfall-"))
-        root = context.getCheckpointDir()
-    return root.rstrip("/")
+    if not root and context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that the cluster shares.")
+    return (root or _folder_of_local_sessions()).rstrip("/")
+
+
+@cache
+def _folder_of_local_sessions() -> str:
+    return tempfile.mkdtemp(prefix="footfall-")

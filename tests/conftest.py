@@ -6,6 +6,7 @@ from itertools import count
 import pytest
 
 from footfall.operators.skew import MIN_SLICE_ROWS_SETTING
+from footfall.scratch import SHARED_FOLDER_SETTING
 from footfall.session import build_session
 from footfall.sources.layer import Layer
 from tests.awkward_shop import awkward_tables
@@ -13,11 +14,12 @@ from tests.support import shared_tables, write_shop
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session in a zone with daylight saving, which no result may depend on."""
     session = build_session(
         {
             "spark.master": "local[*]",
+            SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "6g",
             # The tests' queries are too short to repay the optimising compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",

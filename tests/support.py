@@ -23,6 +23,8 @@ _SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_n
 
 def shared_tables(scale: str) -> str:
     """The location of the generated shop at a scale, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

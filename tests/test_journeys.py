@@ -59,13 +59,13 @@ def test_page_chances(session_and_shop):
     assert_same_rows(page_conversion_chance(spark, shop).collect(), expected)
 
 
-def solve_in_spark(spark, moves, dense_states):
+def solve_in_spark(spark, moves):
     merged = defaultdict(lambda: np.zeros(2, int))
     for (state, target), count in moves.items():
         merged[state, None if target in (WON, LOST) else target] += count, count * (target == WON)
     rows = [(*move, *counts) for move, counts in merged.items()]
     chain = small_frame(spark, rows, "state string, target string, weight long, won long")
-    return dict(absorption.absorption_chances(chain, dense_states).collect())
+    return dict(absorption.absorption_chances(chain).collect())
 
 
 def shoppers(pages, walks):
@@ -81,15 +81,22 @@ def test_long_crawls_and_nearly_closed_loops_are_solved_exactly(spark):
     crawl = [*(f"crawled {n}" for n in range(200)), "page 0", LOST]
     loop = [*[f"probe {n}" for n in range(20)] * 5_000, WON]
     moves = count_moves([*shoppers(30, 100), crawl, loop, ["dead", "end", "dead", LOST]])
-    found = solve_in_spark(spark, moves, dense_states=25)
+    found = solve_in_spark(spark, moves)
     assert found == pytest.approx(chances_of(moves), abs=1e-9)
     assert found["dead"] == found["end"] == 0
 
 
-def test_states_that_cannot_be_bypassed_are_iterated(spark, monkeypatch):
-    monkeypatch.setattr(absorption, "MAX_BYPASS_MOVES", 0)
+def test_crawler_that_almost_never_leaves_thousands_of_pages(spark):
+    draw = random.Random(3)
+    crawl = [*(f"page {draw.randrange(4_000)}" for _ in range(120_000)), LOST]
+    moves = count_moves([crawl, *([f"page {n}", WON if n % 4 else LOST] for n in range(200))])
+    assert solve_in_spark(spark, moves) == pytest.approx(chances_of(moves), abs=1e-11)
+
+
+def test_solver_converges_although_it_forgets_its_directions(spark, monkeypatch):
+    monkeypatch.setattr(absorption, "MAX_DIRECTIONS", 6)
     moves = count_moves([*shoppers(12, 400), ["dead", "end", "dead", LOST], *[["end", LOST]] * 3])
-    found = solve_in_spark(spark, moves, dense_states=8)
+    found = solve_in_spark(spark, moves)
     assert found == pytest.approx(chances_of(moves), abs=1e-11)
     assert found["dead"] == 0
 
