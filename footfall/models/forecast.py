@@ -4,6 +4,10 @@ The whole shop's traffic gives a linear trend and a factor for each weekday and
 source follows that shape at its own recent level. Peaks, outages and the times when the shop was
 closed say nothing about ordinary days and are left out. The fit consists of windows over one row
 per source and day, so a source with most of the sessions costs no more than any other.
+
+The fit is then tested against the last week. Where it misses that by more than weeks usually
+differ, as after a campaign has started or stopped, the forecast moves over to repeating the last
+week.
 """
 
 import logging
@@ -21,7 +25,9 @@ from footfall.star.semantic import answer
 
 log = logging.getLogger(__name__)
 
-HISTORY_DAYS = 3_653
+# Days without traffic count as zeros within this distance of a day with some, or of the forecast.
+# Further away the shop was closed.
+OPEN_AROUND_DAYS = 35
 MIN_TREND_DAYS = 28
 LEVEL_HALF_LIFE_DAYS = 14
 
@@ -36,6 +42,10 @@ MIN_OPEN_SHARE = 0.15
 # A factor is drawn towards 1 as if this many sessions had shown no effect.
 PRIOR_SESSIONS = 100
 
+# A miss of the last week is overlooked up to this many sessions plus this share of them.
+SLACK_SESSIONS = 0.5
+SLACK_SHARE = 0.01
+
 FORECAST = "forecast"
 FORECAST_ERRORS = "forecast_errors"
 
@@ -80,23 +90,50 @@ def extend_counts(counts: DataFrame, first_day: date, days: int) -> DataFrame:
     recent = f"weight * pow(2, least(day, 0) / {LEVEL_HALF_LIFE_DAYS})"
     level = f"sum({recent} * sessions) OVER ({_SERIES}) / sum({recent} * shape) OVER ({_SERIES})"
     last_week = f"sum(if(day BETWEEN -7 AND -1, sessions, 0)) OVER ({_SERIES}, weekday)"
+    series = _with_distrust(series.selectExpr("*", f"shape * {level} AS fitted"))
     return series.selectExpr(
         SOURCE,
         "session_date AS forecast_date",
         "sessions AS actual_sessions",
-        f"shape * {level} AS forecast_sessions",
+        f"(1 - distrust) * fitted + distrust * {last_week} AS forecast_sessions",
         f"{last_week} AS baseline_sessions",
     ).where(f"forecast_date >= {literal(first_day)}")
 
 
+def _with_distrust(series: DataFrame) -> DataFrame:
+    """Add the baseline's share of the forecast: 0 while the fit errs no more, 1 from twice as much.
+
+    Errors are medians, which one odd day cannot move. All sources share the shop's shape, so each
+    is distrusted at least as much as their sum.
+    """
+    week_before = f"lag(sessions, 7) OVER ({_SERIES} ORDER BY day)"
+    miss = f"greatest(abs(sessions - fitted) - {SLACK_SESSIONS}D - {SLACK_SHARE}D * sessions, 0)"
+    errors = named(
+        of_fit=f"median(if(day BETWEEN -7 AND -1, {miss}, NULL)) OVER ({_SERIES})",
+        of_baseline=f"median(if(day BETWEEN -28 AND -1, weekly_change, NULL)) OVER ({_SERIES})",
+    )
+    of_source = "of_fit / (of_baseline + 1e-9)"
+    of_day = "OVER (PARTITION BY day)"
+    of_shop = f"sum(of_fit) {of_day} / sum(of_baseline + 1e-9) {of_day}"
+    return (
+        series.selectExpr("*", f"abs(sessions - {week_before}) AS weekly_change")
+        .select("*", *errors)
+        .selectExpr("*", f"least(greatest({of_source}, {of_shop}, 1), 2) - 1 AS distrust")
+    )
+
+
 def _every_day(counts: DataFrame, first_day: date, days: int) -> DataFrame:
-    """A gapless series for each source seen before the first day, which is ``day`` 0."""
-    first = literal(first_day)
-    start = f"least(greatest(datediff(min(session_date), {first}), {-HISTORY_DAYS}), -7)"
+    """The shop's open days, for each source seen before the first one, which is ``day`` 0."""
+    first, around = literal(first_day), OPEN_AROUND_DAYS
+    past = counts.selectExpr(SOURCE, f"datediff(session_date, {first}) AS day").where("day < 0")
+    near_traffic = f"transform(busy, day -> sequence(day - {around}, least(day + {around}, -1)))"
+    open_days = f"array_union(flatten({near_traffic}), sequence(-{around}, {days - 1}))"
     return (
-        counts.where(f"session_date < {first}")
-        .agg(*named(sources=f"collect_set({SOURCE})", start=start))
-        .selectExpr("sources", f"explode(sequence(start, {days - 1})) AS day")
+        past.agg(*named(sources=f"collect_set({SOURCE})", busy="collect_set(day)"))
+        .selectExpr(
+            "sources", "least(array_min(busy), -7) AS start", f"explode({open_days}) AS day"
+        )
+        .where("day >= start")
         .selectExpr(f"explode(sources) AS {SOURCE}", "day", f"{first} + day AS session_date")
         .join(counts, [SOURCE, "session_date"], "left")
         .fillna({"sessions": 0})
@@ -117,7 +154,7 @@ def _with_weights(series: DataFrame) -> DataFrame:
     """
     traded = "if(day < 0 AND total > 0, total, NULL)"
     of_weekday = f"coalesce(percentile({traded}, 0.5) OVER ({_SERIES}, weekday), 1)"
-    nearby = f"{_SERIES} ORDER BY day ROWS BETWEEN 7 PRECEDING AND 7 FOLLOWING"
+    nearby = f"{_SERIES} ORDER BY day RANGE BETWEEN 7 PRECEDING AND 7 FOLLOWING"
     usual = f"of_weekday * percentile(if(day < 0, total / of_weekday, NULL), 0.5) OVER ({nearby})"
     is_open = f"usual + 1 >= {MIN_OPEN_SHARE}D * of_weekday"
     allowed = f"greatest({UNUSUAL_SHARE}D * usual, {UNUSUAL_DEVIATIONS}D * sqrt(usual + 1))"

@@ -2,7 +2,8 @@
 
 The model is a ridge logistic regression on hashed categories, so unseen values need no special
 case. It has to beat a baseline, the smoothed conversion rate of the device, on training sessions
-that it did not learn from. If it does not, the baseline is what gets used.
+that it did not learn from. If it does, it is fitted again on all of them. If it does not, the
+baseline is what gets used.
 """
 
 import logging
@@ -63,10 +64,11 @@ def conversion_propensity(
     layer = Layer(spark, target)
     layer.replace(DEVICE_RATES, _device_rates(training))
 
-    saved_as = f"regression/{uuid.uuid4().hex}"
-    regression = _fit_regression(training.where("NOT held_out"), f"{target}/{saved_as}")
-    if regression is None or not _beats_baseline(regression, training):
-        regression = saved_as = None
+    regression = saved_as = None
+    trial = _fit_regression(training.where("NOT held_out"), scratch_folder(spark, "trial-model"))
+    if trial is not None and _beats_baseline(trial, training):
+        saved_as = f"regression/{uuid.uuid4().hex}"
+        regression = _fit_regression(training, f"{target}/{saved_as}")
 
     layer.replace(SCORES, _score(visits.where(f"NOT {is_past}"), layer, regression))
     losses = named(

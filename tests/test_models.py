@@ -47,6 +47,23 @@ def test_propensity_falls_back_to_the_device_rate_where_nothing_else_tells(spark
     assert rows_of(scores) == [(-2, False, 0.5), (-1, False, 0.1)]
 
 
+def test_propensity_also_learns_from_the_sessions_that_judged_it(spark, tmp_path):
+    ids = spark.range(3_000).toDF("website_session_id")
+    judges = [key for (key,) in ids.where(propensity.HELD_OUT).take(60)]
+    source = {
+        key: "ad" if key % 2 else "feed" for key in range(3_000)
+    } | dict.fromkeys(judges, "mail")
+    sessions = [(key, at("2014-01-01"), 1, 0, name) for key, name in source.items()]
+    shop = write_shop(
+        tmp_path,
+        website_sessions=[*sessions, (-1, at("2015-01-01"), 1, 0, "mail")],
+        shop_orders=[
+            (key, None, key) for key in source if key % 10 in (0, 1, 3, 5, 7) or key in judges
+        ],
+    )
+    assert propensity.conversion_propensity(spark, shop).first().probability > 0.8
+
+
 @pytest.mark.parametrize("shop", ["awkward_shop", "empty_shop"])
 def test_propensity_scores_every_later_session(spark, request, shop):
     shop = request.getfixturevalue(shop)
@@ -85,6 +102,33 @@ def test_forecast_recovers_trend_and_seasons_despite_peaks_and_outages(spark, pe
     assert [row[3] for row in found] == pytest.approx([*truth[-30:], *truth[-30:] / 10], rel=0.03)
 
 
+def april_errors(spark, history):
+    rows = [(*key, round(count)) for key, count in history.stack().items() if count]
+    schema = "session_date date, traffic_source_type string, sessions long"
+    found = forecast.extend_counts(small_frame(spark, rows, schema), date(2015, 4, 1), 30)
+    errors = (f"avg(abs({kind}_sessions - actual_sessions))" for kind in ("forecast", "baseline"))
+    return found.selectExpr(*errors).first()
+
+
+@pytest.mark.parametrize("noise", [1.5, 10])
+@pytest.mark.parametrize("factor", [0, 2])
+def test_forecast_follows_a_source_that_stops_or_doubles(spark, factor, noise):
+    days = pd.date_range("2013-01-01", "2015-04-30").date
+    counts = np.random.default_rng(1).normal(100, noise, (len(days), 2))
+    history = pd.DataFrame(counts, days, ["changing", "steady"])
+    history.loc[days >= date(2015, 3, 22), "changing"] *= factor
+    error, baseline_error = april_errors(spark, history)
+    assert error <= 1.1 * baseline_error
+
+
+def test_forecast_learns_a_season_from_days_long_past(spark):
+    long_ago, recent = pd.date_range("1995", "2000"), pd.date_range("2014-06", "2015-04-30")
+    days = long_ago.append(recent)
+    history = pd.DataFrame({"only": np.where(days.month == 4, 1200, 1000)}, days.date)
+    error, baseline_error = april_errors(spark, history)
+    assert error < baseline_error / 10
+
+
 @pytest.mark.parametrize("days_before", [[], [1], [9_000], [400, 3, 3]])
 def test_forecast_from_hardly_any_history(spark, tmp_path, days_before):
     sessions = [(key, at("2015-04-01") - timedelta(days)) for key, days in enumerate(days_before)]
