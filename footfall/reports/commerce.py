@@ -1,8 +1,10 @@
 """What the shop sells and earns, by product and by the sessions that sold."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.functions.columns import named
 from footfall.functions.numbers import money_total, percent
@@ -110,23 +112,38 @@ def product_cross_sell(spark: SparkSession, source: StarSource) -> DataFrame:
 
 
 def refund_maturity(
-    spark: SparkSession, source: StarSource, spans: Sequence[int] = (7, 14, 30, 60)
+    spark: SparkSession,
+    source: StarSource,
+    spans: Sequence[int] = (7, 14, 30, 60),
+    as_of: date | None = None,
 ) -> DataFrame:
     """The share of each month's sold units that got a refund within so many days of the sale.
 
-    Recent months have had less time to be refunded; this compares months at the same age.
+    So that months compare at the same age, a span counts only the units that were at least that old
+    on the day ``as_of``, by default that of the last sale or refund. Without any, its share is
+    null. Refunds dated before the day of the sale are ignored.
     """
     star = open_star(spark, source)
-    refunds = star.refunds.groupBy("order_item_id").agg(*named(first_at="min(refund_created_at)"))
-    wait = "datediff(date(first_at), date(order_item_created_at))"
+    units = without_copies(star.items.where("order_item_created_at IS NOT NULL"))
+    units = units.selectExpr("order_item_id", "date(order_item_created_at) AS sold_on")
+    refunds = star.refunds.selectExpr("order_item_id", "date(refund_created_at) AS refunded_on")
+    days = star.items.selectExpr("date(order_item_created_at) day").union(
+        refunds.select("refunded_on")
+    )
+    last_day = F.lit(as_of) if as_of else days.agg(F.max("day")).scalar()
+    wait = "min(datediff(refunded_on, sold_on)) FILTER (WHERE refunded_on >= sold_on)"
     shares = {
-        f"refunded_{span}d_pct": percent(f"count_if({wait} <= {span})", "count(*)")
+        f"refunded_{span}d_pct": percent(
+            f"count_if(age >= {span} AND wait <= {span})", f"count_if(age >= {span})"
+        )
         for span in spans
     }
     return (
-        without_copies(star.items.where("order_item_created_at IS NOT NULL"))
-        .join(refunds, "order_item_id", "left")
-        .groupBy(named(month_start=month_start("order_item_created_at")))
+        units.join(refunds.distinct(), "order_item_id", "left")
+        .groupBy("order_item_id", "sold_on")
+        .agg(*named(wait=wait))
+        .withColumn("age", F.datediff(last_day, "sold_on"))
+        .groupBy(named(month_start=month_start("sold_on")))
         .agg(*named(units="count(*)", **shares))
     )
 

@@ -3,9 +3,11 @@ WITH launches AS (
     FROM distinct_products WHERE created_at IS NOT NULL
 )
 SELECT launches.*,
+    count(DISTINCT session_date) FILTER (session_date < launch_date) AS days_before,
     count(*) FILTER (session_date < launch_date) AS sessions_before,
     100 * avg(sales) FILTER (session_date < launch_date) AS cvr_before_pct,
     avg(revenue) FILTER (session_date < launch_date) AS revenue_per_session_before,
+    count(DISTINCT session_date) FILTER (session_date >= launch_date) AS days_after,
     count(*) FILTER (session_date >= launch_date) AS sessions_after,
     100 * avg(sales) FILTER (session_date >= launch_date) AS cvr_after_pct,
     avg(revenue) FILTER (session_date >= launch_date) AS revenue_per_session_after

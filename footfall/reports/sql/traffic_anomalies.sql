@@ -1,11 +1,14 @@
-WITH days AS (
-    SELECT full_date, count(website_session_id) AS sessions
-    FROM calendar LEFT JOIN distinct_sessions ON session_date = full_date GROUP BY ALL
+WITH busy AS (
+    SELECT session_date AS day FROM distinct_sessions
+    WHERE session_date IS NOT NULL GROUP BY ALL HAVING count(*) > 1
+),
+open_days AS (
+    SELECT DISTINCT busy.day + unnest(range(later.day - busy.day + 1))::INTEGER AS full_date
+    FROM busy JOIN busy later ON later.day BETWEEN busy.day AND busy.day + 28
 ),
 trading_days AS (
-    FROM days
-    WHERE full_date >= (SELECT min(full_date) FROM days WHERE sessions > 0)
-        AND full_date <= (SELECT max(full_date) FROM days WHERE sessions > 0)
+    SELECT full_date, count(website_session_id) AS sessions
+    FROM open_days LEFT JOIN distinct_sessions ON session_date = full_date GROUP BY ALL
 ),
 compared AS (
     SELECT d.full_date, d.sessions, median(other.sessions) AS usual_sessions

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.functions.columns import first_match, named
 from footfall.functions.numbers import percent
 from footfall.operators.frames import without_copies
-from footfall.reports.conversion import sessions_dim_date
 from footfall.star.facts import SOURCE
 from footfall.star.measures import DATED
 from footfall.star.model import StarSource, open_star
@@ -17,23 +16,28 @@ def traffic_anomalies(
 ) -> DataFrame:
     """The calendar days whose sessions are far from usual: outages, dips and peaks.
 
-    Usual is the median of the same weekday from four weeks before to four weeks after, within the
-    period that has traffic. A day must differ from it both by a share and by a number of standard
-    deviations of a Poisson count, so that neither large nor small shops drown in alerts.
+    Usual is the median of the same weekday from four weeks before to four weeks after. A day must
+    differ from it both by a share and by a number of standard deviations of a Poisson count, so
+    that neither large nor small shops drown in alerts.
+
+    Only the days on which the shop was open count: those with more than one session, and pauses of
+    under four weeks between such days. A stray timestamp therefore causes no outage.
     """
-    traded = "if(sessions > 0, full_date, NULL)"
-    period = named(first_day=f"min({traded}) OVER ()", last_day=f"max({traded}) OVER ()")
-    same_weekday = "PARTITION BY weekday(full_date) ORDER BY full_date"
-    nearby = f"{same_weekday} ROWS BETWEEN 4 PRECEDING AND 4 FOLLOWING"
+    daily = answer(open_star(spark, source), ["sessions"], by=["session_date"])
+    daily = daily.withColumnRenamed("session_date", "full_date").dropna()
+    nearby = (
+        "PARTITION BY weekday(full_date) ORDER BY unix_date(full_date)"
+        " RANGE BETWEEN 28 PRECEDING AND 28 FOLLOWING"
+    )
     noise = f"{min_deviations}D * sqrt(usual_sessions + 1)"
     kind = first_match([("sessions = 0", "outage"), ("sessions < usual_sessions", "dip")], "peak")
     return (
-        sessions_dim_date(spark, source)
-        .select("full_date", "sessions", *period)
-        .where("full_date BETWEEN first_day AND last_day")
-        .selectExpr(
-            "full_date", "sessions", f"percentile(sessions, 0.5) OVER ({nearby}) AS usual_sessions"
-        )
+        daily.where("sessions > 1")
+        .selectExpr("full_date AS day", "lead(full_date) OVER (ORDER BY full_date) AS next_day")
+        .selectExpr("explode(sequence(day, if(next_day <= day + 28, next_day - 1, day))) full_date")
+        .join(daily, "full_date", "left")
+        .fillna({"sessions": 0})
+        .selectExpr("*", f"percentile(sessions, 0.5) OVER ({nearby}) AS usual_sessions")
         .where(f"abs(sessions - usual_sessions) > greatest({min_share}D * usual_sessions, {noise})")
         .selectExpr("*", f"{kind} AS anomaly")
     )
@@ -82,6 +86,8 @@ def product_launch_impact(spark: SparkSession, source: StarSource, days: int = 2
     """The whole shop's conversion and revenue per session before and after each product's launch.
 
     The day of the launch is the first of the days after. Products without a date are left out.
+    ``days_before`` and ``days_after`` count the days with traffic, and show a side that is cut
+    short.
     """
     star = open_star(spark, source)
     daily = answer(star, ["sessions", "orders", "revenue_usd"], by=["session_date"])
@@ -90,6 +96,7 @@ def product_launch_impact(spark: SparkSession, source: StarSource, days: int = 2
         sessions, orders, revenue = (
             f"sum({name}) FILTER (WHERE {test})" for name in ("sessions", "orders", "revenue_usd")
         )
+        measures[f"days_{period}"] = f"count(sessions) FILTER (WHERE {test})"
         measures[f"sessions_{period}"] = f"coalesce({sessions}, 0)"
         measures[f"cvr_{period}_pct"] = percent(orders, sessions)
         measures[f"revenue_per_session_{period}"] = f"double({revenue}) / {sessions}"

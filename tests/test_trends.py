@@ -15,14 +15,16 @@ from tests.support import at, rows_of, write_shop
 MONDAY = at("2014-03-03 12:00")
 
 
-def test_outage_dip_and_peak_are_found_and_quiet_weekends_are_not(spark, tmp_path):
+@pytest.mark.parametrize("monday", [MONDAY, at("2024-03-04 12:00")])
+def test_outage_dip_and_peak_are_found_but_no_weekends_or_strays(spark, tmp_path, monday):
     per_day = {day: 20 if day % 7 > 4 else 100 for day in range(70)} | {10: 0, 23: 30, 33: 90}
-    times = [MONDAY + timedelta(day) for day, count in per_day.items() for _ in range(count)]
+    per_day |= {-9_000: 1, -4: 1, 75: 1}
+    times = [monday + timedelta(day) for day, count in per_day.items() for _ in range(count)]
     shop = write_shop(tmp_path, website_sessions=enumerate(times))
     assert rows_of(trends.traffic_anomalies(spark, shop)) == [
-        (date(2014, 3, 13), 0, 100, "outage"),
-        (date(2014, 3, 26), 30, 100, "dip"),
-        (date(2014, 4, 5), 90, 20, "peak"),
+        (monday.date() + timedelta(10), 0, 100, "outage"),
+        (monday.date() + timedelta(23), 30, 100, "dip"),
+        (monday.date() + timedelta(33), 90, 20, "peak"),
     ]
 
 
@@ -44,7 +46,7 @@ def test_day_of_a_launch_is_the_first_day_after_it(spark, tmp_path):
         shop_orders=[{"order_id": 1, "website_session_id": 3, "price_usd": Decimal(30)}],
     )
     found = rows_of(trends.product_launch_impact(spark, shop, days=2))
-    assert found == [(9, "Kite", MONDAY.date(), 2, 0, 0, 1, 100, 30)]
+    assert found == [(9, "Kite", MONDAY.date(), 2, 2, 0, 0, 1, 1, 100, 30)]
 
 
 def test_only_the_first_refund_of_an_item_sets_its_age(spark, tmp_path):
@@ -53,6 +55,15 @@ def test_only_the_first_refund_of_an_item_sets_its_age(spark, tmp_path):
     assert rows_of(refund_maturity(spark, shop, (6, 7, 9))) == [(date(2014, 3, 1), 2, 0, 50, 50)]
 
 
+def test_young_units_and_refunds_before_the_sale_do_not_bend_the_shares(spark, tmp_path):
+    sales = dict(enumerate(at("2015-01-01") + timedelta(day) for day in range(120)))
+    refunds = [(key, sold + timedelta(20), key) for key, sold in sales.items() if key < 100]
+    refunds += [(-1, at("2014-01-01"), 0)]
+    shop = write_shop(tmp_path, order_items=sales.items(), order_item_refunds=refunds)
+    shares = [row[2:] for row in rows_of(refund_maturity(spark, shop, (7, 20, 30)))]
+    assert shares == [(0, 100, 100)] * 3 + [(0, 100, None)]
+
+
 def test_pause_must_exceed_the_idle_time_to_end_a_visit(spark, tmp_path):
     times = [MONDAY + timedelta(seconds=second) for second in (-1, 1_799, 3_599.000001)]
     views = [(key, time, 7) for key, time in enumerate([*times, None])]
