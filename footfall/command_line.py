@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 import footfall
 from footfall.errors import CheckFailed
 from footfall.jobs import JOBS, SUBJECTS, Job
-from footfall.rules import DEFAULT_RULES, Rules
+from footfall.rules import Rules
 from footfall.session import build_session
 from footfall.star.model import StarSource, open_star
 from footfall.star.semantic import Slicers, drill_through
@@ -65,7 +65,7 @@ def _run(spark: SparkSession, job: Job, options: argparse.Namespace) -> DataFram
 
     source = options.source
     if location.annotation == StarSource:
-        source = open_star(spark, source, options.rules)
+        source = open_star(spark, source, getattr(options, "rules", None))
         if options.start or options.end or options.pick:
             slicers = Slicers(options.start, options.end, **dict(options.pick))
             if "slicers" in names:
@@ -112,8 +112,8 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
             flag = f"--{parameter.name.replace('_', '-')}"
             shown = "default: %(default)s" if default else None
             add(flag, default=default, help=shown, **_OPTION_TYPES[parameter.annotation])
-    if types & {StarSource, Rules}:
-        add("--rules", type=_rules_file, default=DEFAULT_RULES, help="a JSON file of own rules")
+    if types & {StarSource, Rules, Rules | None}:
+        add("--rules", type=_rules_file, default=argparse.SUPPRESS, help="a JSON file of own rules")
     if StarSource in types:
         add("--start", type=date.fromisoformat, help="only sessions from this day on")
         add("--end", type=date.fromisoformat, help="only sessions up to this day")

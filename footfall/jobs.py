@@ -21,7 +21,7 @@ from footfall.reports import (
     trends,
     users,
 )
-from footfall.sources import csv_files, csv_lines
+from footfall.sources import csv_files, csv_lines, layer
 from footfall.star import dimensions, facts, rollup
 from footfall.streaming import ingest, sales
 from footfall.streaming import traffic as live_traffic
@@ -37,6 +37,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         star_checks.validate_star,
         report_model.refresh_report_model,
         warehouse.refresh_warehouse,
+        layer.run_sql,
     ),
     "Uploads": (
         csv_lines.csv_scan_crlf,

@@ -1,6 +1,7 @@
 """Finding the stored rows that a batch of new rows concerns, without reading all history."""
 
 from collections.abc import Sequence
+from itertools import chain, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from footfall.functions.columns import named
 
 ID_RANGES = 32
+# The ranges are cut at the widest gaps that a histogram of this many buckets shows.
+_ID_BUCKETS = 2_048
 
 
 def id_ranges(rows: DataFrame, column: str) -> str:
@@ -20,12 +23,14 @@ def id_ranges(rows: DataFrame, column: str) -> str:
     low, high, has_null = rows.agg(*bounds, F.expr(f"any({column} IS NULL)")).first()
     ranges = []
     if low is not None:
-        width = (high - low) // ID_RANGES + 1
+        width = (high - low) // _ID_BUCKETS + 1
         buckets = rows.dropna(subset=[column]).groupBy(F.expr(f"{column} DIV {width}L"))
-        for _, first, last in sorted(buckets.agg(*bounds).collect()):
-            if ranges and first - ranges[-1][1] <= width // 2:
-                first, _ = ranges.pop()
-            ranges.append((first, last))
+        filled = sorted(buckets.agg(*bounds).collect())
+        gaps = [(before.high, after.low) for before, after in pairwise(filled)]
+        gaps = [gap for gap in gaps if gap[1] - gap[0] > width]
+        widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[:ID_RANGES]
+        limits = sorted([low, *chain(*widest), high])
+        ranges = zip(limits[::2], limits[1::2], strict=True)
     tests = [f"{column} BETWEEN {first}L AND {last}L" for first, last in ranges]
     return " OR ".join([*tests, f"{column} IS NULL" if has_null else "false"])
 

@@ -10,6 +10,7 @@ The rows are shuffled once. Without a hot group the plan is just the plain windo
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -18,7 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.functions.columns import named
-from footfall.operators.skew import SAMPLES_PER_SLICE, copy_marker, hot_keys, rows_of_hot_keys
+from footfall.operators.skew import (
+    SAMPLES_PER_SLICE,
+    copy_marker,
+    hot_keys,
+    is_stored,
+    rows_of_hot_keys,
+)
+from footfall.scratch import materialize
 
 SLICE = "_slice"
 
@@ -75,10 +83,14 @@ def preceding(value: str, skip_nulls: bool = False) -> WindowValue:
 
 
 class _Cuts(NamedTuple):
-    """Each hot key with its sorted cuts and the number of its first slice; and the most cuts."""
+    """Each hot key with its sorted cuts and the number of its first slice; and the most cuts.
+
+    ``among_copies`` tells whether rows that tie in the order fill a slice or more.
+    """
 
     by_key: DataFrame
     most: int
+    among_copies: bool
 
 
 class OrderedGroups:
@@ -117,6 +129,8 @@ class OrderedGroups:
         """
         if not self.is_split or SLICE in rows.columns:
             return rows
+        if self._cuts.among_copies and not is_stored(rows):
+            rows = materialize(rows, "copies")
         kept = [*rows.columns, "_first_slice", "_cuts"]
         search = (
             rows.withColumn("_copy", copy_marker(rows))
@@ -162,8 +176,9 @@ class OrderedGroups:
         slice_rows = sum(hot.rows for hot in self._hot) / sum(hot.slices for hot in self._hot)
         drawn = f"sort_array(collect_list({self._place('_copy')}))"
         cuts = (
-            rows_of_hot_keys(rows.withColumn("_copy", copy_marker(rows)), self.key, self._hot)
+            rows_of_hot_keys(rows, self.key, self._hot)
             .sample(min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=1)
+            .withColumn("_copy", F.expr("xxhash64(monotonically_increasing_id())"))
             .groupBy(named(_key=self.key))
             .agg(*named(_cuts=f"filter({drawn}, (place, n) -> (n + 1) % {SAMPLES_PER_SLICE} = 0)"))
         )
@@ -172,7 +187,9 @@ class OrderedGroups:
         first_slices = pa.array([1 + n * (most + 1) for n in range(len(fixed))], pa.int32())
         numbered = fixed.append_column("_first_slice", first_slices)
         schema = StructType(list(cuts.schema)).add("_first_slice", "integer")
-        return _Cuts(rows.sparkSession.createDataFrame(numbered, schema), most)
+        places = [[cut | {"_copy": 0} for cut in own] for own in fixed["_cuts"].to_pylist()]
+        among_copies = any(first == second for own in places for first, second in pairwise(own))
+        return _Cuts(rows.sparkSession.createDataFrame(numbered, schema), most, among_copies)
 
     def _from_other_slices(self, sliced: DataFrame, values: dict[str, WindowValue]) -> DataFrame:
         summaries = (

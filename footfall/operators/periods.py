@@ -13,23 +13,29 @@ def months_earlier(value: str, months: int, within: str | None = None) -> str:
     """The value in the row exactly so many calendar months before ``month_start``, else null.
 
     A range frame finds that row, where ``lag`` would step over months without one. The frame must
-    have one row per month, or per month and value of the column ``within``.
+    have one row per month, or per month and values of the columns ``within``.
     """
     partition = f"PARTITION BY {within} " if within else ""
     frame = f"RANGE BETWEEN {months} PRECEDING AND {months} PRECEDING"
-    return f"max({value}) OVER ({partition}ORDER BY {month_index('month_start')} {frame})"
+    dated = f"if(month_start IS NULL, NULL, {value})"
+    return f"max({dated}) OVER ({partition}ORDER BY {month_index('month_start')} {frame})"
 
 
 def compare_periods(monthly: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """One row per month and measure, with its change on the month and on the year before."""
-    pairs = ", ".join(f"{literal(name)}, double({name})" for name in measures)
-    bases = named(
-        previous_month=months_earlier("measure_value", 1, within="measure"),
-        prior_year=months_earlier("measure_value", 12, within="measure"),
+    """One row per month and measure, with its change on the month and on the year before.
+
+    Each measure comes with the columns ``<measure>_previous_month`` and ``<measure>_prior_year``.
+    """
+    rows = ", ".join(
+        f"{literal(name)}, double({name}), double({name}_previous_month), double({name}_prior_year)"
+        for name in measures
     )
     changes = named(
         mom_pct=percent("measure_value - previous_month", "previous_month"),
         py_pct=percent("measure_value - prior_year", "prior_year"),
     )
-    per_measure = f"stack({len(measures)}, {pairs}) AS (measure, measure_value)"
-    return monthly.selectExpr("month_start", per_measure).select("*", *bases).select("*", *changes)
+    columns = "measure, measure_value, previous_month, prior_year"
+    per_measure = monthly.selectExpr(
+        "month_start", f"stack({len(measures)}, {rows}) AS ({columns})"
+    )
+    return per_measure.select("*", *changes)

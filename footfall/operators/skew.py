@@ -71,16 +71,23 @@ def rows_of_hot_keys(rows: DataFrame, key: str, hot: Sequence[HotKey]) -> DataFr
     return rows.where(one_of(key, [found.value for found in hot]))
 
 
+def is_stored(rows: DataFrame) -> bool:
+    """Whether the rows come straight from files, with no union or aggregate in between."""
+    try:
+        return rows.metadataColumn("_metadata") is not None
+    except AnalysisException:
+        return False
+
+
 def copy_marker(rows: DataFrame) -> Column:
-    """A number that tells identical rows apart, so that even a flood of copies can be split.
+    """An evenly spread number that tells identical rows apart, so that their flood can be split.
 
-    It is the row's index in its Parquet file, which is the same in every scan and every retry.
-    Rows that do not come straight from files all get 0.
+    It is a hash of the row's index in its Parquet file, which is the same in every scan and every
+    retry. Rows that are not ``is_stored`` all get 0.
     """
-    try:
-        return rows.metadataColumn("_metadata")["row_index"]
-    except AnalysisException:
-        return F.expr("0L")
+    if is_stored(rows):
+        return F.xxhash64(rows.metadataColumn("_metadata")["row_index"])
+    return F.expr("0L")
 
 
 def join_parents(

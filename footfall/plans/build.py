@@ -30,7 +30,7 @@ def build_star(
     layer = Layer(spark, target or scratch_folder(spark, "star"))
     require_separate(tables.layer.uri, layer.uri)
     write_star_tables(tables, layer, rules, partition_by_day)
-    layer.publish()
+    layer.publish(rules=rules.to_json())
     return control_totals(Star(layer.read, rules))
 
 

@@ -52,7 +52,7 @@ def write_raw_tables(lines: DataFrame, layer: Layer, latest_only: bool = False)
     with staged(parse_uploads(lines)) as parsed:
         layer.replace(LOAD_REPORT, _file_report(lines, parsed))
         aborted = layer.read(LOAD_REPORT).where("status = 'aborted'")
-        sound = parsed.join(aborted, _FILE, "left_anti")
+        sound = parsed.join(aborted.select(_FILE), _FILE, "left_anti")
         layer.replace_all({table.name: rows_of(sound, table) for table in RAW_TABLES})
     _log_latest(aborted)
 

@@ -5,18 +5,25 @@ from pyspark.sql import functions as F
 
 from footfall.functions.columns import named
 from footfall.functions.numbers import money_total
-from footfall.functions.times import month_start
+from footfall.functions.times import month_start, time_order
 from footfall.operators.frames import union_all, without_copies
 from footfall.operators.lookups import id_ranges, not_matching, unseen
 from footfall.operators.skew import join_parents
-from footfall.rules import DEFAULT_RULES, Rules
+from footfall.rules import Rules
 from footfall.scratch import scratch_folder, staged
 from footfall.sources.csv_lines import bad_lines, latest_rows, parse_lines
 from footfall.sources.layer import Layer
 from footfall.sources.schemas import ORDERS, PAGEVIEWS, SESSIONS, RawTable
 from footfall.sources.tables import RawTables, read_landing
-from footfall.star.facts import SESSION_ID, VIEW_ID, number_pageviews, order_facts, pageview_facts
-from footfall.star.model import FACT_ORDERS, FACT_PAGEVIEWS
+from footfall.star.facts import (
+    SESSION_ID,
+    VIEW_ID,
+    VIEW_ORDER,
+    number_pageviews,
+    order_facts,
+    pageview_facts,
+)
+from footfall.star.model import FACT_ORDERS, FACT_PAGEVIEWS, rules_of
 
 IGNORED_LINES = "ignored_lines"
 UPLOADED_ROWS = "uploaded_rows"
@@ -25,6 +32,7 @@ _ORDER_MONTH = "coalesce(string(order_date_key DIV 100), 'undated')"
 
 # Identifies a row of the pageview fact, even among the copies that a full build keeps.
 _PLACE_IN_SESSION = (SESSION_ID, "page_order")
+_VIEW_PLACE = time_order(*VIEW_ORDER, SESSION_ID)
 
 
 def upsert_sessions(
@@ -97,37 +105,48 @@ def restate_order_months(
 
 
 def add_pageviews(
-    spark: SparkSession, raw: str, target: str | None = None, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, raw: str, target: str | None = None, rules: Rules | None = None
 ) -> DataFrame:
     """Merge the raw pageviews at a location into a stored pageview fact, and return the fact."""
     batch = RawTables(spark, raw)[PAGEVIEWS]
     return merge_pageviews(batch, target or scratch_folder(spark, "pageviews"), rules)
 
 
-def merge_pageviews(batch: DataFrame, target: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def merge_pageviews(batch: DataFrame, target: str, rules: Rules | None = None) -> DataFrame:
     """Add raw pageviews to the pageview fact at a location, as if it had been rebuilt with them.
 
-    A late view moves the later views of its session, so the sessions in the batch, and only those,
-    are numbered again; of their rows only the new and the moved ones are written. A view is added
-    once, and views that the fact already has change nothing. Returns the fact with each view's
-    ``previous_page_order``, which is null for new views.
+    A late view moves the later views of its session. So each session is numbered again from its
+    earliest new view on, and a view that is simply appended moves no other. A view is added once,
+    and views that the fact already has change nothing. Without ``rules``, those stored with the
+    fact apply. Returns the fact with each view's ``previous_page_order``, which is null for new
+    views.
     """
     layer = Layer(batch.sparkSession, target)
+    rules = rules or rules_of(layer)
     batch = batch.where(f"{VIEW_ID} IS NOT NULL")
     if FACT_PAGEVIEWS not in layer.tables:
         views = pageview_facts(batch.distinct(), rules)
         layer.replace(FACT_PAGEVIEWS, number_pageviews(views, pageview_facts(batch, rules)))
-        layer.publish()
+        layer.publish(rules=rules.to_json())
         return layer.read(FACT_PAGEVIEWS).selectExpr("*", "bigint(NULL) AS previous_page_order")
 
     previous = "page_order AS previous_page_order"
     stored = layer.read(FACT_PAGEVIEWS).selectExpr("*", previous)
     known = layer.look_up(FACT_PAGEVIEWS, batch, [VIEW_ID])
-    new = pageview_facts(unseen(batch, known, [VIEW_ID]), rules)
-    earlier = _stored_in_sessions_of(batch, layer).selectExpr(*new.columns, previous)
-    with staged(union_all([earlier, new], fill_missing=True)) as together:
-        moved = number_pageviews(together).where("NOT page_order <=> previous_page_order")
-        changes = layer.upsert(FACT_PAGEVIEWS, moved, _PLACE_IN_SESSION)
+    with staged(pageview_facts(unseen(batch, known, [VIEW_ID]), rules)) as new:
+        nearby = layer.read(FACT_PAGEVIEWS, id_ranges(new, SESSION_ID))
+        firsts = new.groupBy(SESSION_ID).agg(*named(first_new=f"min({_VIEW_PLACE})"))
+        touched = _with_session_row(nearby, firsts, "inner")
+        later = touched.where(f"{_VIEW_PLACE} > first_new").selectExpr(*new.columns, previous)
+        before = touched.where(f"{_VIEW_PLACE} < first_new").groupBy(SESSION_ID)
+        with staged(union_all([later, new], fill_missing=True)) as tails:
+            unmoved = before.agg(*named(unmoved="max(page_order)"))
+            moved = (
+                _with_session_row(number_pageviews(tails), unmoved, "left", sample_from=tails)
+                .withColumn("page_order", F.expr("page_order + coalesce(unmoved, 0)"))
+                .withColumn("is_first_pageview", F.expr("int(page_order = 1)"))
+            )
+            changes = layer.upsert(FACT_PAGEVIEWS, moved.drop("unmoved"), _PLACE_IN_SESSION)
     layer.publish()
     return not_matching(stored, changes, _PLACE_IN_SESSION).unionByName(changes)
 
@@ -145,11 +164,13 @@ def _replaced_by(stored: DataFrame, uploaded: DataFrame) -> DataFrame:
     return stored.join(uploaded, stored.columns[0], "left_semi")
 
 
-def _stored_in_sessions_of(batch: DataFrame, layer: Layer) -> DataFrame:
-    """The stored views of the sessions that the batch's views belong to, null being one session."""
-    nearby = layer.read(FACT_PAGEVIEWS, id_ranges(batch, SESSION_ID))
-    sessions = batch.select(SESSION_ID).distinct()
-    with_session = nearby.where(f"{SESSION_ID} IS NOT NULL")
-    # The ranges admit views without a session only if the batch has some.
-    without_session = nearby.where(f"{SESSION_ID} IS NULL")
-    return union_all([without_session, join_parents(with_session, sessions, SESSION_ID, "semi")])
+def _with_session_row(
+    views: DataFrame, per_session: DataFrame, how: str, sample_from: DataFrame | None = None
+) -> DataFrame:
+    """``join_parents`` by session, with null as one session."""
+    key = f"coalesce(string({SESSION_ID}), '') AS session_key"
+    views, per_session, sample_from = (
+        rows.selectExpr("*", key) for rows in (views, per_session, sample_from or views)
+    )
+    joined = join_parents(views, per_session.drop(SESSION_ID), "session_key", how, sample_from)
+    return joined.drop("session_key")

@@ -1,24 +1,39 @@
 """The refresh of everything that the dashboard's four pages read."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.errors import require_equal, require_separate
-from footfall.functions.columns import first_match, literals, named
+from footfall.errors import CheckFailed, require_equal, require_separate
+from footfall.functions.columns import first_match, literal, literals, named
+from footfall.operators.frames import union_all
 from footfall.quality.star import val_conversion_rate
 from footfall.reports import conversion, funnel, traffic
 from footfall.scratch import scratch_folder, staged
 from footfall.session import concurrently
 from footfall.sources.layer import Layer
 from footfall.star.dimensions import lookup_tables
-from footfall.star.model import SESSION_TABLE, Star, StarSource, open_star
+from footfall.star.model import (
+    FACT_ITEMS,
+    FACT_ORDERS,
+    FACT_REFUNDS,
+    FACT_SESSIONS,
+    SESSION_TABLE,
+    Star,
+    StarSource,
+    open_star,
+)
 from footfall.star.rollup import roll_up, view_figures
 from footfall.star.semantic import answer
 
-# The figures of the session table that need no other fact than the orders.
-_ORDER_FIGURES = ("orders", "converted", "revenue_usd", "profit_usd")
+# The facts of which a report takes one row per id, and the session figures that come from each.
+_FIGURES_FROM = {
+    FACT_SESSIONS: (),
+    FACT_ORDERS: ("orders", "converted", "revenue_usd", "profit_usd"),
+    FACT_ITEMS: ("order_items",),
+    FACT_REFUNDS: ("refunds_usd",),
+}
 
 _DAILY_KEY = ("session_date", "traffic_source_type", "device_type", "is_repeat_session")
 
@@ -77,19 +92,27 @@ def refresh_report_model(
 
     Pageviews and orders are shuffled once, into the one-row-per-session table, and the page tables
     are made from that. The old tables stay current until the new ones are complete and their
-    conversion rate agrees with the star's. Any report can take the target as its source.
+    conversion rate agrees with the star's. Any report can take the target as its source. A star in
+    which rows of one id differ is refused.
     """
     star = open_star(spark, source)
     layer = Layer(spark, target or scratch_folder(spark, "report-model"))
     require_separate(star.location, layer.uri)
-    sessions = roll_up(star, [*view_figures(star.rules), *_ORDER_FIGURES])
+    facts = {name: figures for name, figures in _FIGURES_FROM.items() if star.has(name)}
+    sessions = roll_up(star, [*view_figures(star.rules), *chain(*facts.values())])
     layer.replace_all(
         {
             SESSION_TABLE: sessions.drop("http_referer"),
             "star_conversion": val_conversion_rate(spark, star),
+            "star_versions": _ids_with_versions(star, facts),
             **lookup_tables(spark, star.rules),
         }
     )
+    if conflicts := dict(layer.read("star_versions").collect()):
+        raise CheckFailed(
+            f"Some ids come in differing versions, {conflicts}, and a report would pick among them"
+            " by chance. Load with latest_only, or merge the corrections."
+        )
 
     _write_pages(layer, star.with_tables({SESSION_TABLE: layer.read(SESSION_TABLE)}))
 
@@ -99,10 +122,24 @@ def refresh_report_model(
         (cards.orders, cards.sessions),
         (expected.total_orders, expected.total_sessions),
     )
-    layer.publish(source=star.location)
+    layer.publish(source=star.location, source_release=star.release, rules=star.rules.to_json())
     return layer.read("daily_summary")
 
 
+def _ids_with_versions(star: Star, facts: Iterable[str]) -> DataFrame:
+    """For each fact that has any, the number of ids whose rows differ."""
+    rows = union_all(
+        star.table(name).selectExpr(
+            f"{literal(name)} AS fact",
+            f"{star.table(name).columns[0]} AS id",
+            "xxhash64(*) AS hash",
+        )
+        for name in facts
+    )
+    ids = rows.dropna().groupBy("fact", "id").agg(*named(differs="min(hash) != max(hash)"))
+    return ids.where("differs").groupBy("fact").count()
+
+
 def _write_pages(layer: Layer, star: Star) -> None:
     """Only users need single sessions. All other tables share one pass over them."""
     counts_users = (traffic.kpi_traffic, traffic.kpi_traffic_mom_py)

@@ -71,7 +71,7 @@ def refresh_warehouse(
             log.info("Refresh %d has already written %s", refresh, location)
             continue
         write(layer)
-        layer.publish(refresh=refresh)
+        layer.publish(refresh=refresh, rules=rules.to_json())
     return layer.read(CHANNEL_REPORT)
 
 

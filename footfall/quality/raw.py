@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.errors import CheckFailed
+from footfall.errors import CheckFailed, require_separate
 from footfall.functions.columns import literal, named
 from footfall.functions.numbers import rounded_percent
 from footfall.functions.times import month_index
@@ -84,6 +84,7 @@ def dq_preview(
     """Write the rows with the lowest keys of each table, whole, and list them."""
     tables = RawTables(spark, raw)
     previews = Layer(spark, target or scratch_folder(spark, "previews"))
+    require_separate(tables.layer.uri, previews.uri)
     previews.replace_all({t.name: tables[t].orderBy(t.key).limit(rows) for t in RAW_TABLES})
     previews.publish()
     listed = union_all(

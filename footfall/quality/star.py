@@ -54,13 +54,13 @@ def validate_star(spark: SparkSession, source: StarSource) -> DataFrame:
         *named(date_from="min(full_date)", date_to="max(full_date)", total_days="count(*)")
     )
     # The calendar has one row per day, however large the facts are.
-    days = F.broadcast(star.dates.selectExpr("full_date AS session_date"))
-    outside = star.sessions.join(days, "session_date", "left_anti").agg(
-        *named(sessions_outside_calendar=f"count(DISTINCT {SESSION_ID})")
-    )
+    days = F.broadcast(star.dates.selectExpr("full_date AS session_date", "true AS is_inside"))
+    sessions = star.sessions.join(days, "session_date", "left").groupBy(SESSION_ID)
+    sessions = sessions.agg(*named(is_outside="any(is_inside IS NULL)"))
+    counts = _conversion(star, sessions, sessions_outside_calendar="count_if(is_outside)")
     flagged = named(first_pageviews="count_if(is_first_pageview = 1)")
     firsts = star.numbered_pageviews().agg(*flagged)
-    return side_by_side([calendar, outside, firsts, val_conversion_rate(spark, star)]).selectExpr(
+    return side_by_side([calendar, counts, firsts]).selectExpr(
         *calendar.columns,
         "total_sessions",
         "sessions_outside_calendar",
@@ -73,16 +73,7 @@ def validate_star(spark: SparkSession, source: StarSource) -> DataFrame:
 def val_conversion_rate(spark: SparkSession, source: StarSource) -> DataFrame:
     """Distinct sessions, the distinct orders of known sessions, and their rate to two decimals."""
     star = open_star(spark, source)
-    sessions = star.sessions.select(SESSION_ID).where(f"{SESSION_ID} IS NOT NULL").distinct()
-    orders = join_parents(star.orders.select("order_id", SESSION_ID), sessions, SESSION_ID, "inner")
-    totals = side_by_side(
-        [
-            sessions.agg(*named(total_sessions="count(*)")),
-            orders.agg(*named(total_orders="count(DISTINCT order_id)")),
-        ]
-    )
-    rate = rounded_percent("total_orders", "total_sessions")
-    return totals.select("*", *named(conversion_rate_pct=rate))
+    return _conversion(star, star.sessions.select(SESSION_ID).distinct())
 
 
 def val_star_counts(spark: SparkSession, source: StarSource) -> DataFrame:
@@ -126,3 +117,18 @@ def val_order_tracking(spark: SparkSession, source: StarSource) -> DataFrame:
         "untracked_pct": Field(percent(order_only, "count_if(converted)"), both),
     }
     return answer(open_star(spark, source), measures, by=["month_start"]).where(DATED)
+
+
+def _conversion(star: Star, sessions: DataFrame, **more: str) -> DataFrame:
+    """The conversion figures for one row per session, with further aggregates over those rows."""
+    sessions = sessions.where(f"{SESSION_ID} IS NOT NULL")
+    orders = star.orders.select("order_id", SESSION_ID)
+    orders = join_parents(orders, sessions.select(SESSION_ID), SESSION_ID, "inner")
+    totals = side_by_side(
+        [
+            sessions.agg(*named(total_sessions="count(*)", **more)),
+            orders.agg(*named(total_orders="count(DISTINCT order_id)")),
+        ]
+    )
+    rate = rounded_percent("total_orders", "total_sessions")
+    return totals.select("*", *named(conversion_rate_pct=rate))

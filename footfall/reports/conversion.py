@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from footfall.functions.columns import literal, named
 from footfall.operators.frames import top_rows
-from footfall.operators.periods import compare_periods
 from footfall.star.facts import SOURCE
 from footfall.star.measures import DATED
 from footfall.star.model import StarSource, open_star
-from footfall.star.semantic import Slicers, answer
+from footfall.star.semantic import Slicers, answer, monthly_cards
 
 CONVERSION = ["sessions", "orders", "conversion_rate_pct"]
 CONVERSION_CARDS = ["conversion_rate_pct", "bounce_rate_pct", "desktop_cvr_pct", "mobile_cvr_pct"]
@@ -22,8 +21,7 @@ def kpi_conversion(spark: SparkSession, source: StarSource) -> DataFrame:
 
 def kpi_conversion_mom_py(spark: SparkSession, source: StarSource) -> DataFrame:
     """Each funnel card by month, against the month before and the same month a year earlier."""
-    monthly = answer(open_star(spark, source), CONVERSION_CARDS, by=["month_start"]).where(DATED)
-    return compare_periods(monthly, CONVERSION_CARDS)
+    return monthly_cards(open_star(spark, source), {card: card for card in CONVERSION_CARDS})
 
 
 def cvr_month_device(spark: SparkSession, source: StarSource) -> DataFrame:

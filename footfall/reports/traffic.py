@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from footfall.functions.columns import named
 from footfall.functions.numbers import percent
-from footfall.operators.periods import compare_periods, months_earlier
 from footfall.star.facts import SOURCE
 from footfall.star.measures import DATED
 from footfall.star.model import StarSource, open_star
-from footfall.star.semantic import answer
+from footfall.star.semantic import answer, monthly_cards
 
 MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
@@ -30,8 +29,7 @@ def kpi_traffic(spark: SparkSession, source: StarSource) -> DataFrame:
 
 def kpi_traffic_mom_py(spark: SparkSession, source: StarSource) -> DataFrame:
     """Each traffic card by month, against the month before and the same month a year earlier."""
-    monthly = answer(open_star(spark, source), TRAFFIC_CARDS, by=["month_start"]).where(DATED)
-    return compare_periods(monthly, list(TRAFFIC_CARDS))
+    return monthly_cards(open_star(spark, source), TRAFFIC_CARDS)
 
 
 def sessions_by_device(spark: SparkSession, source: StarSource) -> DataFrame:
@@ -65,13 +63,12 @@ def paid_search_share_trend(spark: SparkSession, source: StarSource) -> DataFram
         "sessions": "sessions",
         "paid_search_sessions": "paid_search_sessions",
         "share_pct": "paid_search_pct",
+        "month_before": "paid_search_pct_previous_month",
+        "year_before": "paid_search_pct_prior_year",
     }
-    changes = named(
-        mom_points=f"share_pct - {months_earlier('share_pct', 1)}",
-        yoy_points=f"share_pct - {months_earlier('share_pct', 12)}",
-    )
+    changes = named(mom_points="share_pct - month_before", yoy_points="share_pct - year_before")
     monthly = answer(open_star(spark, source), measures, by=["month_start"]).where(DATED)
-    return monthly.select("*", *changes)
+    return monthly.select("*", *changes).drop("month_before", "year_before")
 
 
 def source_quality(spark: SparkSession, source: StarSource) -> DataFrame:

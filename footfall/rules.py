@@ -2,7 +2,7 @@
 
 import json
 import re
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 
 OTHER = "other"
@@ -68,6 +68,11 @@ class Rules:
     billing_page: str = "billing"
     confirmation_page: str = "thank_you"
 
+    # A session is engaged from so many pageviews on, or, if that is set, once it lasts so many
+    # seconds. One that has pageviews and is not engaged has bounced.
+    engaged_from_pageviews: int = 2
+    engaged_from_seconds: int | None = None
+
     # Entry pages as (URL, label). The first is the control that the others are tested against.
     entry_pages: tuple[tuple[str, str], ...] = (
         ("/home", "Home"),
@@ -102,6 +107,10 @@ class Rules:
         given = json.loads(text)
         return cls(**{name: readers.get(name, _frozen)(value) for name, value in given.items()})
 
+    def to_json(self) -> str:
+        """All fields in the form that ``from_json`` reads."""
+        return json.dumps(asdict(self), default=date.isoformat)
+
     @property
     def source_types(self) -> list[str]:
         """Every label that a session can get, sorted."""

@@ -29,10 +29,9 @@ class Folder:
         """The last name part of everything that matches a glob, sorted."""
         return [status.getPath().getName() for status in self._glob(pattern)]
 
-    def last_match(self, pattern: str) -> str | None:
-        """The last of ``matches``, without fetching the others."""
-        found = self._glob(pattern)
-        return found[-1].getPath().getName() if found else None
+    def exists(self, name: str) -> bool:
+        """Whether anything has this name."""
+        return self._files.exists(self._hadoop_path(name))
 
     def size(self, name: str) -> int:
         """The bytes stored under a name."""

@@ -29,6 +29,8 @@ from footfall.sources.folder import Folder
 
 log = logging.getLogger(__name__)
 
+RELEASES = "_releases"
+
 # So many small folders in a row, of appended rows or of changes, are folded into one.
 MAX_SMALL_FOLDERS = 16
 SMALL_FOLDER_BYTES = 2**30
@@ -53,16 +55,16 @@ class _Table:
 
 
 class Layer:
-    """The latest release at a location, plus whatever has been written through this object.
+    """The latest release at a location, or a given one, plus what is written through this object.
 
     Writes show in ``read`` at once, so that a job can check them. Others see them on ``publish``.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, release: int | None = None):
         self.spark = spark
         self._folder = Folder(spark, location)
-        latest = self._folder.last_match("_releases/*.json")
-        stored = json.loads(self._folder.read_text(f"_releases/{latest}")) if latest else {}
+        release = self._latest_release() if release is None else release
+        stored = json.loads(self._folder.read_text(_release_file(release))) if release else {}
         self.release: int = stored.get("release", 0)
         self.notes: dict = stored.get("notes", {})
         self._tables = {name: _Table(**entry) for name, entry in stored.get("tables", {}).items()}
@@ -92,6 +94,23 @@ class Layer:
         changes = self._scan(table.change_folders, change_schema(table.schema), where)
         return apply_changes(rows, changes, table.key, len(table.change_folders))
 
+    def read_since(self, name: str, earlier: "Layer") -> DataFrame:
+        """The rows written to a table after an earlier release that are still part of it."""
+        table = self._tables[name]
+        before = earlier._tables.get(name, _Table({}))
+        old = {*before.folders, *before.change_folders}
+        rows = self._scan([folder for folder in table.folders if folder not in old], table.schema)
+        if not (sets := [folder for folder in table.change_folders if folder not in old]):
+            return rows
+        return apply_changes(
+            rows, self._scan(sets, change_schema(table.schema)), table.key, len(sets)
+        )
+
+    def register_views(self, prefix: str = "") -> None:
+        """Let the session's SQL read each table by its name, all from this one release."""
+        for name in self.tables:
+            self.read(name).createOrReplaceTempView(f"{prefix}{name}")
+
     def look_up(self, name: str, batch: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows whose key occurs in a batch. If the key begins with an id, little is read."""
         begins_with_id = batch.schema[key[0]].dataType == LongType()
@@ -99,11 +118,11 @@ class Layer:
         return matching(nearby, batch, key)
 
     def publish(self, **notes: object) -> None:
-        """Show all writes to readers in one step. Notes record what the release was made from."""
-        release = self.release + 1
+        """Show all writes to readers in one step. Notes on their making hold until replaced."""
+        release, notes = self.release + 1, self.notes | notes
         tables = {name: asdict(table) for name, table in self._tables.items()}
         content = json.dumps({"release": release, "notes": notes, "tables": tables})
-        self._folder.create_text(f"_releases/{release:010d}.json", content)
+        self._folder.create_text(_release_file(release), content)
         self.release, self.notes = release, notes
         log.info("Published release %d of %s", release, self._folder.location)
 
@@ -197,6 +216,16 @@ class Layer:
             if f"{name}/{run}" not in used
         ]
 
+    def _latest_release(self) -> int:
+        """Releases are numbered without gaps, so bisection finds the last without listing them."""
+        present, absent = 0, 1
+        while self._folder.exists(_release_file(absent)):
+            present, absent = absent, 2 * absent
+        while (middle := (present + absent) // 2) > present:
+            exists = self._folder.exists(_release_file(middle))
+            present, absent = (middle, absent) if exists else (present, middle)
+        return present
+
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         folder = f"{name}/{uuid.uuid4().hex}"
         if partition_by:
@@ -231,5 +260,15 @@ class Layer:
         return changed_bytes >= REWRITE_AT_SHARE * sum(map(self._folder.size, table.folders))
 
 
+def run_sql(spark: SparkSession, location: str, statement: str) -> DataFrame:
+    """Run a Spark SQL statement on the tables published at a location, which it reads by name."""
+    Layer(spark, location).register_views()
+    return spark.sql(statement)
+
+
+def _release_file(release: int) -> str:
+    return f"{RELEASES}/{release:010d}.json"
+
+
 def _part_label(folder: str) -> str:
     return folder.partition("/part=")[2]

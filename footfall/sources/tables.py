@@ -13,8 +13,8 @@ class RawTables:
     All tables opened through one object come from the same release.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
-        self.layer = Layer(spark, location)
+    def __init__(self, spark: SparkSession, location: str, release: int | None = None):
+        self.layer = Layer(spark, location, release)
         self._location = location
         self._opened: dict[str, DataFrame] = {}
 

@@ -25,6 +25,24 @@ class Field(NamedTuple):
     needs: tuple[str, ...] = ()
 
 
+class Comparison(NamedTuple):
+    """A measure so many months earlier, or its change in percent since then."""
+
+    field: Field
+    months: int
+    as_change: bool
+
+
+# The dimensions that a comparison moves back in time, and those of the date that it leaves alone.
+PERIOD_DIMENSIONS = {
+    "session_date", "session_year", "session_quarter", "month_start", "month_number"
+}
+WEEKDAY_DIMENSIONS = {
+    "day_name": Field("dayname(session_date)"),
+    "day_sort_order": Field("weekday(session_date) + 1"),
+    "is_weekend": Field("weekday(session_date) >= 5"),
+}
+
 # Dimensions of which one session can have several values: the pages viewed, the products bought.
 PAGE_DIMENSIONS = {name: Field(name) for name in ("page_type", "pageview_url")}
 PRODUCT_DIMENSIONS = {name: Field(name) for name in ("product_id", "product_name")}
@@ -70,9 +88,33 @@ def measures(rules: Rules) -> dict[str, Field]:
         fields[f"{device}_cvr_pct"] = Field(rate, ("orders",))
     for page in rules.funnel_columns:
         fields[f"{page}_sessions"] = _count(f"reached_{page}", f"reached_{page}")
+    before = fields["sessions"]
+    for stage in (*rules.funnel_columns, "converted"):
+        reached = fields[f"{stage}_sessions"]
+        lost, needs = f"{before.expression} - {reached.expression}", before.needs + reached.needs
+        fields[f"{stage}_step_rate_pct"] = Field(
+            percent(reached.expression, before.expression), needs
+        )
+        fields[f"{stage}_drop_off_pct"] = Field(percent(lost, before.expression), needs)
+        before = reached
     return fields
 
 
+def comparisons(rules: Rules) -> dict[str, Comparison]:
+    """Each measure's value a month and a year earlier, and its change on those, by name."""
+    kinds = {
+        "previous_month": (1, False),
+        "prior_year": (12, False),
+        "mom_pct": (1, True),
+        "py_pct": (12, True),
+    }
+    return {
+        f"{name}_{suffix}": Comparison(field, *kind)
+        for name, field in measures(rules).items()
+        for suffix, kind in kinds.items()
+    }
+
+
 def dimensions(rules: Rules) -> dict[str, Field]:
     """All that measures can be grouped and sliced by."""
     own = session_dimensions(rules) | outcome_dimensions(rules)
@@ -97,9 +139,7 @@ def session_dimensions(rules: Rules) -> dict[str, Field]:
         "session_quarter": Field("quarter(session_date)"),
         "month_start": Field(month_start("session_date")),
         "month_number": Field("month(session_date)"),
-        "day_name": Field("dayname(session_date)"),
-        "day_sort_order": Field("weekday(session_date) + 1"),
-        "is_weekend": Field("weekday(session_date) >= 5"),
+        **WEEKDAY_DIMENSIONS,
         "hour_period": Field(labels.hour_period(rules)),
         "hour_period_order": Field(labels.hour_period_order(rules)),
         "session_type": Field(labels.session_type(rules)),

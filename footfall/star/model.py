@@ -3,11 +3,13 @@
 from collections.abc import Callable, Mapping
 from functools import cache
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.functions.columns import one_of
 from footfall.rules import DEFAULT_RULES, Rules
 from footfall.sources import schemas
+from footfall.sources.layer import Layer
 from footfall.sources.schemas import RawTable
 from footfall.sources.tables import RawTables
 from footfall.star import dimensions, facts
@@ -39,8 +41,8 @@ class Star:
     """The seven star tables, each opened when first used. They may hold copies of rows.
 
     ``rollup`` is a stored one-row-per-session table of these facts. With it, reports read pageviews
-    and orders only for the figures that it lacks. ``location`` is where ``open_star`` finds the
-    same tables again; a star that was changed or put together by hand has none.
+    and orders only for the figures that it lacks. ``location`` and ``release`` are where
+    ``open_star`` finds the same tables again; a star that was changed or made by hand has none.
     """
 
     def __init__(
@@ -53,6 +55,7 @@ class Star:
         self.rules = rules
         self.rollup = rollup
         self.location: str | None = None
+        self.release: int | None = None
 
     @classmethod
     def from_raw(
@@ -73,6 +76,13 @@ class Star:
         }
         return cls(lambda name: builders[name](), rules)
 
+    def has(self, name: str) -> bool:
+        """Whether a table is there. An extract may lack some."""
+        try:
+            return self.table(name) is not None
+        except (KeyError, AnalysisException):
+            return False
+
     def with_tables(self, tables: Mapping[str, DataFrame]) -> "Star":
         """This star with some of its tables replaced. ``SESSION_TABLE`` stands for the rollup."""
         return Star(
@@ -81,6 +91,14 @@ class Star:
             tables.get(SESSION_TABLE, self.rollup),
         )
 
+    def with_sessions(self, change: Callable[[DataFrame], DataFrame]) -> "Star":
+        """This star with a change applied to its session fact and to its rollup alike."""
+        return Star(
+            lambda name: change(self.sessions) if name == FACT_SESSIONS else self.table(name),
+            self.rules,
+            None if self.rollup is None else change(self.rollup),
+        )
+
     @property
     def dates(self) -> DataFrame:
         """The date dimension."""
@@ -127,21 +145,31 @@ class Star:
 StarSource = Star | str
 
 
-def open_star(spark: SparkSession, source: StarSource, rules: Rules = DEFAULT_RULES) -> Star:
-    """The star that a report reads: as given, or of what lies at a location.
+def rules_of(layer: Layer) -> Rules:
+    """The rules that a layer's tables were made by, or the default ones if it records none."""
+    return Rules.from_json(layer.notes.get("rules", "{}"))
+
+
+def open_star(
+    spark: SparkSession, source: StarSource, rules: Rules | None = None, release: int | None = None
+) -> Star:
+    """The star that a report reads: as given, or of the latest or a given release at a location.
 
-    That may be raw tables, a built star, or a report model, which is the fastest to ask.
+    That may be raw tables, a built star, or a report model, which is the fastest to ask. A star and
+    a model bring their own rules, and a model reads the very release that it was made from.
     """
     if isinstance(source, Star):
         return source
-    raw = RawTables(spark, source)
+    raw = RawTables(spark, source, release)
     layer = raw.layer
+    rules = rules or rules_of(layer)
     if SESSION_TABLE in layer.tables:
-        made_from = layer.notes.get("source")
-        star = open_star(spark, made_from, rules) if made_from else Star(layer.read, rules)
+        star = Star(layer.read, rules)
+        if made_from := layer.notes.get("source"):
+            star = open_star(spark, made_from, rules, layer.notes.get("source_release"))
         star.rollup = layer.read(SESSION_TABLE)
         return star
     is_built = not set(layer.tables).isdisjoint(STAR_TABLES)
     star = Star(layer.read, rules) if is_built else Star.from_raw(spark, raw, rules)
-    star.location = layer.uri
+    star.location, star.release = layer.uri, layer.release
     return star

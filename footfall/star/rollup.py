@@ -42,16 +42,21 @@ ORDER_FIGURES = {
 def view_figures(rules: Rules) -> dict[str, Figure]:
     """What can be said about a session's pageviews.
 
-    All but ``pageviews`` are blind to copies, and so need no shuffle of single views.
+    By the default rules all but ``pageviews`` are blind to copies, and need no shuffle of views.
     """
     reached = {
         f"reached_{column}": Figure(f"any(page_type = {literal(page)})", "false")
         for page, column in zip(rules.funnel_pages, rules.funnel_columns, strict=True)
     }
+    engaged = f"count(DISTINCT {VIEW_ID}) >= {rules.engaged_from_pageviews}"
+    if rules.engaged_from_pageviews == 2:
+        engaged = f"min({VIEW_ID}) < max({VIEW_ID})"
+    if rules.engaged_from_seconds is not None:
+        engaged += f" OR coalesce({TIME_SPAN}, 0) >= {rules.engaged_from_seconds}"
     return {
         "pageviews": Figure(f"count({VIEW_ID})", "0"),
-        "bounced": Figure(f"min({VIEW_ID}) = max({VIEW_ID})", "false"),
-        "engaged": Figure(f"min({VIEW_ID}) < max({VIEW_ID})", "false"),
+        "bounced": Figure(f"NOT ({engaged})", "false"),
+        "engaged": Figure(engaged, "false"),
         "landing_url": Figure(earliest("pageview_url", *VIEW_ORDER)),
         "session_seconds": Figure(TIME_SPAN, "0D"),
         **reached,

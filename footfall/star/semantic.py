@@ -5,20 +5,31 @@ refunds, whatever dates those have. A page or product flows the other way: it se
 that viewed or bought it, and narrows pageviews, or orders and money, to that page or product.
 """
 
-from collections.abc import Collection, Iterable, Mapping, Sequence
-from datetime import date
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from datetime import date, timedelta
 from functools import cache
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from footfall.functions.columns import literal, named, one_of
-from footfall.operators.frames import without_copies
+from footfall.functions.numbers import percent
+from footfall.operators.frames import side_by_side, without_copies
 from footfall.operators.lookups import id_ranges
+from footfall.operators.periods import compare_periods, months_earlier
 from footfall.operators.skew import join_parents
 from footfall.star import measures as catalogue
 from footfall.star import model
 from footfall.star.facts import SESSION_ID
-from footfall.star.measures import PAGE_DIMENSIONS, PRODUCT_DIMENSIONS, Field
+from footfall.star.measures import (
+    DATED,
+    PAGE_DIMENSIONS,
+    PERIOD_DIMENSIONS,
+    PRODUCT_DIMENSIONS,
+    WEEKDAY_DIMENSIONS,
+    Field,
+)
 from footfall.star.model import Star
 from footfall.star.rollup import ORDER_FIGURES, refunds_per, roll_up
 
@@ -54,6 +65,14 @@ class Slicers:
 EVERYTHING = Slicers()
 
 
+class _SlicedStar(Star):
+    """A star that remembers what it was cut from, so that comparisons can look past its dates."""
+
+    def __init__(self, open_table: Callable[[str], DataFrame], whole: Star, slicers: Slicers):
+        super().__init__(open_table, whole.rules)
+        self.whole, self.slicers = whole, slicers
+
+
 def answer(
     star: Star,
     measures: Sequence[str] | Mapping[str, str | Field],
@@ -63,24 +82,52 @@ def answer(
     """The measures for every combination of the dimensions ``by`` that has sessions.
 
     Measures are names from the catalogue, or a mapping from column names to such names or to
-    fields of the caller's own.
+    fields of the caller's own. A name may end in ``_previous_month``, ``_prior_year``, ``_mom_pct``
+    or ``_py_pct``. The earlier value is that of the row's own days moved back, also where those lie
+    outside the date slicer, and is null if they had no session.
     """
     if not isinstance(measures, Mapping):
         measures = {name: name for name in measures}
-    known = catalogue.measures(star.rules)
-    fields = {
-        column: measure if isinstance(measure, Field) else _look_up(known, measure)
-        for column, measure in measures.items()
+    known, compared = catalogue.measures(star.rules), catalogue.comparisons(star.rules)
+    fields, columns, earlier = {}, {}, defaultdict(dict)
+    for number, (column, measure) in enumerate(measures.items()):
+        now, before = f"_now_{number}", f"_before_{number}"
+        if comparison := isinstance(measure, str) and compared.get(measure):
+            fields[now], earlier[comparison.months][before] = comparison.field, now
+            columns[column] = percent(
+                f"{now} - {before}", before
+            ) if comparison.as_change else before
+        else:
+            fields[now] = measure if isinstance(measure, Field) else _look_up(known, measure)
+            columns[column] = now
+
+    rows = _aggregate(star, fields, by, slicers)
+    # With whole months of all time, the earlier values are in other rows of the same result.
+    has_bases = "month_start" in by and "session_date" not in by and not _has_period(star, slicers)
+    for months, bases in earlier.items():
+        if has_bases:
+            within = ", ".join(name for name in by if name not in PERIOD_DIMENSIONS)
+            values = {before: months_earlier(now, months, within) for before, now in bases.items()}
+            rows = rows.select("*", *named(**values))
+        else:
+            of_then = {before: fields[now] for before, now in bases.items()}
+            rows = _with_earlier(rows, *_moved_forward(star, slicers, months), of_then, by)
+    return rows.select(*by, *named(**columns))
+
+
+def monthly_cards(star: Star, cards: Mapping[str, str]) -> DataFrame:
+    """One row per month and card, with its change on the month and on the year before."""
+    measures = {
+        f"{card}{suffix}": f"{measure}{suffix}"
+        for card, measure in cards.items()
+        for suffix in ("", "_previous_month", "_prior_year")
     }
-    figures = {figure for field in fields.values() for figure in field.needs}
-    aggregates = named(**{column: field.expression for column, field in fields.items()})
-    sessions = _sessions(_narrow_scans(star, slicers), by, figures, slicers)
-    return sessions.groupBy(*by).agg(*aggregates)
+    return compare_periods(answer(star, measures, ["month_start"]).where(DATED), list(cards))
 
 
 def drill_through(star: Star, slicers: Slicers) -> Star:
     """The star with only the fact rows that the slicers select. Any report can be run on it."""
-    star = _narrow_scans(star, slicers)
+    whole, star = star, _narrow_scans(star, slicers)
     sessions = _sessions(star, (), (), slicers)
     by_product = bool(slicers.picks.keys() & PRODUCT_DIMENSIONS)
 
@@ -105,10 +152,67 @@ def drill_through(star: Star, slicers: Slicers) -> Star:
                 return _belonging_to(rows, sliced.orders, "order_id")
         return rows
 
-    sliced = Star(open_table, star.rules)
+    sliced = _SlicedStar(open_table, whole, slicers)
     return sliced
 
 
+def _aggregate(
+    star: Star, fields: dict[str, Field], by: Sequence[str], slicers: Slicers
+) -> DataFrame:
+    figures = {figure for field in fields.values() for figure in field.needs}
+    aggregates = named(**{column: field.expression for column, field in fields.items()})
+    sessions = _sessions(_narrow_scans(star, slicers), by, figures, slicers)
+    return sessions.groupBy(*by).agg(*aggregates)
+
+
+def _has_period(star: Star, slicers: Slicers) -> bool:
+    """Whether the slicers, or any that the star was cut by, select a period."""
+    if slicers.start or slicers.end or slicers.picks.keys() & PERIOD_DIMENSIONS:
+        return True
+    return isinstance(star, _SlicedStar) and _has_period(star.whole, star.slicers)
+
+
+def _moved_forward(star: Star, slicers: Slicers, months: int) -> tuple[Star, Slicers]:
+    """The star with its sessions dated so many months later, and the slicers that remain to apply.
+
+    Time still ends with the last month that has sessions. Sessions keep their weekdays, which are
+    therefore noted before the move and picked as noted.
+    """
+    weekdays = named(**{name: field.expression for name, field in WEEKDAY_DIMENSIONS.items()})
+    # A loose range on the stored date still lets the scan skip most files.
+    start = slicers.start and slicers.start - timedelta(31 * months + 3)
+    end = slicers.end and slicers.end - timedelta(28 * months - 3)
+
+    def later(sessions: DataFrame) -> DataFrame:
+        dated = Slicers(start, end).keep_dates(sessions.where("session_date IS NOT NULL"))
+        moved_date = F.add_months("session_date", months)
+        last_day = sessions.agg(F.expr("last_day(max(session_date))")).scalar()
+        in_time = dated.where(moved_date <= last_day).select("*", *weekdays)
+        return in_time.withColumn("session_date", moved_date)
+
+    if isinstance(star, _SlicedStar):
+        moved = drill_through(*_moved_forward(star.whole, star.slicers, months))
+    else:
+        moved = star.with_sessions(later)
+    noted = {name: Field(name) for name in WEEKDAY_DIMENSIONS}
+    others = {name: picks for name, picks in slicers.picks.items() if name not in noted}
+    picked = moved.with_sessions(lambda sessions: slicers.keep_picked(sessions, noted))
+    return picked, Slicers(slicers.start, slicers.end, **others)
+
+
+def _with_earlier(
+    rows: DataFrame, star: Star, slicers: Slicers, fields: dict[str, Field], by: Sequence[str]
+) -> DataFrame:
+    """Add to each row the fields of a moved star for the same values of the dimensions."""
+    then = _aggregate(star, fields | {"_rows": Field("count(*)")}, by, slicers).where("_rows > 0")
+    if not by:
+        return side_by_side([rows, then.drop("_rows")])
+    key = f"struct({', '.join(by)}) AS _key"
+    return rows.selectExpr("*", key).join(
+        then.selectExpr(key, *fields), "_key", "left"
+    ).drop("_key")
+
+
 def _look_up(known: dict[str, Field], name: str) -> Field:
     if name not in known:
         raise ValueError(f"Unknown name {name!r}. Choose from: {', '.join(sorted(known))}")

@@ -15,8 +15,9 @@ from footfall.star.model import FACT_SESSIONS
 from footfall.streaming.runner import (
     CATCH_UP,
     Pace,
+    ReadTable,
+    follow_raw_tables,
     read_landing_stream,
-    read_raw_stream,
     run_stream,
 )
 from footfall.streaming.state import first_arrivals
@@ -54,8 +55,11 @@ def stream_fact_sessions(
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Add each arriving session to the stored session fact once, and list the fact."""
-    sessions = session_facts(read_raw_stream(spark, raw, SESSIONS, pace), rules)
-    layer = run_stream(sessions, _add_sessions, target, pace)
+
+    def sessions(read: ReadTable) -> DataFrame:
+        return session_facts(read(SESSIONS), rules)
+
+    layer = follow_raw_tables(spark, raw, sessions, _add_sessions, target, pace)
     return layer.read(FACT_SESSIONS).selectExpr(
         "website_session_id",
         "user_id",

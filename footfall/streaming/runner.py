@@ -2,13 +2,14 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from footfall.operators.frames import small_frame
-from footfall.scratch import scratch_folder
-from footfall.sources.layer import Layer
+from footfall.operators.frames import small_frame, union_all
+from footfall.scratch import scratch_folder, staged
+from footfall.sources.layer import RELEASES, Layer
 from footfall.sources.schemas import LANDING, LANDING_SCHEMA, RawTable
 
 
@@ -18,7 +19,7 @@ class Pace:
 
     By default it works off the files that are there and returns. With ``every``, such as
     ``"1 minute"``, it runs until it is stopped. A micro-batch takes files up to ``max_bytes``, or
-    ``max_files`` of them if that is set.
+    ``max_files`` of them if that is set. A release of a layer is always taken whole.
     """
 
     every: str | None = None
@@ -28,14 +29,47 @@ class Pace:
 
 CATCH_UP = Pace()
 
+ReadTable = Callable[[RawTable], DataFrame]
+WriteBatch = Callable[[Layer, DataFrame], object]
 
-def read_raw_stream(spark: SparkSession, location: str, table: RawTable, pace: Pace) -> DataFrame:
-    """The rows of a raw table that have a key, from ``<table>.parquet`` or from a raw layer.
+_RELEASE_TAKEN = "raw_release"
 
-    From a layer a row comes again whenever it is rewritten, which to a stream is one more copy.
+
+def follow_raw_tables(
+    spark: SparkSession,
+    raw: str,
+    select: Callable[[ReadTable], DataFrame],
+    write_batch: WriteBatch,
+    target: str | None,
+    pace: Pace,
+) -> Layer:
+    """``run_stream`` on what ``select`` makes of the raw rows with a key that arrive at a location.
+
+    They arrive as files in ``<table>.parquet``, or as the releases of a raw layer. There the stream
+    follows the release files, and a batch takes what the latest of them adds to the one taken
+    before. Rows that were never published, or were replaced before the stream came to them, are not
+    seen. A row comes again whenever it is rewritten, which to a stream is one more copy.
     """
-    paths = f"{location}/{{{table.name}.parquet,{table.name}/*}}"
-    return _read_files(spark, paths, table.schema, pace).where(f"{table.key} IS NOT NULL")
+
+    def from_files(table: RawTable) -> DataFrame:
+        rows = _read_files(spark, f"{raw}/{{{table.name}.parquet}}", table.schema, pace)
+        return rows.where(f"{table.key} IS NOT NULL")
+
+    def take_batch(layer: Layer, arrivals: DataFrame) -> None:
+        # Spark hands over a batch as a plan that is run in full whenever any of it is needed.
+        with staged(arrivals) as batch:
+            rows = batch.where("release IS NULL").drop("release")
+            taken = layer.notes.get(_RELEASE_TAKEN, 0)
+            (latest,) = batch.selectExpr("coalesce(max(release), 0)").first()
+            if latest > taken:
+                between = Layer(spark, raw, taken), Layer(spark, raw, latest)
+                rows = rows.unionByName(select(partial(_published_between, *between)))
+                layer.notes[_RELEASE_TAKEN] = latest
+            write_batch(layer, rows)
+
+    releases = spark.readStream.schema("release long").json(f"{raw}/{RELEASES}/*.json")
+    arrivals = union_all([select(from_files), releases], fill_missing=True)
+    return run_stream(arrivals, take_batch, target, pace)
 
 
 def read_landing_stream(spark: SparkSession, location: str, pace: Pace) -> DataFrame:
@@ -51,7 +85,7 @@ def read_landing_stream(spark: SparkSession, location: str, pace: Pace) -> DataF
 
 def run_stream(
     stream: DataFrame,
-    write_batch: Callable[[Layer, DataFrame], object],
+    write_batch: WriteBatch,
     target: str | None,
     pace: Pace,
 ) -> Layer:
@@ -85,6 +119,12 @@ def run_stream(
     return layer
 
 
+def _published_between(earlier: Layer, later: Layer, table: RawTable) -> DataFrame:
+    if table.name not in later.tables:
+        return small_frame(later.spark, [], table.schema)
+    return later.read_since(table.name, earlier).where(f"{table.key} IS NOT NULL")
+
+
 def _read_files(spark: SparkSession, paths: str, schema: StructType, pace: Pace) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if pace.max_files:

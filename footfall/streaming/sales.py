@@ -11,7 +11,7 @@ from footfall.rules import DEFAULT_RULES, Rules
 from footfall.sources.layer import Layer
 from footfall.sources.schemas import ORDERS, REFUNDS, SESSIONS
 from footfall.star.facts import SESSION_ID, SOURCE, session_facts
-from footfall.streaming.runner import CATCH_UP, Pace, read_raw_stream, run_stream
+from footfall.streaming.runner import CATCH_UP, Pace, ReadTable, follow_raw_tables
 from footfall.streaming.state import accumulate, first_arrivals
 
 DAILY_NET_REVENUE = "daily_net_revenue"
@@ -30,16 +30,17 @@ def stream_daily_net_revenue(
     spark: SparkSession, raw: str, target: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each day's orders, refunds and their balance. Each counts on the day it was booked."""
-    bookings = union_all(
-        read_raw_stream(spark, raw, table, pace).select(
-            named(id=table.key, is_order=is_order, booking_date="date(created_at)", usd=amount)
+    amounts = ((ORDERS, "true", "price_usd"), (REFUNDS, "false", "refund_amount_usd"))
+
+    def bookings(read: ReadTable) -> DataFrame:
+        return union_all(
+            read(table).select(
+                named(id=table.key, is_order=is_order, booking_date="date(created_at)", usd=amount)
+            )
+            for table, is_order, amount in amounts
         )
-        for table, is_order, amount in (
-            (ORDERS, "true", "price_usd"),
-            (REFUNDS, "false", "refund_amount_usd"),
-        )
-    )
-    return run_stream(bookings, _book, target, pace).read(DAILY_NET_REVENUE)
+
+    return follow_raw_tables(spark, raw, bookings, _book, target, pace).read(DAILY_NET_REVENUE)
 
 
 def stream_session_orders(
@@ -55,12 +56,15 @@ def stream_session_orders(
     watermark would give up on late sessions. So an order that comes first is stored uncredited,
     waits in a table of its own, and is completed by the batch that brings its session.
     """
-    sessions = session_facts(read_raw_stream(spark, raw, SESSIONS, pace), rules).select(_SESSION)
-    orders = read_raw_stream(spark, raw, ORDERS, pace).selectExpr(
-        "order_id", SESSION_ID, "created_at AS ordered_at", "price_usd AS order_revenue_usd"
-    )
-    events = union_all([orders, sessions], fill_missing=True)
-    return run_stream(events, _credit, target, pace).read(CREDITED_ORDERS)
+
+    def events(read: ReadTable) -> DataFrame:
+        sessions = session_facts(read(SESSIONS), rules).select(_SESSION)
+        orders = read(ORDERS).selectExpr(
+            "order_id", SESSION_ID, "created_at AS ordered_at", "price_usd AS order_revenue_usd"
+        )
+        return union_all([orders, sessions], fill_missing=True)
+
+    return follow_raw_tables(spark, raw, events, _credit, target, pace).read(CREDITED_ORDERS)
 
 
 def _book(layer: Layer, bookings: DataFrame) -> None:

@@ -6,25 +6,33 @@ load all history, and its ``dropDuplicates`` sends all copies of a row to one ta
 dropped before the shuffle, and a batch reads only the stored id ranges that its own ids fall into.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
 from footfall.functions.columns import named
 from footfall.operators.lookups import unseen
+from footfall.scratch import staged
 from footfall.sources.layer import Layer
 
 
 def first_arrivals(layer: Layer, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Append one row for each key that the table does not hold yet, and return these new rows.
 
-    The key begins with an id, and no part of it is null.
+    The key begins with an id or another number that rises with time, and no part of it is null.
     """
-    if name in layer.tables:
-        new = unseen(rows, layer.look_up(name, rows, key), key)
-    else:
-        new = rows.dropDuplicates(list(key))
-    return layer.append(name, new.sortWithinPartitions(key[0]))
+    return layer.append(name, _new_rows(layer, name, rows, key))
+
+
+@contextmanager
+def first_sightings(
+    layer: Layer, name: str, rows: DataFrame, key: Sequence[str]
+) -> Iterator[DataFrame]:
+    """Like ``first_arrivals``, but only the keys are stored, and the rows last for the block."""
+    with staged(_new_rows(layer, name, rows, key)) as new:
+        layer.append(name, new.select(*key).sortWithinPartitions(key[0]))
+        yield new
 
 
 def accumulate(
@@ -38,3 +46,9 @@ def accumulate(
     if name in layer.tables:
         parts = parts.unionByName(layer.look_up(name, parts, key).selectExpr(*parts.columns))
     return layer.upsert(name, parts.groupBy(*key).agg(*named(**totals)), key)
+
+
+def _new_rows(layer: Layer, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    if name in layer.tables:
+        return unseen(rows, layer.look_up(name, rows, key), key).sortWithinPartitions(key[0])
+    return rows.dropDuplicates(list(key)).sortWithinPartitions(key[0])

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.functions.columns import first_match, literal, literals, named
-from footfall.functions.times import hour_start, time_order
+from footfall.functions.times import hour_start, minute_index, time_order
 from footfall.operators.frames import union_all
 from footfall.rules import DEFAULT_RULES, Rules
 from footfall.sources.layer import Layer
 from footfall.sources.schemas import ORDERS, PAGEVIEWS
 from footfall.star.facts import SESSION_ID, VIEW_ID, VIEW_ORDER, pageview_facts
-from footfall.streaming.runner import CATCH_UP, Pace, read_raw_stream, run_stream
-from footfall.streaming.state import accumulate, first_arrivals
+from footfall.streaming.runner import CATCH_UP, Pace, ReadTable, follow_raw_tables
+from footfall.streaming.state import accumulate, first_arrivals, first_sightings
 
 HOURLY_TRAFFIC = "hourly_traffic"
 SESSION_PROGRESS = "session_progress"
@@ -33,18 +33,24 @@ def stream_hourly_traffic(
 
     Each view brings two ids, its own and its session's. An id counts when it first turns up in an
     hour and page type, so the counts grow without a look at the hour's earlier views.
+    The ids seen are filed by hour, so a batch reads those of its own hours only, however old its
+    sessions are.
     """
     key = ["hour_start", "page_type"]
-    ids = (
-        pageview_facts(read_raw_stream(spark, raw, PAGEVIEWS, pace), rules)
-        .where("pageview_created_at IS NOT NULL")
-        .selectExpr(
-            f"stack(2, {VIEW_ID}, true, {SESSION_ID}, false) AS (id, is_view)",
-            f"{hour_start('pageview_created_at')} AS hour_start",
-            "page_type",
+
+    def ids(read: ReadTable) -> DataFrame:
+        return (
+            pageview_facts(read(PAGEVIEWS), rules)
+            .where("pageview_created_at IS NOT NULL")
+            .selectExpr(
+                f"{minute_index(hour_start('pageview_created_at'))} DIV 60 AS hour_number",
+                f"stack(2, {VIEW_ID}, true, {SESSION_ID}, false) AS (id, is_view)",
+                f"{hour_start('pageview_created_at')} AS hour_start",
+                "page_type",
+            )
+            .where("id IS NOT NULL")
         )
-        .where("id IS NOT NULL")
-    )
+
     totals = {"pageviews": "sum(pageviews)", "sessions": "sum(sessions)"}
 
     def count_new_ids(layer: Layer, batch: DataFrame) -> None:
@@ -52,7 +58,7 @@ def stream_hourly_traffic(
         parts = new.select(*key, *named(pageviews="int(is_view)", sessions="int(NOT is_view)"))
         accumulate(layer, HOURLY_TRAFFIC, parts, key, totals)
 
-    return run_stream(ids, count_new_ids, target, pace).read(HOURLY_TRAFFIC)
+    return follow_raw_tables(spark, raw, ids, count_new_ids, target, pace).read(HOURLY_TRAFFIC)
 
 
 def stream_session_progress(
@@ -85,12 +91,14 @@ def stream_session_progress(
     }
 
     def advance(layer: Layer, batch: DataFrame) -> None:
-        new = pageview_facts(first_arrivals(layer, SEEN_VIEWS, batch, [VIEW_ID]), rules)
-        parts = new.select(SESSION_ID, *named(**of_one_view))
-        accumulate(layer, SESSION_PROGRESS, parts, [SESSION_ID], totals)
+        with first_sightings(layer, SEEN_VIEWS, batch, [VIEW_ID]) as new:
+            parts = pageview_facts(new, rules).select(SESSION_ID, *named(**of_one_view))
+            accumulate(layer, SESSION_PROGRESS, parts, [SESSION_ID], totals)
+
+    def views(read: ReadTable) -> DataFrame:
+        return read(PAGEVIEWS).where(f"{SESSION_ID} IS NOT NULL")
 
-    views = read_raw_stream(spark, raw, PAGEVIEWS, pace).where(f"{SESSION_ID} IS NOT NULL")
-    layer = run_stream(views, advance, target, pace)
+    layer = follow_raw_tables(spark, raw, views, advance, target, pace)
     return layer.read(SESSION_PROGRESS).drop("first_view", "depth")
 
 
@@ -103,14 +111,17 @@ def stream_abandoned_carts(
 ) -> DataFrame:
     """Keep the list of sessions that viewed the cart and have no order; an order takes one off."""
     is_cart = f"page_type = {literal(rules.cart_page)}"
-    views = (
-        pageview_facts(read_raw_stream(spark, raw, PAGEVIEWS, pace), rules)
-        .where(f"{is_cart} OR page_type = {literal(rules.billing_page)}")
-        .selectExpr(VIEW_ID, SESSION_ID, "pageview_created_at", f"{is_cart} AS is_cart")
-    )
-    orders = read_raw_stream(spark, raw, ORDERS, pace).select(SESSION_ID)
-    events = union_all([views, orders], fill_missing=True).where(f"{SESSION_ID} IS NOT NULL")
-    return run_stream(events, _track_carts, target, pace).read(ABANDONED_CARTS)
+
+    def events(read: ReadTable) -> DataFrame:
+        views = (
+            pageview_facts(read(PAGEVIEWS), rules)
+            .where(f"{is_cart} OR page_type = {literal(rules.billing_page)}")
+            .selectExpr(VIEW_ID, SESSION_ID, "pageview_created_at", f"{is_cart} AS is_cart")
+        )
+        orders = read(ORDERS).select(SESSION_ID)
+        return union_all([views, orders], fill_missing=True).where(f"{SESSION_ID} IS NOT NULL")
+
+    return follow_raw_tables(spark, raw, events, _track_carts, target, pace).read(ABANDONED_CARTS)
 
 
 def _track_carts(layer: Layer, events: DataFrame) -> None:

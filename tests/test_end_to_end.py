@@ -19,23 +19,41 @@ UPLOADS = {
 }
 
 
-@pytest.mark.parametrize(("options", "revenues"), [("", {10, 12}), ("--latest-only", {12})])
-def test_overlapping_exports_become_a_report_model(spark, tmp_path, options, revenues):
+@pytest.fixture
+def folder(spark, tmp_path):
+    """A folder with the exports staged in it."""
     for name, lines in UPLOADS.items():
         file = tmp_path / "uploads" / name
         file.parent.mkdir(parents=True, exist_ok=True)
         file.write_bytes("\n".join(["header", *lines, ""]).encode())
+    assert run(f"stage_uploads {tmp_path}/uploads {tmp_path}/landing") == 0
+    return tmp_path
 
+
+def run(command):
+    return main(command.split())
+
+
+def test_overlapping_exports_become_a_report_model(spark, folder):
     question = "--measures sessions pageviews orders refunds_usd revenue_usd --by entry_page"
     slicers = "--start 2015-05-01 --pick device_type=mobile"
     for command in (
-        f"stage_uploads {tmp_path}/uploads {tmp_path}/landing",
-        f"refresh_warehouse {tmp_path}/landing {tmp_path} {options}",
-        f"refresh_report_model {tmp_path}/star {tmp_path}/model",
-        f"semantic_model_query {tmp_path}/model {question} {slicers} --output {tmp_path}/answer",
+        f"refresh_warehouse {folder}/landing {folder} --latest-only",
+        f"refresh_report_model {folder}/star {folder}/model",
+        f"semantic_model_query {folder}/model {question} {slicers} --output {folder}/answer",
     ):
-        assert main(command.split()) == 0
+        assert run(command) == 0
+    assert rows_of(spark.read.parquet(f"{folder}/answer")) == [("Home", 1, 2, 1, 3, 12)]
+
+    statement = "SELECT sum(order_revenue_usd) AS usd FROM fact_orders WHERE order_id = 1"
+    assert main(
+        ["run_sql", f"{folder}/star", "--statement", statement, f"--output={folder}/sql"]
+    ) == 0
+    assert rows_of(spark.read.parquet(f"{folder}/sql")) == [(12,)]
+
 
-    [(*counts, revenue)] = rows_of(spark.read.parquet(f"{tmp_path}/answer"))
-    assert counts == ["Home", 1, 2, 1, 3]
-    assert revenue in revenues
+def test_no_report_model_is_made_from_unsettled_corrections(folder, capsys):
+    assert run(f"refresh_warehouse {folder}/landing {folder}") == 0
+    assert run(f"refresh_report_model {folder}/star {folder}/model") == 1
+    assert "{'fact_orders': 1}" in capsys.readouterr().err
+    assert not (folder / "model/_releases").exists()

@@ -1,7 +1,7 @@
 """Incremental updates give what a rebuild would, write little, and can be repeated."""
 
 import random
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 from footfall.operators.frames import small_frame
@@ -16,7 +16,7 @@ from footfall.plans.merges import (
 from footfall.sources.layer import Layer
 from footfall.sources.schemas import PAGEVIEWS, SESSIONS
 from footfall.sources.tables import RawTables
-from footfall.star.facts import fact_orders, fact_pageviews
+from footfall.star.facts import fact_orders, fact_pageviews, number_pageviews
 from footfall.star.model import FACT_ORDERS, FACT_PAGEVIEWS
 from tests.awkward_shop import awkward_tables
 from tests.support import assert_matches_sql, at, landing_rows, rows_of, write_shop
@@ -135,3 +135,18 @@ def test_late_view_rewrites_only_the_rows_that_it_moves(spark, tmp_path, stop_at
 
     merge_pageviews(late, target)
     assert files_of(spark, target, FACT_PAGEVIEWS) == after
+
+
+def test_view_appended_to_a_long_session_is_numbered_alone(strained, tmp_path, monkeypatch):
+    views = [(key, at("2015-01-01") + timedelta(minutes=key), 7, "/a") for key in range(3_000)]
+    merge_pageviews(small_frame(strained, views[:-1], PAGEVIEWS.schema), str(tmp_path))
+    numbered = []
+
+    def counting(rows):
+        numbered.append(rows.count())
+        return number_pageviews(rows)
+
+    monkeypatch.setattr("footfall.plans.merges.number_pageviews", counting)
+    merged = merge_pageviews(small_frame(strained, views[::2_999], PAGEVIEWS.schema), str(tmp_path))
+    assert numbered == [1]
+    assert rows_of(merged.where("previous_page_order IS NULL").select("page_order")) == [(3_000,)]

@@ -1,5 +1,6 @@
 """The multi-stage refreshes write everything, and survive a stop."""
 
+from decimal import Decimal
 from inspect import signature
 
 import pytest
@@ -11,11 +12,13 @@ from footfall.plans import report_model
 from footfall.plans.build import build_star
 from footfall.plans.report_model import PAGES, refresh_report_model
 from footfall.plans.warehouse import refresh_warehouse
+from footfall.rules import Rules, SourceRule
 from footfall.session import concurrently
 from footfall.sources.layer import Layer
 from footfall.star.dimensions import lookup_tables
-from footfall.star.model import SESSION_TABLE
-from tests.support import assert_matches_sql, query
+from footfall.star.model import SESSION_TABLE, open_star
+from footfall.star.semantic import answer
+from tests.support import assert_matches_sql, at, query, rows_of, write_shop
 
 STAGES = ["raw", "raw_checks", "star", "star_checks", "report"]
 
@@ -69,3 +72,57 @@ def test_every_report_gives_the_same_answer_from_a_report_model(spark, awkward_s
 
     reports = [job for job in JOBS.values() if "source" in signature(job).parameters]
     assert len(concurrently(spark, compare, filter(plain_sql, reports))) > 50
+
+
+def test_report_model_keeps_the_release_and_the_rules_of_its_star(spark, tmp_path):
+    star, model, noon = str(tmp_path / "star"), str(tmp_path / "model"), at("2015-01-01 12:00")
+    rules = Rules(sources=(SourceRule("mail", "newsletter"),), engaged_from_seconds=5)
+
+    def build(price):
+        shop = write_shop(
+            tmp_path / str(price),
+            website_sessions=[(1, noon, 5, 0, "newsletter")],
+            shop_orders=[(1, noon, 1, 5, 9, 1, Decimal(price))],
+            order_items=[(1, noon, 1, 9, 1, Decimal(price))],
+            order_item_refunds=[(1, noon, 1, 1, Decimal(price - 10))],
+        )
+        build_star(spark, shop, star, rules)
+
+    build(price=15)
+    refresh_report_model(spark, star, model)
+    build(price=35)
+    snapshot, money = open_star(spark, model), ["revenue_usd", "net_revenue_usd"]
+    assert rows_of(answer(snapshot, money)) == [(15, 10)]
+    assert rows_of(answer(snapshot, money, by=["product_id"])) == [(9, 15, 10)]
+    assert snapshot.rules == rules
+    assert rows_of(JOBS["order_touch_attribution"](spark, star)) == [("mail", 1, 1, 1.0)]
+
+
+def test_sql_reads_the_published_tables_by_name_with_their_changes(spark, tmp_path):
+    spark, star, nine, ten = spark.newSession(), str(
+        tmp_path / "star"
+    ), at("2015-01-09"), at("2015-01-10")
+    shop = write_shop(
+        tmp_path / "shop",
+        website_sessions=[(7, nine), (8, ten)],
+        website_pageviews=[(1, ten, 7, "/cart")],
+        shop_orders=[(1, ten, 7)],
+    )
+    build_star(spark, shop, star)
+    late = write_shop(tmp_path / "late", website_pageviews=[(2, nine, 7, "/home")])
+    JOBS["add_pageviews"](spark, late, star)
+    Layer(spark, star).register_views()
+    answers = {
+        "SELECT pageview_url, page_order FROM fact_pageviews": [("/cart", 2), ("/home", 1)],
+        "SELECT count(*), year(max(full_date)) FROM dim_date": [(1827, 2016)],
+        """SELECT traffic_source_type, count(order_id) / count(*) FROM fact_website_sessions
+        LEFT JOIN fact_orders USING (website_session_id) GROUP BY ALL""": [("direct", 0.5)],
+    }
+    assert {statement: rows_of(spark.sql(statement)) for statement in answers} == answers
+
+
+@pytest.mark.parametrize("job", ["dq_preview", "sample_sessions"])
+def test_an_extract_cannot_replace_its_own_input(spark, tmp_path, job):
+    shop = write_shop(tmp_path)
+    with pytest.raises(ValueError, match="location of its own"):
+        JOBS[job](spark, shop, shop)

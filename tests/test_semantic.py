@@ -5,8 +5,9 @@ from decimal import Decimal
 
 import pytest
 
-from footfall.reports.conversion import kpi_conversion
-from footfall.rules import DEFAULT_RULES
+from footfall.reports.conversion import kpi_conversion, kpi_conversion_mom_py
+from footfall.reports.traffic import kpi_traffic_mom_py, paid_search_share_trend
+from footfall.rules import DEFAULT_RULES, Rules
 from footfall.star import measures as catalogue
 from footfall.star.measures import Field
 from footfall.star.model import Star, open_star
@@ -127,3 +128,43 @@ def test_stored_rollup_gives_the_same_answer_for_every_measure_and_dimension(sta
     found, expected = (answer(s, [*measures], [*dimensions]).collect() for s in (stored, star))
     assert len(found) == 6
     assert_same_rows(found, expected)
+
+
+@pytest.mark.parametrize(
+    "report", [kpi_traffic_mom_py, kpi_conversion_mom_py, paid_search_share_trend]
+)
+def test_cards_sliced_to_a_year_still_compare_with_the_year_before(spark, generated_shop, report):
+    whole = open_star(spark, generated_shop)
+    with_rollup = Star(whole.table, rollup=roll_up(whole))
+    sliced = drill_through(with_rollup, Slicers(date(2014, 1, 1), date(2014, 12, 31)))
+    expected = report(spark, whole).where("year(month_start) = 2014").collect()
+    assert any(row[-1] is not None for row in expected)
+    assert_same_rows(report(spark, sliced).collect(), expected)
+
+
+def test_earlier_values_follow_the_dimensions_and_slicers(star):
+    june, measures = Slicers(start=JUNE.date()), ["sessions_previous_month", "orders_mom_pct"]
+    assert rows_of(answer(star, [*measures, "users_prior_year"], slicers=june)) == [(1, -50, None)]
+    assert rows_of(answer(star, measures, ["user_id"], june)) == [(10, 1, -50), (11, None, None)]
+    # The one session of May was on a Saturday, and those of June on a Sunday.
+    sundays = Slicers(month_number=[6], day_name=["Sun"])
+    weekends = Slicers(month_number=[6], is_weekend=[True])
+    assert [answer(star, measures, slicers=s).first()[0] for s in (sundays, weekends)] == [None, 1]
+
+
+def test_funnel_rates_are_measures(star):
+    found = answer(star, ["product_drop_off_pct", "converted_step_rate_pct"], ["device_type"])
+    assert rows_of(found) == [("desktop", 100, 100), ("mobile", 100, None), (None, 100, None)]
+
+
+@pytest.mark.parametrize(
+    ("rules", "engaged"),
+    [
+        (Rules(), 2),
+        (Rules(engaged_from_pageviews=4), 0),
+        (Rules(engaged_from_pageviews=4, engaged_from_seconds=1), 1),
+    ],
+)
+def test_rules_say_what_is_engaged_and_what_has_bounced(star, rules, engaged):
+    found = answer(Star(star.table, rules), ["engaged_sessions", "bounced_sessions"])
+    assert rows_of(found) == [(engaged, 3 - engaged)]

@@ -31,7 +31,10 @@ def events(request, strained):
     return materialize(rows.selectExpr("*", "nullif(pmod(hash(event), 9), 4) AS value"), "events")
 
 
-def test_no_slice_holds_much_of_a_hot_group(events):
+@pytest.mark.parametrize("derived", [False, True])
+def test_no_slice_holds_much_of_a_hot_group(events, derived):
+    if derived:
+        events = events.where("event < 99").union(events.where("event >= 99"))
     groups = OrderedGroups(events, "key", ["moment", "event"])
     (largest,) = groups.sliced(events).groupBy(groups.slice_key).count().agg(F.max("count")).first()
     assert groups.is_split

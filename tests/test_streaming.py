@@ -2,12 +2,15 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 
 import pytest
 
+from footfall.operators.frames import small_frame
 from footfall.plain_sql import plain_sql
 from footfall.sources.csv_files import append_uploads
 from footfall.sources.layer import Layer
+from footfall.sources.schemas import SESSIONS
 from footfall.sources.tables import read_landing
 from footfall.streaming import ingest, sales, traffic
 from footfall.streaming.runner import Pace
@@ -138,3 +141,46 @@ def test_tables_of_another_stream_are_not_written_to(spark, awkward_shop, tmp_pa
     Layer(spark, tmp_path).publish(stream_id="another", batch_id=0)
     with pytest.raises(Exception, match="do not belong"):
         ingest.stream_fact_sessions(spark, awkward_shop, str(tmp_path))
+
+
+def test_stream_takes_only_what_a_raw_layer_has_published(spark, tmp_path):
+    raw, target = str(tmp_path / "raw"), str(tmp_path / "target")
+    layer = Layer(spark, raw)
+
+    def session(key):
+        return small_frame(spark, [(key, *[None] * 8)], SESSIONS.schema)
+
+    def streamed():
+        return [row[0] for row in rows_of(ingest.stream_fact_sessions(spark, raw, target))]
+
+    for key in (1, 2):
+        layer.replace(SESSIONS.name, session(key))
+        layer.publish()
+    Layer(spark, raw).append(SESSIONS.name, session(3))
+    layer.append(SESSIONS.name, session(4))
+    assert streamed() == [2]
+    layer.upsert(SESSIONS.name, session(5), [SESSIONS.key])
+    layer.publish()
+    assert streamed() == streamed() == [2, 4, 5]
+    assert Layer(spark, target).release == 2
+    assert sales.stream_daily_net_revenue(spark, raw).isEmpty()
+
+
+@pytest.mark.parametrize("stream", [traffic.stream_hourly_traffic, traffic.stream_session_progress])
+def test_batch_with_an_old_session_reads_little_of_a_long_history(
+    spark, tmp_path, monkeypatch, stream
+):
+    views = [(key, at("2014-01-01") + timedelta(hours=key), key % 2 * key) for key in range(20_000)]
+    target = str(tmp_path / "target")
+    stream(spark, write_shop(tmp_path, website_pageviews=views[:-10]), target)
+
+    read, admitted = Layer.read, []
+
+    def counting_read(layer, name, where=None):
+        admitted.append(read(layer, name, where).count() if where else 0)
+        return read(layer, name, where)
+
+    monkeypatch.setattr(Layer, "read", counting_read)
+    result = stream(spark, add_files(tmp_path, website_pageviews=views[-20:]), target)
+    assert result.selectExpr("sum(pageviews)").first()[0] == 20_000
+    assert 0 < sum(admitted) <= 20
