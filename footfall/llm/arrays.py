@@ -79,6 +79,15 @@ def hash_order(hashes: np.ndarray) -> np.ndarray:
     return order[np.argsort(hashes[order], kind="stable")]
 
 
+def factorise(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct hashes, and the place of each hash among them."""
+    order = hash_order(hashes)
+    in_order, places = hashes[order], np.empty_like(order)
+    starts, lengths = runs(in_order)
+    places[order] = np.repeat(np.arange(len(starts)), lengths)
+    return in_order[starts], places
+
+
 def first_equal(keys: np.ndarray) -> np.ndarray:
     """For each hash, the index at which it first occurs."""
     order = hash_order(keys)
@@ -113,13 +122,14 @@ def hash_directory(hashes: np.ndarray) -> np.ndarray:
 
 def find(hashes: np.ndarray, directory: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The first index of each wanted hash among sorted hashes, or -1, in constant expected time."""
-    slots = (wanted >> (65 - len(directory).bit_length())).astype(np.int64)
-    places, stops = directory[slots], directory[slots + 1]
+    slots = (wanted >> (65 - len(directory).bit_length())).view(np.int64)
+    places = directory.take(slots)
     found = np.full(len(wanted), -1)
-    looking = np.flatnonzero(places < stops)
+    looking = np.flatnonzero(places < directory[1:].take(slots))
+    places = places.take(looking).astype(np.int64)
     while len(looking):
-        hit = hashes[places[looking]] == wanted[looking]
-        found[looking[hit]] = places[looking[hit]]
-        places[looking] += 1
-        looking = looking[~hit & (places[looking] < stops[looking])]
+        met, sought = hashes.take(places), wanted.take(looking)
+        found[looking] = np.where(met == sought, places, -1)
+        goes_on = np.flatnonzero((met < sought) & (places < len(hashes) - 1))
+        looking, places = looking.take(goes_on), places.take(goes_on) + 1
     return found

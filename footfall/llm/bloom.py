@@ -23,10 +23,12 @@ MAX_LEVEL = 64
 BITS_PER_ENTRY = 16
 BITS_SET = 5
 SEGMENT_ENTRIES = 1_000_000
+# So few keys' words stay in the CPU's cache from one level to the next.
+_KEYS_AT_ONCE = 8_192
 
 
 class CountFilter(NamedTuple):
-    """A stored filter: the ``bits`` of each ``segment``. A key's remainder names its segment."""
+    """A stored filter: the ``bits`` of each ``segment``. Keys must be evenly spread hashes."""
 
     segments: DataFrame
     segment_count: int
@@ -49,15 +51,17 @@ class CountFilter(NamedTuple):
         lanes = math.ceil((keys.count() + 1) / self.segment_count / SEGMENT_ENTRIES)
         routed = keys.selectExpr(
             "key",
-            f"pmod(key, {self.segment_count}) AS segment",
+            _segment(self.segment_count),
             f"pmod(xxhash64(key), {lanes}) AS lane",
         )
         copies = self.segments.selectExpr("*", f"explode(sequence(0L, {lanes - 1})) AS lane")
+        shape = self.segment_count, self.segment_words
 
         def read(asked: pa.Table, segment: pa.Table) -> pa.Table:
-            stored = segment["bits"][0].as_py() if len(segment) else bytes(8)
+            stored = segment["bits"][0].as_py() if len(segment) else bytes(8 * shape[1])
             wanted = asked["key"].to_numpy()
-            counts = read_counts(np.frombuffer(stored, np.uint64)[None], wanted.view(np.uint64))
+            probes = _Probes(wanted.view(np.uint64), *shape)
+            counts = probes.counts_in(np.frombuffer(stored, np.uint64))
             return pa.table({"key": wanted[counts > 0], "count": counts[counts > 0]})
 
         together = routed.groupBy("segment", "lane").cogroup(copies.groupBy("segment", "lane"))
@@ -77,14 +81,14 @@ def build_filter(counts: DataFrame) -> CountFilter:
     segment_words = math.ceil(entries / segment_count * BITS_PER_ENTRY / 64) + MAX_LEVEL
 
     def build(members: pa.Table) -> pa.Table:
-        probes = _Probes(members["key"].to_numpy().view(np.uint64), segment_words)
+        probes = _Probes(members["key"].to_numpy().view(np.uint64), segment_count, segment_words)
         highest, words = members["level"].to_numpy(), np.zeros(segment_words, np.uint64)
         for level in range(1, highest.max() + 1):
             np.bitwise_or.at(words, probes.words, probes.masks)
             probes.advance(highest[probes.keys] > level)
         return pa.table({"segment": members["segment"][:1], "bits": [words.tobytes()]})
 
-    routed = levels.selectExpr("*", f"pmod(key, {segment_count}) AS segment")
+    routed = levels.selectExpr("*", _segment(segment_count))
     segments = routed.groupBy("segment").applyInArrow(build, "segment long, bits binary")
     return CountFilter(materialize(segments, "count-filter"), segment_count, segment_words)
 
@@ -92,14 +96,18 @@ def build_filter(counts: DataFrame) -> CountFilter:
 def read_counts(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The quantised count of each key, or 0, by repeated membership probes."""
     segment_count, segment_words = bits.shape
-    probes = _Probes(keys, segment_words)
-    probes.words += keys.view(np.int64) % segment_count * segment_words
-    levels = np.zeros(len(keys), np.int64)
-    for level in range(1, MAX_LEVEL + 1):
-        if not probes.advance(bits.ravel().take(probes.words) & probes.masks == probes.masks):
-            break
-        levels[probes.keys] = level
-    return np.append(0, BASE ** np.arange(MAX_LEVEL))[levels]
+    counts = np.empty(len(keys))
+    for start in range(0, len(keys), _KEYS_AT_ONCE):
+        some = keys[start : start + _KEYS_AT_ONCE]
+        segments = ((some >> 32) * np.uint64(segment_count) >> 32).view(np.int64)
+        probes = _Probes(some, segment_count, segment_words)
+        probes.words += segments * segment_words
+        counts[start : start + len(some)] = probes.counts_in(bits.ravel())
+    return counts
+
+
+def _segment(segment_count: int) -> str:
+    return f"shiftright(shiftrightunsigned(key, 32) * {segment_count}, 32) AS segment"
 
 
 def _level(count: str) -> str:
@@ -107,16 +115,19 @@ def _level(count: str) -> str:
 
 
 class _Probes:
-    """The word and the bits in it that stand for each of some ``keys``, level by level.
+    """The word of a segment, and the bits in it, that stand for each of some keys, level by level.
 
-    A key's next level lies in the next word, with its bits rotated by a step of its own. A count
-    then costs one hash and mostly one access to main memory, however high it is.
+    Words follow the order of the keys, so sorted keys sweep through memory instead of jumping about
+    in it. A key's next level lies in the next word, with its bits rotated by a step of its own, so
+    a count costs one hash however high it is.
     """
 
-    def __init__(self, keys: np.ndarray, segment_words: int):
+    def __init__(self, keys: np.ndarray, segment_count: int, segment_words: int):
         hashes = mix(keys)
         self.keys = np.arange(len(keys))
-        self.words = ((hashes >> 36) * np.uint64(segment_words - MAX_LEVEL) >> 28).view(np.int64)
+        # A slight scatter keeps keys that differ only in their last bits off each other's words.
+        places = (keys * np.uint64(segment_count) + (hashes >> 9)) >> 32
+        self.words = (places * np.uint64(segment_words - MAX_LEVEL) >> 32).view(np.int64)
         self.masks = np.zeros(len(keys), np.uint64)
         for bit in range(BITS_SET):
             self.masks |= np.uint64(1) << (hashes >> 6 * bit & 63)
@@ -129,3 +140,12 @@ class _Probes:
         masks, self._steps = self.masks.take(kept), self._steps.take(kept)
         self.masks = masks << self._steps | masks >> 64 - self._steps
         return len(kept) > 0
+
+    def counts_in(self, bits: np.ndarray) -> np.ndarray:
+        """Probe each key until a level is missing, and give the count of the last one found."""
+        levels = np.zeros(len(self.keys), np.uint8)
+        for level in range(1, MAX_LEVEL + 1):
+            if not self.advance(bits.take(self.words, mode="clip") & self.masks == self.masks):
+                break
+            levels[self.keys] = level
+        return np.append(0, BASE ** np.arange(MAX_LEVEL)).take(levels)

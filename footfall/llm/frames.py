@@ -118,14 +118,12 @@ def text_portions(
 
 
 def per_text(
-    function: Callable[..., Sequence], fields: str, limit: int = PORTION_BYTES, pinned: bool = True
+    function: Callable[..., Sequence], fields: str, limit: int = PORTION_BYTES
 ) -> Callable[..., Column]:
     """Make a column function that gives a struct with the ``fields``, which are written in DDL.
 
     ``function`` gets a portion of binary texts, and the same rows of any further columns as Arrow
-    arrays. It returns one sequence per field. Spark leaves a ``pinned`` function where it is. Any
-    other can share a Python worker with the next, but runs a second time for a filter on its
-    result.
+    arrays. It returns one sequence per field.
     """
     spark_type = DataType.fromDDL(fields)
     arrow_fields = list(to_arrow_type(spark_type))
@@ -138,5 +136,5 @@ def per_text(
             parts.append(pa.StructArray.from_arrays(arrays, fields=arrow_fields))
         return pa.concat_arrays(parts)
 
-    udf = F.arrow_udf(apply, spark_type)
-    return udf.asNondeterministic() if pinned else udf
+    # Spark would otherwise run the function a second time for a filter on its result.
+    return F.arrow_udf(apply, spark_type).asNondeterministic()

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import named
-from footfall.llm.arrays import distinct, find, hash_directory
+from footfall.llm.arrays import distinct, factorise, find, hash_directory
 from footfall.llm.bloom import CountFilter, build_filter, quantised, read_counts
 from footfall.llm.frames import (
     per_text,
@@ -29,7 +29,14 @@ from footfall.llm.frames import (
     with_fields,
     workspace,
 )
-from footfall.llm.ngrams import SMOOTHING, Tokens, count_ngrams, ngram_keys, score_by_word_counts
+from footfall.llm.ngrams import (
+    SCORED_BYTES,
+    SMOOTHING,
+    Tokens,
+    count_ngrams,
+    ngram_keys,
+    score_by_word_counts,
+)
 from footfall.operators.frames import union_all
 from footfall.operators.skew import join_parents
 from footfall.scratch import materialize
@@ -58,13 +65,16 @@ def train_language_model(docs: DataFrame, order: int = 3) -> LanguageModel:
     """
     expected = total_bytes(docs) // _BYTES_PER_TOKEN
     with workspace(docs.sparkSession) as store:
-        words = materialize(count_ngrams(docs, 1, 0, expected).drop("context"), "word-counts")
-        entries, shorter = [words], words
+        # Words are few enough to share a scan and a shuffle with the pairs.
+        ngrams = store(count_ngrams(docs, range(1, min(order, 2) + 1), expected))
+        words = materialize(ngrams.where("is_word").select("key", "count"), "word-counts")
+        entries, shorter, ngrams = [words], words, ngrams.where("NOT is_word")
         for discount in range(1, order):
-            ngrams = store(count_ngrams(docs, discount + 1, discount, expected))
+            if discount > 1:
+                ngrams = store(count_ngrams(docs, [discount + 1], expected))
             kept = ngrams.selectExpr("key", "context", f"count - {discount} AS count")
             entries += [kept.drop("context"), store(_context_sums(kept, shorter))]
-            shorter = ngrams.drop("context")
+            shorter = ngrams.select("key", "count")
         counts = build_filter(union_all(entries))
     mass = words.selectExpr(f"sum({quantised('count')} + {SMOOTHING}D)").first()[0]
     return LanguageModel(order, counts, words, (mass or 0) + SMOOTHING)
@@ -80,28 +90,30 @@ def score_texts(
 
     Every row is scored on its own, whatever its id. A null or empty text is one end token.
     """
-    return _scored(docs, model, max_broadcast_bytes, pinned=True)
+    if model.counts.size > max_broadcast_bytes:
+        return _score_by_shuffle(docs, model)
+    score = _broadcast_scorer(model)
+    scored = per_text(lambda texts: [score(Tokens(texts))], "score double", SCORED_BYTES)
+    return with_fields(docs, scored(text_bytes()))
 
 
 def score_with_baseline(
     docs: DataFrame, model: LanguageModel, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
     """``score_texts`` and ``score_by_word_counts`` in one scan. The result has no ``text``."""
-    scored = _scored(docs, model, max_broadcast_bytes, pinned=False)
-    return score_by_word_counts(scored, model.word_counts)
+    if model.counts.size > max_broadcast_bytes:
+        return score_by_word_counts(_score_by_shuffle(docs, model), model.word_counts)
+    return score_by_word_counts(docs, model.word_counts, score=_broadcast_scorer(model))
 
 
-def _scored(docs: DataFrame, model: LanguageModel, max_bytes: int, pinned: bool) -> DataFrame:
-    if model.counts.size > max_bytes:
-        return _score_by_shuffle(docs, model)
-    bits = docs.sparkSession.sparkContext.broadcast(model.counts.collect())
+def _broadcast_scorer(model: LanguageModel) -> Callable[[Tokens], np.ndarray]:
+    bits = model.word_counts.sparkSession.sparkContext.broadcast(model.counts.collect())
     order, word_mass = model.order, model.word_mass
 
-    def score(texts: Sequence[bytes]):
-        count_of = partial(read_counts, bits.value)
-        return [_log_probabilities(Tokens(texts), count_of, order, word_mass)]
+    def score(tokens: Tokens) -> np.ndarray:
+        return _log_probabilities(tokens, partial(read_counts, bits.value), order, word_mass)
 
-    return with_fields(docs, per_text(score, "score double", 1 << 20, pinned)(text_bytes()))
+    return score
 
 
 def _context_sums(kept: DataFrame, contexts: DataFrame) -> DataFrame:
@@ -117,34 +129,37 @@ def _context_sums(kept: DataFrame, contexts: DataFrame) -> DataFrame:
 def _log_probabilities(
     tokens: Tokens, count_of: Callable[[np.ndarray], np.ndarray], order: int, word_mass: float
 ) -> np.ndarray:
-    """Each text's score. An n-gram is probed only if its parts were found, which spares most probes
-    and most false positives."""
+    """Each text's score.
+
+    An n-gram is probed once however often it occurs, and only if its parts were found. That spares
+    most probes and most false positives.
+    """
 
-    def counts(keys: np.ndarray, *flips: int) -> list[np.ndarray]:
-        encoded = pa.array(keys).dictionary_encode()
-        unique, places = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
-        return [count_of(unique ^ np.uint64(flip))[places] for flip in flips]
+    def look_up(unique: np.ndarray, places: np.ndarray):
+        """The keys' counts, the distinct keys that have one, and the places of keys among those."""
+        counts = count_of(unique)
+        own = counts[places]
+        return own, unique[counts > 0], np.cumsum(counts > 0)[places[own > 0]] - 1
 
-    keys = ngram_keys(*tokens.parts(1))
-    (own,) = counts(keys, 0)
+    own, contexts, places = look_up(*tokens.word_keys)
     probabilities = np.minimum((own + SMOOTHING) / word_mass, 1)
-    ends, keys = np.flatnonzero(own), keys[own > 0]
+    ends = np.flatnonzero(own)
     for _ in range(1, order):
         # The n-grams that were found are the contexts of the tokens after them.
         found = np.zeros(len(probabilities), bool)
         found[ends] = True
-        goes_on = np.append(tokens.place[1:] > 0, False)[ends]
-        ends, contexts = ends[goes_on] + 1, keys[goes_on]
-        kept, given_up = counts(contexts, _KEPT, _GIVEN_UP)
-        known = (kept > 0) & (given_up > 0)
-        ends, contexts, kept, given_up = (part[known] for part in (ends, contexts, kept, given_up))
-
-        keys = ngram_keys(contexts, tokens.hashes[ends].astype(np.uint32))
-        own = np.zeros(len(keys))
-        (own[found[ends]],) = counts(keys[found[ends]], 0)
-        mass = np.minimum(own, kept) + given_up * probabilities[ends]
-        probabilities[ends] = mass / (kept + given_up)
-        ends, keys = ends[own > 0], keys[own > 0]
+        kept, given_up = count_of(contexts ^ np.uint64(_KEPT)), np.zeros(len(contexts))
+        given_up[kept > 0] = count_of(contexts[kept > 0] ^ np.uint64(_GIVEN_UP))
+        goes_on = np.append(tokens.place[1:] > 0, False)[ends] & (given_up > 0)[places]
+        ends, places = ends[goes_on] + 1, places[goes_on]
+        probabilities[ends] *= given_up[places] / (kept + given_up)[places]
+
+        ends, places = ends[found[ends]], places[found[ends]]
+        most, mass = kept[places], (kept + given_up)[places]
+        last_words = tokens.short_hashes[ends]
+        own, contexts, places = look_up(*factorise(ngram_keys(contexts[places], last_words)))
+        probabilities[ends] += np.minimum(own, most) / mass
+        ends = ends[own > 0]
     return tokens.sums(np.log10(probabilities))
 
 

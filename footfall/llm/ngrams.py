@@ -1,7 +1,8 @@
 """Counting the n-grams of a corpus, and scoring texts by exact word counts."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from footfall.functions.columns import named
 from footfall.llm.arrays import (
     GOLDEN,
     bounds_of,
-    expand,
+    factorise,
     find,
     hash_directory,
     hash_order,
@@ -34,6 +35,8 @@ from footfall.scratch import materialize
 # What is added to the count of each word, and given to the unknown word.
 SMOOTHING = 0.1
 MAX_BROADCAST_WORDS = 1 << 23
+# Texts are scored in large portions, in which more n-grams repeat.
+SCORED_BYTES = 1 << 20
 
 
 class Tokens:
@@ -43,17 +46,24 @@ class Tokens:
         words = Words(texts, lower=True)
         self.counts = words.counts + 1
         self.hashes = np.insert(words.hashes, words.bounds[1:], GOLDEN)
-        self.text_of, self.place = expand(self.counts)
+        self.short_hashes = self.hashes.astype(np.uint32) | 1
+        firsts = np.repeat(bounds_of(self.counts)[:-1], self.counts)
+        self.place = np.arange(len(self.hashes)) - firsts
 
     def parts(self, order: int) -> tuple[np.ndarray, np.ndarray]:
         """The two parts of the n-gram that ends at each token, from which ``ngram_keys`` names it.
 
-        They are the key of its context and 32 bits of its last word, or a word's hash and zero.
-        Only tokens at a ``place`` of ``order - 1`` or later have such an n-gram.
+        They are the key of its context and the short hash of its last word, or a word's hash and
+        zero. Only tokens at a ``place`` of ``order - 1`` or later have such an n-gram.
         """
         if order == 1:
             return self.hashes, np.zeros(len(self.hashes), np.uint32)
-        return np.roll(ngram_keys(*self.parts(order - 1)), 1), self.hashes.astype(np.uint32)
+        return np.roll(ngram_keys(*self.parts(order - 1)), 1), self.short_hashes
+
+    @cached_property
+    def word_keys(self) -> tuple[np.ndarray, np.ndarray]:
+        """The keys of the distinct tokens, and the place of each token among them."""
+        return factorise(ngram_keys(*self.parts(1)))
 
     def sums(self, values: np.ndarray) -> np.ndarray:
         """For each text, the sum of a value per token."""
@@ -65,13 +75,18 @@ def ngram_keys(contexts: np.ndarray, last_words: np.ndarray) -> np.ndarray:
     return mix(contexts * GOLDEN + last_words)
 
 
-def count_ngrams(docs: DataFrame, order: int, more_than: int, expected_tokens: int) -> DataFrame:
-    """The ``key``, ``context`` and exact ``count`` of n-grams seen ``more_than`` times."""
+def count_ngrams(docs: DataFrame, orders: Sequence[int], expected_tokens: int) -> DataFrame:
+    """The ``key``, ``context`` and exact ``count`` of n-grams, and whether each ``is_word``.
+
+    ``orders`` names words (1), one longer kind, or both. N-grams of n words are returned only if
+    they occur at least n times.
+    """
 
     def records(batch: pa.RecordBatch):
         for _, texts in text_portions(batch[0]):
             tokens = Tokens(texts)
-            yield [part[tokens.place >= order - 1] for part in tokens.parts(order)]
+            for order in orders:
+                yield [part[tokens.place >= order - 1] for part in tokens.parts(order)]
 
     def combine(contexts: np.ndarray, last_words: np.ndarray):
         keys = ngram_keys(contexts, last_words)
@@ -85,11 +100,14 @@ def count_ngrams(docs: DataFrame, order: int, more_than: int, expected_tokens: i
         in_order = hash_order(keys)
         starts, _ = runs(keys[in_order])
         totals = np.add.reduceat(counts[in_order], starts, dtype=np.int64)
-        firsts = in_order[starts[totals > more_than]]
+        is_word = last_words[in_order[starts]] == 0
+        wanted = is_word | (totals >= max(orders))
+        firsts = in_order[starts[wanted]]
         return {
             "key": keys[firsts].view(np.int64),
             "context": contexts[firsts].view(np.int64),
-            "count": totals[totals > more_than],
+            "count": totals[wanted],
+            "is_word": is_word[wanted],
         }
 
     return combine_and_reduce(
@@ -98,13 +116,16 @@ def count_ngrams(docs: DataFrame, order: int, more_than: int, expected_tokens: i
         combine,
         reduce,
         types=(np.uint64, np.uint32, np.uint32),
-        schema="key long, context long, count long",
-        expected_records=expected_tokens,
+        schema="key long, context long, count long, is_word boolean",
+        expected_records=expected_tokens * len(orders),
     )
 
 
 def score_by_word_counts(
-    docs: DataFrame, word_counts: DataFrame, max_broadcast_words: int = MAX_BROADCAST_WORDS
+    docs: DataFrame,
+    word_counts: DataFrame,
+    max_broadcast_words: int = MAX_BROADCAST_WORDS,
+    **more_scores: Callable[[Tokens], np.ndarray],
 ) -> DataFrame:
     """Replace ``text`` by its ``n_tokens``, ``n_known``, the ``train_tokens`` and a ``base_score``.
 
@@ -112,6 +133,8 @@ def score_by_word_counts(
     which is the baseline that a model with context has to beat. Words that each make up more than
     one in ``max_broadcast_words`` tokens, of which there cannot be more than that, are broadcast.
     The rarer ones are joined. Every row is scored on its own, and a null text is one end token.
+
+    ``more_scores`` become further columns, computed from the same tokens.
     """
     total, vocabulary = word_counts.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
     is_frequent = F.col("count") > total / max_broadcast_words
@@ -127,16 +150,18 @@ def score_by_word_counts(
     def look_up(texts: Sequence[bytes]):
         known, directory, weight_of = table.value
         tokens = Tokens(texts)
-        wanted = ngram_keys(*tokens.parts(1))
+        wanted, places = tokens.word_keys
         found = find(known, directory, wanted)
-        rest = pa.ListArray.from_arrays(
-            bounds_of(tokens.sums(found < 0)), wanted[found < 0].view(np.int64)
-        )
-        return tokens.counts, tokens.sums(weight_of[found]), rest
+        is_rare = (found < 0)[places]
+        rare_keys = wanted[places[is_rare]].view(np.int64)
+        rest = pa.ListArray.from_arrays(bounds_of(tokens.sums(is_rare)), rare_keys)
+        more = (score(tokens) for score in more_scores.values())
+        return tokens.counts, tokens.sums(weight_of[found][places]), rest, *more
 
     row, own, rare = unused_name(), unused_name(), unused_name()
     fields = "n_tokens long, weight double, rest array<long>"
-    looked_up = per_text(look_up, fields, pinned=False)(text_bytes())
+    fields += "".join(f", {name} double" for name in more_scores)
+    looked_up = per_text(look_up, fields, SCORED_BYTES)(text_bytes())
     rows = docs.withColumns({own: looked_up, row: F.monotonically_increasing_id()}).drop("text")
     with workspace(docs.sparkSession):
         rows = materialize(rows, "word-scores")
@@ -157,5 +182,6 @@ def score_by_word_counts(
         n_known=f"{own}.n_tokens - size({own}.rest) + coalesce({rare}.known, 0)",
         train_tokens=f"{total}L",
         base_score=f"{own}.n_tokens * {unknown}D + {own}.weight + coalesce({rare}.weight, 0)",
+        **{name: f"{own}.{name}" for name in more_scores},
     )
     return with_fields(rows.join(rare_words, row, "left"), F.struct(*scores)).drop(row, own, rare)
