@@ -125,9 +125,10 @@ class _Probes:
     def __init__(self, keys: np.ndarray, segment_count: int, segment_words: int):
         hashes = mix(keys)
         self.keys = np.arange(len(keys))
-        # A slight scatter keeps keys that differ only in their last bits off each other's words.
-        places = (keys * np.uint64(segment_count) + (hashes >> 9)) >> 32
-        self.words = (places * np.uint64(segment_words - MAX_LEVEL) >> 32).view(np.int64)
+        width = np.uint64(segment_words - MAX_LEVEL)
+        in_order = (keys * np.uint64(segment_count) >> 32) * width >> 32
+        # A scatter of up to 511 words keeps keys that differ only in their last bits apart.
+        self.words = ((in_order + (hashes >> 55)) % width).view(np.int64)
         self.masks = np.zeros(len(keys), np.uint64)
         for bit in range(BITS_SET):
             self.masks |= np.uint64(1) << (hashes >> 6 * bit & 63)

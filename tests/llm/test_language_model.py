@@ -104,6 +104,13 @@ def test_scores_are_those_of_the_exact_model_but_for_false_positives(small, mode
     assert sum(math.isclose(a, b) for a, b in zip(found, expected)) > len(SCORED) / 4
 
 
+def test_scores_are_exact_with_a_filter_too_roomy_for_false_positives(small, monkeypatch):
+    monkeypatch.setattr(bloom, "BITS_PER_ENTRY", 4096)
+    roomy = train_language_model(documents(small, enumerate(TRAINING)))
+    found = score_texts(documents(small, enumerate(SCORED)), roomy).drop("text")
+    assert_same_rows(found.collect(), enumerate(model_scores(TRAINING, SCORED)))
+
+
 def test_a_filter_too_large_to_broadcast_gives_the_same_scores(small, model):
     docs = corpus.with_clashes(documents(small, [(None, text) for text in SCORED]))
     by_shuffle = score_texts(docs, model, max_broadcast_bytes=0).collect()
