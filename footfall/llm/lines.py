@@ -12,6 +12,7 @@ from footfall.functions.columns import named
 from footfall.llm.arrays import bounds_of, distinct, expand, mix, window_hashes
 from footfall.llm.frames import Store, join_findings, one_row_per_id, text_portions, workspace
 from footfall.llm.similarity import Banding, Similarity, shared_buckets, similar_components
+from footfall.llm.words import SPACES
 from footfall.operators.skew import join_parents
 from footfall.scratch import materialize
 
@@ -110,7 +111,7 @@ def _duplicates(docs: DataFrame, width: int, threshold: float, banding: Banding)
     lines = (
         docs.where("doc_id IS NOT NULL")
         .selectExpr("bigint(doc_id) AS doc_id", "posexplode(split(text, '\\n')) AS (line_no, line)")
-        .where(F.col("line").rlike(r"\S"))
+        .where(F.ltrim("line", F.lit(SPACES.decode())) != "")
         .selectExpr("doc_id", "line_no", "binary(line) AS text", "xxhash64(line) AS node")
     )
     similarity = Similarity(partial(character_shingles, width=width), threshold)
