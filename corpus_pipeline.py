@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the documents that the one before it kept, and the corpus folder for its other
-tables. The cheap filter goes first, and deduplication sees the lines that will really be trained on.
+tables. The cheap filter goes first, and deduplication sees the lines that will really be trained
+on.
 """
 
 from pyspark.sql import DataFrame, SparkSession
