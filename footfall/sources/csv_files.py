@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.functions.columns import named
+from footfall.functions.columns import literal, named
 from footfall.operators.lookups import id_ranges
 from footfall.scratch import scratch_folder
 from footfall.sources.folder import Folder
@@ -10,7 +10,10 @@ from footfall.sources.layer import Layer
 from footfall.sources.schemas import LANDING, LANDING_SCHEMA
 from footfall.sources.tables import read_landing
 
-_FOLDER_NAME = "split_part(_metadata.file_path, '/', -2)"
+STAGED_FILES = "staged_files"
+
+_UPLOAD_ID = "coalesce(try_cast(split_part(_metadata.file_path, '/', -2) AS bigint), 0)"
+_BYTE_ORDER_MARK = literal("\N{BYTE ORDER MARK}")
 
 
 def read_upload_files(spark: SparkSession, uploads: str) -> DataFrame:
@@ -19,26 +22,33 @@ def read_upload_files(spark: SparkSession, uploads: str) -> DataFrame:
     A file's upload is the number that its folder is named by, else 0. Large files are read in
     parallel splits. A first scan counts the lines of each split, and from those counts a second
     numbers the lines where they are read, so no file has to pass through a single task.
+
+    Only a line feed ends a line, and all other characters stay. Spark's reader drops a byte-order
+    mark; it is put back where the lines fall short of the file's size by its three bytes.
     """
     lines = spark.read.text(uploads, lineSep="\n", recursiveFileLookup=True).select(
         named(
-            upload_id=f"coalesce(try_cast({_FOLDER_NAME} AS bigint), 0)",
+            upload_id=_UPLOAD_ID,
             file_name="_metadata.file_name",
             file="_metadata.file_path",
+            file_size="_metadata.file_size",
             split="_metadata.file_block_start",
             place="monotonically_increasing_id()",
             line_text="value",
         )
     )
     in_order = "ORDER BY upload_id, file, split"
+    sums = named(lines="count(*)", last_place="max(place)", read="sum(octet_length(line_text) + 1)")
     splits = (
-        lines.groupBy("upload_id", "file", "split")
-        .agg(*named(lines="count(*)", last_place="max(place)"))
+        lines.groupBy("upload_id", "file", "file_size", "split")
+        .agg(*sums)
         .selectExpr(
             "file",
             "split",
             f"sum(lines) OVER ({in_order}) - last_place AS to_line_id",
             f"sum(lines) OVER (PARTITION BY file {in_order}) - last_place AS to_line_no",
+            # A last line without a line feed was counted one byte too long.
+            "file_size - sum(read) OVER (PARTITION BY file) IN (2, 3) AS has_mark",
         )
     )
     return lines.join(splits, ["file", "split"]).selectExpr(
@@ -46,16 +56,23 @@ def read_upload_files(spark: SparkSession, uploads: str) -> DataFrame:
         "upload_id",
         "file_name",
         "place + to_line_no AS line_no",
-        "line_text",
+        f"if(has_mark AND place + to_line_no = 1, {_BYTE_ORDER_MARK} || line_text, line_text)"
+        " AS line_text",
     )
 
 
 def stage_uploads(spark: SparkSession, uploads: str, target: str | None = None) -> DataFrame:
-    """Replace the landing table with the lines of the files in a folder, and list those files."""
+    """Replace the landing table with the lines of the files in a folder, and list those files.
+
+    The list gives the ``lines`` and ``bytes`` of each file that is not empty, and is stored as
+    ``staged_files``. The files themselves are only read.
+    """
     layer = Layer(spark, target or scratch_folder(spark, "landing"))
     layer.replace(LANDING, read_upload_files(spark, uploads))
+    listed = _files(layer.read(LANDING)).join(_sizes(spark, uploads), ["upload_id", "file_name"])
+    layer.replace(STAGED_FILES, listed)
     layer.publish()
-    return _files(layer.read(LANDING))
+    return layer.read(STAGED_FILES)
 
 
 def append_uploads(spark: SparkSession, uploads: str, target: str | None = None) -> DataFrame:
@@ -78,3 +95,11 @@ def append_uploads(spark: SparkSession, uploads: str, target: str | None = None)
 
 def _files(lines: DataFrame) -> DataFrame:
     return lines.groupBy("upload_id", "file_name").agg(*named(lines="count(*)"))
+
+
+def _sizes(spark: SparkSession, uploads: str) -> DataFrame:
+    """The ``bytes`` of each uploaded file, from the listing alone."""
+    files = spark.read.load(uploads, "binaryFile", recursiveFileLookup=True)
+    names = named(upload_id=_UPLOAD_ID, file_name="_metadata.file_name")
+    sizes = files.select(*names, "length")
+    return sizes.groupBy("upload_id", "file_name").agg(*named(bytes="sum(length)"))

@@ -144,6 +144,22 @@ def test_files_read_in_splits_keep_their_line_numbers(spark, tmp_path):
     splits = {"spark.sql.files.maxPartitionBytes": 2_000, "spark.sql.files.openCostInBytes": 0}
     with settings(spark, splits):
         listed = stage_uploads(spark, str(tmp_path / "my uploads"), landing)
-    assert rows_of(listed) == [(9, "products.csv", 4), (10, "website_pageviews.csv", 901)]
+    sizes = [(tmp_path / "my uploads" / str(n) / name).stat().st_size for n, name, _ in files]
+    assert rows_of(listed) == [
+        (9, "products.csv", 4, sizes[0]),
+        (10, "website_pageviews.csv", 901, sizes[1]),
+    ]
     assert rows_of(read_landing(spark, landing)) == landing_rows(*files)
     assert csv_scan_lf_quoted(spark, landing).count() == 900
+
+
+def test_staging_keeps_byte_order_marks_blank_lines_and_open_last_lines(spark, tmp_path):
+    contents = ["\ufeffid\r\n\n 1\r2 \n", "\ufeffid\n\ufeffé", "id\n\n", "\ufeff\n", "id"]
+    for upload, content in enumerate(contents):
+        (tmp_path / "uploads" / str(upload)).mkdir(parents=True)
+        (tmp_path / "uploads" / str(upload) / "orders.csv").write_bytes(content.encode())
+    landing = str(tmp_path / "landing")
+    stage_uploads(spark, str(tmp_path / "uploads"), landing)
+    lines = (content.removesuffix("\n").split("\n") for content in contents)
+    files = ((upload, "orders.csv", texts) for upload, texts in enumerate(lines))
+    assert rows_of(read_landing(spark, landing)) == landing_rows(*files)
