@@ -17,6 +17,7 @@ from footfall.reports import (
     funnel,
     navigation,
     paths,
+    search,
     slicing,
     trends,
     users,
@@ -83,12 +84,19 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         star_checks.val_order_tracking,
     ),
     **report_model.PAGES,
-    "Slicing": (slicing.semantic_model_query, slicing.report_filter, slicing.kpi_slicer_totals),
+    "Slicing": (
+        slicing.semantic_model_query,
+        slicing.report_filter,
+        slicing.kpi_cards_date_range,
+        slicing.kpi_slicer_totals,
+    ),
     "Funnel and campaigns": (
         funnel.largest_drop_off,
         funnel.funnel_strict,
+        funnel.funnel_trend_by_dimension,
         conversion.lander_ab_test,
         conversion.top_campaigns,
+        search.organic_keywords,
         attribution.order_touch_attribution,
     ),
     "Trends": (

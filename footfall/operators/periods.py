@@ -1,6 +1,9 @@
-"""Comparing a month with earlier ones."""
+"""Comparing a month, or any range of days, with earlier ones."""
 
+from calendar import monthrange
 from collections.abc import Sequence
+from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -9,6 +12,26 @@ from footfall.functions.numbers import percent
 from footfall.functions.times import month_index
 
 
+class Period(NamedTuple):
+    """The days from ``start`` to ``end``, both included."""
+
+    start: date
+    end: date
+
+    def days(self) -> list[date]:
+        """Every day of the period, in order."""
+        return [self.start + timedelta(day) for day in range((self.end - self.start).days + 1)]
+
+    def months(self) -> list["Period"]:
+        """Each calendar month's part of the period."""
+        firsts = (day for day in self.days() if day.day == 1 or day == self.start)
+        return [Period(first, min(_month_end(first), self.end)) for first in firsts]
+
+    def moved_back(self, months: int) -> "Period":
+        """Both ends so many months earlier. A month's last day stays a month's last day."""
+        return Period(*(_moved_back(day, months) for day in self))
+
+
 def months_earlier(value: str, months: int, within: str | None = None) -> str:
     """The value in the row exactly so many calendar months before ``month_start``, else null.
 
@@ -21,8 +44,10 @@ def months_earlier(value: str, months: int, within: str | None = None) -> str:
     return f"max({dated}) OVER ({partition}ORDER BY {month_index('month_start')} {frame})"
 
 
-def compare_periods(monthly: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """One row per month and measure, with its change on the month and on the year before.
+def compare_periods(
+    periods: DataFrame, measures: Sequence[str], key: Sequence[str] = ("month_start",)
+) -> DataFrame:
+    """One row per period and measure, with its change on the month and on the year before.
 
     Each measure comes with the columns ``<measure>_previous_month`` and ``<measure>_prior_year``.
     """
@@ -35,7 +60,15 @@ def compare_periods(monthly: DataFrame, measures: Sequence[str]) -> DataFrame:
         py_pct=percent("measure_value - prior_year", "prior_year"),
     )
     columns = "measure, measure_value, previous_month, prior_year"
-    per_measure = monthly.selectExpr(
-        "month_start", f"stack({len(measures)}, {rows}) AS ({columns})"
-    )
+    per_measure = periods.selectExpr(*key, f"stack({len(measures)}, {rows}) AS ({columns})")
     return per_measure.select("*", *changes)
+
+
+def _month_end(day: date) -> date:
+    return day.replace(day=monthrange(day.year, day.month)[1])
+
+
+def _moved_back(day: date, months: int) -> date:
+    year, month = divmod(12 * day.year + day.month - 1 - months, 12)
+    last = _month_end(date(year, month + 1, 1))
+    return last if day == _month_end(day) else last.replace(day=min(day.day, last.day))

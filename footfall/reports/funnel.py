@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from footfall.functions.columns import literal, literals, named
 from footfall.functions.numbers import percent
+from footfall.operators.frames import union_all
 from footfall.operators.sequences import steps_completed
 from footfall.star.facts import SESSION_ID, SOURCE, views_in_order
+from footfall.star.measures import DATED, Field
 from footfall.star.model import Star, StarSource, open_star
 from footfall.star.rollup import roll_up
-from footfall.star.semantic import answer
+from footfall.star.semantic import EVERYTHING, Slicers, answer
 
 STEP_RATE = percent("sessions", "previous_sessions")
 DROP_OFF = percent("previous_sessions - sessions", "previous_sessions")
@@ -32,6 +34,39 @@ def funnel_by_source(spark: SparkSession, source: StarSource) -> DataFrame:
     return funnel.select(SOURCE, "stage_order", "stage", "sessions", *rates)
 
 
+def funnel_trend_by_dimension(
+    spark: SparkSession,
+    source: StarSource,
+    dimensions: Sequence[str] = (SOURCE, "device_type", "is_repeat_session"),
+    slicers: Slicers = EVERYTHING,
+) -> DataFrame:
+    """The monthly funnel of every member of each dimension, against a month and a year before.
+
+    Null is a member like any other. Earlier figures are null if the member had no session then.
+    The dimensions share one shuffle of pageviews and one of orders.
+    """
+    if not dimensions:
+        raise ValueError("Name at least one dimension")
+    star = open_star(spark, source)
+    steps = [_trend_measures(step) for step in (None, *star.rules.funnel_columns, "converted")]
+    measures, stages = {}, []
+    for order, (stage, figures) in enumerate(zip(star.rules.stages, steps, strict=True), 1):
+        measures |= {f"{column}_{order}": measure for column, measure in figures.items()}
+        values = ", ".join(f"{column}_{order} AS {column}" for column in figures)
+        stages.append(f"struct({order} AS stage_order, {literal(stage)} AS stage, {values})")
+    return union_all(
+        answer(star, measures, list(dict.fromkeys([dimension, "month_start"])), slicers)
+        .where(DATED)
+        .selectExpr(
+            f"{literal(dimension)} AS dimension",
+            f"string({dimension}) AS member",
+            "month_start",
+            f"inline(array({', '.join(stages)}))",
+        )
+        for dimension in dimensions
+    )
+
+
 def largest_drop_off(spark: SparkSession, source: StarSource) -> DataFrame:
     """The step between two stages that loses the most sessions; the earlier one on a tie."""
     step = named(
@@ -68,6 +103,26 @@ def funnel_strict(spark: SparkSession, source: StarSource) -> DataFrame:
     )
 
 
+def _trend_measures(step: str | None) -> dict[str, str | Field]:
+    """The measure behind each column of a stage's trend. Entry, which is no step, has no rates."""
+    sessions = f"{step}_sessions" if step else "sessions"
+
+    def rate(name: str) -> str | Field:
+        return f"{step}_{name}" if step else Field("double(NULL)")
+
+    return {
+        "sessions": sessions,
+        "step_rate_pct": rate("step_rate_pct"),
+        "drop_off_pct": rate("drop_off_pct"),
+        "previous_month_sessions": f"{sessions}_previous_month",
+        "prior_year_sessions": f"{sessions}_prior_year",
+        "mom_pct": f"{sessions}_mom_pct",
+        "py_pct": f"{sessions}_py_pct",
+        "previous_month_drop_off_pct": rate("drop_off_pct_previous_month"),
+        "prior_year_drop_off_pct": rate("drop_off_pct_prior_year"),
+    }
+
+
 def _loose_funnel(star: Star, by: Sequence[str] = ()) -> DataFrame:
     reached = (f"{page}_sessions" for page in star.rules.funnel_columns)
     counts = ["sessions", *reached, "converted_sessions"]

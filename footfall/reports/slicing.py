@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.functions.columns import named
 from footfall.functions.numbers import percent
+from footfall.operators.frames import small_frame
+from footfall.operators.periods import Period, compare_periods
+from footfall.reports.conversion import CONVERSION_CARDS
+from footfall.reports.traffic import TRAFFIC_CARDS
 from footfall.rules import DEFAULT_RULES
 from footfall.star.facts import SOURCE
-from footfall.star.measures import DATED
+from footfall.star.measures import DATED, PERIOD_DIMENSIONS
 from footfall.star.model import StarSource, open_star
-from footfall.star.semantic import EVERYTHING, Slicers, answer
+from footfall.star.semantic import EVERYTHING, Slicers, answer, answer_by_calendar
 
 NEW_PAID_DESKTOP_2014 = Slicers(
     start=date(2014, 1, 1),
@@ -22,6 +26,17 @@ NEW_PAID_DESKTOP_2014 = Slicers(
     is_repeat_session=[0],
 )
 
+SEARCH_TRAFFIC_2014 = Slicers(
+    start=date(2014, 1, 15),
+    end=date(2014, 12, 20),
+    traffic_source_type=["paid_gsearch", "organic_search"],
+)
+
+ALL_CARDS = TRAFFIC_CARDS | {card: card for card in CONVERSION_CARDS}
+
+_PERIOD_KEY = ("scope", "period_start", "period_end")
+_MONTHS_BACK = {"previous_month": 1, "prior_year": 12}
+
 SALES_MEASURES = (
     "sessions",
     "users",
@@ -57,6 +72,33 @@ def semantic_model_query(
     return answer(open_star(spark, source), measures, by, slicers)
 
 
+def kpi_cards_date_range(
+    spark: SparkSession, source: StarSource, slicers: Slicers = SEARCH_TRAFFIC_2014
+) -> DataFrame:
+    """All ten cards for a range of days and for each month of it, against the same days earlier.
+
+    The bases are each period moved back one and twelve months. They keep the other slicers, may lie
+    outside the range, and are null if they had no session.
+    """
+    if not (slicers.start and slicers.end) or slicers.start > slicers.end:
+        raise ValueError("The cards need a first day and a last day that is not before it")
+    if picked := sorted(slicers.picks.keys() & PERIOD_DIMENSIONS):
+        raise ValueError(f"Choose the period by its first and last day, not by {picked}")
+    whole = Period(slicers.start, slicers.end)
+    with_bases = Slicers(whole.moved_back(12).start, whole.end, **slicers.picks)
+    values = answer_by_calendar(
+        open_star(spark, source), ALL_CARDS, _card_calendar(spark, whole), with_bases
+    )
+    current = {card: f"max({card}) FILTER (WHERE months_back = 0)" for card in ALL_CARDS}
+    bases = {
+        f"{card}_{base}": f"max({card}) FILTER (WHERE months_back = {back} AND total_sessions > 0)"
+        for card in ALL_CARDS
+        for base, back in _MONTHS_BACK.items()
+    }
+    periods = values.groupBy(*_PERIOD_KEY).agg(*named(**current, **bases))
+    return compare_periods(periods, list(ALL_CARDS), _PERIOD_KEY)
+
+
 def kpi_slicer_totals(spark: SparkSession, source: StarSource) -> DataFrame:
     """Sessions, exact users and conversion for every setting of a year, source and device slicer.
 
@@ -82,3 +124,16 @@ def kpi_slicer_totals(spark: SparkSession, source: StarSource) -> DataFrame:
         .groupBy(*flags, *flags.values())
         .agg(*totals)
     )
+
+
+def _card_calendar(spark: SparkSession, whole: Period) -> DataFrame:
+    """The days of the range, of its months, and of their bases: about six rows per picked day."""
+    periods = [("total", whole), *(("month", month) for month in whole.months())]
+    days = (
+        (scope, *period, back, day)
+        for scope, period in periods
+        for back in (0, *_MONTHS_BACK.values())
+        for day in period.moved_back(back).days()
+    )
+    schema = "scope string, period_start date, period_end date, months_back int, session_date date"
+    return small_frame(spark, days, schema)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.columns import literal, named, one_of
 from footfall.functions.numbers import percent
-from footfall.operators.frames import side_by_side, without_copies
+from footfall.operators.frames import side_by_side, union_all, without_copies
 from footfall.operators.lookups import id_ranges
 from footfall.operators.periods import compare_periods, months_earlier
 from footfall.operators.skew import join_parents
@@ -115,6 +115,24 @@ def answer(
     return rows.select(*by, *named(**columns))
 
 
+def answer_by_calendar(
+    star: Star, measures: Mapping[str, str], calendar: DataFrame, slicers: Slicers = EVERYTHING
+) -> DataFrame:
+    """The measures for periods of the caller's own, which may overlap, from one pass.
+
+    ``calendar`` has one row for each ``session_date`` of each period, which its other columns name.
+    A period without sessions gets a row too, with counts of 0 and null rates.
+    """
+    known = catalogue.measures(star.rules)
+    fields = {column: _look_up(known, measure) for column, measure in measures.items()}
+    figures = {figure for field in fields.values() for figure in field.needs}
+    aggregates = named(**{column: field.expression for column, field in fields.items()})
+    sessions = _sessions(_narrow_scans(star, slicers), (), figures, slicers)
+    periods = calendar.drop("session_date")
+    rows = union_all([sessions.join(calendar, "session_date"), periods], fill_missing=True)
+    return rows.groupBy(periods.columns).agg(*aggregates)
+
+
 def monthly_cards(star: Star, cards: Mapping[str, str]) -> DataFrame:
     """One row per month and card, with its change on the month and on the year before."""
     measures = {
