@@ -107,6 +107,8 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
     for parameter in parameters:
         if parameter.name == "target":
             add("target", metavar="TARGET", nargs="?", help="where the job keeps its tables")
+        elif parameter.name == "old_rules":
+            add("--old-rules", type=_rules_file, default=argparse.SUPPRESS, help="a JSON file")
         elif parameter.annotation in _OPTION_TYPES:
             default = None if parameter.default is parameter.empty else parameter.default
             flag = f"--{parameter.name.replace('_', '-')}"

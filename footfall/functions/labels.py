@@ -47,4 +47,6 @@ def _source_test(rule: SourceRule) -> str:
 
 def _page_test(rule: PageRule) -> str:
     text = literal(rule.text)
-    return f"pageview_url = {text}" if rule.exact else f"contains(pageview_url, {text})"
+    if rule.exact:
+        return f"pageview_url = {text}"
+    return f"{'startswith' if rule.prefix else 'contains'}(pageview_url, {text})"

@@ -5,7 +5,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from footfall.models import forecast, journeys, propensity, segments
-from footfall.plans import build, extracts, load, merges, report_model, warehouse
+from footfall.plans import (
+    build,
+    erasure,
+    extracts,
+    incremental,
+    load,
+    merges,
+    report_model,
+    restatement,
+    sql_tables,
+    warehouse,
+)
 from footfall.quality import consistency, uploads
 from footfall.quality import raw as raw_checks
 from footfall.quality import star as star_checks
@@ -38,6 +49,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         star_checks.validate_star,
         report_model.refresh_report_model,
         warehouse.refresh_warehouse,
+        sql_tables.star_sql_tables,
         layer.run_sql,
     ),
     "Uploads": (
@@ -49,12 +61,15 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         uploads.dq_upload_conflicts,
     ),
     "Updates and extracts": (
+        incremental.refresh_incremental,
+        restatement.restate_under_rules,
         merges.upsert_sessions,
         merges.restate_order_months,
         merges.add_pageviews,
         extracts.dedupe_raw_tables,
         extracts.sample_sessions,
     ),
+    "Retention": (erasure.erase_expired_users, erasure.superseded_folders),
     "Star tables": (
         dimensions.dim_product,
         facts.fact_website_sessions,

@@ -1,5 +1,8 @@
 """Incremental updates that write only what new data changes, instead of rebuilding a table."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +36,7 @@ _ORDER_MONTH = "coalesce(string(order_date_key DIV 100), 'undated')"
 # Identifies a row of the pageview fact, even among the copies that a full build keeps.
 _PLACE_IN_SESSION = (SESSION_ID, "page_order")
 _VIEW_PLACE = time_order(*VIEW_ORDER, SESSION_ID)
+_PREVIOUS = "page_order AS previous_page_order"
 
 
 def upsert_sessions(
@@ -130,32 +134,43 @@ def merge_pageviews(batch: DataFrame, target: str, rules: Rules | None = None) -
         layer.publish(rules=rules.to_json())
         return layer.read(FACT_PAGEVIEWS).selectExpr("*", "bigint(NULL) AS previous_page_order")
 
-    previous = "page_order AS previous_page_order"
-    stored = layer.read(FACT_PAGEVIEWS).selectExpr("*", previous)
+    stored = layer.read(FACT_PAGEVIEWS).selectExpr("*", _PREVIOUS)
     known = layer.look_up(FACT_PAGEVIEWS, batch, [VIEW_ID])
-    with staged(pageview_facts(unseen(batch, known, [VIEW_ID]), rules)) as new:
-        nearby = layer.read(FACT_PAGEVIEWS, id_ranges(new, SESSION_ID))
-        firsts = new.groupBy(SESSION_ID).agg(*named(first_new=f"min({_VIEW_PLACE})"))
-        touched = _with_session_row(nearby, firsts, "inner")
-        later = touched.where(f"{_VIEW_PLACE} > first_new").selectExpr(*new.columns, previous)
-        before = touched.where(f"{_VIEW_PLACE} < first_new").groupBy(SESSION_ID)
-        with staged(union_all([later, new], fill_missing=True)) as tails:
-            unmoved = before.agg(*named(unmoved="max(page_order)"))
-            moved = (
-                _with_session_row(number_pageviews(tails), unmoved, "left", sample_from=tails)
-                .withColumn("page_order", F.expr("page_order + coalesce(unmoved, 0)"))
-                .withColumn("is_first_pageview", F.expr("int(page_order = 1)"))
-            )
-            changes = layer.upsert(FACT_PAGEVIEWS, moved.drop("unmoved"), _PLACE_IN_SESSION)
+    new_views = pageview_facts(unseen(batch, known, [VIEW_ID]), rules)
+    with staged(new_views) as new, renumbered(layer, new) as moved:
+        changes = layer.upsert(FACT_PAGEVIEWS, moved, _PLACE_IN_SESSION)
     layer.publish()
     return not_matching(stored, changes, _PLACE_IN_SESSION).unionByName(changes)
 
 
+@contextmanager
+def renumbered(layer: Layer, new: DataFrame, gone: DataFrame | None = None) -> Iterator[DataFrame]:
+    """Gives new pageview facts and the stored ones that they move, numbered as a rebuild would.
+
+    ``gone`` are stored views that leave their places. A session is numbered again only from the
+    first place at which a view comes or goes. Stored views carry their ``previous_page_order``.
+    """
+    changes = new if gone is None else new.unionByName(gone.select(new.columns))
+    nearby = layer.read(FACT_PAGEVIEWS).where(id_ranges(changes, SESSION_ID))
+    firsts = changes.groupBy(SESSION_ID).agg(*named(first_change=f"min({_VIEW_PLACE})"))
+    touched = _with_session_row(nearby, firsts, "inner")
+    before = touched.where(f"{_VIEW_PLACE} < first_change").groupBy(SESSION_ID)
+    later = touched.where(f"{_VIEW_PLACE} > first_change").selectExpr(*new.columns, _PREVIOUS)
+    if gone is not None:
+        later = later.join(gone.select(VIEW_ID), VIEW_ID, "left_anti")
+    with staged(union_all([later, new], fill_missing=True)) as tails:
+        unmoved = before.agg(*named(unmoved="max(page_order)"))
+        yield (
+            _with_session_row(number_pageviews(tails), unmoved, "left", sample_from=tails)
+            .withColumn("page_order", F.expr("page_order + coalesce(unmoved, 0)"))
+            .withColumn("is_first_pageview", F.expr("int(page_order = 1)"))
+            .drop("unmoved")
+        )
+
+
 def _uploads(lines: DataFrame, table: RawTable) -> dict[str, DataFrame]:
     """The last good row uploaded for each key, and the lines that are bad or have no key."""
-    parsed = parse_lines(lines, table).withColumn(
-        "reason", F.expr(f"coalesce(reason, if({table.key} IS NULL, 'null_key', NULL))")
-    )
+    parsed = parse_lines(lines, table, require_key=True)
     return {UPLOADED_ROWS: latest_rows(parsed, table), IGNORED_LINES: bad_lines(parsed)}
 
 

@@ -23,11 +23,15 @@ class SourceRule:
 
 @dataclass(frozen=True)
 class PageRule:
-    """Labels the URLs that contain ``text``, or that equal it if ``exact``. Case matters."""
+    """Labels the URLs that contain ``text``, equal it (``exact``) or begin with it (``prefix``).
+
+    Case matters.
+    """
 
     label: str
     text: str
     exact: bool = False
+    prefix: bool = False
 
 
 @dataclass(frozen=True)

@@ -12,6 +12,8 @@ from footfall.sources.folder import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path under the session's shared checkpoint folder."""
@@ -36,7 +38,14 @@ def staged(frame: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def passes() -> Iterator[Callable[[DataFrame], DataFrame]]:
+def stages() -> Iterator[Store]:
+    """Gives a function that stages any number of frames, all of which last until the block ends."""
+    with ExitStack() as steps:
+        yield lambda frame: steps.enter_context(staged(frame))
+
+
+@contextmanager
+def passes() -> Iterator[Store]:
     """Gives a function that stages each pass of an iteration, and then removes the one before."""
     with ExitStack() as latest:
 

@@ -41,11 +41,12 @@ def without_final_cr(text: str) -> str:
     return rf"if(endswith({text}, '\r'), left({text}, length({text}) - 1), {text})"
 
 
-def parse_lines(lines: DataFrame, table: RawTable) -> DataFrame:
+def parse_lines(lines: DataFrame, table: RawTable, require_key: bool = False) -> DataFrame:
     """Every data line of the table's files, with its typed values and a verdict.
 
     ``reason`` is null for a good line, else ``quoting``, ``field_count`` or ``bad_value``; for the
     last, ``bad_column`` names the leftmost unfit column. Fields map to columns by position.
+    With ``require_key``, an otherwise good line without an id has the reason ``null_key``.
     """
     fields = table.schema.fields
     texts = {f"{field.name}_text": _field_text(place, table) for place, field in enumerate(fields)}
@@ -57,6 +58,9 @@ def parse_lines(lines: DataFrame, table: RawTable) -> DataFrame:
         for field in fields
         if field.dataType in _WRITTEN_AS
     )
+    reason = "if(bad_column IS NULL, fault, 'bad_value')"
+    if require_key:
+        reason = f"coalesce({reason}, if({table.key} IS NULL, 'null_key', NULL))"
     return (
         lines.where(f"file_name = {literal(table.file_name)} AND line_no != 1")
         .withColumn("fields", _split(table))
@@ -68,18 +72,19 @@ def parse_lines(lines: DataFrame, table: RawTable) -> DataFrame:
         .selectExpr(
             *_LINE_COLUMNS,
             *table.columns,
-            "explode(array(if(bad_column IS NULL, fault, 'bad_value'))) AS reason",
+            f"explode(array({reason})) AS reason",
             "bad_column",
         )
     )
 
 
-def parse_uploads(lines: DataFrame) -> DataFrame:
+def parse_uploads(lines: DataFrame, require_key: bool = False) -> DataFrame:
     """``parse_lines`` for all six tables in one frame, to be stored so that it is parsed only once.
 
     A line is null in the columns of the other tables, and keeps its text only if it is bad.
     """
-    parsed = union_all((parse_lines(lines, table) for table in RAW_TABLES), fill_missing=True)
+    tables = (parse_lines(lines, table, require_key) for table in RAW_TABLES)
+    parsed = union_all(tables, fill_missing=True)
     return parsed.withColumn("line_text", F.expr("if(reason IS NULL, NULL, line_text)"))
 
 
@@ -89,13 +94,17 @@ def good_rows(parsed: DataFrame, table: RawTable, *line_columns: str) -> DataFra
     return parsed.where(is_good).selectExpr(*line_columns, *table.columns)
 
 
-def latest_rows(parsed: DataFrame, table: RawTable) -> DataFrame:
-    """For each key, the typed row of its last good line. Lines without a key are left out."""
+def latest_rows(parsed: DataFrame, table: RawTable, *line_columns: str) -> DataFrame:
+    """For each key, the typed row of its last good line, then the given columns of that line.
+
+    Lines without a key are left out.
+    """
+    row = ", ".join([*table.columns, *line_columns])
     return (
-        good_rows(parsed, table, "line_id")
+        good_rows(parsed, table, *dict.fromkeys(["line_id", *line_columns]))
         .where(f"{table.key} IS NOT NULL")
         .groupBy(table.key)
-        .agg(*named(latest=f"max_by(struct({', '.join(table.columns)}), line_id)"))
+        .agg(*named(latest=f"max_by(struct({row}), line_id)"))
         .select("latest.*")
     )
 

@@ -7,8 +7,8 @@ last, names the folders that make up each table::
     <location>/_releases/0000000002.json
     <location>/<table>/<random name>/part-*.parquet
 
-Nothing is ever deleted: readers of an older release keep working, and ``unused_folders`` tells a
-retention job what it may remove. A layer takes one writer at a time.
+Nothing published is ever deleted: readers of an older release keep working, and ``unused_folders``
+tells a retention job what it may remove. A layer takes one writer at a time.
 """
 
 import json
@@ -25,6 +25,7 @@ from footfall.operators.changes import apply_changes, as_changes, change_schema,
 from footfall.operators.frames import small_frame
 from footfall.operators.lookups import id_ranges, matching
 from footfall.session import concurrently
+from footfall.sources import views
 from footfall.sources.folder import Folder
 
 log = logging.getLogger(__name__)
@@ -107,9 +108,13 @@ class Layer:
         )
 
     def register_views(self, prefix: str = "") -> None:
-        """Let the session's SQL read each table by its name, all from this one release."""
-        for name in self.tables:
-            self.read(name).createOrReplaceTempView(f"{prefix}{name}")
+        """Let the session's SQL read each table by its name, as this release published it.
+
+        The names move on with every release that the same session publishes here.
+        """
+        published = Layer(self.spark, self.uri, self.release)
+        tables = {name: published.read(name) for name in published.tables}
+        views.show(self.spark, self.uri, tables, prefix)
 
     def look_up(self, name: str, batch: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows whose key occurs in a batch. If the key begins with an id, little is read."""
@@ -124,6 +129,7 @@ class Layer:
         content = json.dumps({"release": release, "notes": notes, "tables": tables})
         self._folder.create_text(_release_file(release), content)
         self.release, self.notes = release, notes
+        views.refresh(self.spark, self.uri, self.read)
         log.info("Published release %d of %s", release, self._folder.location)
 
     def declare(self, name: str, schema: StructType) -> None:
@@ -158,6 +164,8 @@ class Layer:
         """
         self.declare(name, rows.schema)
         table = self._tables[name]
+        if table.change_folders and table.key != list(key):
+            raise ValueError(f"Another job keeps {name} current, by the key {table.key}")
         is_kept = f"NOT ({remove or 'false'})"
         if not table.folders:
             table.folders.append(self._write(name, rows.where(is_kept)))
@@ -262,8 +270,9 @@ class Layer:
 
 def run_sql(spark: SparkSession, location: str, statement: str) -> DataFrame:
     """Run a Spark SQL statement on the tables published at a location, which it reads by name."""
-    Layer(spark, location).register_views()
-    return spark.sql(statement)
+    with views.NAMES_LOCK:
+        Layer(spark, location).register_views()
+        return spark.sql(statement)
 
 
 def _release_file(release: int) -> str:
