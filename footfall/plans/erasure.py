@@ -56,24 +56,30 @@ def erase_expired_users(
     storage only when the folders that ``superseded_folders`` lists have been removed.
     """
     target = target or scratch_folder(spark, "retained")
+    if Layer(spark, target).release:
+        raise ValueError(f"{target} is one layer; name the folder that holds raw and star")
     stored, star = Layer(spark, f"{target}/raw"), Layer(spark, f"{target}/star")
     given = RawTables(spark, stored.uri if stored.release else raw)
     rules = rules_of(star)
 
     with stages() as store:
         erased = _erased_ids(given, cutoff, store)
+        untouched = {*stored.tables, *star.tables} if erased[USER_ID].isEmpty() else set()
+
+        def retained_facts(table: RawTable, fact: str) -> DataFrame:
+            if fact in star.tables:
+                return _retained(star.read(fact), table, erased)
+            made = Star.from_raw(spark, {table: stored.read(table.name)}, rules)
+            return made.numbered_pageviews() if table == PAGEVIEWS else made.table(fact)
 
         def erase(table: RawTable) -> tuple:
             fact = _FACT_OF[table]
-            stored.replace(table.name, _retained(given[table], table, erased))
-            kept = stored.read(table.name)
-            if fact in star.tables:
-                rows = _retained(star.read(fact), table, erased)
-            else:
-                made = Star.from_raw(spark, {table: kept}, rules)
-                rows = made.numbered_pageviews() if table == PAGEVIEWS else made.table(fact)
-            star.replace(fact, rows, DAY_COLUMNS.get(fact, ()) if partition_by_day else ())
-            before, after = given[table].count(), kept.count()
+            if table.name not in untouched:
+                stored.replace(table.name, _retained(given[table], table, erased))
+            if fact not in untouched:
+                by_day = DAY_COLUMNS.get(fact, ()) if partition_by_day else ()
+                star.replace(fact, retained_facts(table, fact), by_day)
+            before, after = given[table].count(), stored.read(table.name).count()
             require_equal(f"Rows of {fact}", star.read(fact).count(), after)
             return table.name, before, before - after, after, erased[table.key].count()
 

@@ -111,3 +111,11 @@ def test_staged_rows_are_removed_after_use_and_nothing_else_is(spark):
         raise ZeroDivisionError
     assert not any(map(Path.exists, files))
     assert kept.count() == 2
+
+
+def test_change_sets_of_one_table_share_their_key(spark, tmp_path):
+    layer, rows = Layer(spark, tmp_path), spark.range(1).selectExpr("id", "id AS place")
+    layer.replace("views", rows)
+    layer.upsert("views", rows, ["id"])
+    with pytest.raises(ValueError, match="by the key"):
+        layer.upsert("views", rows, ["place"])
