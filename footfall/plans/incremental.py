@@ -12,7 +12,7 @@ from footfall.plans.merges import IGNORED_LINES, renumbered
 from footfall.rules import Rules
 from footfall.scratch import Store, scratch_folder, stages
 from footfall.session import concurrently
-from footfall.sources.csv_lines import bad_lines, latest_rows, parse_uploads
+from footfall.sources.csv_lines import bad_lines, latest_rows, parsed_uploads
 from footfall.sources.layer import Layer
 from footfall.sources.schemas import RAW_TABLES, RawTable
 from footfall.sources.tables import RawTables, read_landing
@@ -82,8 +82,8 @@ def refresh_incremental(
     elif rules and rules != rules_of(layer):
         raise ValueError("The stored tables were made by other rules; start a new target")
 
-    with stages() as store:
-        parsed = store(parse_uploads(read_landing(spark, landing or raw), require_key=True))
+    lines = read_landing(spark, landing or raw)
+    with parsed_uploads(lines, require_key=True) as parsed, stages() as store:
         _set_aside(layer, bad_lines(parsed))
         changes = concurrently(spark, lambda name: _apply(layer, name, parsed, store), MADE_FROM)
         layer.replace(REFRESHED_DAYS, _days_reached(layer, dict(zip(MADE_FROM, changes)), store))

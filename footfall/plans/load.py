@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.errors import require_equal
 from footfall.functions.columns import first_match, literal, named
 from footfall.operators.frames import row_counts, union_all
-from footfall.scratch import scratch_folder, staged
+from footfall.scratch import scratch_folder
 from footfall.sources.csv_lines import (
     IS_EXPORT,
     QUARANTINE,
     good_rows,
     latest_rows,
-    parse_uploads,
+    parsed_uploads,
     sort_lines,
 )
 from footfall.sources.layer import Layer
@@ -49,7 +49,7 @@ def load_raw(
 def write_raw_tables(lines: DataFrame, layer: Layer, latest_only: bool = False) -> None:
     """Write the load report, then the rows of all files that it finds sound."""
     rows_of = latest_rows if latest_only else good_rows
-    with staged(parse_uploads(lines)) as parsed:
+    with parsed_uploads(lines) as parsed:
         layer.replace(LOAD_REPORT, _file_report(lines, parsed))
         aborted = layer.read(LOAD_REPORT).where("status = 'aborted'")
         sound = parsed.join(aborted.select(_FILE), _FILE, "left_anti")
@@ -61,7 +61,7 @@ def csv_quarantine(spark: SparkSession, landing: str, target: str | None = None)
     """Replace the six raw tables with all good lines, and store and return the bad ones."""
     lines = read_landing(spark, landing)
     layer = Layer(spark, target or scratch_folder(spark, "raw"))
-    with staged(parse_uploads(lines)) as parsed:
+    with parsed_uploads(lines) as parsed:
         tables = sort_lines(parsed)
         layer.replace_all(tables)
 

@@ -5,12 +5,17 @@ as values. The exports need five null tokens and a verdict on every line, so lin
 checked with built-in string functions instead. There is no shuffle and no Python in that path.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from footfall.functions.columns import first_match, literal, literals, named
 from footfall.operators.frames import union_all
+from footfall.scratch import stages
+from footfall.session import concurrently
 from footfall.sources import schemas
 from footfall.sources.schemas import LANDING_SCHEMA, RAW_TABLES, RawTable
 from footfall.sources.tables import read_landing
@@ -78,14 +83,21 @@ def parse_lines(lines: DataFrame, table: RawTable, require_key: bool = False) ->
     )
 
 
-def parse_uploads(lines: DataFrame, require_key: bool = False) -> DataFrame:
-    """``parse_lines`` for all six tables in one frame, to be stored so that it is parsed only once.
+@contextmanager
+def parsed_uploads(lines: DataFrame, require_key: bool = False) -> Iterator[DataFrame]:
+    """Gives ``parse_lines`` for all six tables in one frame, stored so that it is parsed only once.
 
-    A line is null in the columns of the other tables, and keeps its text only if it is bad.
+    A line is null in the columns of the other tables, and keeps its text only if it is bad. Each
+    table is stored on its own under a constant ``file_name``, so a filter on that opens no other.
     """
-    tables = (parse_lines(lines, table, require_key) for table in RAW_TABLES)
-    parsed = union_all(tables, fill_missing=True)
-    return parsed.withColumn("line_text", F.expr("if(reason IS NULL, NULL, line_text)"))
+    with stages() as store:
+
+        def parse(table: RawTable) -> DataFrame:
+            parsed = parse_lines(lines, table, require_key).drop("file_name")
+            parsed = parsed.withColumn("line_text", F.expr("if(reason IS NULL, NULL, line_text)"))
+            return store(parsed).withColumn("file_name", F.lit(table.file_name))
+
+        yield union_all(concurrently(lines.sparkSession, parse, RAW_TABLES), fill_missing=True)
 
 
 def good_rows(parsed: DataFrame, table: RawTable, *line_columns: str) -> DataFrame:

@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.functions.columns import literal, named
 from footfall.operators.frames import union_all
 from footfall.rules import DEFAULT_RULES, Rules
-from footfall.scratch import staged
 from footfall.session import concurrently
-from footfall.sources.csv_lines import QUARANTINE, parse_uploads, sort_lines
+from footfall.sources.csv_lines import QUARANTINE, parsed_uploads, sort_lines
 from footfall.sources.layer import Layer
 from footfall.sources.schemas import RAW_TABLES, SESSIONS
 from footfall.star.facts import SESSION_ID, session_facts
@@ -72,7 +71,7 @@ def stream_fact_sessions(
 
 
 def _append_lines(layer: Layer, lines: DataFrame) -> None:
-    with staged(parse_uploads(lines)) as parsed:
+    with parsed_uploads(lines) as parsed:
         tables = sort_lines(parsed)
         concurrently(layer.spark, lambda name: layer.append(name, tables[name]), tables)
 

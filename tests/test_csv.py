@@ -8,7 +8,13 @@ from footfall.operators.frames import small_frame
 from footfall.plans.load import FIRST_BAD_LINE, LOAD_REPORT, csv_quarantine, load_raw
 from footfall.quality.uploads import csv_header_check
 from footfall.sources.csv_files import stage_uploads
-from footfall.sources.csv_lines import NULL_TOKENS, csv_scan_lf_quoted, parse_lines
+from footfall.sources.csv_lines import (
+    NULL_TOKENS,
+    csv_scan_lf_quoted,
+    good_rows,
+    parse_lines,
+    parsed_uploads,
+)
 from footfall.sources.layer import Layer
 from footfall.sources.schemas import LANDING_SCHEMA, PAGEVIEWS, PRODUCTS, RAW_TABLES, REFUNDS
 from footfall.sources.tables import RawTables, read_landing
@@ -163,3 +169,12 @@ def test_staging_keeps_byte_order_marks_blank_lines_and_open_last_lines(spark, t
     lines = (content.removesuffix("\n").split("\n") for content in contents)
     files = ((upload, "orders.csv", texts) for upload, texts in enumerate(lines))
     assert rows_of(read_landing(spark, landing)) == landing_rows(*files)
+
+
+def test_each_table_reads_only_its_own_parsed_lines(spark):
+    files = [(1, table.file_name, ["header", f"1,{NOON},Kite"]) for table in RAW_TABLES]
+    with parsed_uploads(small_frame(spark, landing_rows(*files), LANDING_SCHEMA)) as parsed:
+        products = good_rows(parsed, PRODUCTS)
+        assert rows_of(products) == [(1, at(NOON), "Kite")]
+        assert len({file.rpartition("/")[0] for file in products.inputFiles()}) == 1
+        assert len({file.rpartition("/")[0] for file in parsed.inputFiles()}) == 6
