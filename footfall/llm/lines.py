@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import named
-from footfall.llm.arrays import bounds_of, distinct, expand, mix, window_hashes
+from footfall.llm.arrays import bounds_of, distinct, expand, mix, portions, window_hashes
 from footfall.llm.frames import Store, join_findings, one_row_per_id, text_portions, workspace
 from footfall.llm.similarity import Banding, Similarity, shared_buckets, similar_components
 from footfall.llm.words import SPACES
@@ -24,6 +24,12 @@ _MULTIPLIERS = np.uint32(0x85EBCA6B), np.uint32(0xC2B2AE35)
 _EMPTY = np.uint32(0xFFFFFFFF)
 _PORTION_BYTES = 1 << 17
 
+# A node is a 64-bit hash, which two of very many lines may share. Their tags still differ.
+_FINGERPRINT = "xxhash64(line) AS node", "xxhash64(1, line) AS tag"
+# A line's document and number as one value, whose minimum Spark finds without sorting the rows.
+_MAX_LINES = 1 << 31
+_PLACE = f"CAST(doc_id AS decimal(19, 0)) * {_MAX_LINES} + line_no"
+
 
 def duplicate_lines(
     docs: DataFrame, shingle_chars: int = 7, threshold: float = 0.8, banding: Banding = BANDING
@@ -75,9 +81,13 @@ def drop_duplicate_lines(docs: DataFrame) -> DataFrame:
 
 def character_shingles(lines: Sequence[bytes], width: int) -> list[np.ndarray]:
     """The sorted hashes of each line's distinct shingles."""
-    characters, starts, counts = _characters(lines, width)
-    hashes = window_hashes(mix(characters.astype(np.uint64)), width)
-    return [distinct(hashes[start : start + count]) for start, count in zip(starts, counts)]
+    sets = []
+    for some in portions([len(line) + width for line in lines], _PORTION_BYTES // 4):
+        characters, starts, counts = _characters(lines[some], width)
+        hashes = window_hashes(characters, width)
+        ends = starts + counts
+        sets += [distinct(hashes[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
+    return sets
 
 
 def minhash(lines: pa.Array, width: int, size: int) -> np.ndarray:
@@ -93,9 +103,8 @@ def minhash(lines: pa.Array, width: int, size: int) -> np.ndarray:
     signatures = bins.copy()
     empty = np.flatnonzero(bins == _EMPTY)
     places = empty % size
-    lenders = mix(
-        np.arange(1, size * size + 1, dtype=np.uint64)
-    ).reshape(size, size).argsort(axis=0)
+    lots = mix(np.arange(1, size * size + 1, dtype=np.uint64))
+    lenders = lots.reshape(size, size).argsort(axis=0)
     for distances in lenders - np.arange(size):
         signatures[empty] = lent = bins[empty + distances[places]]
         still = np.flatnonzero(lent == _EMPTY)
@@ -108,46 +117,74 @@ def _duplicates(docs: DataFrame, width: int, threshold: float, banding: Banding)
         nodes, firsts = np.unique(batch["node"].to_numpy(), return_index=True)
         yield nodes, minhash(batch["text"].take(firsts), width, banding.size)
 
+    docs = docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", "text")
     lines = (
-        docs.where("doc_id IS NOT NULL")
-        .selectExpr("bigint(doc_id) AS doc_id", "posexplode(split(text, '\\n')) AS (line_no, line)")
+        docs.selectExpr("doc_id", "posexplode(split(text, '\\n')) AS (line_no, line)")
         .where(F.ltrim("line", F.lit(SPACES.decode())) != "")
-        .selectExpr("doc_id", "line_no", "binary(line) AS text", "xxhash64(line) AS node")
+        .selectExpr("doc_id", "line_no", "binary(line) AS text", *_FINGERPRINT)
     )
     similarity = Similarity(partial(character_shingles, width=width), threshold)
-    # A node is a 64-bit hash, which two of very many lines may share. Their digests still differ.
-    digest = "unhex(md5(text)) AS digest"
     with workspace(docs.sparkSession) as store:
-        places = store(lines.selectExpr("doc_id", "line_no", digest))
+        places = store(lines.drop("text"))
         buckets = store(shared_buckets(lines.select("node", "text"), sign, banding, places.count()))
-        texts = lines.groupBy("node").agg(*named(text="min(text)"))
-        texts = store(texts.join(buckets.select("node").distinct(), "node", "semi"))
-        found = similar_components(buckets, texts, similarity, store)
-        labels = texts.selectExpr("node", digest).join(found, "node", "left")
-        labels = labels.selectExpr("digest", "coalesce(component, node) AS component")
-        return materialize(_after_the_earliest(places, labels, store), "duplicate-lines")
-
-
-def _after_the_earliest(places: DataFrame, labels: DataFrame, store: Store) -> DataFrame:
-    """All lines but the earliest of each component. A text without a label is a component alone."""
-    variants = places.groupBy("digest").agg(
-        *named(earliest="min(struct(doc_id, line_no))", copies="count(*)")
+        variants = store(_variants(places, buckets))
+        texts = store(_candidate_texts(variants, docs))
+        found = similar_components(buckets, texts.drop("earliest"), similarity, store)
+        leaders = _leaders(texts.drop("text"), found, store)
+        return materialize(_after_the_earliest(places, variants, leaders), "duplicate-lines")
+
+
+def _variants(places: DataFrame, buckets: DataFrame) -> DataFrame:
+    """The distinct lines that have ``copies`` or share a bucket, and their ``earliest`` places."""
+    figures = named(earliest=f"min({_PLACE})", copies="count(*)")
+    variants = places.groupBy("node", "tag").agg(*figures)
+    candidates = buckets.select("node").distinct().selectExpr("node", "true AS is_candidate")
+    return variants.join(candidates, "node", "left").where("copies > 1 OR is_candidate")
+
+
+def _candidate_texts(variants: DataFrame, docs: DataFrame) -> DataFrame:
+    """The ``text`` of each ``node`` that shares a bucket, read at its ``earliest`` place alone."""
+    firsts = variants.where("is_candidate").groupBy("node").agg(*named(earliest="min(earliest)"))
+    wanted = (
+        firsts.selectExpr("*", *_unpacked("earliest"))
+        .groupBy("doc_id")
+        .agg(*named(wanted="collect_list(struct(node, earliest, line_no))"))
+    )
+    return docs.join(wanted, "doc_id").selectExpr(
+        """inline(transform(array(split(text, '\\n')), every_line -> transform(wanted, line ->
+            struct(line.node, line.earliest, binary(every_line[line.line_no]) AS text)))[0])"""
+    )
+
+
+def _leaders(candidates: DataFrame, found: DataFrame, store: Store) -> DataFrame:
+    """For each candidate's ``earliest`` place, that of its component as ``leader``, if another."""
+    members = candidates.join(found, "node", "left")
+    members = store(members.selectExpr("earliest", "coalesce(component, node) AS component"))
+    leaders = members.groupBy("component").agg(*named(leader="min(earliest)"))
+    return join_parents(members, leaders, "component").where("leader < earliest").drop("component")
+
+
+def _after_the_earliest(places: DataFrame, variants: DataFrame, leaders: DataFrame) -> DataFrame:
+    """All lines but the earliest of each component. A variant without a leader leads its copies."""
+    kept = (
+        variants.join(leaders, "earliest", "left")
+        .where("copies > 1 OR leader IS NOT NULL")
+        .selectExpr("node", "tag AS own_tag", *_unpacked("coalesce(leader, earliest)", "kept_"))
     )
-    variants = variants.join(labels, "digest", "left")
-    variants = store(variants.where("copies > 1 OR component IS NOT NULL"))
-    leaders = variants.groupBy("component").agg(*named(leader="min(earliest)"))
-    labelled = join_parents(variants.where("component IS NOT NULL"), store(leaders), "component")
-    alone = variants.where("component IS NULL").select("digest", "earliest")
-    kept = labelled.select("digest", "leader").union(alone)
     return (
-        join_parents(places, kept, "digest", "inner")
-        .where("struct(doc_id, line_no) != leader")
-        .selectExpr(
-            "doc_id", "line_no", "leader.doc_id AS kept_doc_id", "leader.line_no AS kept_line_no"
-        )
+        join_parents(places, kept, "node", "inner")
+        .where("tag = own_tag AND (doc_id != kept_doc_id OR line_no != kept_line_no)")
+        .select("doc_id", "line_no", "kept_doc_id", "kept_line_no")
     )
 
 
+def _unpacked(place: str, prefix: str = "") -> tuple[str, str]:
+    """SQL for the ``doc_id`` and ``line_no`` columns of a ``_PLACE``."""
+    line_no = f"pmod({place}, {_MAX_LINES})"
+    doc_id = f"({place} - {line_no}) DIV {_MAX_LINES}"
+    return f"{doc_id} AS {prefix}doc_id", f"int({line_no}) AS {prefix}line_no"
+
+
 def _characters(lines: Sequence[bytes], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The code points of lines padded with line feeds, and each line's first shingle and count."""
     padded = (b"\n" * width).join([*lines, b""]).decode(errors="surrogateescape")

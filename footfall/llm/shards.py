@@ -44,7 +44,8 @@ def combine_and_reduce(
         for block in _blocks(part for batch in batches for part in records(batch)):
             routes, columns = combine(*block)
             shard = ((routes >> 32) * np.uint64(shards) >> 32).astype(np.int32)
-            order = np.argsort(shard, kind="stable")
+            # NumPy sorts values of one or two bytes in linear time.
+            order = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
             columns = [
                 column[order].astype(kind, copy=False) for column, kind in zip(columns, types)
             ]

@@ -122,14 +122,18 @@ def _buckets(keys: np.ndarray, nodes: np.ndarray):
     """Each key with its smallest node, and the (key, node, smallest node) of keys with several."""
     order = hash_order(keys)
     keys, nodes = keys[order], nodes[order]
-    starts, lengths = runs(keys)
-    pivots = np.minimum.reduceat(nodes, starts)
-    several = np.maximum.reduceat(nodes, starts) != pivots
-    members = np.flatnonzero(np.repeat(several, lengths))
-    their_pivots = np.repeat(pivots[several], lengths[several])
+    is_first = np.append(True, keys[1:] != keys[:-1])
+    buckets, pivots = keys[is_first], nodes[is_first]
+
+    # Most keys occur once and are done with. The others are sorted by node as well.
+    members = np.flatnonzero(~(is_first & np.append(is_first[1:], True)))
     members = members[np.lexsort((nodes[members], keys[members]))]
-    once = runs(keys[members], nodes[members])[0]
-    return (keys[starts], pivots), (keys[members[once]], nodes[members[once]], their_pivots[once])
+    members = members[runs(keys[members], nodes[members])[0]]
+    keys, nodes = keys[members], nodes[members]
+    starts, lengths = runs(keys)
+    pivots[np.searchsorted(buckets, keys[starts])] = nodes[starts]
+    several, their_pivots = np.repeat(lengths > 1, lengths), np.repeat(nodes[starts], lengths)
+    return (buckets, pivots), (keys[several], nodes[several], their_pivots[several])
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -211,7 +215,7 @@ def _meet(first: list[dict], second: list[dict] | None, similarity: Similarity):
     sets = similarity.shingle([member["text"] for member in members])
     sizes = np.array([len(shingles) for shingles in sets])
     shingles = np.concatenate(sets)
-    order = np.argsort(shingles, kind="stable")
+    order = hash_order(shingles)
     _, holders = runs(shingles[order])
     owners = np.repeat(np.arange(len(sets)), sizes)[order][np.repeat(holders > 1, holders)]
     columns = np.repeat(np.arange(width := np.count_nonzero(holders > 1)), holders[holders > 1])

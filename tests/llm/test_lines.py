@@ -70,6 +70,22 @@ def test_each_duplicate_names_the_line_that_is_kept(small):
     assert rows_of(duplicate_lines(docs)) == [(2, 0, 1, 1), (2, 2, 1, 1)]
 
 
+def test_the_least_and_greatest_ids_keep_their_order(small):
+    line, least, greatest = "Subscribe to our newsletter for all the offers", -(2**63), 2**63 - 1
+    rows = [(greatest, f"{line}!\nok\nok"), (least, f"first\n{line}."), (-1, "first")]
+    assert_same_rows(
+        duplicate_lines(documents(small, rows)).collect(),
+        [(greatest, 0, least, 1), (greatest, 2, greatest, 1), (-1, 0, least, 0)],
+    )
+
+
+def test_different_lines_with_one_hash_are_told_apart(small, monkeypatch):
+    colliding = "bigint(length(line)) AS node", "xxhash64(line) AS tag"
+    monkeypatch.setattr("footfall.llm.lines._FINGERPRINT", colliding)
+    docs = documents(small, [(1, "one\ntwo"), (2, "six\ntwo\none")])
+    assert rows_of(duplicate_lines(docs)) == [(2, 1, 1, 1), (2, 2, 1, 0)]
+
+
 def test_odd_rows_and_other_columns(small):
     rows = [
         (1, "a\nb"),
