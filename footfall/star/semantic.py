@@ -94,9 +94,8 @@ def answer(
         now, before = f"_now_{number}", f"_before_{number}"
         if comparison := isinstance(measure, str) and compared.get(measure):
             fields[now], earlier[comparison.months][before] = comparison.field, now
-            columns[column] = percent(
-                f"{now} - {before}", before
-            ) if comparison.as_change else before
+            change = percent(f"{now} - {before}", before)
+            columns[column] = change if comparison.as_change else before
         else:
             fields[now] = measure if isinstance(measure, Field) else _look_up(known, measure)
             columns[column] = now
@@ -226,9 +225,8 @@ def _with_earlier(
     if not by:
         return side_by_side([rows, then.drop("_rows")])
     key = f"struct({', '.join(by)}) AS _key"
-    return rows.selectExpr("*", key).join(
-        then.selectExpr(key, *fields), "_key", "left"
-    ).drop("_key")
+    bases = then.selectExpr(key, *fields)
+    return rows.selectExpr("*", key).join(bases, "_key", "left").drop("_key")
 
 
 def _look_up(known: dict[str, Field], name: str) -> Field:
