@@ -52,9 +52,8 @@ def find_contamination(
     else:
         docs = docs.withColumn(before, F.expr(_NOTHING))
     scan, _ = _scanner(last_part, window_words, remove_spans)
-    return with_fields(
-        docs, scan(text_bytes(), f"{before}.hits", f"{before}.item_ids")
-    ).drop(before)
+    found = scan(text_bytes(), f"{before}.hits", f"{before}.item_ids")
+    return with_fields(docs, found).drop(before)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
@@ -81,11 +80,9 @@ def _findings_by_digest(docs: DataFrame, parts: list[DataFrame], window_words: i
     findings = []
     for part in parts:
         scan, broadcast = _scanner(part, window_words, remove_spans=False)
-        found = with_fields(
-            texts, scan("text", "before.hits", "before.item_ids")
-        ).where("n_hit > 0")
-        found = found.selectExpr("md5(text) AS digest", "hits", "item_ids").distinct()
-        findings.append(materialize(found, "contamination"))
+        scanned = with_fields(texts, scan("text", "before.hits", "before.item_ids"))
+        found = scanned.where("n_hit > 0").selectExpr("md5(text) AS digest", "hits", "item_ids")
+        findings.append(materialize(found.distinct(), "contamination"))
         broadcast.destroy()
     merged = "flatten(collect_list(hits)) AS hits, flatten(collect_list(item_ids)) AS item_ids"
     return union_all(findings).groupBy("digest").agg(*named(before=f"struct({merged})"))

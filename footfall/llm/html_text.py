@@ -99,9 +99,8 @@ class _Element:
     @property
     def score(self) -> float:
         """The points, raised where the markup names a container of content, and less its links."""
-        weight = 3 if self.tag == "article" else 1.5 if CONTAINER.search(
-            f"{self.tag} {self.names}"
-        ) else 1
+        is_container = CONTAINER.search(f"{self.tag} {self.names}")
+        weight = 3 if self.tag == "article" else 1.5 if is_container else 1
         return self.points * weight * (1 - self.link_density)
 
     def upwards(self) -> Iterator["_Element"]:
@@ -207,9 +206,8 @@ def _score(elements: list[_Element], blocks: list[tuple]) -> None:
         owner.link_chars += link_chars
         if link_chars > MAX_LINK_DENSITY * len(text):
             continue
-        points = min(
-            len(text) / FULL_PARAGRAPH_CHARS, 1
-        ) + text.count(",") + min(len(text) // 100, 3)
+        for_length = min(len(text) / FULL_PARAGRAPH_CHARS, 1) + min(len(text) // 100, 3)
+        points = for_length + text.count(",")
         nearest = islice(owner.upwards(), 4 * len(SHARES))
         containers = (e for e in nearest if e.tag not in PARAGRAPHS and e.tag not in INSETS)
         for container, share in zip(containers, SHARES):

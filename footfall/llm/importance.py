@@ -77,9 +77,8 @@ def kth_largest(values: DataFrame, rank: int, count: int) -> float:
         middle, slack = (count - rank + 0.5) / count, 2 * _RANK_ERROR + 1 / count
         around = [max(middle - slack, 0.0), min(middle + slack, 1.0)]
         low, high = values.approxQuantile("value", around, _RANK_ERROR)
-        from_high, above_low = values.agg(
-            F.count_if(value >= high), F.count_if(value > low)
-        ).first()
+        counts = values.agg(F.count_if(value >= high), F.count_if(value > low))
+        from_high, above_low = counts.first()
         if from_high >= rank:
             return high
         if above_low < rank:

@@ -33,11 +33,9 @@ def best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
     with workspace(pieces.sparkSession) as store:
         pieces = store(pieces.withColumn(key, F.monotonically_increasing_id()))
         lengths = pieces.selectExpr(f"{key} AS id", "bigint(length) AS size")
-        fits = f"every(coalesce(size BETWEEN 1 AND {capacity}, false))"
-        all_fit, last_id = lengths.selectExpr(
-            f"coalesce({fits}, true)", "coalesce(max(id), 0)"
-        ).first()
-        if not all_fit:
+        is_misfit = f"size IS NULL OR size NOT BETWEEN 1 AND {capacity}"
+        misfits, last_id = lengths.selectExpr(f"count_if({is_misfit})", "nvl(max(id), 0)").first()
+        if misfits:
             raise ValueError(f"every length must lie between 1 and {capacity}")
 
         places = _rounds(lengths, capacity, last_id + 1, store)
@@ -167,9 +165,8 @@ def _sweep(waiting: DataFrame, slots: DataFrame, store: Store) -> DataFrame:
 def _fill(matched: DataFrame, capacity: int) -> DataFrame:
     """Lay each sequence's new pieces end to end, and shrink its gap by them."""
     in_sequence = "PARTITION BY coalesce(sequence_id, id) ORDER BY is_gap, size DESC, id"
-    return matched.selectExpr(
-        "*", f"sum(if(is_gap, 0, size)) OVER ({in_sequence}) AS taken"
-    ).selectExpr(
+    laid = matched.selectExpr("*", f"sum(if(is_gap, 0, size)) OVER ({in_sequence}) AS taken")
+    return laid.selectExpr(
         "id",
         "is_gap",
         "sequence_id",

@@ -58,6 +58,5 @@ def _united(links: DataFrame, dealt_by: str, tasks: int) -> DataFrame:
 def _is_flat(forest: DataFrame) -> bool:
     """Whether every node has either one pointer or pointers to it, and not both."""
     roles = forest.selectExpr("stack(2, node, 1, 0, component, 0, 1) AS (node, points, is_target)")
-    return not roles.groupBy("node").agg(
-        *named(n="sum(points) + max(is_target)")
-    ).where("n > 1").count()
+    nodes = roles.groupBy("node").agg(*named(roles="sum(points) + max(is_target)"))
+    return not nodes.where("roles > 1").count()
