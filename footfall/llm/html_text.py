@@ -8,12 +8,12 @@ container is kept, together with those of its siblings that look like more of th
 import re
 from collections import Counter
 from collections.abc import Iterator
-from html.parser import HTMLParser
-from itertools import islice
+from itertools import islice, takewhile
 
 from pyspark.sql import DataFrame
 
 from footfall.llm.frames import per_text, text_bytes, with_fields
+from footfall.llm.markup import END, START, tokens
 
 # HTML elements by the part they play in a page.
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
@@ -35,12 +35,20 @@ ENDED_BY |= {"td": {"td", "th"}, "th": {"td", "th"}}
 
 # Words in a class, id or role that mark an element as apart from the article, or as its container.
 APART = re.compile(
-    r"\b(ads?|advert\w*|adsbygoogle|alert\w*|banner|breadcrumbs?|comments?|complementary|consent"
-    r"|contentinfo|cookies?|dialog|discussion|disqus|foot(er)?|gdpr|header|masthead|menu\w*|modal"
-    r"|nav(bar|igation)?|newsletter|notices?|pager|pagination|popup|promo\w*|recommend\w*|related"
-    r"|repl(y|ies)|responses|share|sharing|side(bar)?|social|sponsor\w*|subscribe|toolbar|widget)\b"
+    r"\b(ads?|advert\w*|adsbygoogle|alert\w*|banner|breadcrumbs?|comment(?!ar)\w*|complementary"
+    r"|consent|contentinfo|cookie\w*|dialog|discussion|disqus|(site|page)?(foot(er)?|header)|gdpr"
+    r"|masthead|(main|top|sub)?(menu\w*|nav(bar|igation)?)|modal|newsletter|notices?|pager"
+    r"|pagination|popup|promo\w*|recommend\w*|related\w*|repl(y|ies)|responses|share|sharing"
+    r"|side(bar)?|social|sponsor\w*|subscribe|toolbar|widget)\b"
+)
+ARTICLE = re.compile(r"\b(article\w*|entry|post|story)\b")
+CONTAINER = re.compile(rf"{ARTICLE.pattern}|\b(body|content|main|text)\b")
+# Headings that announce something other than the article, such as "3 comments".
+APART_HEADING = re.compile(
+    r"[\W\d]*+((readers?'? )?(comments?|replies)|leave a (comment|reply)|advertisement|sponsored"
+    r"|(related|more) (articles|posts|stories))[\W\d]*+",
+    re.IGNORECASE,
 )
-CONTAINER = re.compile(r"\b(article\w*|body|content|entry|main|post|story|text)\b")
 # Class names that describe the layout or the subject, such as "has-sidebar", not the element.
 DESCRIPTIVE = re.compile(r"\b(has|no|with|without|category|tag)[-_]\S+")
 HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -66,9 +74,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def main_text(html: str) -> str:
     """The blocks of a page's article in page order, each on one line, with blank lines between."""
-    page = _Page()
-    page.feed(html)
-    page.close()
+    page = _Page(html)
     _mark_furniture(page)
     blocks = [block for block in page.blocks if not block[0].apart]
     _score(page.elements, blocks)
@@ -89,8 +95,18 @@ class _Element:
     def __init__(self, tag: str, names: str, parent: "_Element | None"):
         self.tag, self.names, self.parent = tag, names, parent
         self.apart = tag in FURNITURE or bool(APART.search(names))
-        self.kept = False
-        self.points = self.chars = self.link_chars = 0
+        self.in_main = tag == "main" or bool(parent and parent.in_main)
+        self.kept = self.titled = False
+        self.points = self.blocks = self.chars = self.link_chars = 0
+
+    @property
+    def is_text(self) -> bool:
+        """Whether the element is part of running text, and so never the container of it."""
+        return self.tag in PARAGRAPHS or self.tag in INSETS
+
+    @property
+    def stands_for_paragraph(self) -> bool:
+        return self.tag == "div" and self.blocks == 1 and not self.names
 
     @property
     def link_density(self) -> float:
@@ -110,38 +126,50 @@ class _Element:
             element = element.parent
 
 
-class _Page(HTMLParser):
+class _Page:
     """The block-level ``elements``, and ``blocks`` as (owner, text, link characters)."""
 
-    def __init__(self):
-        super().__init__()
+    def __init__(self, html: str):
         self.elements, self.blocks = [_Element("root", "", None)], []
         # For each open tag: the block that it is or lies in, and whether it hides its text.
         self._open = [("", self.elements[0], False)]
         self._open_tags = Counter()
-        self._text, self._link_chars = [], 0
+        self._text, self._link_chars, self._after_break = [], 0, False
+        for kind, value, attributes in tokens(html):
+            if kind == START:
+                self._start_tag(value, attributes)
+            elif kind == END:
+                self._end_tag(value)
+            elif not self._open[-1][2]:
+                self._add_text(value)
+        self._end_block()
 
-    def handle_starttag(self, tag, attrs):
+    def _start_tag(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in BLOCKS:
             self._end_block()
             while (inner := self._open[-1][1].tag) == "p" or inner in ENDED_BY.get(tag, ()):
-                self.handle_endtag(inner)
+                self._end_tag(inner)
         elif tag == "br":
+            # One line break is white space, and two in a row end a paragraph.
+            if self._after_break:
+                self._end_block()
             self._text.append(" ")
+            self._after_break = True
         elif tag == "a":
-            self.handle_endtag("a")
-        if tag in VOID or tag in ("html", "head", "body"):
+            self._end_tag("a")
+        is_anchor = tag == "a" and "name" in attributes and "href" not in attributes
+        if is_anchor or tag in VOID or tag in ("html", "head", "body"):
             return
         _, element, hidden = self._open[-1]
-        names, is_hidden = _describe(dict(attrs)) if attrs else ("", False)
+        names, is_hidden = _describe(attributes) if attributes else ("", False)
         if tag in BLOCKS:
             self.elements.append(element := _Element(tag, names, element))
-        elif tag in NOT_TEXT or APART.search(names):
+        elif tag in NOT_TEXT or APART.search(names) and not self._open_tags["pre"]:
             hidden = True
         self._open.append((tag, element, hidden or is_hidden))
         self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag):
+    def _end_tag(self, tag: str) -> None:
         while self._open_tags[tag]:
             closed = self._open[-1][0]
             if closed in BLOCKS:
@@ -153,78 +181,93 @@ class _Page(HTMLParser):
             if closed == tag:
                 return
 
-    def handle_data(self, data):
-        if not self._open[-1][2]:
-            self._text.append(data)
-            self._link_chars += len(data.strip()) if self._open_tags["a"] else 0
-
-    def close(self):
-        super().close()
-        self._end_block()
+    def _add_text(self, text: str) -> None:
+        self._text.append(text)
+        if visible := len(text.strip()):
+            self._after_break = False
+            self._link_chars += visible if self._open_tags["a"] else 0
 
-    def _end_block(self):
+    def _end_block(self) -> None:
         if self._text and (text := " ".join("".join(self._text).split())):
             self.blocks.append((self._open[-1][1], text, min(self._link_chars, len(text))))
         self._text, self._link_chars = [], 0
 
 
-def _describe(attributes: dict) -> tuple[str, bool]:
+def _describe(attributes: dict[str, str]) -> tuple[str, bool]:
     """The words that name an element, and whether it is hidden."""
     names = " ".join(filter(None, map(attributes.get, ("class", "id", "role", "itemprop"))))
     if names:
         names = re.sub(r"(?<=[a-z])(?=[A-Z])|[\W\d_]+", " ", DESCRIPTIVE.sub("", names)).lower()
     hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
-    return names, hidden or bool(HIDDEN.search(attributes.get("style") or ""))
+    return names, hidden or bool(HIDDEN.search(attributes.get("style", "")))
 
 
 def _mark_furniture(page: _Page) -> None:
     """Set apart all that is in furniture, but not what wraps the article or is its own heading."""
-    titled, wrappers, prose = set(), set(), Counter()
+    root, *elements = page.elements
+    wrappers, prose, begun = set(), Counter(), {root}
     for owner, text, link_chars in page.blocks:
         prose[owner] += 0 if owner.tag in HEADINGS else len(text) - link_chars
-    for element in reversed(page.elements[1:]):
-        prose[element.parent] += prose[element]
-        if element.tag == "h1" or element in titled:
-            titled.add(element.parent)
-        is_titled_article = element.tag == "article" and element in titled
+        owner.titled = owner.tag == "h1"
+        opens_parent = owner.tag in HEADINGS and not owner.titled and owner.parent not in begun
+        if opens_parent and APART_HEADING.fullmatch(text):
+            owner.parent.apart = True
+        begun.update(list(takewhile(lambda element: element not in begun, owner.upwards())))
+
+    # Some sites put a whole page into a form, or into an element named after its sidebar.
+    for element in reversed(elements):
+        element.parent.titled |= element.titled
+        if not element.apart or element.titled or element.tag == "form":
+            prose[element.parent] += prose[element]
+        is_titled_article = element.tag == "article" and element.titled
         if element.tag == "main" or element in wrappers or is_titled_article:
             wrappers.update((element, element.parent))
-    for element in page.elements[1:]:
+    for element in elements:
+        parent = element.parent
         if element.apart:
-            holds_most = not wrappers and 2 * prose[element] > prose[page.elements[0]]
-            wraps = holds_most and element.tag != "header" and (
-                element in titled or element.tag == "form"
-            )
-            heads = element.parent.tag == "article" and element in titled
-            element.apart = not (element in wrappers or wraps or heads)
-        element.apart |= element.parent.apart
+            may_wrap = element.titled if root.titled else element.tag == "form"
+            holds_most = not wrappers and 2 * prose[element] > prose[root]
+            wraps = may_wrap and holds_most and element.tag != "header"
+            in_article = parent.tag == "main" or ARTICLE.search(f"{parent.tag} {parent.names}")
+            element.apart = not (element in wrappers or wraps or element.titled and in_article)
+        element.apart |= parent.apart
 
 
 def _score(elements: list[_Element], blocks: list[tuple]) -> None:
     for owner, text, link_chars in blocks:
+        owner.blocks += 1
         owner.chars += len(text)
         owner.link_chars += link_chars
+    for element in reversed(elements[1:]):
+        element.parent.blocks += element.blocks
+        element.parent.chars += element.chars
+        element.parent.link_chars += element.link_chars
+    for owner, text, link_chars in blocks:
         if link_chars > MAX_LINK_DENSITY * len(text):
             continue
         for_length = min(len(text) / FULL_PARAGRAPH_CHARS, 1) + min(len(text) // 100, 3)
         points = for_length + text.count(",")
         nearest = islice(owner.upwards(), 4 * len(SHARES))
-        containers = (e for e in nearest if e.tag not in PARAGRAPHS and e.tag not in INSETS)
+        containers = (e for e in nearest if not e.is_text and not e.stands_for_paragraph)
         for container, share in zip(containers, SHARES):
             container.points += share * points
-    for element in reversed(elements[1:]):
-        element.parent.chars += element.chars
-        element.parent.link_chars += element.link_chars
 
 
 def _best_container(elements: list[_Element]) -> _Element | None:
-    """The element with the highest score, widened to the article or the bare wrappers around it."""
-    best = max(reversed(elements), key=lambda element: element.points and element.score)
-    if not best.score:
+    """The element with the highest score, widened to the article or the bare wrappers around it.
+
+    Where a page marks a titled ``article`` or a ``main`` part, no mass of other text outweighs it.
+    """
+    best = max(
+        (element for element in reversed(elements) if element.points and element.score),
+        key=lambda e: (e.tag == "article" and e.titled, e.in_main, e.score),
+        default=None,
+    )
+    if best is None:
         return None
     if article := next((element for element in best.upwards() if element.tag == "article"), None):
         return article
-    while best.parent and best.parent.chars == best.chars:
+    while best.tag != "main" and best.parent and best.parent.chars == best.chars:
         best.parent.points = max(best.parent.points, best.points)
         best = best.parent
     return best
@@ -234,9 +277,10 @@ def _continues(sibling: _Element, best: _Element) -> bool:
     """Whether a sibling of the best container belongs to the same article."""
     if sibling.link_density > MAX_LINK_DENSITY / 2:
         return False
+    brings_title = sibling.titled and not best.titled
     is_alike = (sibling.tag, sibling.names) == (best.tag, best.names)
     is_weighty = sibling.score >= max(10, best.score / 5)
     if best.tag in ("article", "main"):
-        return sibling.tag == "h1" or is_alike and is_weighty
-    is_text = sibling.tag in PARAGRAPHS or sibling.tag in INSETS
-    return is_weighty or is_text or is_alike and bool(best.names or best.tag == "section")
+        return brings_title and sibling.tag == "h1" or is_alike and is_weighty
+    is_next_part = is_alike and bool(best.names or best.tag == "section")
+    return brings_title or is_weighty or sibling.is_text or is_next_part

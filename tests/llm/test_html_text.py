@@ -4,6 +4,8 @@ import html
 import re
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from footfall.llm.html_text import extract_main_text, main_text
 from footfall.llm.queries import page_texts
@@ -47,6 +49,37 @@ LAYOUTS = {
     f"<p><b>{BLOCKS[1]}<br><p>{BLOCKS[2]}</i><p>{BLOCKS[3]}",
     "no container": f"<nav>{LINKS}</nav>{BODY}",
     "very deep": "<div>" * 5000 + BODY,
+    "header of the post": f'<div class="post"><div class="post-header">{TITLE}</div>'
+    f'<div class="post-body">{FIRST}{SHORT}{LAST}</div></div>',
+    "header of the main part": "<header><h1>Site</h1></header>"
+    f"<main><header>{TITLE}</header>{FIRST}{SHORT}{LAST}</main>",
+    "site name beside the article": f"<h1>Site</h1><article>{BODY}</article>",
+    "wrapped paragraphs": f"<div>{LINKS}</div><div><div>{TITLE}</div><div>{FIRST}</div>"
+    f"<div>{SHORT}</div><div>{LAST}</div></div><div><p>All rights reserved.</p></div>",
+    "divs for paragraphs": f"<div>{LINKS}</div><div>{BODY.replace('p>', 'div>')}</div>"
+    "<div>Imprint</div>",
+    "breaks for paragraphs": f"<div>{TITLE}{'<br> <br/>'.join(BLOCKS[1:])}</div>",
+    "comments in the article": f"<article>{BODY}<section><h2>Comments</h2>{CHATTER * 3}",
+    "comments known by their heading": f"<div>{BODY}</div><div><h3>3 Comments</h3>{CHATTER * 6}",
+    "compound names": f'<div class="cookiebar">{CHATTER * 3}</div><div>{BODY}</div>'
+    f'<ol class="commentlist"><li>{CHATTER * 6}</ol><div id="sitefooter">{CHATTER * 3}</div>',
+    "longer text beside": f"<article>{BODY}</article><div>{CHATTER * 12}</div>",
+    "longer text outside the main part": f"<main>{BODY}</main><div>{CHATTER * 12}</div>",
+    "longer teasers": f"<article>{BODY}</article><div><article>{CHATTER * 4}</article></div>",
+    "named after its comments": f'<div class="post comments-open">{BODY}</div>{COMMENTS}',
+    "named after its sidebar": f'<div class="sidebar-right"><div>{BODY}</div></div>{COMMENTS}',
+    "unclosed anchor": f'<div><a name="top">{BODY}</div>',
+}
+
+FAULTY_PAGES = {
+    "unknown marked section": ("<p>a<![foo[ x ]]>b", "ab"),
+    "unclosed marked section": ("<p>a<![ b", "a"),
+    "huge reference": (f"<p>a&#{'9' * 5000};b", "a\ufffdb"),
+    "padded reference": (f"<p title='&#{'9' * 5000};'>&#{'0' * 5000}65;", "A"),
+    "endless tags": ("<p>a" + "<a " * 200_000, "a"),
+    "endless comments": ("<p>a" + "<!--" * 200_000, "a"),
+    "unclosed script": ("<p>a<script>if (1 < 2) '<p>b'", "a"),
+    "brackets as text": ('<p title="a > b">1 < 2 > 0', "1 < 2 > 0"),
 }
 
 
@@ -55,6 +88,19 @@ def test_only_the_article_is_kept(layout):
     assert main_text(f"<!DOCTYPE html><html><body>{LAYOUTS[layout]}") == "\n\n".join(BLOCKS)
 
 
+@pytest.mark.parametrize("fault", FAULTY_PAGES)
+def test_faulty_markup_is_read_as_a_browser_reads_it(fault):
+    page, text = FAULTY_PAGES[fault]
+    assert main_text(page) == text
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.sampled_from([*"<>/!-[]&#;='\" 9x", *re.findall("<[^>]*>", BODY + COMMENTS)])))
+def test_any_markup_gives_trimmed_blocks(parts):
+    blocks = main_text("".join(parts)).split("\n\n")
+    assert blocks == [" ".join(block.split()) for block in blocks]
+
+
 def test_references_white_space_and_inline_markup():
     page = "<article><p> Fish &amp;\n\t<i>chi</i>ps&#33;<br>See <a href=/>this</a> &lt;b&gt;</p>"
     page += "<ul><li>one<li>two</ul><blockquote>three</blockquote>loose</article>"
