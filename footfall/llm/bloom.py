@@ -3,9 +3,13 @@
 A count is quantised to a level, its rounded logarithm, and its key is inserted once for each level
 up to that. A count is read by probing level after level until one is missing. A false positive can
 only raise it, and each further level is as unlikely again.
+
+A filter has one or more tables of counts, which are all cut into segments at the same keys. Each
+segment is sized for its own entries, so the task that counts them can build it at once.
 """
 
 import math
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +29,18 @@ BITS_SET = 5
 SEGMENT_ENTRIES = 1_000_000
 # So few keys' words stay in the CPU's cache from one level to the next.
 _KEYS_AT_ONCE = 8_192
+# A segment without entries is not stored, and reads as so many words of zeros.
+_EMPTY_WORDS = MAX_LEVEL + 1
+
+SEGMENT_SCHEMA = "table long, segment long, words long, bits binary"
+
+
+class Bits(NamedTuple):
+    """A filter in memory: its words, and where those of each table's segments lie among them."""
+
+    words: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
 
 
 class CountFilter(NamedTuple):
@@ -32,40 +48,23 @@ class CountFilter(NamedTuple):
 
     segments: DataFrame
     segment_count: int
-    segment_words: int
+    table_count: int = 1
 
     @property
     def size(self) -> int:
         """The bytes of the whole filter."""
-        return 8 * self.segment_count * self.segment_words
-
-    def collect(self) -> np.ndarray:
-        """The whole filter with one row per segment, as ``read_counts`` takes it."""
-        bits = np.zeros((self.segment_count, self.segment_words), np.uint64)
-        for segment, words in self.segments.toLocalIterator(prefetchPartitions=True):
-            bits[segment] = np.frombuffer(words, np.uint64)
-        return bits
-
-    def probe(self, keys: DataFrame) -> DataFrame:
-        """The ``count`` of each stored, distinct ``key`` that has one, read at its segment."""
-        lanes = math.ceil((keys.count() + 1) / self.segment_count / SEGMENT_ENTRIES)
-        routed = keys.selectExpr(
-            "key",
-            _segment(self.segment_count),
-            f"pmod(xxhash64(key), {lanes}) AS lane",
-        )
-        copies = self.segments.selectExpr("*", f"explode(sequence(0L, {lanes - 1})) AS lane")
-        shape = self.segment_count, self.segment_words
-
-        def read(asked: pa.Table, segment: pa.Table) -> pa.Table:
-            stored = segment["bits"][0].as_py() if len(segment) else bytes(8 * shape[1])
-            wanted = asked["key"].to_numpy()
-            probes = _Probes(wanted.view(np.uint64), *shape)
-            counts = probes.counts_in(np.frombuffer(stored, np.uint64))
-            return pa.table({"key": wanted[counts > 0], "count": counts[counts > 0]})
-
-        together = routed.groupBy("segment", "lane").cogroup(copies.groupBy("segment", "lane"))
-        return together.applyInArrow(read, "key long, count double")
+        return 8 * (self.segments.agg(F.sum("words")).first()[0] or 0)
+
+    def collect(self) -> Bits:
+        """The whole filter, as ``read_counts`` takes it."""
+        shape, at = (self.table_count, self.segment_count), _EMPTY_WORDS
+        words = np.zeros(at + self.size // 8, np.uint64)
+        starts, lengths = np.zeros(shape, np.int64), np.full(shape, _EMPTY_WORDS)
+        for table, segment, length, bits in self.segments.toLocalIterator(prefetchPartitions=True):
+            words[at : at + length] = np.frombuffer(bits, np.uint64)
+            starts[table, segment], lengths[table, segment] = at, length
+            at += length
+        return Bits(words, starts, lengths)
 
 
 def quantised(count: str) -> str:
@@ -73,37 +72,77 @@ def quantised(count: str) -> str:
     return f"pow({BASE}, {_level(count)} - 1)"
 
 
-def build_filter(counts: DataFrame) -> CountFilter:
+def levels_of(counts: np.ndarray) -> np.ndarray:
+    """The level of each count of at least one."""
+    return 1 + (np.log(counts) / math.log(BASE) + 0.5).astype(np.uint8)
+
+
+def counts_of(levels: np.ndarray) -> np.ndarray:
+    """The count that each level stands for."""
+    return np.append(0, BASE ** np.arange(MAX_LEVEL)).take(levels)
+
+
+def segments_of(keys: np.ndarray, segment_count: int) -> np.ndarray:
+    """The segment of each key. Segments follow the order of the keys."""
+    return ((keys >> 32) * np.uint64(segment_count) >> 32).view(np.int64)
+
+
+def segment_builder(segment_count: int, table: int = 0) -> Callable[..., dict[str, list]]:
+    """Gives a function that turns all keys of one segment and their levels into its row."""
+    bits_per_entry = BITS_PER_ENTRY
+
+    def build(keys: np.ndarray, levels: np.ndarray) -> dict[str, list]:
+        segment = int(segments_of(keys[:1], segment_count)[0])
+        keys, levels = keys[levels > 0], levels[levels > 0]
+        length = math.ceil((int(levels.sum()) or 1) * bits_per_entry / 64) + MAX_LEVEL
+        probes, words = _Probes(keys, segment_count, length), np.zeros(length, np.uint64)
+        for level in range(1, MAX_LEVEL + 1):
+            np.bitwise_or.at(words, probes.words, probes.masks)
+            if not probes.advance(levels[probes.keys] > level):
+                break
+        row = {"table": table, "segment": segment, "words": length, "bits": words.tobytes()}
+        return {name: [value] for name, value in row.items()}
+
+    return build
+
+
+def build_filter(counts: DataFrame, segment_count: int | None = None) -> CountFilter:
     """A filter sized for the ``count`` of each ``key`` of a stored frame, built by tasks."""
     levels = counts.selectExpr("key", f"{_level('count')} AS level")
-    entries = levels.agg(F.sum("level")).first()[0] or 1
-    segment_count = math.ceil(entries / SEGMENT_ENTRIES)
-    segment_words = math.ceil(entries / segment_count * BITS_PER_ENTRY / 64) + MAX_LEVEL
+    if segment_count is None:
+        segment_count = math.ceil((levels.agg(F.sum("level")).first()[0] or 1) / SEGMENT_ENTRIES)
+    row_of = segment_builder(segment_count)
 
     def build(members: pa.Table) -> pa.Table:
-        probes = _Probes(members["key"].to_numpy().view(np.uint64), segment_count, segment_words)
-        highest, words = members["level"].to_numpy(), np.zeros(segment_words, np.uint64)
-        for level in range(1, highest.max() + 1):
-            np.bitwise_or.at(words, probes.words, probes.masks)
-            probes.advance(highest[probes.keys] > level)
-        return pa.table({"segment": members["segment"][:1], "bits": [words.tobytes()]})
+        keys = members["key"].to_numpy().view(np.uint64)
+        return pa.table(row_of(keys, members["level"].to_numpy()))
 
     routed = levels.selectExpr("*", _segment(segment_count))
-    segments = routed.groupBy("segment").applyInArrow(build, "segment long, bits binary")
-    return CountFilter(materialize(segments, "count-filter"), segment_count, segment_words)
+    segments = routed.groupBy("segment").applyInArrow(build, SEGMENT_SCHEMA)
+    return CountFilter(materialize(segments, "count-filter"), segment_count)
 
 
-def read_counts(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+def read_counts(bits: Bits, keys: np.ndarray, table: int = 0) -> np.ndarray:
     """The quantised count of each key, or 0, by repeated membership probes."""
-    segment_count, segment_words = bits.shape
-    counts = np.empty(len(keys))
+    starts, lengths = bits.starts[table], bits.lengths[table]
+    levels = np.empty(len(keys), np.uint8)
     for start in range(0, len(keys), _KEYS_AT_ONCE):
         some = keys[start : start + _KEYS_AT_ONCE]
-        segments = ((some >> 32) * np.uint64(segment_count) >> 32).view(np.int64)
-        probes = _Probes(some, segment_count, segment_words)
-        probes.words += segments * segment_words
-        counts[start : start + len(some)] = probes.counts_in(bits.ravel())
-    return counts
+        segments = segments_of(some, len(starts))
+        probes = _Probes(some, len(starts), lengths.take(segments))
+        probes.words += starts.take(segments)
+        levels[start : start + len(some)] = probes.levels_in(bits.words)
+    return counts_of(levels)
+
+
+def read_levels(segment: bytes | None, segment_count: int, keys: np.ndarray) -> np.ndarray:
+    """The level of each key, or 0, from the stored bits of the one segment that they all lie in."""
+    words = np.frombuffer(segment or bytes(8 * _EMPTY_WORDS), np.uint64)
+    levels = np.empty(len(keys), np.uint8)
+    for start in range(0, len(keys), _KEYS_AT_ONCE):
+        some = slice(start, start + _KEYS_AT_ONCE)
+        levels[some] = _Probes(keys[some], segment_count, len(words)).levels_in(words)
+    return levels
 
 
 def _segment(segment_count: int) -> str:
@@ -122,7 +161,7 @@ class _Probes:
     a count costs one hash however high it is.
     """
 
-    def __init__(self, keys: np.ndarray, segment_count: int, segment_words: int):
+    def __init__(self, keys: np.ndarray, segment_count: int, segment_words: int | np.ndarray):
         hashes = mix(keys)
         self.keys = np.arange(len(keys))
         width = np.uint64(segment_words - MAX_LEVEL)
@@ -142,11 +181,11 @@ class _Probes:
         self.masks = masks << self._steps | masks >> 64 - self._steps
         return len(kept) > 0
 
-    def counts_in(self, bits: np.ndarray) -> np.ndarray:
-        """Probe each key until a level is missing, and give the count of the last one found."""
+    def levels_in(self, bits: np.ndarray) -> np.ndarray:
+        """Probe each key until a level is missing, and give the last one found."""
         levels = np.zeros(len(self.keys), np.uint8)
         for level in range(1, MAX_LEVEL + 1):
             if not self.advance(bits.take(self.words, mode="clip") & self.masks == self.masks):
                 break
             levels[self.keys] = level
-        return np.append(0, BASE ** np.arange(MAX_LEVEL)).take(levels)
+        return levels

@@ -1,50 +1,59 @@
 """An n-gram language model whose counts live in a log-frequency Bloom filter.
 
-Smoothing is by interpolated absolute discounting. An n-gram of n words gives up n - 1 of its
-occurrences to the next shorter model, so the many that are no more frequent need no entry:
+Smoothing is by interpolated absolute discounting. Each n-gram gives up ``DISCOUNT`` of one
+occurrence to the next shorter model, so even one that was seen only once keeps a share:
 
     P(word | context) = (kept(context, word) + given_up(context) * P(word | shorter context))
                         / (kept(context) + given_up(context))
 
-The filter holds all three quantities, and the counts of single words.
+The filter holds the count of every word and n-gram, and the two sums of the contexts.
 """
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from footfall.functions.columns import named
-from footfall.llm.arrays import distinct, factorise, find, hash_directory
-from footfall.llm.bloom import CountFilter, build_filter, quantised, read_counts
+from footfall.llm.arrays import factorise
+from footfall.llm.bloom import CountFilter, quantised
 from footfall.llm.frames import (
     per_text,
     text_bytes,
+    text_portions,
     total_bytes,
     unused_name,
     with_fields,
     workspace,
 )
+from footfall.llm.ngram_filter import (
+    COUNT,
+    DISCOUNT,
+    Reader,
+    answers_reader,
+    bits_reader,
+    file_ngrams,
+    probe,
+    read_sums,
+)
 from footfall.llm.ngrams import (
     SCORED_BYTES,
     SMOOTHING,
     Tokens,
-    count_ngrams,
+    count_words,
     ngram_keys,
     score_by_word_counts,
 )
-from footfall.operators.frames import union_all
-from footfall.operators.skew import join_parents
 from footfall.scratch import materialize
 
 MAX_BROADCAST_BYTES = 256 << 20
+# Where the filter is not broadcast, texts of this size together send their probes to its segments.
+BLOCK_BYTES = 2 << 20
 
-# A context's two sums are filed under its key with one of these bits flipped.
-_KEPT, _GIVEN_UP = 1, 2
 _BYTES_PER_TOKEN = 6
 
 
@@ -64,18 +73,9 @@ def train_language_model(docs: DataFrame, order: int = 3) -> LanguageModel:
     counts, repeated or not. The model of an empty corpus gives each token the probability one.
     """
     expected = total_bytes(docs) // _BYTES_PER_TOKEN
-    with workspace(docs.sparkSession) as store:
-        # Words are few enough to share a scan and a shuffle with the pairs.
-        ngrams = store(count_ngrams(docs, range(1, min(order, 2) + 1), expected))
-        words = materialize(ngrams.where("is_word").select("key", "count"), "word-counts")
-        entries, shorter, ngrams = [words], words, ngrams.where("NOT is_word")
-        for discount in range(1, order):
-            if discount > 1:
-                ngrams = store(count_ngrams(docs, [discount + 1], expected))
-            kept = ngrams.selectExpr("key", "context", f"count - {discount} AS count")
-            entries += [kept.drop("context"), store(_context_sums(kept, shorter))]
-            shorter = ngrams.select("key", "count")
-        counts = build_filter(union_all(entries))
+    with workspace(docs.sparkSession):
+        words = materialize(count_words(docs, expected), "word-counts")
+        counts = file_ngrams(docs, words, order, expected)
     mass = words.selectExpr(f"sum({quantised('count')} + {SMOOTHING}D)").first()[0]
     return LanguageModel(order, counts, words, (mass or 0) + SMOOTHING)
 
@@ -111,87 +111,87 @@ def _broadcast_scorer(model: LanguageModel) -> Callable[[Tokens], np.ndarray]:
     order, word_mass = model.order, model.word_mass
 
     def score(tokens: Tokens) -> np.ndarray:
-        return _log_probabilities(tokens, partial(read_counts, bits.value), order, word_mass)
+        return _log_probabilities(tokens, bits_reader(bits.value), order, word_mass)
 
     return score
 
 
-def _context_sums(kept: DataFrame, contexts: DataFrame) -> DataFrame:
-    """What each context's n-grams keep, as the filter will report it, and what they give up."""
-    sums = kept.groupBy("context").agg(
-        *named(exact="sum(count)", kept=f"sum({quantised('count')})")
-    )
-    return sums.join(contexts, F.expr("context = key")).selectExpr(
-        f"stack(2, key ^ {_KEPT}, kept, key ^ {_GIVEN_UP}, double(count - exact)) AS (key, count)"
-    )
-
-
-def _log_probabilities(
-    tokens: Tokens, count_of: Callable[[np.ndarray], np.ndarray], order: int, word_mass: float
-) -> np.ndarray:
+def _log_probabilities(tokens: Tokens, read: Reader, order: int, word_mass: float) -> np.ndarray:
     """Each text's score.
 
     An n-gram is probed once however often it occurs, and only if its parts were found. That spares
     most probes and most false positives.
     """
 
-    def look_up(unique: np.ndarray, places: np.ndarray):
+    def look_up(length: int, unique: np.ndarray, places: np.ndarray):
         """The keys' counts, the distinct keys that have one, and the places of keys among those."""
-        counts = count_of(unique)
+        counts = read(unique, length, COUNT)
         own = counts[places]
         return own, unique[counts > 0], np.cumsum(counts > 0)[places[own > 0]] - 1
 
-    own, contexts, places = look_up(*tokens.word_keys)
+    own, contexts, places = look_up(1, *tokens.word_keys)
     probabilities = np.minimum((own + SMOOTHING) / word_mass, 1)
     ends = np.flatnonzero(own)
-    for _ in range(1, order):
+    for length in range(1, order):
         # The n-grams that were found are the contexts of the tokens after them.
         found = np.zeros(len(probabilities), bool)
         found[ends] = True
-        kept, given_up = count_of(contexts ^ np.uint64(_KEPT)), np.zeros(len(contexts))
-        given_up[kept > 0] = count_of(contexts[kept > 0] ^ np.uint64(_GIVEN_UP))
-        goes_on = np.append(tokens.place[1:] > 0, False)[ends] & (given_up > 0)[places]
+        kept, given_up = read_sums(read, contexts, length)
+        goes_on = np.append(tokens.place[1:] > 0, False)[ends]
         ends, places = ends[goes_on] + 1, places[goes_on]
         probabilities[ends] *= given_up[places] / (kept + given_up)[places]
 
         ends, places = ends[found[ends]], places[found[ends]]
         most, mass = kept[places], (kept + given_up)[places]
-        last_words = tokens.short_hashes[ends]
-        own, contexts, places = look_up(*factorise(ngram_keys(contexts[places], last_words)))
-        probabilities[ends] += np.minimum(own, most) / mass
+        keys = ngram_keys(contexts[places], tokens.short_hashes[ends])
+        own, contexts, places = look_up(length + 1, *factorise(keys))
+        probabilities[ends] += np.clip(own - DISCOUNT, 0, most) / mass
         ends = ends[own > 0]
     return tokens.sums(np.log10(probabilities))
 
 
 def _score_by_shuffle(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    order, word_mass = model.order, model.word_mass
-
-    def ask(texts: Sequence[bytes]):
-        tokens = Tokens(texts)
-        keys = [ngram_keys(*tokens.parts(n)) for n in range(1, order + 1)]
-        keys += [context ^ np.uint64(flip) for context in keys[:-1] for flip in (_KEPT, _GIVEN_UP)]
-        of_texts = np.split(np.stack(keys, axis=1).view(np.int64), np.cumsum(tokens.counts)[:-1])
-        return [[distinct(own.ravel()) for own in of_texts]]
-
-    def score(texts: Sequence[bytes], answers: pa.Array):
-        keys, counts = (column.to_numpy() for column in answers.flatten().flatten())
-        keys, firsts = np.unique(keys.view(np.uint64), return_index=True)
-        directory, counts = hash_directory(keys), np.append(counts[firsts], 0)
-
-        def count_of(wanted: np.ndarray) -> np.ndarray:
-            return counts[find(keys, directory, wanted)]
-
-        return [_log_probabilities(Tokens(texts), count_of, order, word_mass)]
-
-    row, answers = unused_name(), unused_name()
-    with workspace(docs.sparkSession) as store:
-        docs = store(docs.withColumn(row, F.monotonically_increasing_id()))
-        asked = docs.select(row, per_text(ask, "keys array<long>")(text_bytes()).alias("asked"))
-        asked = store(asked.selectExpr(row, "explode(asked.keys) AS key"))
-        present = store(model.counts.probe(store(asked.select("key").distinct())))
-        gathered = join_parents(asked, present, "key", "inner").groupBy(row)
-        docs = docs.join(
-            gathered.agg(F.expr(f"collect_list(struct(key, count)) AS {answers}")), row, "left"
-        )
-        scored = with_fields(docs, per_text(score, "score double")(text_bytes(), answers))
-        return materialize(scored.drop(row, answers), "scores")
+    """Store the rows in blocks, probe the filter for each block, and score it by the answers."""
+    order, word_mass, docs = model.order, model.word_mass, docs.drop("score")
+    # Arrow functions cannot take columns of just any name, such as one with a dot.
+    names = docs.columns
+    docs = docs.toDF(*("text" if name.lower() == "text" else unused_name() for name in names))
+    schema = StructType(list(docs.schema)).add("score", "double")
+    arrow_schema = to_arrow_schema(schema)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, texts in text_portions(_texts(batch), BLOCK_BYTES):
+                size = sum(len(text) + 1 for text in texts)
+                yield pa.record_batch({"rows": [_packed(batch[rows])], "size": [size]})
+
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        rows, tokens = _unpacked(block["rows"][0].as_py())
+        scores = _log_probabilities(tokens, answers_reader(tokens, answers), order, word_mass)
+        return pa.Table.from_arrays([*rows.columns, pa.array(scores)], schema=arrow_schema)
+
+    blocks = docs.mapInArrow(pack, "rows binary, size long")
+    with workspace(docs.sparkSession):
+        blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks")
+    expected = (blocks.agg(F.sum("size")).first()[0] or 0) // _BYTES_PER_TOKEN
+    answers = probe(model.counts, blocks, lambda rows: _unpacked(rows)[1], order, expected)
+    together = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    return together.applyInArrow(score, schema).toDF(*names, "score")
+
+
+def _texts(rows: pa.RecordBatch) -> pa.Array:
+    return rows["text"].cast(pa.binary()).fill_null(b"")
+
+
+def _packed(rows: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
+        writer.write_batch(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(block: bytes) -> tuple[pa.RecordBatch, Tokens]:
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    rows = pa.ipc.open_stream(block, options=options).read_next_batch()
+    return rows, Tokens(_texts(rows).to_pylist())

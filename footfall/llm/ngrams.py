@@ -60,6 +60,10 @@ class Tokens:
             return self.hashes, np.zeros(len(self.hashes), np.uint32)
         return np.roll(ngram_keys(*self.parts(order - 1)), 1), self.short_hashes
 
+    def keys(self, order: int) -> np.ndarray:
+        """The key of each n-gram of so many words."""
+        return ngram_keys(*self.parts(order))[self.place >= order - 1]
+
     @cached_property
     def word_keys(self) -> tuple[np.ndarray, np.ndarray]:
         """The keys of the distinct tokens, and the place of each token among them."""
@@ -75,18 +79,36 @@ def ngram_keys(contexts: np.ndarray, last_words: np.ndarray) -> np.ndarray:
     return mix(contexts * GOLDEN + last_words)
 
 
-def count_ngrams(docs: DataFrame, orders: Sequence[int], expected_tokens: int) -> DataFrame:
-    """The ``key``, ``context`` and exact ``count`` of n-grams, and whether each ``is_word``.
+def count_words(docs: DataFrame, expected_tokens: int) -> DataFrame:
+    """The ``key`` and exact ``count`` of each word."""
+
+    def rows(keys: np.ndarray, _: np.ndarray, counts: np.ndarray):
+        return {"key": keys.view(np.int64), "count": counts}
+
+    return count_ngrams(docs, 1, expected_tokens, rows, "key long, count long")
+
 
-    ``orders`` names words (1), one longer kind, or both. N-grams of n words are returned only if
-    they occur at least n times.
+def count_ngrams(
+    docs: DataFrame,
+    order: int,
+    expected_tokens: int,
+    finish: Callable[[np.ndarray, np.ndarray, np.ndarray], dict],
+    schema: str,
+    is_due: Callable[[np.ndarray], np.ndarray] | None = None,
+) -> DataFrame:
+    """Count every n-gram of so many words exactly, and make rows of the counts shard by shard.
+
+    ``finish`` gets the keys, contexts and counts of a whole shard, and returns the columns of
+    ``schema``. A caller that counts in several passes names the keys of this one by ``is_due``.
     """
 
     def records(batch: pa.RecordBatch):
         for _, texts in text_portions(batch[0]):
             tokens = Tokens(texts)
-            for order in orders:
-                yield [part[tokens.place >= order - 1] for part in tokens.parts(order)]
+            parts, counted = tokens.parts(order), tokens.place >= order - 1
+            if is_due:
+                counted &= is_due(ngram_keys(*parts))
+            yield [part.compress(counted) for part in parts]
 
     def combine(contexts: np.ndarray, last_words: np.ndarray):
         keys = ngram_keys(contexts, last_words)
@@ -99,16 +121,9 @@ def count_ngrams(docs: DataFrame, orders: Sequence[int], expected_tokens: int) -
         keys = ngram_keys(contexts, last_words)
         in_order = hash_order(keys)
         starts, _ = runs(keys[in_order])
+        firsts = in_order[starts]
         totals = np.add.reduceat(counts[in_order], starts, dtype=np.int64)
-        is_word = last_words[in_order[starts]] == 0
-        wanted = is_word | (totals >= max(orders))
-        firsts = in_order[starts[wanted]]
-        return {
-            "key": keys[firsts].view(np.int64),
-            "context": contexts[firsts].view(np.int64),
-            "count": totals[wanted],
-            "is_word": is_word[wanted],
-        }
+        return finish(keys[firsts], contexts[firsts], totals)
 
     return combine_and_reduce(
         docs.select(text_bytes().alias("text")),
@@ -116,8 +131,8 @@ def count_ngrams(docs: DataFrame, orders: Sequence[int], expected_tokens: int) -
         combine,
         reduce,
         types=(np.uint64, np.uint32, np.uint32),
-        schema="key long, context long, count long, is_word boolean",
-        expected_records=expected_tokens * len(orders),
+        schema=schema,
+        expected_records=expected_tokens,
     )
 
 

@@ -8,10 +8,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from footfall.llm import bloom
+from footfall.llm import bloom, ngram_filter
 from footfall.llm.arrays import mix
 from footfall.llm.language_model import score_texts, train_language_model
-from footfall.llm.ngrams import score_by_word_counts
+from footfall.llm.ngrams import Tokens, score_by_word_counts
 from footfall.llm.queries import language_scores
 from footfall.operators.frames import small_frame
 from tests.llm import corpus
@@ -37,15 +37,13 @@ def base_scores(training, texts):
 
 def model_scores(training, texts):
     """The trigram model with quantised counts in dictionaries, so without false positives."""
-    counts, kept, exact = Counter(), Counter(), Counter()
+    counts, kept, followers = Counter(), Counter(), Counter()
     for tokens in map(tokens_of, training):
         counts.update(tokens[at : at + n] for n in (1, 2, 3) for at in range(len(tokens) - n + 1))
-    own = Counter(
-        {gram: quantised(n - len(gram) + 1) for gram, n in counts.items() if n >= len(gram)}
-    )
+    own = Counter({gram: quantised(n) - 0.75 * (len(gram) > 1) for gram, n in counts.items()})
     for gram in own:
         kept[gram[:-1]] += own[gram]
-        exact[gram[:-1]] += counts[gram] - len(gram) + 1
+        followers[gram[:-1]] += 1
     mass = kept[()] + 0.1 * (sum(len(gram) == 1 for gram in own) + 1)
 
     def probability(gram):
@@ -53,8 +51,8 @@ def model_scores(training, texts):
             return (own[gram] + 0.1) / mass
         if not kept[context]:
             return probability(gram[1:])
-        stays, goes = quantised(kept[context]), quantised(counts[context] - exact[context])
-        return (own[gram] + goes * probability(gram[1:])) / (stays + goes)
+        stays, goes = 0.25 * quantised(kept[context] / 0.25), 0.75 * quantised(followers[context])
+        return (min(own[gram], stays) + goes * probability(gram[1:])) / (stays + goes)
 
     for tokens in map(tokens_of, texts):
         yield sum(
@@ -94,6 +92,25 @@ def test_filter_never_undercounts_and_seldom_overcounts(small):
     assert np.mean(bloom.read_counts(bits, absent) > 0) < 0.01
 
 
+@pytest.mark.parametrize("order", [1, 2, 3])
+def test_filter_holds_every_ngram_of_the_training_texts(model, order):
+    tokens = Tokens([(text or "").encode() for text in TRAINING])
+    keys, counts = np.unique(tokens.keys(order), return_counts=True)
+    found = ngram_filter.bits_reader(model.counts.collect())(keys, order, ngram_filter.COUNT)
+    assert counts.min() == 1 and (found >= [quantised(n) for n in counts]).all()
+
+
+def test_ngrams_seen_once_get_credit(small, monkeypatch):
+    monkeypatch.setattr(bloom, "BITS_PER_ENTRY", 4096)
+    docs = documents(small, [(1, "a b c"), (2, "c b a")])
+    trained = train_language_model(docs.where("doc_id = 1"))
+    word = 1.1 / 4.5
+    pair = 0.25 + 0.75 * word
+    triple = 0.25 + 0.75 * pair
+    expected = [math.log10(word * pair * triple**2), math.log10(word * (0.75 * word) ** 3)]
+    assert_same_rows(score_texts(docs, trained).drop("text").collect(), enumerate(expected, 1))
+
+
 def test_scores_are_those_of_the_exact_model_but_for_false_positives(small, model):
     found = [
         row.score
@@ -119,6 +136,18 @@ def test_a_filter_too_large_to_broadcast_gives_the_same_scores(small, model):
     assert_same_rows(by_shuffle, score_texts(docs, model).collect())
 
 
+def test_waves_and_lanes_change_no_score_and_no_other_column(small, model, monkeypatch):
+    monkeypatch.setattr(ngram_filter, "WAVE_TOKENS", 100)
+    monkeypatch.setattr(bloom, "SEGMENT_ENTRIES", 500)
+    in_waves = train_language_model(documents(small, enumerate(TRAINING)))
+    docs = documents(small, enumerate(SCORED)).selectExpr(
+        "*", "timestamp_seconds(doc_id) AS seen", "map('a', array(doc_id)) AS tags", "'' AS score"
+    )
+    for some in (docs, docs.where("text IS NULL")):
+        found = sorted(score_texts(some, in_waves, max_broadcast_bytes=0).collect())
+        assert found and found == sorted(score_texts(some, model).collect())
+
+
 def test_word_counts_are_exact_whether_broadcast_or_joined(small, model):
     docs = corpus.with_clashes(documents(small, [(None, text) for text in SCORED]))
     found = score_by_word_counts(docs, model.word_counts, max_broadcast_words=300).collect()
