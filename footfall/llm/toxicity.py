@@ -16,7 +16,15 @@ from pyspark.sql import functions as F
 
 from footfall.functions.columns import named
 from footfall.llm.arrays import bounds_of, find, hash_directory, runs
-from footfall.llm.frames import per_text, sample_ids, text_bytes, with_fields, with_texts, workspace
+from footfall.llm.frames import (
+    one_row_per_id,
+    per_text,
+    sample_ids,
+    text_bytes,
+    with_fields,
+    with_texts,
+    workspace,
+)
 from footfall.llm.words import BETWEEN_PUNCTUATION, Words, span_hashes
 
 MAX_POSITIVES = 20_000
@@ -53,9 +61,9 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit a model to the documents whose ``doc_id`` is ``confirmed`` toxic, against all others.
 
-    ``prior`` is the share of toxic documents among all. The fit uses even samples of at most
-    ``max_positives`` confirmed and ``max_unlabelled`` arbitrary documents. Spark picks the
-    ``max_terms`` terms that are most telling in them, and only the values of those are collected.
+    ``prior`` is the share of toxic documents among all. Spark counts the terms of all documents
+    and picks the ``max_terms`` most telling. Their weights are fitted on even samples of at most
+    ``max_positives`` confirmed and ``max_unlabelled`` arbitrary documents.
 
     Rows without an id are not learned from, and an id counts once. Without confirmed documents or
     telling terms, the model gives every text the prior.
@@ -66,12 +74,13 @@ def train_toxicity(
     unlabelled = sample_ids(docs.selectExpr("doc_id", "false AS positive"), max_unlabelled)
     roles = named(is_positive="any(positive)", is_unlabelled="any(NOT positive)")
     with workspace(docs.sparkSession) as store:
-        sample = store(with_texts(positives.union(unlabelled).groupBy("doc_id").agg(*roles), docs))
-        terms, evidence = _telling_terms(store(_term_counts(sample)), max_terms)
+        counts = store(_term_counts(_marked(docs, confirmed, max_positives)))
+        terms, evidence = _telling_terms(counts, max_terms)
         if not len(terms):
             return ToxicityModel(
                 terms, evidence, float(np.log((prior + 1e-9) / (1 - prior + 1e-9)))
             )
+        sample = store(with_texts(positives.union(unlabelled).groupBy("doc_id").agg(*roles), docs))
         examples = _examples(sample, terms)
     # Scaling a term by its evidence makes the weight decay fall hardest on doubtful ones.
     scales = np.minimum(np.sqrt(evidence / 10), 2)
@@ -84,6 +93,8 @@ def train_toxicity(
         examples["is_unlabelled"].to_numpy(zero_copy_only=False),
         prior,
     )
+    # A term that no sampled document holds has no weight.
+    weights = np.pad(weights, (0, len(terms) - len(weights)))
     return ToxicityModel(terms, weights * scales, bias)
 
 
@@ -116,7 +127,7 @@ def minimise_risk(
     """
     as_toxic = prior * is_positive / is_positive.sum()
     as_clean = is_unlabelled / is_unlabelled.sum() - as_toxic
-    width = int(columns.max()) + 1
+    width = int(columns.max(initial=0)) + 1
     parameters, momentum, variance = np.zeros((3, width + 1))
     for step in range(1, STEPS + 1):
         weights, bias = parameters[:-1], parameters[-1]
@@ -164,14 +175,24 @@ def _by_text(rows: np.ndarray, values: np.ndarray, count: int) -> pa.Array:
     return pa.ListArray.from_arrays(bounds_of(np.bincount(rows, minlength=count)), values)
 
 
-def _term_counts(sample: DataFrame) -> DataFrame:
+def _marked(docs: DataFrame, confirmed: DataFrame, max_broadcast_ids: int) -> DataFrame:
+    """Each document's text, and whether it ``is_positive``. Few ids travel to the texts."""
+    texts = one_row_per_id(docs.select("doc_id", "text").where("doc_id IS NOT NULL"))
+    ids = confirmed.selectExpr("doc_id", "true AS confirmed").distinct()
+    if ids.count() <= max_broadcast_ids:
+        ids = F.broadcast(ids)
+    marked = texts.join(ids, "doc_id", "left")
+    return marked.selectExpr("text", "confirmed IS NOT NULL AS is_positive")
+
+
+def _term_counts(marked: DataFrame) -> DataFrame:
     """For each term, the confirmed documents (``hits``) and the ``others`` that hold it."""
 
     def list_terms(texts: Sequence[bytes]):
         rows, hashes, _ = _terms(texts)
         return [_by_text(rows, hashes.view(np.int64), len(texts))]
 
-    listed = with_fields(sample, per_text(list_terms, "terms array<long>")(text_bytes()))
+    listed = with_fields(marked, per_text(list_terms, "terms array<long>")(text_bytes()))
     held = listed.select("is_positive", F.explode("terms").alias("term"))
     return held.groupBy("term").agg(
         *named(hits="count_if(is_positive)", others="count_if(NOT is_positive)")

@@ -37,6 +37,17 @@ def test_unseen_texts_are_told_apart(small, model):
     assert sum((row.score >= 0.5) == (row.doc_id % 5 == 0) for row in scored) >= 294
 
 
+@pytest.mark.parametrize("max_positives", [2, 100])
+def test_terms_come_from_all_documents_however_small_the_samples(small, model, max_positives):
+    rows = rude_every_fifth(1, 900)
+    docs = documents(small, rows + rows[:100])
+    sampled = train_toxicity(
+        docs, docs.where("doc_id % 15 = 0"), 0.2, max_positives=max_positives, max_unlabelled=5
+    )
+    assert sampled.terms.tolist() == model.terms.tolist()
+    assert len(sampled.weights) == len(model.terms) >= len(INSULTS)
+
+
 def test_odd_rows_get_a_low_score_each(small, model):
     rows = [(None, text) for text in ODD_TEXTS * 2]
     scored = score_toxicity(corpus.with_clashes(documents(small, rows)), model).collect()
