@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import date
-from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -102,30 +101,46 @@ def kpi_cards_date_range(
 def kpi_slicer_totals(spark: SparkSession, source: StarSource) -> DataFrame:
     """Sessions, exact users and conversion for every setting of a year, source and device slicer.
 
-    A true ``all_`` flag marks a slicer left open, which tells a subtotal from a real null. Each
-    user's few rows are brought together before they are repeated for the eight settings; a cube
-    with a distinct count would shuffle every session eight times.
+    A true ``all_`` flag marks a slicer left open, which tells a subtotal from a real null. A user
+    counts in only the first of their rows that a setting puts together. Once those are marked, all
+    figures are plain sums, and nothing is held or shuffled per user and setting.
     """
     flags = {"all_years": "session_year", "all_sources": SOURCE, "all_devices": "device_type"}
-    settings = ", ".join(f"struct{setting}" for setting in product([False, True], repeat=3))
+    names = list(flags.values())
+    rows = answer(open_star(spark, source), ["sessions", "orders"], by=["user_id", *names])
+    is_first = {}
+    # Every subset of three slicers leads one of their three rotations.
+    for turn in range(len(names)):
+        order = names[turn:] + names[:turn]
+        rows = rows.selectExpr("*", f"{_shared_with_previous(order)} AS shared_{turn}")
+        for chosen in range(len(names) + 1):
+            setting = ", ".join(str(name in order[chosen:]) for name in names)
+            is_first[setting] = f"user_id IS NOT NULL AND shared_{turn} < {chosen}"
+    settings = ", ".join(f"struct({setting}, {first})" for setting, first in is_first.items())
     slicers = named(**{slicer: f"if({flag}, NULL, {slicer})" for flag, slicer in flags.items()})
     totals = named(
         sessions="sum(sessions)",
-        users="count(user_id)",
+        users="count_if(is_first)",
         orders="sum(orders)",
         conversion_rate_pct=percent("sum(orders)", "sum(sessions)"),
     )
     return (
-        answer(open_star(spark, source), ["sessions", "orders"], by=["user_id", *flags.values()])
-        .repartition("user_id")
-        .selectExpr("*", f"inline(array({settings})) AS ({', '.join(flags)})")
-        .groupBy("user_id", *flags, *slicers)
-        .agg(*named(sessions="sum(sessions)", orders="sum(orders)"))
-        .groupBy(*flags, *flags.values())
+        rows.selectExpr("*", f"inline(array({settings})) AS ({', '.join(flags)}, is_first)")
+        .groupBy(*flags, *slicers)
         .agg(*totals)
     )
 
 
+def _shared_with_previous(order: Sequence[str]) -> str:
+    """How many leading columns a row shares with the same user's row before it; -1 in the first."""
+    window = f"OVER (PARTITION BY user_id ORDER BY {', '.join(order)})"
+    differences = (
+        f"WHEN NOT lag({name}) {window} <=> {name} THEN {shared}"
+        for shared, name in enumerate(["user_id", *order], -1)
+    )
+    return f"CASE {' '.join(differences)} ELSE {len(order)} END"
+
+
 def _card_calendar(spark: SparkSession, whole: Period) -> DataFrame:
     """The days of the range, of its months, and of their bases: about six rows per picked day."""
     periods = [("total", whole), *(("month", month) for month in whole.months())]

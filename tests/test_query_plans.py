@@ -60,6 +60,11 @@ def test_funnel_shuffles_no_single_pageviews(spark, generated_shop):
     assert keys and not any("website_pageview_id" in key for key in keys)
 
 
+def test_users_are_not_held_once_per_slicer_setting(spark, generated_shop):
+    groupings = re.findall(r"Keys \[.*", plan_of(kpi_slicer_totals(spark, generated_shop)))
+    assert groupings and not any("user_id" in keys and "all_years" in keys for keys in groupings)
+
+
 def test_users_are_not_shuffled_once_per_slicer_setting(spark, generated_shop):
     keys = shuffle_keys(kpi_slicer_totals(spark, generated_shop))
     assert keys and not any("user_id" in key and "all_years" in key for key in keys)
