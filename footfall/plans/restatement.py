@@ -9,11 +9,11 @@ from footfall.errors import require_separate
 from footfall.functions.columns import named
 from footfall.functions.labels import page_type, traffic_source
 from footfall.rules import DEFAULT_RULES, PageRule, Rules, SourceRule
-from footfall.scratch import scratch_folder
-from footfall.sources.layer import Layer
+from footfall.scratch import materialize, scratch_folder, staged
+from footfall.sources.layer import COMPACT_CODEC, Layer
 from footfall.sources.tables import RawTables
 from footfall.star.dimensions import date_dimension
-from footfall.star.facts import SESSION_ID, SOURCE
+from footfall.star.facts import SOURCE
 from footfall.star.model import (
     DIM_DATE,
     FACT_PAGEVIEWS,
@@ -22,7 +22,7 @@ from footfall.star.model import (
     STAR_TABLES,
     Star,
 )
-from footfall.star.rollup import roll_up, view_figures
+from footfall.star.rollup import roll_up, view_figures, with_figures
 
 # Newsletters become a channel, item pages count as product pages, and engagement takes more.
 REVISED_RULES = replace(
@@ -33,6 +33,9 @@ REVISED_RULES = replace(
     engaged_from_seconds=60,
 )
 
+_OF_ORDERS = ("orders", "converted", "revenue_usd", "profit_usd")
+_SAME_UNDER_ALL_RULES = ("pageviews", "landing_url", "session_seconds", *_OF_ORDERS)
+
 
 def restate_under_rules(
     spark: SparkSession,
@@ -49,21 +52,19 @@ def restate_under_rules(
     the funnel's first page under each set of rules.
     """
     tables = RawTables(spark, raw)
-    layer = Layer(spark, target or scratch_folder(spark, "restated"))
+    layer = Layer(spark, target or scratch_folder(spark, "restated"), codec=COMPACT_CODEC)
     require_separate(tables.layer.uri, layer.uri)
     star = Star.from_raw(spark, tables, old_rules)
     present = {name: star.table(name) for name in STAR_TABLES if star.has(name)}
-    old = _publish(layer, present | {FACT_PAGEVIEWS: star.numbered_pageviews()}, old_rules)
-    new = _publish(layer, _relabelled(layer, rules), rules)
+    layer.replace_all(present | {FACT_PAGEVIEWS: star.numbered_pageviews()})
 
-    before, after = _verdicts("old", old_rules), _verdicts("new", rules)
-    counts = {name: f"count_if({name})" for pair in zip(before, after) for name in pair}
-    return (
-        old.select(SESSION_ID, "orders", *named(old_source=SOURCE, **before))
-        .join(new.select(SESSION_ID, *named(new_source=SOURCE, **after)), SESSION_ID)
-        .groupBy("old_source", "new_source")
-        .agg(*named(sessions="count(*)", orders="sum(orders)", **counts))
-    )
+    relabelled = _relabelled(layer, rules)
+    old, new = Star(layer.read, old_rules), Star(layer.read, rules).with_tables(relabelled)
+    with staged(_under_both_rules(old, new)) as sessions:
+        _publish(layer, sessions, "old", old_rules)
+        layer.replace_all(relabelled)
+        _publish(layer, sessions, "new", rules)
+        return materialize(_moved(sessions, old_rules, rules), "moved")
 
 
 def _relabelled(layer: Layer, rules: Rules) -> dict[str, DataFrame]:
@@ -76,15 +77,40 @@ def _relabelled(layer: Layer, rules: Rules) -> dict[str, DataFrame]:
     }
 
 
-def _publish(layer: Layer, tables: dict[str, DataFrame], rules: Rules) -> DataFrame:
-    """Publish the tables with their rules and their session table, and return the last."""
-    layer.replace_all(tables)
-    figures = [*view_figures(rules), "orders", "converted", "revenue_usd", "profit_usd"]
-    layer.replace(SESSION_TABLE, roll_up(Star(layer.read, rules), figures).drop("http_referer"))
+def _figures(rules: Rules) -> list[str]:
+    return [*view_figures(rules), *_OF_ORDERS]
+
+
+def _own_names(side: str, rules: Rules) -> dict[str, str]:
+    """For each session column that rules decide, its name on the old or the new side."""
+    decided = (name for name in [SOURCE, *_figures(rules)] if name not in _SAME_UNDER_ALL_RULES)
+    return {name: f"{side}_{name}" for name in decided}
+
+
+def _under_both_rules(old: Star, new: Star) -> DataFrame:
+    """Each session with its old and new figures, so that sessions are shuffled only once."""
+    sessions = roll_up(old, _figures(old.rules)).withColumnsRenamed(_own_names("old", old.rules))
+    sessions = sessions.withColumn(SOURCE, F.expr(traffic_source(new.rules)))
+    sessions = with_figures(sessions, new, _figures(new.rules))
+    return sessions.withColumnsRenamed(_own_names("new", new.rules))
+
+
+def _publish(layer: Layer, sessions: DataFrame, side: str, rules: Rules) -> None:
+    """Publish the written tables with their rules and one side of the sessions."""
+    own = _own_names(side, rules)
+    columns = [*layer.read(FACT_SESSIONS).drop("http_referer").columns, *_figures(rules)]
+    table = sessions.select(*named(**{name: own.get(name, name) for name in columns}))
+    layer.replace(SESSION_TABLE, table)
     layer.publish(rules=rules.to_json())
-    return layer.read(SESSION_TABLE)
 
 
-def _verdicts(side: str, rules: Rules) -> dict[str, str]:
+def _moved(sessions: DataFrame, old_rules: Rules, rules: Rules) -> DataFrame:
+    before, after = _verdicts("old", old_rules), _verdicts("new", rules)
+    counts = {name: f"count_if({name})" for pair in zip(before, after) for name in pair}
+    pairs = sessions.groupBy(named(old_source=f"old_{SOURCE}", new_source=f"new_{SOURCE}"))
+    return pairs.agg(*named(sessions="count(*)", orders="sum(orders)", **counts))
+
+
+def _verdicts(side: str, rules: Rules) -> list[str]:
     figures = ("engaged", "bounced", f"reached_{rules.funnel_columns[0]}")
-    return {f"{side}_{figure}": figure for figure in figures}
+    return [f"{side}_{figure}" for figure in figures]

@@ -39,6 +39,9 @@ SMALL_FOLDER_BYTES = 2**30
 # A table is rewritten once its change sets have reached this share of its size.
 REWRITE_AT_SHARE = 0.25
 
+# For jobs that store the whole history more than once.
+COMPACT_CODEC = "zstd"
+
 
 @dataclass
 class _Table:
@@ -59,10 +62,18 @@ class Layer:
     """The latest release at a location, or a given one, plus what is written through this object.
 
     Writes show in ``read`` at once, so that a job can check them. Others see them on ``publish``.
+    ``codec`` compresses the files that are written, by default as the session does.
     """
 
-    def __init__(self, spark: SparkSession, location: str, release: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        release: int | None = None,
+        codec: str | None = None,
+    ):
         self.spark = spark
+        self._codec = codec
         self._folder = Folder(spark, location)
         release = self._latest_release() if release is None else release
         stored = json.loads(self._folder.read_text(_release_file(release))) if release else {}
@@ -239,7 +250,8 @@ class Layer:
         if partition_by:
             # Rebalancing gathers each partition into few files, and splits an oversized one.
             rows = rows.hint("rebalance", *map(F.col, partition_by))
-        rows.write.parquet(self._folder.path(folder), partitionBy=list(partition_by) or None)
+        path = self._folder.path(folder)
+        rows.write.parquet(path, partitionBy=list(partition_by) or None, compression=self._codec)
         return folder
 
     def _scan(self, folders: list[str], schema: StructType, where: str | None = None) -> DataFrame:

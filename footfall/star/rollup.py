@@ -29,6 +29,8 @@ class Figure(NamedTuple):
 
 TIME_SPAN = seconds_between("min(pageview_created_at)", "max(pageview_created_at)")
 
+ENGAGEMENT = {"engaged", "bounced"}
+
 ORDER_FIGURES = {
     "orders": Figure("count(*)", "0"),
     "converted": Figure("count(*) > 0", "false"),
@@ -48,11 +50,10 @@ def view_figures(rules: Rules) -> dict[str, Figure]:
         f"reached_{column}": Figure(f"any(page_type = {literal(page)})", "false")
         for page, column in zip(rules.funnel_pages, rules.funnel_columns, strict=True)
     }
-    engaged = f"count(DISTINCT {VIEW_ID}) >= {rules.engaged_from_pageviews}"
+    enough_views = f"count(DISTINCT {VIEW_ID}) >= {rules.engaged_from_pageviews}"
     if rules.engaged_from_pageviews == 2:
-        engaged = f"min({VIEW_ID}) < max({VIEW_ID})"
-    if rules.engaged_from_seconds is not None:
-        engaged += f" OR coalesce({TIME_SPAN}, 0) >= {rules.engaged_from_seconds}"
+        enough_views = f"min({VIEW_ID}) < max({VIEW_ID})"
+    engaged = _engaged(rules, enough_views, TIME_SPAN)
     return {
         "pageviews": Figure(f"count({VIEW_ID})", "0"),
         "bounced": Figure(f"NOT ({engaged})", "false"),
@@ -102,6 +103,12 @@ def session_rollup(spark: SparkSession, source: StarSource) -> DataFrame:
     return roll_up(star, figures).selectExpr(SESSION_ID, SOURCE, *figures)
 
 
+def _engaged(rules: Rules, enough_views: str, seconds: str) -> str:
+    if rules.engaged_from_seconds is None:
+        return enough_views
+    return f"{enough_views} OR coalesce({seconds}, 0) >= {rules.engaged_from_seconds}"
+
+
 def _chosen(figures: dict[str, Figure], names: Collection[str]) -> dict[str, Figure]:
     return {name: figure for name, figure in figures.items() if name in names}
 
@@ -121,7 +128,16 @@ def _views_per_session(star: Star, figures: dict[str, Figure]) -> DataFrame:
 
     Finding copies shuffles two ids per view, and few rows come of it. A distinct count would carry
     every other figure through that shuffle too, and then shuffle nearly every view a second time.
+    So where engagement needs the number of views, it is judged afterwards by the corrected count.
     """
+    least = star.rules.engaged_from_pageviews
+    if least != 2 and figures.keys() & ENGAGEMENT:
+        basis = {*figures, "pageviews", "session_seconds"} - ENGAGEMENT
+        counted = _views_per_session(star, _chosen(view_figures(star.rules), basis))
+        engaged = _engaged(star.rules, f"pageviews >= {least}", "session_seconds")
+        return counted.select("*", *named(engaged=engaged, bounced=f"NOT ({engaged})")).select(
+            SESSION_ID, *figures
+        )
     per_session = _per_session(star.pageviews, figures)
     if "pageviews" not in figures:
         return per_session

@@ -7,11 +7,12 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from footfall.sources.schemas import LANDING, LANDING_SCHEMA, RAW_TABLES
@@ -80,6 +81,19 @@ def plan_of(frame: DataFrame) -> str:
     return explain(frame._jdf.queryExecution(), "formatted")
 
 
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Gives a list that gets the plan of every frame written to Parquet within the block."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", noting_write):
+        yield plans
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """All rows as plain tuples, sorted."""
     return _in_order(map(tuple, frame.collect()))

@@ -7,6 +7,7 @@ import pytest
 
 from footfall.plans.build import build_star
 from footfall.plans.report_model import refresh_report_model
+from footfall.plans.restatement import REVISED_RULES
 from footfall.reports.conversion import cvr_by_entry_page, cvr_month_device
 from footfall.reports.funnel import funnel_by_source
 from footfall.reports.slicing import kpi_slicer_totals, report_filter
@@ -70,6 +71,13 @@ def test_users_are_not_shuffled_once_per_slicer_setting(spark, generated_shop):
     assert keys and not any("user_id" in key and "all_years" in key for key in keys)
 
 
+def test_stricter_engagement_shuffles_no_figure_per_pageview(spark, generated_shop):
+    star = open_star(spark, generated_shop, REVISED_RULES)
+    plan = plan_of(answer(star, ["engaged_sessions", "product_sessions"]))
+    per_view = re.findall(r"Keys .*website_pageview_id.*\nFunctions \[(\d+)\]", plan)
+    assert set(per_view) == {"1"}
+
+
 def test_slicers_reach_the_scans_of_sessions_and_pageviews(spark, generated_shop):
     filters = pushed_filters(report_filter(spark, generated_shop))
     assert "GreaterThanOrEqual(created_at,2014-01-01" in filters

@@ -6,7 +6,7 @@ from footfall.rules import DEFAULT_RULES
 from footfall.star.facts import SOURCE
 from footfall.star.model import open_star
 from footfall.star.semantic import answer
-from tests.support import at, rows_of, write_shop
+from tests.support import at, rows_of, write_shop, written_plans
 
 
 def test_reports_see_old_or_new_rules_but_no_mix(spark, tmp_path, stop_at_publish):
@@ -38,3 +38,14 @@ def test_reports_see_old_or_new_rules_but_no_mix(spark, tmp_path, stop_at_publis
     ]
     assert reported() == (REVISED_RULES, [("email", 0, 1), ("other", 1, 0)])
     assert "email" in {row[0] for row in order_touch_attribution(spark, target).collect()}
+
+
+def test_sessions_are_shuffled_once_for_both_sets_of_rules(spark, tmp_path):
+    session = (1, None, 5, 0, "newsletter", "spring", "banner")
+    shop, target = write_shop(tmp_path / "shop", website_sessions=[session] * 2), tmp_path / "star"
+    with written_plans() as plans:
+        restate_under_rules(spark, shop, str(target))
+    assert "".join(plans).count("partial_first(utm_content") == 1
+    for release, source in ((1, "other"), (2, "email")):
+        stored = open_star(spark, str(target), release=release).rollup
+        assert rows_of(stored.select(SOURCE, "utm_content")) == [(source, "banner")]
