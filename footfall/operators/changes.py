@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from footfall.operators.lookups import not_matching
+from footfall.operators.lookups import id_ranges, not_matching
 
 
 def as_changes(rows: DataFrame, version: int, remove: str | None = None) -> DataFrame:
@@ -32,3 +32,15 @@ def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str], sets:
     latest = changes if sets == 1 else latest_changes(changes, key)
     new_rows = latest.where("NOT _removed").selectExpr(*rows.columns)
     return not_matching(rows, changes, key).unionByName(new_rows)
+
+
+def apply_changes_nearby(
+    rows: DataFrame, changes: DataFrame, key: Sequence[str], sets: int
+) -> DataFrame:
+    """``apply_changes`` for a key that begins with an id, however large the changes are.
+
+    Stored rows outside the id ranges of the changes pass without a join, and so without a shuffle.
+    """
+    nearby = id_ranges(changes, key[0])
+    changed = apply_changes(rows.where(nearby), changes, key, sets)
+    return rows.where(f"({nearby}) IS NOT TRUE").unionByName(changed)

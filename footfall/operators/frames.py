@@ -1,6 +1,6 @@
 """Small conveniences on whole frames."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from footfall.functions.columns import literal, named
 
+MAX_BROADCAST_KEYS = 1 << 22
+
 
 def small_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
@@ -41,6 +43,21 @@ def without_copies(rows: DataFrame) -> DataFrame:
     return rows.where(f"{key} IS NOT NULL").dropDuplicates([key])
 
 
+def whole_rows_once(rows: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``without_copies`` for a stored table of which all columns are wanted.
+
+    Only the keys and the rows that repeat are shuffled. If more than ``MAX_BROADCAST_KEYS`` keys
+    repeat, all rows are. ``store`` keeps those keys for as long as the result is read.
+    """
+    key = rows.columns[0]
+    rows = rows.where(f"{key} IS NOT NULL")
+    repeated = store(rows.groupBy(key).count().where("count > 1").select(key))
+    if repeated.count() > MAX_BROADCAST_KEYS:
+        return without_copies(rows)
+    copies = rows.join(F.broadcast(repeated), key, "left_semi")
+    return rows.join(F.broadcast(repeated), key, "left_anti").unionByName(without_copies(copies))
+
+
 def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int, rank: str) -> DataFrame:
     """The first rows in an order, numbered from 1 in a leading column. No full sort is needed."""
     numbering = F.row_number().over(Window.orderBy(*order)).alias(rank)

@@ -5,7 +5,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.errors import require_separate
-from footfall.operators.frames import union_all, without_copies
+from footfall.operators.changes import apply_changes_nearby
+from footfall.operators.frames import union_all, whole_rows_once
 from footfall.operators.lookups import id_ranges, not_matching, unseen
 from footfall.operators.skew import join_parents
 from footfall.plans.merges import IGNORED_LINES, renumbered
@@ -13,7 +14,7 @@ from footfall.rules import Rules
 from footfall.scratch import Store, scratch_folder, stages
 from footfall.session import concurrently
 from footfall.sources.csv_lines import bad_lines, latest_rows, parsed_uploads
-from footfall.sources.layer import Layer
+from footfall.sources.layer import COMPACT_CODEC, Layer
 from footfall.sources.schemas import RAW_TABLES, RawTable
 from footfall.sources.tables import RawTables, read_landing
 from footfall.star.facts import SESSION_ID, SOURCE
@@ -75,7 +76,7 @@ def refresh_incremental(
     refresh that brings it. All tables are published together.
     """
     tables = RawTables(spark, raw)
-    layer = Layer(spark, target or scratch_folder(spark, "warehouse"))
+    layer = Layer(spark, target or scratch_folder(spark, "warehouse"), codec=COMPACT_CODEC)
     require_separate(tables.layer.uri, layer.uri)
     if DAILY_SALES not in layer.tables:
         _start(layer, tables, rules or rules_of(layer))
@@ -98,14 +99,18 @@ def refresh_incremental(
 
 def _start(layer: Layer, raw: RawTables, rules: Rules) -> None:
     """Publish the distinct raw rows, their star and its summary."""
-    # In key order within each file, so that lookups of recent ids skip most row groups.
-    layer.replace_all(
-        {t.name: without_copies(raw[t]).sortWithinPartitions(t.key) for t in RAW_TABLES}
-    )
+
+    def copy(table: RawTable) -> None:
+        with stages() as store:
+            rows = whole_rows_once(raw[table], store)
+            # In key order within each file, so that lookups of recent ids skip most row groups.
+            layer.replace(table.name, rows.sortWithinPartitions(table.key))
+
+    concurrently(layer.spark, copy, RAW_TABLES)
     star = Star.from_raw(layer.spark, {t: layer.read(t.name) for t in RAW_TABLES}, rules)
     tables = {name: star.table(name) for name in STAR_TABLES}
     layer.replace_all(tables | {FACT_PAGEVIEWS: star.numbered_pageviews()})
-    layer.replace(DAILY_SALES, _summary(Star(layer.read, rules)))
+    layer.replace(DAILY_SALES, _summary(Star(layer.read, rules, distinct_views=True)))
     layer.publish(rules=rules.to_json())
 
 
@@ -125,7 +130,7 @@ def _apply(layer: Layer, name: str, parsed: DataFrame, store: Store) -> _Change:
     table, rules = MADE_FROM[name], rules_of(layer)
     uploaded = _newer_rows(layer, table, parsed, store)
     stored = store(layer.look_up(table.name, uploaded, [table.key]))
-    new = layer.upsert(table.name, uploaded.subtract(stored), [table.key])
+    new = layer.upsert(table.name, not_matching(uploaded, stored, table.columns), [table.key])
     old = stored.join(new, table.key, "left_semi")
     change = _Change(
         *(Star.from_raw(layer.spark, {table: rows}, rules).table(name) for rows in (old, new))
@@ -172,12 +177,11 @@ def _star_of_days(layer: Layer, days: DataFrame, store: Store) -> Star:
     sessions = store(sessions.select(SESSION_ID, *_SUMMARY_KEY))
     of_sessions = id_ranges(sessions, SESSION_ID)
     of_orders = id_ranges(star.orders.where(of_sessions), "order_id")
-    return star.with_tables(
-        {
-            FACT_SESSIONS: sessions,
-            FACT_PAGEVIEWS: star.pageviews.where(of_sessions),
-            FACT_ORDERS: star.orders.where(of_sessions),
-            FACT_ITEMS: star.items.where(of_orders),
-            FACT_REFUNDS: star.refunds.where(of_orders),
-        }
-    )
+    tables = {
+        FACT_SESSIONS: sessions,
+        FACT_PAGEVIEWS: layer.read(FACT_PAGEVIEWS, apply=apply_changes_nearby).where(of_sessions),
+        FACT_ORDERS: star.orders.where(of_sessions),
+        FACT_ITEMS: star.items.where(of_orders),
+        FACT_REFUNDS: star.refunds.where(of_orders),
+    }
+    return Star(star.with_tables(tables).table, star.rules, distinct_views=True)

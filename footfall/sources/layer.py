@@ -14,7 +14,7 @@ tells a retention job what it may remove. A layer takes one writer at a time.
 import json
 import logging
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,8 +91,10 @@ class Layer:
         """The names of the tables, sorted."""
         return sorted(self._tables)
 
-    def read(self, name: str, where: str | None = None) -> DataFrame:
-        """The current rows of a table.
+    def read(
+        self, name: str, where: str | None = None, apply: Callable[..., DataFrame] = apply_changes
+    ) -> DataFrame:
+        """The current rows of a table, into which ``apply`` merges its change sets.
 
         A condition given here also prunes the change sets, which a later filter would not. If it
         tests a column that upserts change, superseded rows that meet it may show up too.
@@ -104,7 +106,7 @@ class Layer:
         if not table.change_folders:
             return rows
         changes = self._scan(table.change_folders, change_schema(table.schema), where)
-        return apply_changes(rows, changes, table.key, len(table.change_folders))
+        return apply(rows, changes, table.key, len(table.change_folders))
 
     def read_since(self, name: str, earlier: "Layer") -> DataFrame:
         """The rows written to a table after an earlier release that are still part of it."""

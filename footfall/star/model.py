@@ -43,6 +43,7 @@ class Star:
     ``rollup`` is a stored one-row-per-session table of these facts. With it, reports read pageviews
     and orders only for the figures that it lacks. ``location`` and ``release`` are where
     ``open_star`` finds the same tables again; a star that was changed or made by hand has none.
+    ``distinct_views`` promises that no pageview has a copy, which spares reports the search.
     """
 
     def __init__(
@@ -50,10 +51,12 @@ class Star:
         open_table: Callable[[str], DataFrame],
         rules: Rules = DEFAULT_RULES,
         rollup: DataFrame | None = None,
+        distinct_views: bool = False,
     ):
         self.table = cache(open_table)
         self.rules = rules
         self.rollup = rollup
+        self.distinct_views = distinct_views
         self.location: str | None = None
         self.release: int | None = None
 
@@ -89,6 +92,7 @@ class Star:
             lambda name: tables[name] if name in tables else self.table(name),
             self.rules,
             tables.get(SESSION_TABLE, self.rollup),
+            self.distinct_views and FACT_PAGEVIEWS not in tables,
         )
 
     def with_sessions(self, change: Callable[[DataFrame], DataFrame]) -> "Star":
@@ -97,6 +101,7 @@ class Star:
             lambda name: change(self.sessions) if name == FACT_SESSIONS else self.table(name),
             self.rules,
             None if self.rollup is None else change(self.rollup),
+            self.distinct_views,
         )
 
     @property

@@ -139,7 +139,7 @@ def _views_per_session(star: Star, figures: dict[str, Figure]) -> DataFrame:
             SESSION_ID, *figures
         )
     per_session = _per_session(star.pageviews, figures)
-    if "pageviews" not in figures:
+    if "pageviews" not in figures or star.distinct_views:
         return per_session
     surplus = (
         star.pageviews.groupBy(VIEW_ID, SESSION_ID)

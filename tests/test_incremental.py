@@ -4,13 +4,16 @@ from datetime import date
 
 import pytest
 
+from footfall.operators import frames
+from footfall.operators.changes import apply_changes_nearby, as_changes
 from footfall.plans.incremental import DAILY_SALES, REFRESHED_DAYS, refresh_incremental
 from footfall.plans.merges import IGNORED_LINES
+from footfall.scratch import stages
 from footfall.sources.layer import Layer
 from footfall.sources.schemas import RAW_TABLES
 from footfall.sources.tables import RawTables
 from footfall.star.model import FACT_PAGEVIEWS, MADE_FROM, Star
-from tests.support import at, landing_rows, rows_of, write_shop
+from tests.support import at, landing_rows, rows_of, write_shop, written_plans
 
 DATA_TABLES = [DAILY_SALES, *MADE_FROM, *(table.name for table in RAW_TABLES)]
 
@@ -98,3 +101,30 @@ def test_uploads_together_after_a_stop(spark, shop, tmp_path, stop_at_publish):
 def test_star_stays_a_rebuild_on_awkward_rows(strained, awkward_shop, tmp_path):
     refresh_incremental(strained, awkward_shop, str(tmp_path))
     assert_star_is_a_rebuild(strained, str(tmp_path))
+
+
+def test_copies_are_sought_once_and_by_their_keys(spark, shop, tmp_path):
+    with written_plans() as plans:
+        assert rows_of(refresh_incremental(spark, shop, str(tmp_path / "warehouse"))) == SUMMARY
+    of_whole_rows = [plan for plan in plans if "partial_first(http_referer" in plan]
+    assert of_whole_rows and all("BroadcastHashJoin LeftSemi" in plan for plan in of_whole_rows)
+    assert not any("surplus#" in plan for plan in plans)
+
+
+@pytest.mark.parametrize("broadcast_keys", [0, 10])
+def test_copies_go_whether_few_or_many_keys_repeat(spark, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_KEYS", broadcast_keys)
+    rows = [(1, "a"), (2, None), (2, None), (2, None), (None, "b")]
+    with stages() as store:
+        once = frames.whole_rows_once(frames.small_frame(spark, rows, "id long, v string"), store)
+        assert rows_of(once) == [(1, "a"), (2, None)]
+
+
+@pytest.mark.parametrize("changed", [[], [2, 9], [2, None]])
+def test_rows_far_from_the_changes_stay_as_they_are(strained, changed):
+    stored, new = dict.fromkeys([1, 2, 3, None], "old"), dict.fromkeys(changed, "new")
+    rows, changes = (
+        frames.small_frame(strained, some.items(), "id long, v string") for some in (stored, new)
+    )
+    found = apply_changes_nearby(rows, as_changes(changes, 1), ["id"], 1).collect()
+    assert dict(found) == stored | new and len(found) == len(stored | new)
