@@ -88,6 +88,17 @@ def factorise(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return in_order[starts], places
 
 
+def totals_by(hashes: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
+    """Where each distinct hash first occurs, those hashes in order, and their sums of integers."""
+    order = hash_order(hashes)
+    in_order = hashes.take(order)
+    starts, _ = runs(in_order)
+    # Most runs are of one, and ``reduceat`` pays for each far more than a running sum does.
+    limits = np.append(starts, len(order))
+    sums = (np.diff(bounds_of(own.take(order)).take(limits)) for own in values)
+    return [order.take(starts), in_order.take(starts), *sums]
+
+
 def first_equal(keys: np.ndarray) -> np.ndarray:
     """For each hash, the index at which it first occurs."""
     order = hash_order(keys)

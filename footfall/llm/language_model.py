@@ -10,6 +10,7 @@ The filter holds the count of every word and n-gram, and the two sums of the con
 """
 
 from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from footfall.llm.arrays import factorise
 from footfall.llm.bloom import CountFilter, quantised
 from footfall.llm.frames import (
     per_text,
@@ -43,9 +43,9 @@ from footfall.llm.ngram_filter import (
 from footfall.llm.ngrams import (
     SCORED_BYTES,
     SMOOTHING,
+    Digest,
     Tokens,
     count_words,
-    ngram_keys,
     score_by_word_counts,
 )
 from footfall.scratch import materialize
@@ -91,7 +91,7 @@ def score_texts(
     Every row is scored on its own, whatever its id. A null or empty text is one end token.
     """
     if model.counts.size > max_broadcast_bytes:
-        return _score_by_shuffle(docs, model)
+        return _score_by_shuffle(model, docs)
     score = _broadcast_scorer(model)
     scored = per_text(lambda texts: [score(Tokens(texts))], "score double", SCORED_BYTES)
     return with_fields(docs, scored(text_bytes()))
@@ -102,7 +102,7 @@ def score_with_baseline(
 ) -> DataFrame:
     """``score_texts`` and ``score_by_word_counts`` in one scan. The result has no ``text``."""
     if model.counts.size > max_broadcast_bytes:
-        return score_by_word_counts(_score_by_shuffle(docs, model), model.word_counts)
+        return score_by_word_counts(docs, model.word_counts, scan=partial(_score_by_shuffle, model))
     return score_by_word_counts(docs, model.word_counts, score=_broadcast_scorer(model))
 
 
@@ -119,44 +119,44 @@ def _broadcast_scorer(model: LanguageModel) -> Callable[[Tokens], np.ndarray]:
 def _log_probabilities(tokens: Tokens, read: Reader, order: int, word_mass: float) -> np.ndarray:
     """Each text's score.
 
-    An n-gram is probed once however often it occurs, and only if its parts were found. That spares
-    most probes and most false positives.
+    An n-gram is probed once however often it occurs, and believed only if its parts were found.
+    That spares most false positives.
     """
-
-    def look_up(length: int, unique: np.ndarray, places: np.ndarray):
-        """The keys' counts, the distinct keys that have one, and the places of keys among those."""
-        counts = read(unique, length, COUNT)
-        own = counts[places]
-        return own, unique[counts > 0], np.cumsum(counts > 0)[places[own > 0]] - 1
-
-    own, contexts, places = look_up(1, *tokens.word_keys)
-    probabilities = np.minimum((own + SMOOTHING) / word_mass, 1)
-    ends = np.flatnonzero(own)
-    for length in range(1, order):
+    keys, places = tokens.word_keys
+    counts = read(keys, 1, COUNT)
+    probabilities = np.minimum((counts + SMOOTHING) / word_mass, 1).take(places)
+    found = (counts > 0).take(places)
+    later, goes_on = probabilities[1:], tokens.place[1:] > 0
+    for length in range(1, min(order, tokens.counts.max())):
         # The n-grams that were found are the contexts of the tokens after them.
-        found = np.zeros(len(probabilities), bool)
-        found[ends] = True
-        kept, given_up = read_sums(read, contexts, length)
-        goes_on = np.append(tokens.place[1:] > 0, False)[ends]
-        ends, places = ends[goes_on] + 1, places[goes_on]
-        probabilities[ends] *= given_up[places] / (kept + given_up)[places]
-
-        ends, places = ends[found[ends]], places[found[ends]]
-        most, mass = kept[places], (kept + given_up)[places]
-        keys = ngram_keys(contexts[places], tokens.short_hashes[ends])
-        own, contexts, places = look_up(length + 1, *factorise(keys))
-        probabilities[ends] += np.clip(own - DISCOUNT, 0, most) / mass
-        ends = ends[own > 0]
+        has_context = found[:-1] & goes_on
+        kept, given_up = (sums.take(places[:-1]) for sums in read_sums(read, keys, length))
+        mass = kept + given_up
+        np.multiply(later, given_up / mass, out=later, where=has_context)
+
+        keys, places = tokens.distinct_keys(length + 1)
+        own = read(keys, length + 1, COUNT).take(places[1:])
+        own *= has_context & found[1:]
+        later += np.minimum(np.maximum(own - DISCOUNT, 0), kept) / mass
+        found = np.append(False, own > 0)
     return tokens.sums(np.log10(probabilities))
 
 
-def _score_by_shuffle(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Store the rows in blocks, probe the filter for each block, and score it by the answers."""
+def _score_by_shuffle(
+    model: LanguageModel, docs: DataFrame, digest: Digest | None = None
+) -> DataFrame:
+    """Store the rows in blocks, probe the filter for each block, and score it by the answers.
+
+    A ``digest`` is made from the same tokens, and takes the place of ``text``.
+    """
     order, word_mass, docs = model.order, model.word_mass, docs.drop("score")
     # Arrow functions cannot take columns of just any name, such as one with a dot.
-    names = docs.columns
-    docs = docs.toDF(*("text" if name.lower() == "text" else unused_name() for name in names))
-    schema = StructType(list(docs.schema)).add("score", "double")
+    names = [*docs.drop("text").columns, digest.name] if digest else docs.columns
+    docs = docs.toDF(*("text" if own.lower() == "text" else unused_name() for own in docs.columns))
+    schema = StructType([field for field in docs.schema if not digest or field.name != "text"])
+    if digest:
+        schema.add(digest.name, StructType.fromDDL(digest.fields))
+    schema.add("score", "double")
     arrow_schema = to_arrow_schema(schema)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,15 +166,20 @@ def _score_by_shuffle(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 yield pa.record_batch({"rows": [_packed(batch[rows])], "size": [size]})
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        rows, tokens = _unpacked(block["rows"][0].as_py())
-        scores = _log_probabilities(tokens, answers_reader(tokens, answers), order, word_mass)
-        return pa.Table.from_arrays([*rows.columns, pa.array(scores)], schema=arrow_schema)
+        rows = _unpacked(block["rows"][0].as_py())
+        tokens, columns = Tokens(_texts(rows).to_pylist()), rows.columns
+        if digest:
+            fields = arrow_schema.field(digest.name).type
+            values = pa.StructArray.from_arrays(digest.values(tokens), [f.name for f in fields])
+            columns = [*rows.drop_columns("text").columns, values.cast(fields)]
+        scores = _log_probabilities(tokens, answers_reader(answers), order, word_mass)
+        return pa.Table.from_arrays([*columns, pa.array(scores)], schema=arrow_schema)
 
     blocks = docs.mapInArrow(pack, "rows binary, size long")
     with workspace(docs.sparkSession):
         blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks")
     expected = (blocks.agg(F.sum("size")).first()[0] or 0) // _BYTES_PER_TOKEN
-    answers = probe(model.counts, blocks, lambda rows: _unpacked(rows)[1], order, expected)
+    answers = probe(model.counts, blocks, _tokens_in_portions, order, expected)
     together = blocks.groupBy("block").cogroup(answers.groupBy("block"))
     return together.applyInArrow(score, schema).toDF(*names, "score")
 
@@ -191,7 +196,10 @@ def _packed(rows: pa.RecordBatch) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def _unpacked(block: bytes) -> tuple[pa.RecordBatch, Tokens]:
+def _unpacked(block: bytes) -> pa.RecordBatch:
     options = pa.ipc.IpcReadOptions(use_threads=False)
-    rows = pa.ipc.open_stream(block, options=options).read_next_batch()
-    return rows, Tokens(_texts(rows).to_pylist())
+    return pa.ipc.open_stream(block, options=options).read_next_batch()
+
+
+def _tokens_in_portions(block: bytes) -> Iterator[Tokens]:
+    return (Tokens(texts) for _, texts in text_portions(_texts(_unpacked(block))))

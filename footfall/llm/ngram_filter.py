@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from footfall.llm import bloom
-from footfall.llm.arrays import distinct, hash_order, runs
+from footfall.llm.arrays import distinct, factorise, runs, totals_by
 from footfall.llm.frames import workspace
 from footfall.llm.ngrams import Tokens, count_ngrams
 from footfall.llm.shards import SHARD_RECORDS, SHARDS_PER_TASK, combine_and_reduce
@@ -48,6 +48,9 @@ class _Wave(NamedTuple):
         is_own = np.arange(self.segment_count) % self.step == self.first
         return is_own.take(bloom.segments_of(keys, self.segment_count))
 
+    def all_waves(self) -> list["_Wave"]:
+        return [self._replace(first=first) for first in range(self.step)]
+
 
 def file_ngrams(
     docs: DataFrame, word_counts: DataFrame, order: int, expected_tokens: int
@@ -65,9 +68,10 @@ def file_ngrams(
     for length in range(2, order + 1):
         with workspace(docs.sparkSession) as store:
             counted = union_all([store(_count(docs, length, wave)) for wave in waves])
-            sums = counted.where("segment IS NULL").select(*_SUM_TYPES)
-            tables += [materialize(_sum(sums, length - 1, wave), "sum-filter") for wave in waves]
-            segments = counted.where("segment IS NOT NULL").drop(*_SUM_TYPES)
+            for wave in waves:
+                sums = counted.where(f"wave = {wave.first}").select(*_SUM_TYPES)
+                tables.append(materialize(_sum(sums, length - 1, wave), "sum-filter"))
+            segments = counted.where("segment IS NOT NULL").drop("wave", *_SUM_TYPES)
             tables.append(materialize(segments, "count-filter"))
     return bloom.CountFilter(union_all(tables), segment_count, _table(order, COUNT) + 1)
 
@@ -89,20 +93,16 @@ def bits_reader(bits: bloom.Bits) -> Reader:
     return read
 
 
-def answers_reader(tokens: Tokens, answers: pa.Table) -> Reader:
-    """Reads from the rows that ``probe`` gave for the block with these tokens."""
+def answers_reader(answers: pa.Table) -> Reader:
+    """Reads from the rows that ``probe`` gave for a block, for all its distinct keys at once."""
     known = {}
     for length in pc.unique(answers["length"]).to_pylist():
-        keys = distinct(tokens.keys(length))
         own = answers.filter(pc.equal(answers["length"], length))
         parts = own["levels"].take(pc.sort_indices(own["segment"])).to_pylist()
-        known[length] = keys, np.frombuffer(b"".join(parts), np.uint8).reshape(len(keys), -1)
+        known[length] = np.frombuffer(b"".join(parts), np.uint8)
 
-    def read(wanted: np.ndarray, length: int, figure: int) -> np.ndarray:
-        if not len(wanted):
-            return np.zeros(0)
-        keys, levels = known[length]
-        return bloom.counts_of(levels[np.searchsorted(keys, wanted), figure])
+    def read(keys: np.ndarray, length: int, figure: int) -> np.ndarray:
+        return bloom.counts_of(known[length].reshape(len(keys), -1)[:, figure])
 
     return read
 
@@ -110,7 +110,7 @@ def answers_reader(tokens: Tokens, answers: pa.Table) -> Reader:
 def probe(
     counts: bloom.CountFilter,
     blocks: DataFrame,
-    tokens_of: Callable[[bytes], Tokens],
+    tokens_of: Callable[[bytes], Iterator[Tokens]],
     order: int,
     expected_tokens: int,
 ) -> DataFrame:
@@ -118,7 +118,7 @@ def probe(
 
     Returns the ``levels`` that they find, in order of the keys, by block, length and segment.
     """
-    segment_count = counts.segment_count
+    segment_count, lengths = counts.segment_count, range(1, order + 1)
     lanes = math.ceil((expected_tokens + 1) / segment_count / bloom.SEGMENT_ENTRIES)
     address = "block long, length long, segment long"
 
@@ -128,22 +128,26 @@ def probe(
             return senders.append_column("levels", pa.array([], pa.binary()))
         length, parts = asked["length"][0].as_py(), asked["keys"].to_pylist()
         keys = np.frombuffer(b"".join(parts), np.uint64)
+        # Most words are asked for by many blocks, and have many levels to probe.
+        keys, places = factorise(keys) if length == 1 else (keys, slice(None))
         bits = dict(zip(stored["table"].to_pylist(), stored["bits"].to_pylist()))
         levels = [
             bloom.read_levels(bits.get(_table(length, figure)), segment_count, keys ^ figure)
             for figure in ((COUNT, KEPT, GIVEN_UP) if length < order else (COUNT,))
         ]
         ends = np.cumsum([len(part) // 8 for part in parts])
-        found = [own.tobytes() for own in np.split(np.stack(levels, axis=1), ends[:-1])]
+        found = [own.tobytes() for own in np.split(np.stack(levels, axis=1)[places], ends[:-1])]
         return senders.append_column("levels", pa.array(found, pa.binary()))
 
     def answers(wave: _Wave) -> DataFrame:
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in (row for batch in batches for row in batch.to_pylist()):
-                tokens = tokens_of(row["rows"])
-                for length in range(1, order + 1):
-                    keys = tokens.keys(length)
-                    keys = distinct(keys.compress(wave.holds(keys)))
+                due = [
+                    [keys.compress(wave.holds(keys)) for keys in map(tokens.keys, lengths)]
+                    for tokens in tokens_of(row["rows"])
+                ]
+                for length, parts in zip(lengths, zip(*due)):
+                    keys = distinct(np.concatenate(parts))
                     if len(keys):
                         yield _questions(row["block"], length, keys, segment_count)
 
@@ -186,9 +190,7 @@ def _questions(block: int, length: int, keys: np.ndarray, segment_count: int) ->
 
 def _by_context(contexts: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
     """The distinct contexts, and the sum of each kind of value for them."""
-    in_order = hash_order(contexts)
-    starts, _ = runs(contexts[in_order])
-    return [contexts[in_order[starts]], *(np.add.reduceat(v[in_order], starts) for v in values)]
+    return totals_by(contexts, *values)[1:]
 
 
 def _count(docs: DataFrame, length: int, wave: _Wave) -> DataFrame:
@@ -198,26 +200,30 @@ def _count(docs: DataFrame, length: int, wave: _Wave) -> DataFrame:
     def finish(keys: np.ndarray, contexts: np.ndarray, counts: np.ndarray):
         levels = bloom.levels_of(counts)
         sums = _by_context(contexts, bloom.counts_of(levels), np.ones(len(keys), np.int64))
-        cuts = range(_SUMS_PER_ROW, len(sums[0]), _SUMS_PER_ROW)
-        rows = {name: own + [None] * (len(cuts) + 1) for name, own in build(keys, levels).items()}
-        for (name, kind), values in zip(_SUM_TYPES.items(), sums):
-            rows[name] = [None, *(part.tobytes() for part in np.split(values.astype(kind), cuts))]
-        return rows
+        parts = [part for later in wave.all_waves() for part in _sum_rows(sums, later)]
+        rows = {name: own + [None] * len(parts) for name, own in build(keys, levels).items()}
+        return rows | {name: [None, *own] for name, own in zip(["wave", *_SUM_TYPES], zip(*parts))}
 
-    schema = bloom.SEGMENT_SCHEMA + "".join(f", {name} binary" for name in _SUM_TYPES)
+    schema = ", ".join([bloom.SEGMENT_SCHEMA, "wave long", *(f"{n} binary" for n in _SUM_TYPES)])
     layout = wave.segment_count * SHARD_RECORDS
     return count_ngrams(docs, length, layout, finish, schema, wave.holds)
 
 
+def _sum_rows(sums: list[np.ndarray], wave: _Wave) -> Iterator[tuple]:
+    """The sums of a wave's contexts, packed into rows that begin with the wave's number."""
+    due = np.flatnonzero(wave.holds(sums[0]))
+    columns = [own.take(due).astype(kind) for own, kind in zip(sums, _SUM_TYPES.values())]
+    for start in range(0, len(due), _SUMS_PER_ROW):
+        yield wave.first, *(own[start : start + _SUMS_PER_ROW].tobytes() for own in columns)
+
+
 def _sum(sums: DataFrame, length: int, wave: _Wave) -> DataFrame:
     """A wave's segments of sums. What is kept is summed as the filter will report the counts."""
     build = bloom.segment_builder(wave.segment_count, _table(length, KEPT))
 
     def records(batch: pa.RecordBatch):
         for row in batch.to_pylist():
-            columns = [np.frombuffer(row[name], kind) for name, kind in _SUM_TYPES.items()]
-            is_due = wave.holds(columns[0])
-            yield [column.compress(is_due) for column in columns]
+            yield [np.frombuffer(row[name], kind) for name, kind in _SUM_TYPES.items()]
 
     def combine(*columns: np.ndarray):
         combined = _by_context(*columns)

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Sequence
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from footfall.llm.arrays import (
     hash_order,
     mix,
     runs,
+    totals_by,
 )
 from footfall.llm.frames import (
     per_text,
@@ -49,6 +51,7 @@ class Tokens:
         self.short_hashes = self.hashes.astype(np.uint32) | 1
         firsts = np.repeat(bounds_of(self.counts)[:-1], self.counts)
         self.place = np.arange(len(self.hashes)) - firsts
+        self._keys_at: dict[int, np.ndarray] = {}
 
     def parts(self, order: int) -> tuple[np.ndarray, np.ndarray]:
         """The two parts of the n-gram that ends at each token, from which ``ngram_keys`` names it.
@@ -58,21 +61,47 @@ class Tokens:
         """
         if order == 1:
             return self.hashes, np.zeros(len(self.hashes), np.uint32)
-        return np.roll(ngram_keys(*self.parts(order - 1)), 1), self.short_hashes
+        return np.roll(self._ending_at(order - 1), 1), self.short_hashes
 
     def keys(self, order: int) -> np.ndarray:
         """The key of each n-gram of so many words."""
-        return ngram_keys(*self.parts(order))[self.place >= order - 1]
+        keys = self._ending_at(order)
+        return keys if order == 1 else keys[self.place >= order - 1]
+
+    def distinct_keys(self, order: int) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted distinct ``keys``, and the place among them of each token's n-gram, or 0."""
+        places = np.zeros(len(self.hashes), np.int64)
+        keys, places[self.place >= order - 1] = factorise(self.keys(order))
+        return keys, places
 
     @cached_property
     def word_keys(self) -> tuple[np.ndarray, np.ndarray]:
         """The keys of the distinct tokens, and the place of each token among them."""
-        return factorise(ngram_keys(*self.parts(1)))
+        return factorise(self.keys(1))
 
     def sums(self, values: np.ndarray) -> np.ndarray:
         """For each text, the sum of a value per token."""
         return np.add.reduceat(values, bounds_of(self.counts)[:-1])
 
+    def _ending_at(self, order: int) -> np.ndarray:
+        if order not in self._keys_at:
+            self._keys_at[order] = ngram_keys(*self.parts(order))
+        return self._keys_at[order]
+
+
+class Digest(NamedTuple):
+    """A struct column to stand in for ``text``: its name, its fields in DDL, and their values."""
+
+    name: str
+    fields: str
+    values: Callable[[Tokens], Sequence]
+
+
+def digested(docs: DataFrame, digest: Digest) -> DataFrame:
+    """Replace ``text`` by its digest, in one scan."""
+    of_text = per_text(lambda texts: digest.values(Tokens(texts)), digest.fields, SCORED_BYTES)
+    return docs.withColumn(digest.name, of_text(text_bytes())).drop("text")
+
 
 def ngram_keys(contexts: np.ndarray, last_words: np.ndarray) -> np.ndarray:
     """The 64-bit key of each n-gram."""
@@ -113,17 +142,14 @@ def count_ngrams(
     def combine(contexts: np.ndarray, last_words: np.ndarray):
         keys = ngram_keys(contexts, last_words)
         in_order = hash_order(keys)
-        starts, counts = runs(keys[in_order])
-        firsts = in_order[starts]
-        return keys[firsts], [contexts[firsts], last_words[firsts], counts]
+        keys = keys.take(in_order)
+        starts, counts = runs(keys)
+        firsts = in_order.take(starts)
+        return keys.take(starts), [contexts.take(firsts), last_words.take(firsts), counts]
 
     def reduce(contexts: np.ndarray, last_words: np.ndarray, counts: np.ndarray):
-        keys = ngram_keys(contexts, last_words)
-        in_order = hash_order(keys)
-        starts, _ = runs(keys[in_order])
-        firsts = in_order[starts]
-        totals = np.add.reduceat(counts[in_order], starts, dtype=np.int64)
-        return finish(keys[firsts], contexts[firsts], totals)
+        firsts, keys, totals = totals_by(ngram_keys(contexts, last_words), counts)
+        return finish(keys, contexts.take(firsts), totals)
 
     return combine_and_reduce(
         docs.select(text_bytes().alias("text")),
@@ -140,6 +166,7 @@ def score_by_word_counts(
     docs: DataFrame,
     word_counts: DataFrame,
     max_broadcast_words: int = MAX_BROADCAST_WORDS,
+    scan: Callable[[DataFrame, Digest], DataFrame] = digested,
     **more_scores: Callable[[Tokens], np.ndarray],
 ) -> DataFrame:
     """Replace ``text`` by its ``n_tokens``, ``n_known``, the ``train_tokens`` and a ``base_score``.
@@ -149,7 +176,8 @@ def score_by_word_counts(
     one in ``max_broadcast_words`` tokens, of which there cannot be more than that, are broadcast.
     The rarer ones are joined. Every row is scored on its own, and a null text is one end token.
 
-    ``more_scores`` become further columns, computed from the same tokens.
+    ``more_scores`` become further columns, computed from the same tokens. A caller that has a pass
+    of its own over the tokens gives that as ``scan``, and the texts are not split again.
     """
     total, vocabulary = word_counts.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
     is_frequent = F.col("count") > total / max_broadcast_words
@@ -162,9 +190,8 @@ def score_by_word_counts(
         (keys[in_order], hash_directory(keys[in_order]), weights)
     )
 
-    def look_up(texts: Sequence[bytes]):
+    def look_up(tokens: Tokens):
         known, directory, weight_of = table.value
-        tokens = Tokens(texts)
         wanted, places = tokens.word_keys
         found = find(known, directory, wanted)
         is_rare = (found < 0)[places]
@@ -176,8 +203,7 @@ def score_by_word_counts(
     row, own, rare = unused_name(), unused_name(), unused_name()
     fields = "n_tokens long, weight double, rest array<long>"
     fields += "".join(f", {name} double" for name in more_scores)
-    looked_up = per_text(look_up, fields, SCORED_BYTES)(text_bytes())
-    rows = docs.withColumns({own: looked_up, row: F.monotonically_increasing_id()}).drop("text")
+    rows = scan(docs, Digest(own, fields, look_up)).withColumn(row, F.monotonically_increasing_id())
     with workspace(docs.sparkSession):
         rows = materialize(rows, "word-scores")
     rare_words = (

@@ -8,9 +8,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from footfall.llm import bloom, ngram_filter
+from footfall.llm import bloom, ngram_filter, ngrams
 from footfall.llm.arrays import mix
-from footfall.llm.language_model import score_texts, train_language_model
+from footfall.llm.language_model import score_texts, score_with_baseline, train_language_model
 from footfall.llm.ngrams import Tokens, score_by_word_counts
 from footfall.llm.queries import language_scores
 from footfall.operators.frames import small_frame
@@ -136,6 +136,16 @@ def test_a_filter_too_large_to_broadcast_gives_the_same_scores(small, model):
     assert_same_rows(by_shuffle, score_texts(docs, model).collect())
 
 
+def test_baseline_needs_no_scan_of_its_own_beside_a_large_filter(small, model, monkeypatch):
+    docs = corpus.with_clashes(documents(small, [(None, text) for text in SCORED]))
+    expected = score_with_baseline(docs, model)
+    monkeypatch.setattr(ngrams, "per_text", lambda *_: pytest.fail("the texts were split again"))
+    found = score_with_baseline(docs, model, max_broadcast_bytes=0)
+    assert sorted(found.columns) == sorted(expected.columns)
+    in_order = [[row[name] for name in expected.columns] for row in found.collect()]
+    assert_same_rows(in_order, expected.collect())
+
+
 def test_waves_and_lanes_change_no_score_and_no_other_column(small, model, monkeypatch):
     monkeypatch.setattr(ngram_filter, "WAVE_TOKENS", 100)
     monkeypatch.setattr(bloom, "SEGMENT_ENTRIES", 500)
