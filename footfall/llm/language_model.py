@@ -15,17 +15,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from footfall.llm.blobs import pack_rows, unpack_rows
 from footfall.llm.bloom import CountFilter, quantised
 from footfall.llm.frames import (
     per_text,
     text_bytes,
     text_portions,
-    total_bytes,
     unused_name,
     with_fields,
     workspace,
@@ -37,26 +37,33 @@ from footfall.llm.ngram_filter import (
     answers_reader,
     bits_reader,
     file_ngrams,
+    filing_reader,
     probe,
     read_sums,
+    wave_count,
 )
-from footfall.llm.ngrams import (
-    SCORED_BYTES,
-    SMOOTHING,
-    Digest,
-    Tokens,
-    count_words,
-    score_by_word_counts,
-)
-from footfall.scratch import materialize
+from footfall.llm.ngrams import SCORED_BYTES, SMOOTHING, Digest, Tokens, score_by_word_counts
+from footfall.operators.frames import union_all
+from footfall.scratch import Store, materialize
 
 MAX_BROADCAST_BYTES = 256 << 20
 # Where the filter is not broadcast, texts of this size together send their probes to its segments.
 BLOCK_BYTES = 2 << 20
+# Stored tokens share a vocabulary, which pays off in larger blocks. This holds a whole Arrow batch.
+TOKEN_BLOCK_BYTES = 5 << 20
 
 _BYTES_PER_TOKEN = 6
 
 
+class ProbedCorpus(NamedTuple):
+    """A frame, its rows and tokens in stored blocks, and what the filter holds for each block."""
+
+    docs: DataFrame
+    blocks: DataFrame
+    answers: DataFrame
+    expected_tokens: int
+
+
 class LanguageModel(NamedTuple):
     """A trained model, with the exact ``word_counts`` that its filter holds in quantised form."""
 
@@ -64,20 +71,34 @@ class LanguageModel(NamedTuple):
     counts: CountFilter
     word_counts: DataFrame
     word_mass: float
+    corpus: ProbedCorpus | None = None
 
 
-def train_language_model(docs: DataFrame, order: int = 3) -> LanguageModel:
+def train_language_model(
+    docs: DataFrame, order: int = 3, learn_from: Column | None = None
+) -> LanguageModel:
     """Count all n-grams of all texts and store them in a filter that grows with the corpus.
 
     Tokens are the words between ASCII white space, with A-Z folded, and an end token. Every row
     counts, repeated or not. The model of an empty corpus gives each token the probability one.
+
+    For a corpus that is to be scored itself, pass all of it, and the condition that its training
+    rows meet as ``learn_from``. The model is that of those rows alone. If they hold at least half
+    of the text, its filter is probed for all rows while it is built, and ``score_with_baseline``
+    on the same frame neither splits the texts nor moves their n-grams again.
     """
-    expected = total_bytes(docs) // _BYTES_PER_TOKEN
-    with workspace(docs.sparkSession):
-        words = materialize(count_words(docs, expected), "word-counts")
-        counts = file_ngrams(docs, words, order, expected)
+    with workspace(docs.sparkSession) as store:
+        if learn_from is None:
+            blocks = store(_token_blocks(docs.select("text"), F.lit(True)))
+        else:
+            blocks = materialize(_token_blocks(docs, learn_from), "blocks")
+        size, learned = (n or 0 for n in blocks.agg(F.sum("size"), F.sum("learned_size")).first())
+        # Segments are sized for the training rows, and far more probes would not fit in a task.
+        answering = learn_from is not None and size <= 2 * learned
+        counts, words, answers = file_ngrams(blocks, order, learned // _BYTES_PER_TOKEN, answering)
     mass = words.selectExpr(f"sum({quantised('count')} + {SMOOTHING}D)").first()[0]
-    return LanguageModel(order, counts, words, (mass or 0) + SMOOTHING)
+    corpus = ProbedCorpus(docs, blocks, answers, size // _BYTES_PER_TOKEN) if answering else None
+    return LanguageModel(order, counts, words, (mass or 0) + SMOOTHING, corpus)
 
 
 def score_texts(
@@ -101,6 +122,12 @@ def score_with_baseline(
     docs: DataFrame, model: LanguageModel, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
     """``score_texts`` and ``score_by_word_counts`` in one scan. The result has no ``text``."""
+    if model.corpus and model.corpus.docs is docs:
+        with workspace(docs.sparkSession) as store:
+            scan = partial(_score_corpus, model, store)
+            scored = score_by_word_counts(docs, model.word_counts, scan=scan)
+        # The score goes last, as it does with a broadcast filter.
+        return with_fields(scored, F.struct("score"))
     if model.counts.size > max_broadcast_bytes:
         return score_by_word_counts(docs, model.word_counts, scan=partial(_score_by_shuffle, model))
     return score_by_word_counts(docs, model.word_counts, score=_broadcast_scorer(model))
@@ -142,64 +169,108 @@ def _log_probabilities(tokens: Tokens, read: Reader, order: int, word_mass: floa
     return tokens.sums(np.log10(probabilities))
 
 
+def _token_blocks(docs: DataFrame, learn_from: Column) -> DataFrame:
+    """The rows in blocks, with their tokens in place of their texts."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            last, text = batch.num_columns - 1, batch.schema.get_field_index("text")
+            is_learned = batch[last].to_numpy(zero_copy_only=False)
+            bare = batch.remove_column(last).set_column(text, "text", pa.nulls(len(batch)))
+            for rows, texts in text_portions(_texts(batch), TOKEN_BLOCK_BYTES):
+                sizes = np.array([len(own) + 1 for own in texts])
+                block = {
+                    "rows": pack_rows(bare[rows]),
+                    "tokens": Tokens(texts).packed(),
+                    "learned": is_learned[rows].tobytes(),
+                    "size": sizes.sum(),
+                    "learned_size": sizes[is_learned[rows]].sum(),
+                }
+                yield pa.RecordBatch.from_pylist([block])
+
+    marked = _plainly_named(docs.withColumn(unused_name(), F.coalesce(learn_from, F.lit(False))))
+    schema = "rows binary, tokens array<binary>, learned binary, size long, learned_size long"
+    blocks = marked.withColumn("text", text_bytes()).mapInArrow(pack, schema)
+    return blocks.withColumn("block", F.monotonically_increasing_id())
+
+
+def _score_corpus(model: LanguageModel, store: Store, docs: DataFrame, digest: Digest) -> DataFrame:
+    """Score the model's own corpus by the answers from training, a wave of blocks at a time."""
+    corpus, scored = model.corpus, []
+    waves = wave_count(corpus.expected_tokens)
+    for wave in range(waves):
+        is_due = f"pmod(xxhash64(block), {waves}) = {wave}"
+        blocks, answers = corpus.blocks.where(is_due), corpus.answers.where(is_due)
+        scored.append(store(_score_blocks(model, blocks, answers, docs, digest)))
+    return union_all(scored)
+
+
 def _score_by_shuffle(
     model: LanguageModel, docs: DataFrame, digest: Digest | None = None
 ) -> DataFrame:
-    """Store the rows in blocks, probe the filter for each block, and score it by the answers.
+    """Store the rows in blocks, probe the filter for each block, and score it by the answers."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, texts in text_portions(_texts(batch), BLOCK_BYTES):
+                size = sum(len(text) + 1 for text in texts)
+                yield pa.record_batch({"rows": [pack_rows(batch[rows])], "size": [size]})
+
+    blocks = _plainly_named(docs).mapInArrow(pack, "rows binary, size long")
+    with workspace(docs.sparkSession):
+        blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks")
+    expected = (blocks.agg(F.sum("size")).first()[0] or 0) // _BYTES_PER_TOKEN
+    answers = probe(model.counts, blocks, _tokens_in_portions, model.order, expected)
+    return _score_blocks(model, blocks, answers, docs, digest)
+
+
+def _score_blocks(
+    model: LanguageModel,
+    blocks: DataFrame,
+    answers: DataFrame,
+    docs: DataFrame,
+    digest: Digest | None,
+) -> DataFrame:
+    """Score the stored blocks of ``docs`` by the filter's answers to them.
 
     A ``digest`` is made from the same tokens, and takes the place of ``text``.
     """
     order, word_mass, docs = model.order, model.word_mass, docs.drop("score")
-    # Arrow functions cannot take columns of just any name, such as one with a dot.
     names = [*docs.drop("text").columns, digest.name] if digest else docs.columns
-    docs = docs.toDF(*("text" if own.lower() == "text" else unused_name() for own in docs.columns))
+    docs = _plainly_named(docs)
     schema = StructType([field for field in docs.schema if not digest or field.name != "text"])
     if digest:
         schema.add(digest.name, StructType.fromDDL(digest.fields))
     schema.add("score", "double")
     arrow_schema = to_arrow_schema(schema)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, texts in text_portions(_texts(batch), BLOCK_BYTES):
-                size = sum(len(text) + 1 for text in texts)
-                yield pa.record_batch({"rows": [_packed(batch[rows])], "size": [size]})
-
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        rows = _unpacked(block["rows"][0].as_py())
-        tokens, columns = Tokens(_texts(rows).to_pylist()), rows.columns
+        rows = unpack_rows(block["rows"][0].as_py())
+        columns = rows.columns
+        if "tokens" in block.column_names:
+            tokens, read = Tokens.unpacked(block["tokens"][0].as_py()), filing_reader(answers)
+        else:
+            tokens, read = Tokens(_texts(rows).to_pylist()), answers_reader(answers)
         if digest:
             fields = arrow_schema.field(digest.name).type
             values = pa.StructArray.from_arrays(digest.values(tokens), [f.name for f in fields])
             columns = [*rows.drop_columns("text").columns, values.cast(fields)]
-        scores = _log_probabilities(tokens, answers_reader(answers), order, word_mass)
+        scores = _log_probabilities(tokens, read, order, word_mass)
         return pa.Table.from_arrays([*columns, pa.array(scores)], schema=arrow_schema)
 
-    blocks = docs.mapInArrow(pack, "rows binary, size long")
-    with workspace(docs.sparkSession):
-        blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks")
-    expected = (blocks.agg(F.sum("size")).first()[0] or 0) // _BYTES_PER_TOKEN
-    answers = probe(model.counts, blocks, _tokens_in_portions, order, expected)
     together = blocks.groupBy("block").cogroup(answers.groupBy("block"))
     return together.applyInArrow(score, schema).toDF(*names, "score")
 
 
-def _texts(rows: pa.RecordBatch) -> pa.Array:
-    return rows["text"].cast(pa.binary()).fill_null(b"")
+def _plainly_named(docs: DataFrame) -> DataFrame:
+    """Arrow functions cannot take columns of just any name, such as one with a dot."""
+    docs = docs.drop("score")
+    return docs.toDF(*("text" if own.lower() == "text" else unused_name() for own in docs.columns))
 
 
-def _packed(rows: pa.RecordBatch) -> bytes:
-    sink = pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
-        writer.write_batch(rows)
-    return sink.getvalue().to_pybytes()
-
-
-def _unpacked(block: bytes) -> pa.RecordBatch:
-    options = pa.ipc.IpcReadOptions(use_threads=False)
-    return pa.ipc.open_stream(block, options=options).read_next_batch()
+def _texts(rows: pa.RecordBatch) -> pa.Array:
+    return rows["text"].cast(pa.binary()).fill_null(b"")
 
 
 def _tokens_in_portions(block: bytes) -> Iterator[Tokens]:
-    return (Tokens(texts) for _, texts in text_portions(_texts(_unpacked(block))))
+    return (Tokens(texts) for _, texts in text_portions(_texts(unpack_rows(block))))

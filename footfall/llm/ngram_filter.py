@@ -2,6 +2,8 @@
 
 Most n-grams occur once, so there are nearly as many keys as tokens. They therefore travel in packed
 arrays and never as rows, and in waves, each of which frees its shuffle files before the next.
+The task that builds a segment can probe it at once for all keys that it was sent, so the n-grams of
+a corpus that is both learned from and scored travel only once.
 """
 
 import math
@@ -12,11 +14,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from footfall.llm import bloom
 from footfall.llm.arrays import distinct, factorise, runs, totals_by
+from footfall.llm.blobs import cut, joined, pack_numbers, unpack_numbers
 from footfall.llm.frames import workspace
-from footfall.llm.ngrams import Tokens, count_ngrams
+from footfall.llm.ngrams import Tokens, ngram_keys
 from footfall.llm.shards import SHARD_RECORDS, SHARDS_PER_TASK, combine_and_reduce
 from footfall.operators.frames import union_all
 from footfall.scratch import materialize
@@ -26,12 +31,15 @@ DISCOUNT = 0.75
 # What is filed for an n-gram: its count, and its two sums as a context, each with a bit flipped.
 COUNT, KEPT, GIVEN_UP = 0, 1, 2
 
-# Each wave costs a scan of the texts, so there are few, and only one for a small corpus.
+# Each wave costs a scan of the blocks, so there are few, and only one for a small corpus.
 WAVE_TOKENS = 1 << 24
 MAX_WAVES = 3
 
-_SUM_TYPES = {"contexts": np.uint64, "totals": np.uint64, "followers": np.uint32}
-_SUMS_PER_ROW = 4_096
+_ADDRESS = "block long, length long, segment long"
+_COUNT_TYPES = {"contexts": np.uint64, "last_words": np.uint32, "counts": np.uint32}
+# A context, the total count of the n-grams after it, and their number.
+_SUM_TYPES = np.uint64, np.uint64, np.uint32
+_SUMS_PER_ROW = 16_384
 
 # Gives one of the three figures for sorted keys of n-grams of one length.
 Reader = Callable[[np.ndarray, int, int], np.ndarray]
@@ -52,28 +60,46 @@ class _Wave(NamedTuple):
         return [self._replace(first=first) for first in range(self.step)]
 
 
-def file_ngrams(
-    docs: DataFrame, word_counts: DataFrame, order: int, expected_tokens: int
-) -> bloom.CountFilter:
+class Filing(NamedTuple):
+    """A filter, the ``key`` and exact ``count`` of each word, and the blocks' answers."""
+
+    counts: bloom.CountFilter
+    word_counts: DataFrame
+    answers: DataFrame | None
+
+
+def file_ngrams(blocks: DataFrame, order: int, expected_tokens: int, answering: bool) -> Filing:
     """A filter of all words and all n-grams of up to ``order`` words, and of their contexts' sums.
 
+    Each stored ``block`` has packed ``tokens``, and tells for each text whether it is ``learned``.
+    With ``answering``, the filter is also probed for all texts, learned or not.
+
     The sums are multiples of what a single occurrence keeps or gives up. No context has less than
     that, so their first level goes without saying, and ``read_sums`` puts it back.
     """
     # Segments are the shards of ``combine_and_reduce``, whose tasks thus hold all their keys.
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     segment_count = max(SHARDS_PER_TASK * tasks, expected_tokens // SHARD_RECORDS)
     waves = _waves(expected_tokens, segment_count)
-    tables = [bloom.build_filter(word_counts, segment_count).segments]
-    for length in range(2, order + 1):
-        with workspace(docs.sparkSession) as store:
-            counted = union_all([store(_count(docs, length, wave)) for wave in waves])
-            for wave in waves:
-                sums = counted.where(f"wave = {wave.first}").select(*_SUM_TYPES)
-                tables.append(materialize(_sum(sums, length - 1, wave), "sum-filter"))
-            segments = counted.where("segment IS NOT NULL").drop("wave", *_SUM_TYPES)
+    tables, answers, sums = [], [], None
+    # The longest go first, because the answer for an n-gram includes its sums as a context.
+    for length in range(order, 0, -1):
+        with workspace(blocks.sparkSession) as store:
+            # Words repeat so much within a block that one wave takes them all.
+            due = waves if length > 1 else [_Wave(0, 1, segment_count)]
+            counted = union_all([store(_count(blocks, length, w, sums, answering)) for w in due])
+            if length > 1:
+                parts = (_sum(counted, length - 1, wave) for wave in waves)
+                sums = union_all([materialize(part, "sum-filter") for part in parts])
+                tables.append(sums)
+            else:
+                word_counts = materialize(_word_counts(counted), "word-counts")
+            segments = counted.where("words > 0").select("table", "segment", "words", "bits")
             tables.append(materialize(segments, "count-filter"))
-    return bloom.CountFilter(union_all(tables), segment_count, _table(order, COUNT) + 1)
+            if answering:
+                answers.append(materialize(_by_block(counted, length, order), "levels"))
+    counts = bloom.CountFilter(union_all(tables), segment_count, _table(order, COUNT) + 1)
+    return Filing(counts, word_counts, union_all(answers) if answering else None)
 
 
 def read_sums(read: Reader, contexts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -107,6 +133,16 @@ def answers_reader(answers: pa.Table) -> Reader:
     return read
 
 
+def filing_reader(answers: pa.Table) -> Reader:
+    """Reads from the rows that ``file_ngrams`` gave for a block, for all its distinct keys."""
+    known = dict(zip(answers["length"].to_pylist(), answers["levels"].to_pylist()))
+
+    def read(_: np.ndarray, length: int, figure: int) -> np.ndarray:
+        return bloom.counts_of(unpack_numbers(known[length][figure]))
+
+    return read
+
+
 def probe(
     counts: bloom.CountFilter,
     blocks: DataFrame,
@@ -120,7 +156,6 @@ def probe(
     """
     segment_count, lengths = counts.segment_count, range(1, order + 1)
     lanes = math.ceil((expected_tokens + 1) / segment_count / bloom.SEGMENT_ENTRIES)
-    address = "block long, length long, segment long"
 
     def read(asked: pa.Table, stored: pa.Table) -> pa.Table:
         senders = asked.select(["block", "length", "segment"])
@@ -133,7 +168,7 @@ def probe(
         bits = dict(zip(stored["table"].to_pylist(), stored["bits"].to_pylist()))
         levels = [
             bloom.read_levels(bits.get(_table(length, figure)), segment_count, keys ^ figure)
-            for figure in ((COUNT, KEPT, GIVEN_UP) if length < order else (COUNT,))
+            for figure in _figures(length, order)
         ]
         ends = np.cumsum([len(part) // 8 for part in parts])
         found = [own.tobytes() for own in np.split(np.stack(levels, axis=1)[places], ends[:-1])]
@@ -149,41 +184,52 @@ def probe(
                 for length, parts in zip(lengths, zip(*due)):
                     keys = distinct(np.concatenate(parts))
                     if len(keys):
-                        yield _questions(row["block"], length, keys, segment_count)
+                        yield _questions(row["block"], length, keys, segment_count, {"keys": keys})
 
-        asked = blocks.select("block", "rows").mapInArrow(ask, f"{address}, keys binary")
+        asked = blocks.select("block", "rows").mapInArrow(ask, f"{_ADDRESS}, keys binary")
         asked = asked.selectExpr("*", f"pmod(xxhash64(block), {lanes}) AS lane")
         copies = counts.segments.where(f"segment % {wave.step} = {wave.first}").selectExpr(
             "*", "`table` DIV 2 + 1 AS length", f"explode(sequence(0L, {lanes - 1})) AS lane"
         )
         place = "length", "segment", "lane"
         together = asked.groupBy(*place).cogroup(copies.groupBy(*place))
-        return together.applyInArrow(read, f"{address}, levels binary")
+        return together.applyInArrow(read, f"{_ADDRESS}, levels binary")
 
     with workspace(blocks.sparkSession):
         waves = _waves(expected_tokens, segment_count)
         return union_all([materialize(answers(wave), "levels") for wave in waves])
 
 
+def wave_count(expected_tokens: int) -> int:
+    """In how many waves a corpus of this size is shuffled."""
+    return min(MAX_WAVES, 1 + expected_tokens // WAVE_TOKENS)
+
+
 def _table(length: int, figure: int) -> int:
     return 2 * (length - 1) + (figure != COUNT)
 
 
+def _figures(length: int, order: int) -> tuple[int, ...]:
+    return (COUNT, KEPT, GIVEN_UP) if length < order else (COUNT,)
+
+
 def _waves(expected_tokens: int, segment_count: int) -> list[_Wave]:
-    count = min(MAX_WAVES, 1 + expected_tokens // WAVE_TOKENS)
+    count = wave_count(expected_tokens)
     return [_Wave(first, count, segment_count) for first in range(count)]
 
 
-def _questions(block: int, length: int, keys: np.ndarray, segment_count: int) -> pa.RecordBatch:
-    """One row for each segment that some of the sorted keys lie in."""
+def _questions(
+    block: int, length: int, keys: np.ndarray, segment_count: int, values: dict[str, np.ndarray]
+) -> pa.RecordBatch:
+    """One row for each segment that some of the sorted keys lie in, with those keys' values."""
     segments = bloom.segments_of(keys, segment_count)
-    starts, _ = runs(segments)
+    starts, sizes = runs(segments)
     return pa.record_batch(
         {
             "block": np.full(len(starts), block),
             "length": np.full(len(starts), length),
             "segment": segments[starts],
-            "keys": [own.tobytes() for own in np.split(keys, starts[1:])],
+            **{name: cut(own, sizes) for name, own in values.items()},
         }
     )
 
@@ -193,38 +239,112 @@ def _by_context(contexts: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
     return totals_by(contexts, *values)[1:]
 
 
-def _count(docs: DataFrame, length: int, wave: _Wave) -> DataFrame:
-    """A wave's segments of counts, and in further rows what they add to their contexts' sums."""
-    build = bloom.segment_builder(wave.segment_count, _table(length, COUNT))
+def _block_counts(blocks: DataFrame, length: int, wave: _Wave, answering: bool) -> DataFrame:
+    """Each block's distinct n-grams of a wave. Those that it only asks for have the count zero."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            tokens = Tokens.unpacked(row["tokens"])
+            learned = np.repeat(np.frombuffer(row["learned"], bool), tokens.counts)
+            parts = tokens.parts(length)
+            keys, is_sent = ngram_keys(*parts), (tokens.place >= length - 1) & (learned | answering)
+            due = np.flatnonzero(is_sent & wave.holds(keys))
+            if len(due):
+                firsts, keys, counts = totals_by(keys.take(due), learned.take(due))
+                columns = *(part.take(due.take(firsts)) for part in parts), counts
+                values = {n: own.astype(_COUNT_TYPES[n]) for n, own in zip(_COUNT_TYPES, columns)}
+                yield _questions(row["block"], length, keys, wave.segment_count, values)
 
-    def finish(keys: np.ndarray, contexts: np.ndarray, counts: np.ndarray):
-        levels = bloom.levels_of(counts)
-        sums = _by_context(contexts, bloom.counts_of(levels), np.ones(len(keys), np.int64))
-        parts = [part for later in wave.all_waves() for part in _sum_rows(sums, later)]
-        rows = {name: own + [None] * len(parts) for name, own in build(keys, levels).items()}
-        return rows | {name: [None, *own] for name, own in zip(["wave", *_SUM_TYPES], zip(*parts))}
+    schema = ", ".join([_ADDRESS, *(f"{name} binary" for name in _COUNT_TYPES)])
+    return blocks.select("block", "tokens", "learned").mapInArrow(send, schema)
 
-    schema = ", ".join([bloom.SEGMENT_SCHEMA, "wave long", *(f"{n} binary" for n in _SUM_TYPES)])
-    layout = wave.segment_count * SHARD_RECORDS
-    return count_ngrams(docs, length, layout, finish, schema, wave.holds)
 
+def _count(
+    blocks: DataFrame, length: int, wave: _Wave, sums: DataFrame | None, answering: bool
+) -> DataFrame:
+    """Count a wave's n-grams exactly. ``sums`` has their segments as contexts, if they are any.
 
-def _sum_rows(sums: list[np.ndarray], wave: _Wave) -> Iterator[tuple]:
-    """The sums of a wave's contexts, packed into rows that begin with the wave's number."""
+    There are rows for the segments of counts, for what those add to the ``sums`` of their own
+    contexts, and for the ``levels`` that each block finds. Words give their counts as ``sums``.
+    """
+    build = bloom.segment_builder(wave.segment_count, _table(length, COUNT))
+    more_fields = "wave long, sums array<binary>, block long, length long, levels binary"
+    schema = StructType.fromDDL(f"{bloom.SEGMENT_SCHEMA}, {more_fields}")
+    arrow_schema = to_arrow_schema(schema)
+
+    def file(keys: np.ndarray, contexts: np.ndarray, counts: np.ndarray) -> list[dict]:
+        levels, added = bloom.levels_of(counts), [keys, counts]
+        if length > 1:
+            added = _by_context(contexts, bloom.counts_of(levels), np.ones(len(keys), np.int64))
+        segment = {name: own[0] for name, own in build(keys, levels).items()}
+        return [segment, *(row for later in wave.all_waves() for row in _sum_rows(added, later))]
+
+    def receive(sent: pa.Table, own_sums: pa.Table | None) -> pa.Table:
+        contexts, last_words, counts = (joined(sent[n], kind) for n, kind in _COUNT_TYPES.items())
+        keys, places = factorise(ngram_keys(contexts, last_words))
+        totals, context_of = np.bincount(places, counts).astype(np.int64), np.empty_like(keys)
+        context_of[places] = contexts
+        seen = np.flatnonzero(totals)
+        rows = file(keys.take(seen), context_of.take(seen), totals.take(seen)) if len(seen) else []
+        filed = pa.Table.from_pylist(rows, arrow_schema)
+        if not answering:
+            return filed
+        bits = {COUNT: rows[0]["bits"] if rows else None}
+        if own_sums is not None:
+            bits[KEPT] = bits[GIVEN_UP] = own_sums["bits"][0].as_py() if len(own_sums) else None
+        levels = [bloom.read_levels(own, wave.segment_count, keys ^ f) for f, own in bits.items()]
+        sizes = pc.binary_length(sent["contexts"]).to_numpy() // contexts.itemsize
+        found = cut(np.stack(levels, axis=1).take(places, axis=0), sizes)
+        answers = sent.select(["block", "length", "segment"]).append_column("levels", found)
+        return pa.concat_tables([filed, answers], promote_options="default")
+
+    by_segment = _block_counts(blocks, length, wave, answering).groupBy("segment")
+    if sums is None:
+        return by_segment.applyInArrow(lambda sent: receive(sent, None), schema)
+    due = sums.where(f"segment % {wave.step} = {wave.first}").select("segment", "bits")
+    return by_segment.cogroup(due.groupBy("segment")).applyInArrow(receive, schema)
+
+
+def _by_block(counted: DataFrame, length: int, order: int) -> DataFrame:
+    """One row for each block: the packed ``levels`` of each figure, in order of its keys."""
+
+    def gather(answers: pa.Table) -> pa.Table:
+        levels = joined(answers.sort_by("segment")["levels"], np.uint8)
+        packed = [pack_numbers(own) for own in levels.reshape(-1, len(_figures(length, order))).T]
+        return pa.table({"block": answers["block"][:1], "length": [length], "levels": [packed]})
+
+    answers = counted.where("block IS NOT NULL").select("block", "segment", "levels")
+    schema = "block long, length long, levels array<binary>"
+    return answers.groupBy("block").applyInArrow(gather, schema)
+
+
+def _sum_rows(sums: list[np.ndarray], wave: _Wave) -> Iterator[dict]:
+    """The sums of a wave's sorted keys in packed rows, each key as its distance from the last."""
     due = np.flatnonzero(wave.holds(sums[0]))
-    columns = [own.take(due).astype(kind) for own, kind in zip(sums, _SUM_TYPES.values())]
     for start in range(0, len(due), _SUMS_PER_ROW):
-        yield wave.first, *(own[start : start + _SUMS_PER_ROW].tobytes() for own in columns)
+        keys, *values = (own.take(due[start : start + _SUMS_PER_ROW]) for own in sums)
+        columns = np.diff(keys, prepend=np.uint64(0)), *values
+        yield {"wave": wave.first, "sums": [pack_numbers(own) for own in columns]}
 
 
-def _sum(sums: DataFrame, length: int, wave: _Wave) -> DataFrame:
+def _unpacked_sums(batch: pa.RecordBatch) -> Iterator[list[np.ndarray]]:
+    for row in batch["sums"].to_pylist():
+        distances, *values = map(unpack_numbers, row)
+        yield [np.cumsum(distances, dtype=np.uint64), *values]
+
+
+def _word_counts(counted: DataFrame) -> DataFrame:
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, counts in (part for batch in batches for part in _unpacked_sums(batch)):
+            yield pa.record_batch({"key": keys.view(np.int64), "count": counts.astype(np.int64)})
+
+    return counted.where("wave IS NOT NULL").select("sums").mapInArrow(rows, "key long, count long")
+
+
+def _sum(counted: DataFrame, length: int, wave: _Wave) -> DataFrame:
     """A wave's segments of sums. What is kept is summed as the filter will report the counts."""
     build = bloom.segment_builder(wave.segment_count, _table(length, KEPT))
 
-    def records(batch: pa.RecordBatch):
-        for row in batch.to_pylist():
-            yield [np.frombuffer(row[name], kind) for name, kind in _SUM_TYPES.items()]
-
     def combine(*columns: np.ndarray):
         combined = _by_context(*columns)
         return combined[0], combined
@@ -236,11 +356,11 @@ def _sum(sums: DataFrame, length: int, wave: _Wave) -> DataFrame:
         return build(keys, bloom.levels_of(np.concatenate([kept, followers])) - 1)
 
     return combine_and_reduce(
-        sums,
-        records,
+        counted.where(f"wave = {wave.first}").select("sums"),
+        _unpacked_sums,
         combine,
         reduce,
-        types=list(_SUM_TYPES.values()),
+        types=_SUM_TYPES,
         schema=bloom.SEGMENT_SCHEMA,
         expected_records=wave.segment_count * SHARD_RECORDS,
     )

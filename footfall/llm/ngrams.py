@@ -1,4 +1,4 @@
-"""Counting the n-grams of a corpus, and scoring texts by exact word counts."""
+"""The tokens and n-grams of texts, and scoring texts by exact word counts."""
 
 import math
 from collections.abc import Callable, Sequence
@@ -11,26 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import named
-from footfall.llm.arrays import (
-    GOLDEN,
-    bounds_of,
-    factorise,
-    find,
-    hash_directory,
-    hash_order,
-    mix,
-    runs,
-    totals_by,
-)
-from footfall.llm.frames import (
-    per_text,
-    text_bytes,
-    text_portions,
-    unused_name,
-    with_fields,
-    workspace,
-)
-from footfall.llm.shards import combine_and_reduce
+from footfall.llm.arrays import GOLDEN, bounds_of, factorise, find, hash_directory, hash_order, mix
+from footfall.llm.blobs import pack_numbers, unpack_numbers
+from footfall.llm.frames import per_text, text_bytes, unused_name, with_fields, workspace
 from footfall.llm.words import Words
 from footfall.scratch import materialize
 
@@ -46,8 +29,27 @@ class Tokens:
 
     def __init__(self, texts: Sequence[bytes]):
         words = Words(texts, lower=True)
-        self.counts = words.counts + 1
-        self.hashes = np.insert(words.hashes, words.bounds[1:], GOLDEN)
+        self._hold(np.insert(words.hashes, words.bounds[1:], GOLDEN), words.counts + 1)
+
+    @classmethod
+    def unpacked(cls, blobs: Sequence[bytes]) -> "Tokens":
+        """The tokens that were ``packed``, at a fraction of the cost of splitting their texts."""
+        vocabulary, ranks, counts = map(unpack_numbers, blobs)
+        tokens = cls.__new__(cls)
+        tokens._hold(vocabulary.astype(np.uint64).take(ranks), counts.astype(np.int64))
+        return tokens
+
+    def packed(self) -> list[bytes]:
+        """The distinct hashes by falling frequency, each token's rank, and each text's length."""
+        vocabulary, places = factorise(self.hashes)
+        by_frequency = np.argsort(-np.bincount(places))
+        ranks = np.empty(len(vocabulary), np.uint32)
+        ranks[by_frequency] = np.arange(len(vocabulary))
+        parts = vocabulary.take(by_frequency), ranks.take(places), self.counts
+        return [pack_numbers(part) for part in parts]
+
+    def _hold(self, hashes: np.ndarray, counts: np.ndarray) -> None:
+        self.hashes, self.counts = hashes, counts
         self.short_hashes = self.hashes.astype(np.uint32) | 1
         firsts = np.repeat(bounds_of(self.counts)[:-1], self.counts)
         self.place = np.arange(len(self.hashes)) - firsts
@@ -108,60 +110,6 @@ def ngram_keys(contexts: np.ndarray, last_words: np.ndarray) -> np.ndarray:
     return mix(contexts * GOLDEN + last_words)
 
 
-def count_words(docs: DataFrame, expected_tokens: int) -> DataFrame:
-    """The ``key`` and exact ``count`` of each word."""
-
-    def rows(keys: np.ndarray, _: np.ndarray, counts: np.ndarray):
-        return {"key": keys.view(np.int64), "count": counts}
-
-    return count_ngrams(docs, 1, expected_tokens, rows, "key long, count long")
-
-
-def count_ngrams(
-    docs: DataFrame,
-    order: int,
-    expected_tokens: int,
-    finish: Callable[[np.ndarray, np.ndarray, np.ndarray], dict],
-    schema: str,
-    is_due: Callable[[np.ndarray], np.ndarray] | None = None,
-) -> DataFrame:
-    """Count every n-gram of so many words exactly, and make rows of the counts shard by shard.
-
-    ``finish`` gets the keys, contexts and counts of a whole shard, and returns the columns of
-    ``schema``. A caller that counts in several passes names the keys of this one by ``is_due``.
-    """
-
-    def records(batch: pa.RecordBatch):
-        for _, texts in text_portions(batch[0]):
-            tokens = Tokens(texts)
-            parts, counted = tokens.parts(order), tokens.place >= order - 1
-            if is_due:
-                counted &= is_due(ngram_keys(*parts))
-            yield [part.compress(counted) for part in parts]
-
-    def combine(contexts: np.ndarray, last_words: np.ndarray):
-        keys = ngram_keys(contexts, last_words)
-        in_order = hash_order(keys)
-        keys = keys.take(in_order)
-        starts, counts = runs(keys)
-        firsts = in_order.take(starts)
-        return keys.take(starts), [contexts.take(firsts), last_words.take(firsts), counts]
-
-    def reduce(contexts: np.ndarray, last_words: np.ndarray, counts: np.ndarray):
-        firsts, keys, totals = totals_by(ngram_keys(contexts, last_words), counts)
-        return finish(keys, contexts.take(firsts), totals)
-
-    return combine_and_reduce(
-        docs.select(text_bytes().alias("text")),
-        records,
-        combine,
-        reduce,
-        types=(np.uint64, np.uint32, np.uint32),
-        schema=schema,
-        expected_records=expected_tokens,
-    )
-
-
 def score_by_word_counts(
     docs: DataFrame,
     word_counts: DataFrame,

@@ -74,7 +74,7 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log10 probability by word counts and by trigrams, with a tenth held out."""
     docs = read_table(spark, folder, "documents")
     docs = docs.selectExpr("doc_id", f"{_held_out(10)} AS held_out", "text")
-    model = train_language_model(docs.where("NOT held_out"))
+    model = train_language_model(docs, learn_from=~F.col("held_out"))
     scored = score_with_baseline(docs, model)
     return scored.select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"

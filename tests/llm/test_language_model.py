@@ -7,8 +7,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from footfall.llm import bloom, ngram_filter, ngrams
+from footfall.llm import blobs, bloom, language_model, ngram_filter, ngrams
 from footfall.llm.arrays import mix
 from footfall.llm.language_model import score_texts, score_with_baseline, train_language_model
 from footfall.llm.ngrams import Tokens, score_by_word_counts
@@ -71,6 +72,11 @@ def walks(seed: int, count: int) -> list[str]:
     return texts
 
 
+def forbid_moving_filter_or_probes(patch):
+    patch.setattr(language_model, "probe", lambda *_: pytest.fail("the n-grams travelled again"))
+    patch.setattr(bloom.CountFilter, "collect", lambda _: pytest.fail("the filter was collected"))
+
+
 TRAINING = [*walks(1, 400), *ODD_TEXTS, "ONE one One"]
 SCORED = [*walks(2, 60), *ODD_TEXTS, "one", "never seen", " ".join(walks(3, 300))]
 
@@ -158,6 +164,43 @@ def test_waves_and_lanes_change_no_score_and_no_other_column(small, model, monke
         assert found and found == sorted(score_texts(some, model).collect())
 
 
+@pytest.mark.parametrize("wave_tokens", [100, ngram_filter.WAVE_TOKENS])
+def test_a_corpus_probed_in_training_gets_the_same_scores(small, model, monkeypatch, wave_tokens):
+    monkeypatch.setattr(ngram_filter, "WAVE_TOKENS", wave_tokens)
+    rows = [(1, text) for text in TRAINING] + [(None, text) for text in SCORED] + [(2, "one one")]
+    random.Random(1).shuffle(rows)
+    docs = corpus.with_clashes(documents(small, rows))
+    expected = score_with_baseline(docs, model)
+    trained = train_language_model(docs, learn_from=F.expr("doc_id = 1"))
+    assert sorted(trained.counts.segments.collect()) == sorted(model.counts.segments.collect())
+    forbid_moving_filter_or_probes(monkeypatch)
+    found = score_with_baseline(docs, trained).collect()
+    assert_same_rows([[row[n] for n in expected.columns] for row in found], expected.collect())
+
+
+@pytest.mark.parametrize("order, last_learned", [(1, 2), (4, 2), (3, 0)])
+def test_learning_from_some_rows_is_learning_from_those_alone(small, order, last_learned):
+    docs = documents(small, enumerate(["a b", "a b c d a b c d", None, "x y a b c"]))
+    is_learned = F.col("doc_id") <= last_learned
+    trained = train_language_model(docs, order, is_learned)
+    assert (trained.corpus is None) == (last_learned == 0)
+    expected = score_with_baseline(docs, train_language_model(docs.where(is_learned), order))
+    assert_same_rows(score_with_baseline(docs, trained).collect(), expected.collect())
+
+
+@pytest.mark.parametrize("texts", [[], TRAINING])
+def test_query_moves_ngrams_only_to_count_them(small, tmp_path, monkeypatch, texts):
+    documents(small, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    forbid_moving_filter_or_probes(monkeypatch)
+    assert language_scores(small, str(tmp_path)).where("score < 0").count() == len(texts)
+
+
+@pytest.mark.parametrize("numbers", [[], [0], [255, 1], [256, 0], [1 << 16], [3, (1 << 64) - 1]])
+def test_numbers_of_any_width_survive_packing(numbers):
+    packed = blobs.pack_numbers(np.array(numbers, np.uint64))
+    assert blobs.unpack_numbers(packed).tolist() == numbers
+
+
 def test_word_counts_are_exact_whether_broadcast_or_joined(small, model):
     docs = corpus.with_clashes(documents(small, [(None, text) for text in SCORED]))
     found = score_by_word_counts(docs, model.word_counts, max_broadcast_words=300).collect()
